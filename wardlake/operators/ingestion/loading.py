@@ -69,7 +69,7 @@ def load_table_by_table(
     A batch is ``committed``, ``skipped`` when it is empty, or ``rolled_back`` when a rule fails; then the date's later
     tables are ``not_run``. Appends are published only once validated, so readers never see one that is rolled back.
     """
-    namespace.create_missing(kind.table for kind in types)
+    types = prepare_tables(namespace, types)
     with cached(checked_entries(files, types)) as entries:
         audits = audit(entries, types)
         appends = _stage_by_day(namespace, entries, types, audits)
@@ -91,7 +91,7 @@ def load_atomically(
     namespace: Namespace, files: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES
 ) -> list[BatchOutcome]:
     """Publish each date in one transaction if all its batches pass: they are all ``committed`` or all ``rejected``."""
-    namespace.create_missing(kind.table for kind in types)
+    types = prepare_tables(namespace, types)
     with cached(checked_entries(files, types)) as entries:
         audits = audit(entries, types)
         sound_days = [day for day, batches in audits.items() if not any(batch.failed_rules for batch in batches)]
@@ -108,7 +108,7 @@ def load_with_quarantine(
     namespace: Namespace, files: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES
 ) -> VersionedTable:
     """In one transaction, append sound resources to their tables and all else to the quarantine table, returned."""
-    namespace.create_missing([*(kind.table for kind in types), QUARANTINE])
+    types = prepare_tables(namespace, types, QUARANTINE)
     with cached(checked_entries(files, types)) as entries:
         is_sound = F.size("reasons") == 0
         set_aside = entries.where(~is_sound).withColumns(
@@ -122,6 +122,12 @@ def load_with_quarantine(
     return namespace[QUARANTINE.name]
 
 
+def prepare_tables(namespace: Namespace, types: Sequence[ResourceType], *others: TableSpec) -> list[ResourceType]:
+    """Create the missing tables, and return the types set to fill ``code`` wherever the stored table has that column."""
+    namespace.create_missing([*(kind.table for kind in types), *others])
+    return [kind.with_code() if "code" in namespace[kind.table.name].spec.columns else kind for kind in types]
+
+
 def audit(entries: DataFrame, types: Sequence[ResourceType]) -> dict[date, list[BatchOutcome]]:
     """Validate every batch with one aggregate: for each landing date, ascending, one outcome per type."""
     reasons = sorted({rule.reason for kind in types for rule in kind.rules})

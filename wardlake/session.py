@@ -29,6 +29,16 @@ def create_session(name: str = "wardlake", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_settings(cores: int) -> dict[str, str]:
+    """Further settings for a session on one machine, where defaults meant for a cluster only add tasks."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions to ask for where a stage costs more than its bytes suggest and must not be coalesced."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,8 +1,13 @@
-"""Plain Parquet datasets: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
+"""Plain Parquet datasets: ``<folder>/<name>.parquet``, each a single file or a folder of files.
+
+The folder of a namespace can stand in for a folder of datasets, so every batch job also runs on the tables that were loaded.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake import schemas
+from wardlake.sources.namespace import COMMITS, Namespace
+from wardlake.sources.storage import Folder
 
 DATASETS = {
     spec.name: spec.unpartitioned()
@@ -28,6 +33,10 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    folder = Folder(spark, data_dir)
+    if folder.exists(COMMITS):
+        warehouse, _, namespace = folder.uri.rpartition("/")
+        return Namespace(spark, warehouse, namespace)[name].read()
     return spark.read.schema(DATASETS[name].ddl).parquet(dataset_path(data_dir, name))
 
 

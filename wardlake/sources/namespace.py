@@ -16,6 +16,8 @@ PROTECTED = "privacy_preserved"
 EMBEDDINGS = "embeddings"
 DERIVED = "derived"
 
+COMMITS = "_commits"
+
 
 class Namespace:
     """The tables under ``<warehouse>/<name>``. Storage alone says what they hold; the catalog only points at it."""
@@ -23,7 +25,7 @@ class Namespace:
     def __init__(self, spark: SparkSession, warehouse: str, name: str = RAW):
         self.spark, self.name = spark, name
         self.folder = Folder(spark, f"{warehouse}/{name}")
-        self._log = CommitLog(Folder(spark, f"{self.folder.uri}/_commits"))
+        self._log = CommitLog(Folder(spark, f"{self.folder.uri}/{COMMITS}"))
 
     def __contains__(self, table_name: str) -> bool:
         return table_name in self._log.tables
