@@ -2,13 +2,17 @@
 
 import math
 import os
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlake.frames import local_rows
 from wardlake.sources.datasets import DATASETS, dataset_path
 
 _ARROW_TYPES = {
@@ -27,39 +31,100 @@ def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def write_datasets(folder: Path, **rows: list[dict]) -> str:
-    """Write every dataset into ``folder``. Those not named are empty, and columns that a row leaves out are null."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name in DATASETS:
-        pq.write_table(arrow_table(name, rows.get(name, [])), dataset_path(str(folder), name))
-    return str(folder)
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows in the shape of a dataset. Columns that a row leaves out are null."""
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in DATASETS[name].columns.items()})
+    return pa.Table.from_pylist(rows, schema)
 
 
-def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, pa.schema({column: _ARROW_TYPES[kind] for column, kind in DATASETS[name].columns.items()}))
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    columns = DATASETS[name].columns
+    return local_rows(spark, ([row.get(column) for column in columns] for row in rows), DATASETS[name].ddl)
+
+
+def add_file(folder: Path | str, name: str, rows: list[dict]) -> Path:
+    """Add one more Parquet file to a dataset."""
+    dataset = Path(dataset_path(str(folder), name))
+    dataset.mkdir(parents=True, exist_ok=True)
+    file = dataset / f"part-{len(list(dataset.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
+
+
+def write_datasets(folder: Path, files: int = 1, **rows: list[dict]) -> str:
+    """Write every dataset into ``folder``. Those not named are empty."""
+    for name in DATASETS:
+        for part in range(files):
+            add_file(folder, name, rows.get(name, [])[part::files])
+    return str(folder)
 
 
 def dataset_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(dataset_path(data_dir, name)).to_pylist()
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def rows_of(result: DataFrame) -> list[dict]:
+    return result.toArrow().to_pylist()
+
+
+def rows_by(result: DataFrame, *key: str) -> dict:
+    """The rows by the value of one key column, or by the tuple of several. The key must not repeat."""
+    rows = rows_of(result)
+    keyed = {tuple(row[name] for name in key) if key[1:] else row[key[0]]: row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    """A column's values in ascending order, nulls last."""
+    values = result.select(column).toArrow()[0].to_pylist()
+    return sorted(values, key=lambda value: (value is None, value))
+
+
+def evaluate(spark: SparkSession, function: Callable[..., Column], kinds: str, inputs: Iterable) -> list:
+    """A column function's result for each input. ``kinds`` lists the SQL types of its arguments."""
+    names = {f"argument_{index}": kind for index, kind in enumerate(kinds.split())}
+    rows = [each if isinstance(each, tuple) else (each,) for each in inputs]
+    arguments = local_rows(spark, rows, ", ".join(f"{name} {kind}" for name, kind in names.items()))
+    return arguments.select(function(*map(F.col, names))).toArrow()[0].to_pylist()
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATASETS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{dataset_path(data_dir, name)}'")
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{dataset_path(data_dir, name)}')")
         return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and equal rows in any order, floating-point numbers to nine digits."""
     assert actual.column_names == expected.column_names
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(_in_order(actual), _in_order(expected), strict=True):
+    for got, wanted in zip(_in_order(actual), _in_order(expected), strict=False):
         assert _close(got, wanted), f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def assert_distributed_as(draws: Iterable[float], share_up_to: Callable[[float], float]) -> None:
+    """The Kolmogorov-Smirnov test, at a level that true draws fail about once in 100,000 times."""
+    expected = np.array([share_up_to(draw) for draw in sorted(draws)])
+    observed = np.arange(1, len(expected) + 1) / len(expected)
+    assert np.abs(observed - expected).max() < 2.5 / math.sqrt(len(expected))
+
+
+def logistic_fit(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-9) -> np.ndarray:
+    """The weights, intercept last, that minimise summed log loss plus ``ridge / 2`` times the squared others."""
+    design = np.column_stack([features, np.ones(len(features))])
+    penalty = np.diag([ridge] * features.shape[1] + [1e-12])
+    weights = np.zeros(design.shape[1])
+    for _ in range(25):
+        chance = 0.5 + np.tanh(design @ weights / 2) / 2
+        hessian = (design.T * chance * (1 - chance)) @ design + penalty
+        weights -= np.linalg.solve(hessian, design.T @ (chance - labels) + penalty @ weights)
+    return weights
 
 
 def _in_order(table: pa.Table) -> list[list]:

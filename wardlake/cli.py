@@ -1,39 +1,44 @@
-"""Command line: ``python -m wardlake <command>``. A command that finds a failure ends with status 1."""
+"""Command line: ``python -m wardlake <command>``. A command returns true if it found a failure, for exit status 1."""
 
 import argparse
-import importlib
 import inspect
+import json
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake import plans
 from wardlake.operators import integrity, maintenance, quality
 from wardlake.operators.ingestion import loading
 from wardlake.operators.ingestion.bundles import resource_counts
 from wardlake.operators.ingestion.resources import CLINICAL_TYPES, MEDICATION_REQUEST, ResourceType
 from wardlake.operators.modules.structure import validate_modules
 from wardlake.operators.privacy import lineage, noise, slicing
+from wardlake.plans import all_jobs
 from wardlake.schemas import CLINICAL_TABLES
 from wardlake.session import create_session
 from wardlake.sources import files
 from wardlake.sources.namespace import PROTECTED, RAW, Namespace
 from wardlake.sources.scratch import materialize
+from wardlake.sources.versioned import day_label
 from wardlake.streaming import bundles
 
-_POLICIES = {"table-by-table": loading.load_table_by_table, "atomic": loading.load_atomically}
-_SHOWN_ROWS = 200
+logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+_CLINICAL_NAMES = [spec.name for spec in CLINICAL_TABLES]
+_POLICIES = {"table-by-table": loading.load_table_by_table, "atomic": loading.load_atomically}
+_SHOWN_ROWS = 200
+
 
 def init(spark: SparkSession, arguments: Arguments) -> None:
     """Create the namespace and the missing clinical tables, and describe them."""
     namespace = _namespace(spark, arguments)
-    maintenance.initialise(namespace, [(kind.with_code() if arguments.codes else kind).table for kind in _types(arguments)])
+    types = [kind.with_code() if arguments.codes else kind for kind in _types(arguments)]
+    maintenance.initialise(namespace, [kind.table for kind in types])
     _show(maintenance.describe_tables(namespace))
 
 
@@ -44,7 +49,8 @@ def start_up(spark: SparkSession, arguments: Arguments) -> bool:
 
 def inventory(spark: SparkSession, arguments: Arguments) -> None:
     """Count the landed files and resources per date and resource type."""
-    _show(resource_counts(files.read_landing(spark, arguments.root)).orderBy("landing_date", "resource_type"))
+    counts = resource_counts(files.read_landing(spark, arguments.root))
+    _deliver(counts.orderBy("landing_date", "resource_type"), arguments)
 
 
 def ingest(spark: SparkSession, arguments: Arguments) -> bool:
@@ -52,31 +58,36 @@ def ingest(spark: SparkSession, arguments: Arguments) -> bool:
     namespace, types = _namespace(spark, arguments), _types(arguments)
     landed = files.read_landing(spark, arguments.root, arguments.date, multiline=not arguments.json_lines)
     if arguments.policy == "quarantine":
-        quarantine = loading.load_with_quarantine(namespace, landed, types)
-        return _show(quarantine.scan(quarantine.segments_with([str(arguments.date)])).select(*quarantine.spec.columns))
-    outcomes = loading.outcome_frame(spark, _POLICIES[arguments.policy](namespace, landed, types))
-    return _show(outcomes, failure="size(failed_rules) > 0")
+        table = loading.load_with_quarantine(namespace, landed, types)
+        return _show(table.scan(table.segments_with([day_label(arguments.date)])).select(*table.spec.columns))
+    batches = _POLICIES[arguments.policy](namespace, landed, types)
+    return _show(loading.batch_report(spark, batches), failure="size(failed_rules) > 0")
 
 
 def catch_up(spark: SparkSession, arguments: Arguments) -> None:
     """Load every bundle that has landed since the last call, whatever its date."""
     namespace = _namespace(spark, arguments)
     bundles.catch_up_with_folder(namespace, arguments.root, _types(arguments))
-    _show(namespace[bundles.LANDED_FILES.name].read().groupBy("landing_date", "quarantined").count().orderBy("landing_date"))
+    verdicts = namespace[bundles.LANDED_FILES.name].read()
+    _show(verdicts.groupBy("landing_date", "quarantined").count().orderBy("landing_date", ascending=False))
 
 
 def validate(spark: SparkSession, arguments: Arguments) -> bool:
     """Check the five stored tables against their quality rules."""
     namespace = _namespace(spark, arguments)
-    results = materialize(quality.rule_results({spec.name: namespace[spec.name].read() for spec in CLINICAL_TABLES}))
+    tables = {name: namespace[name].read() for name in _CLINICAL_NAMES if name in namespace}
+    if missing := [name for name in _CLINICAL_NAMES if name not in tables]:
+        logger.error("%s has no tables %s", namespace.name, ", ".join(missing))
+    if not tables:
+        return True
+    results = materialize(quality.rule_results(tables))
     _show(results.where("NOT success").select("table_name", "rule", "column_name", "failing_rows"))
-    return _show(quality.table_verdicts(results), failure="failed > 0")
+    return _show(quality.table_verdicts(results), failure="failed > 0") or bool(missing)
 
 
 def history(spark: SparkSession, arguments: Arguments) -> None:
     """List the snapshots of tables, newest first."""
-    names = arguments.tables or [spec.name for spec in CLINICAL_TABLES]
-    snapshots = maintenance.snapshot_history(_namespace(spark, arguments), names)
+    snapshots = maintenance.snapshot_history(_namespace(spark, arguments), arguments.tables)
     snapshots.show(snapshots.count(), truncate=False)
 
 
@@ -92,24 +103,27 @@ def delete_load(spark: SparkSession, arguments: Arguments) -> None:
 
 def sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a SQL query over the stored tables, named like raw_landing.patients."""
-    namespace = _namespace(spark, arguments)
-    for name in namespace.table_names():
-        namespace.register(name)
+    for name in (arguments.namespace, *arguments.also):
+        namespace = Namespace(spark, _warehouse(spark, arguments), name)
+        for table_name in namespace.table_names():
+            namespace.register(table_name)
     _deliver(spark.sql(arguments.query), arguments)
 
 
-def slice_extract(spark: SparkSession, arguments: Arguments) -> None:
+def slice_extract(spark: SparkSession, arguments: Arguments) -> bool | None:
     """Release a Parquet extract by l-diverse slicing."""
-    if not spark.conf.get(noise.SECRET_SETTING, None):
-        raise SystemExit(f"set {noise.SECRET_SETTING} before making a release")
+    if not (secret := spark.conf.get(noise.SECRET_SETTING, None)):
+        logger.error("set %s before making a release", noise.SECRET_SETTING)
+        return True
     records = spark.read.parquet(arguments.input)
-    _deliver(slicing.slice_by_demographics(records, arguments.l, noise.release_secret(spark), arguments.key), arguments)
+    return _deliver(slicing.slice_by_demographics(records, arguments.l, secret, arguments.key), arguments)
 
 
 def verify_release(spark: SparkSession, arguments: Arguments) -> bool:
     """Hash a release's files again and compare them with its lineage events."""
     events = lineage.verify_release(Namespace(spark, _warehouse(spark, arguments), PROTECTED), arguments.release_id)
-    return _show(materialize(events.select("folder", "source_snapshot", "row_count", "verified")), failure="NOT verified")
+    events = materialize(events.select("folder", "source_snapshot", "row_count", "verified"))
+    return _show(events, failure="NOT verified") or events.isEmpty()
 
 
 def digest_objects(spark: SparkSession, arguments: Arguments) -> None:
@@ -126,76 +140,88 @@ def check_modules(spark: SparkSession, arguments: Arguments) -> bool:
 
 def run(spark: SparkSession, arguments: Arguments) -> None:
     """Run one of the ready-made jobs over a folder of datasets or over a namespace."""
-    job = ready_made_jobs()[arguments.job]
-    stores = "output_dir" in inspect.signature(job).parameters
-    _deliver(job(spark, arguments.data, **({"output_dir": _warehouse(spark, arguments)} if stores else {})), arguments)
-
-
-def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every ``plans.<area>.jobs`` module, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(plans.__path__))
-    return {
-        name: job
-        for module in modules
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_")
-    }
+    job, options = all_jobs()[arguments.job], dict(arguments.options)
+    if "output_dir" in inspect.signature(job).parameters:
+        options.setdefault("output_dir", _warehouse(spark, arguments))
+    _deliver(job(spark, arguments.data, **options), arguments)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description="A clinical lakehouse on PySpark.")
     parser.add_argument("--warehouse", help="folder or URI of the tables (default: spark.sql.warehouse.dir)")
-    parser.add_argument("--namespace", default=RAW)
+    parser.add_argument("--namespace", default=RAW, help="(default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")
-    options = {
-        "--root": {"required": True, "help": "the folder that holds landing/YYYY-MM-DD/*.json"},
-        "--date": {"required": True, "type": _calendar_date, "metavar": "YYYY-MM-DD"},
-        "--policy": {"choices": [*_POLICIES, "quarantine"], "default": "table-by-table"},
-        "--json-lines": {"action": "store_true", "help": "each line of a file is a bundle"},
-        "--medications": {"action": "store_true", "help": "include prescriptions as a sixth table"},
-        "--codes": {"action": "store_true", "help": "give new tables a column for each resource's first code"},
-        "--save": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
-        "--snapshot": {"required": True, "type": int},
-        "-l": {"required": True, "type": int, "help": "distinct diagnoses that every bucket needs"},
-        "--key": {"default": "record_id", "help": "a column that identifies each record"},
-        "--data": {"required": True, "help": "a folder of <name>.parquet datasets, or <warehouse>/<namespace>"},
-        "tables": {"nargs": "*"},
-        "job": {"choices": sorted(ready_made_jobs()), "metavar": "job", "help": "one of: %(choices)s"},
-    }
-    for action, names in (
-        (init, "--medications --codes"),
-        (start_up, ""),
-        (inventory, "--root"),
-        (ingest, "--root --date --policy --json-lines --medications"),
-        (catch_up, "--root --medications"),
-        (validate, ""),
-        (history, "tables"),
-        (rollback, "table --snapshot"),
-        (delete_load, "table --date"),
-        (sql, "query --save"),
-        (slice_extract, "input -l --key --save"),
-        (verify_release, "release_id"),
-        (digest_objects, "folder --save"),
-        (check_modules, "folder --save"),
-        (run, "job --data --save"),
-    ):
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        for name in names.split():
-            command.add_argument(name, **options.get(name, {}))
+
+    def argument(name: str, **settings: object) -> argparse.ArgumentParser:
+        holder = argparse.ArgumentParser(add_help=False)
+        holder.add_argument(name, **settings)
+        return holder
+
+    def command(action: Callable, *arguments: argparse.ArgumentParser) -> None:
+        name, purpose = action.__name__.replace("_", "-"), action.__doc__
+        commands.add_parser(name, help=purpose, description=purpose, parents=arguments).set_defaults(action=action)
+
+    root = argument("--root", required=True, help="the folder that holds landing/YYYY-MM-DD/*.json")
+    day = argument("--date", required=True, type=_calendar_date, metavar="YYYY-MM-DD")
+    medications = argument("--medications", action="store_true", help="include prescriptions as a sixth table")
+    save = argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
+
+    command(init, medications, argument("--codes", action="store_true", help="give new tables a column of codes"))
+    command(start_up)
+    command(inventory, root, save)
+    command(
+        ingest,
+        root,
+        day,
+        medications,
+        argument("--policy", choices=[*_POLICIES, "quarantine"], default="table-by-table"),
+        argument("--json-lines", action="store_true", help="each line of a file is a bundle"),
+    )
+    command(catch_up, root, medications)
+    command(validate)
+    command(history, argument("tables", nargs="*", default=_CLINICAL_NAMES))
+    command(rollback, argument("table"), argument("--snapshot", required=True, type=int))
+    command(delete_load, argument("table"), day)
+    command(sql, argument("query"), argument("--also", nargs="+", default=[], help="further namespaces"), save)
+    command(
+        slice_extract,
+        argument("input"),
+        argument("-l", required=True, type=int, help="distinct diagnoses that every bucket needs"),
+        argument("--key", default="record_id", help="a column that identifies each record"),
+        save,
+    )
+    command(verify_release, argument("release_id"))
+    command(digest_objects, argument("folder"), save)
+    command(check_modules, argument("folder"), save)
+    command(
+        run,
+        argument("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s"),
+        argument("options", nargs="*", type=_job_option, metavar="NAME=VALUE", help="further arguments of the job"),
+        argument("--data", required=True, help="a folder of <name>.parquet datasets, or <warehouse>/<namespace>"),
+        save,
+    )
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return 1 if arguments.action(create_session(), arguments) else 0
+    return 1 if arguments.action(SparkSession.getActiveSession() or create_session(), arguments) else 0
 
 
 def _calendar_date(text: str) -> date:
     return datetime.strptime(text, "%Y-%m-%d").date()
 
 
+def _job_option(text: str) -> tuple[str, object]:
+    """``NAME=VALUE``, with a value that is JSON, a date or else plain text."""
+    name, value = text.split("=", 1)
+    for convert in (json.loads, _calendar_date):
+        with suppress(ValueError):
+            return name, convert(value)
+    return name, value
+
+
 def _warehouse(spark: SparkSession, arguments: Arguments) -> str:
     return arguments.warehouse or spark.conf.get("spark.sql.warehouse.dir")
 

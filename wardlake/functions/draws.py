@@ -1,7 +1,8 @@
 """Random draws that are functions of a seed and a row's key.
 
 Unlike ``rand()``, they do not depend on row order or partitioning, so a retried task draws the same values again.
-Privacy jobs use the ``secret_*`` draws, which cannot be predicted without the secret; sampling uses the cheaper ones.
+A draw takes two steps: ``seeded_bits`` or ``secret_bits`` turns a key into 64 random bits, and one of the
+distributions turns those into a number. Privacy jobs use secret bits, which cannot be predicted without the secret.
 """
 
 import hmac
@@ -10,38 +11,42 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BITS = 52
+_FRACTION_BITS = 52
 
 
-def _unit_interval(bits: Column) -> Column:
-    return (bits + 0.5) / float(2**_BITS)
+def seeded_bits(seed: int, purpose: str, *key: Column | str) -> Column:
+    """Cheap bits for sampling. Those of different purposes or keys are independent."""
+    return F.xxhash64(F.lit(f"{seed}/{purpose}"), *key)
 
 
-def uniform(seed: int, purpose: str, *key: Column | str) -> Column:
-    """A draw from the open interval (0, 1). Draws for different purposes or keys are independent."""
-    return _unit_interval(F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}/{purpose}"), *key), 64 - _BITS))
+def secret_digest(secret: str, purpose: str, key: Column) -> Column:
+    """The keyed SHA-256 of a value. The plan holds a key derived for this purpose, never the secret itself."""
+    if not secret:
+        raise ValueError("the secret must not be empty")
+    derived = hmac.digest(secret.encode(), purpose.encode(), "sha256").hex()[:32]
+    return F.sha2(F.concat(F.lit(f"secret-key:{derived}/"), key.cast("string")), 256)
 
 
-def index_below(count: Column, seed: int, purpose: str, *key: Column | str) -> Column:
-    """A whole number drawn evenly from 0 to ``count - 1``."""
-    return F.floor(uniform(seed, purpose, *key) * count).cast("int")
+def secret_bits(digest: Column, index: Column | int = 0) -> Column:
+    """The bits numbered ``index`` out of a ``secret_digest``, so that several draws cost only one digest."""
+    return F.xxhash64(F.lit(index), digest)
 
 
-def secret_uniform(secret: str, purpose: str, key: Column) -> Column:
-    """A draw from (0, 1) by keyed SHA-256. The plan holds a key derived for this purpose, never the secret."""
-    if not secret:
-        raise ValueError("the secret must not be empty")
-    derived = hmac.digest(secret.encode(), purpose.encode(), "sha256").hex()[:32]
-    digest = F.sha2(F.concat(F.lit(f"secret-key:{derived}/"), key.cast("string")), 256)
-    return _unit_interval(F.conv(F.substring(digest, 1, _BITS // 4), 16, 10).cast("bigint"))
+def uniform(bits: Column) -> Column:
+    """A number from the open interval (0, 1)."""
+    return (F.shiftrightunsigned(bits, 64 - _FRACTION_BITS) + 0.5) / float(2**_FRACTION_BITS)
+
+
+def index_below(count: Column, bits: Column) -> Column:
+    """A whole number drawn evenly from 0 to ``count - 1``."""
+    return F.floor(uniform(bits) * count).cast("int")
 
 
-def secret_laplace(secret: str, purpose: str, key: Column) -> Column:
-    """Laplace noise of mean 0 and scale 1: the difference of two exponential draws."""
-    return F.log(secret_uniform(secret, f"{purpose}/up", key) / secret_uniform(secret, f"{purpose}/down", key))
+def laplace(bits: Column) -> Column:
+    """Laplace noise of mean 0 and scale 1: an exponential draw, signed by a bit that the draw does not use."""
+    return F.log(uniform(bits)) * (bits.bitwiseAND(1) * 2 - 1)
 
 
-def secret_normal(secret: str, purpose: str, key: Column) -> Column:
+def normal(bits: Column, more_bits: Column) -> Column:
     """Standard normal noise by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(secret_uniform(secret, f"{purpose}/radius", key)))
-    return radius * F.cos(2 * math.pi * secret_uniform(secret, f"{purpose}/angle", key))
+    return F.sqrt(-2 * F.log(uniform(bits))) * F.cos(2 * math.pi * uniform(more_bits))

@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EXACT_INTEGERS = 2**53
+
 
 def is_plain_number(text: Column) -> Column:
     """Whether text is a plain decimal number, unlike ``<0.5``, ``7,2``, ``NaN`` or `` 88``."""
@@ -32,15 +34,22 @@ def interval_label(number: Column, width: float = 10.0) -> Column:
     if not width > 0:
         raise ValueError("the interval width must be positive")
     steps = number / width
-    # floor() returns a bigint, which the largest doubles overflow.
-    low = (F.rint(steps) - (F.rint(steps) > steps).cast("double")) * width + 0.0
+    # floor() returns a bigint, which the largest doubles overflow. They are whole numbers already.
+    low = F.when(F.abs(steps) < _EXACT_INTEGERS, F.floor(steps)).otherwise(steps) * width
+    high = low + width
     decimals = max(1, -Decimal(str(width)).as_tuple().exponent)
-    return F.when(is_finite(number), F.format_string(f"%.{decimals}f-%.{decimals}f", low, low + width))
-
-
-def dot(left: Column, right: Column) -> Column:
-    """The dot product of two arrays of equal length, in double precision."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda sum_, x: sum_ + x)
+    label = F.format_string(f"%.{decimals}f-%.{decimals}f", low, high)
+    if float(width).is_integer():
+        # Printing two integers gives the same text several times faster.
+        digits = [end.cast("bigint").cast("string") for end in (low, high)]
+        is_ordinary = F.abs(number) + width < _EXACT_INTEGERS
+        label = F.when(is_ordinary, F.concat(digits[0], F.lit(".0-"), digits[1], F.lit(".0"))).otherwise(label)
+    return F.when(is_finite(number), label)
+
+
+def dot(left: str, right: str, width: int) -> Column:
+    """The dot product of two array columns of a known length. It is written out term by term so that it compiles."""
+    return F.expr(" + ".join(f"double(`{left}`[{i}]) * `{right}`[{i}]" for i in range(width)))
 
 
 def sigmoid(margin: Column) -> Column:

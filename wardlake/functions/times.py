@@ -29,6 +29,6 @@ def hours_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double") / 3600
 
 
-def hour_number(time: Column) -> Column:
-    """Whole hours since 1970. It never decreases with time, so it can cut a timeline into consecutive blocks."""
-    return F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)
+def day_number(time: Column) -> Column:
+    """Whole days since 1970. It never decreases with time, so it can cut a timeline into consecutive blocks."""
+    return F.unix_date(time.cast("date"))

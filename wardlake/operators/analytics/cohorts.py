@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import named, union_all
 from wardlake.operators.knowledge import relation
-from wardlake.operators.skew import lookup, union_all
-from wardlake.session import local_rows
+from wardlake.operators.skew import lookup
 from wardlake.sources.scratch import materialize, materialize_measuring
 
 # The number of records that each study cohort is meant to reach.
@@ -25,30 +25,40 @@ def cohort_totals(
     edges: DataFrame,
     targets: Mapping[str, int] = TARGET_RECORDS,
 ) -> DataFrame:
-    """Per cohort, its patients and their distinct records against its target. ``records`` maps id column to table."""
-    cohort_codes = relation(edges, "in_cohort").where(F.col("target").isin(*targets)).select("code", "target").distinct()
-    members = materialize(
+    """Per cohort, its patients and their distinct records against its target. ``records`` maps id column to table.
+
+    Membership travels as one flag per cohort, so a record is shuffled once however many cohorts it counts for.
+    """
+    flags = {cohort: f"in_cohort_{index}" for index, cohort in enumerate(targets)}
+    cohort_codes = relation(edges, "in_cohort").where(F.col("target").isin(*targets)).select("code", "target")
+    members = (
         conditions.where(F.col("patient_id").isNotNull())
-        .join(cohort_codes, "code")
+        .join(cohort_codes.distinct(), "code")
         .groupBy("patient_id")
-        .agg(F.collect_set("target").alias("cohorts"))
+        .agg(*named({flag: F.bool_or(F.col("target") == cohort) for cohort, flag in flags.items()}))
     )
+    members, patients = materialize_measuring(members, F.array(*map(F.count_if, flags.values())))
+
     owned = union_all(
         rows.select("patient_id", F.lit(kind).alias("kind"), F.col(id_column).alias("id")).dropna()
-        for kind, (id_column, rows) in enumerate({"patient_id": members, **records}.items())
+        for kind, (id_column, rows) in enumerate(records.items())
     )
     totals = (
-        lookup(owned, members, ["patient_id"], "inner")
-        .select(F.explode("cohorts").alias("cohort"), "kind", "id")
-        .distinct()
-        .groupBy("cohort")
-        .agg(F.count_if(F.col("kind") == 0).alias("patients"), F.count_if(F.col("kind") > 0).alias("records"))
+        F.struct(
+            F.lit(cohort).alias("cohort"),
+            F.lit(count).cast("bigint").alias("patients"),
+            F.count_if(flags[cohort]).alias("records"),
+            F.lit(target).cast("bigint").alias("target_records"),
+        )
+        for (cohort, target), count in zip(targets.items(), patients, strict=True)
     )
     return (
-        local_rows(conditions.sparkSession, targets.items(), "cohort string, target_records bigint")
-        .join(totals, "cohort", "left")
-        .fillna(0)
-        .selectExpr("cohort", "patients", "records", "target_records", "records / target_records AS share_of_target")
+        owned.join(members, "patient_id")
+        .groupBy("kind", "id")
+        .agg(*named({flag: F.bool_or(flag) for flag in flags.values()}))
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals"))
+        .withColumn("share_of_target", F.col("records") / F.col("target_records"))
     )
 
 
@@ -74,11 +84,14 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
 
 
 def diagnosis_pairs(conditions: DataFrame) -> DataFrame:
-    """For every two diagnosis codes that share a patient: their patient counts, ``support`` and ``lift``."""
+    """For every two diagnosis codes that share a patient: their patient counts, ``support`` and ``lift``.
+
+    A patient's basket holds each code once, so it is never longer than the list of codes.
+    """
     baskets = conditions.select("patient_id", "code").dropna().groupBy("patient_id")
     baskets = baskets.agg(F.sort_array(F.collect_set("code")).alias("items")).select("items")
     baskets, patients = materialize_measuring(baskets, F.count("*"))
-    singles = baskets.select(F.explode("items")).groupBy("col").count()
+    singles = baskets.select(F.explode("items").alias("code")).groupBy("code").count()
 
     pairs = pair_counts(baskets).toDF("code_a", "code_b", "patients_both").where(F.col("code_a") != F.col("code_b"))
     for side in "ab":
@@ -100,18 +113,20 @@ def domain_correlations(patients: DataFrame, conditions: DataFrame, edges: DataF
 
     For indicators of 0 and 1 the correlation follows from counts alone, so no patient-by-domain table is built.
     """
-    population = patients.select("patient_id").dropna().distinct()
     domain_codes = relation(edges, "in_domain").select("code", "target").distinct()
+    diagnosed = conditions.join(domain_codes, "code").select("patient_id", "target")
     baskets = (
-        conditions.join(domain_codes, "code")
+        union_all([patients.select("patient_id", F.lit(True).alias("is_known")), diagnosed])
+        .where(F.col("patient_id").isNotNull())
         .groupBy("patient_id")
-        .agg(F.sort_array(F.collect_set("target")).alias("items"))
-        .join(population, "patient_id", "left_semi")
+        .agg(F.bool_or("is_known").alias("is_known"), F.sort_array(F.collect_set("target")).alias("items"))
     )
+    baskets, population = materialize_measuring(baskets.where("is_known").select("items"), F.count("*").cast("double"))
     counts = materialize(pair_counts(baskets))
     diagonal = counts.where(F.col("item_a") == F.col("item_b")).select(F.col("item_a").alias("target"), "baskets")
     domains = domain_codes.select("target").distinct().join(diagonal, "target", "left").fillna(0)
 
+    # The matrix also has a cell for domains that no patient shares, so it is laid out along its axis of domains.
     cells = (
         domains.agg(F.collect_list(F.struct("target", "baskets")).alias("axis"))
         .withColumn("a", F.explode("axis"))
@@ -119,12 +134,12 @@ def domain_correlations(patients: DataFrame, conditions: DataFrame, edges: DataF
         .withColumns({"item_a": F.least("a.target", "b.target"), "item_b": F.greatest("a.target", "b.target")})
         .join(counts, ["item_a", "item_b"], "left")
     )
-    size = float(population.count())
-    both, with_a, with_b = F.coalesce("baskets", F.lit(0)), F.col("a.baskets") * 1.0, F.col("b.baskets") * 1.0
-    spread = F.sqrt((with_a * (size - with_a)) * (with_b * (size - with_b)))
+    both = F.coalesce("baskets", F.lit(0))
+    with_a, with_b = F.col("a.baskets").cast("double"), F.col("b.baskets").cast("double")
+    spread = F.sqrt((with_a * (population - with_a)) * (with_b * (population - with_b)))
     return cells.select(
         F.col("a.target").alias("domain_a"),
         F.col("b.target").alias("domain_b"),
         both.alias("patients_both"),
-        F.try_divide(size * both - with_a * with_b, spread).alias("pearson"),
+        F.try_divide(population * both - with_a * with_b, spread).alias("pearson"),
     )

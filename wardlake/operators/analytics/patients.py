@@ -10,10 +10,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import named, union_all
 from wardlake.functions.clinical import REPORT_DATE, age_group, age_in_years, code_category
 from wardlake.functions.numbers import is_plain_number
-from wardlake.operators.skew import lookup, union_all
+from wardlake.operators.skew import lookup
 
+# The tests of the standard panel, as column name and observation code.
 LAB_PANEL = {
     "systolic_bp": "LB-SBP",
     "diastolic_bp": "LB-DBP",
@@ -51,7 +53,8 @@ def dated_codes(rows: DataFrame, time_column: str) -> DataFrame:
 def numeric_results(observations: DataFrame) -> DataFrame:
     """The dated, coded observations of a patient whose value is a plain number, with that ``number``."""
     usable = observations.dropna(subset=["patient_id", "code", "effective_date"]).where(is_plain_number(F.col("value")))
-    return usable.select("patient_id", "code", "effective_date", "file_source", F.col("value").try_cast("double").alias("number"))
+    number = F.col("value").try_cast("double").alias("number")
+    return usable.select("patient_id", "code", "effective_date", "file_source", number)
 
 
 def result_recency() -> Column:
@@ -61,11 +64,11 @@ def result_recency() -> Column:
 
 def latest_results(observations: DataFrame, tests: Mapping[str, str] = LAB_PANEL) -> DataFrame:
     """One row per patient, with the latest number of each test, given as column name to code, and ``latest_at``."""
-    latest = [F.max(F.when(F.col("code") == code, result_recency()))["number"].alias(name) for name, code in tests.items()]
+    latest = {name: F.max(F.when(F.col("code") == code, result_recency()))["number"] for name, code in tests.items()}
     return (
         numeric_results(observations.where(F.col("code").isin(*tests.values())))
         .groupBy("patient_id")
-        .agg(*latest, F.max("effective_date").alias("latest_at"))
+        .agg(*named(latest), F.max("effective_date").alias("latest_at"))
     )
 
 
@@ -80,7 +83,8 @@ def summarise_patients(
     """Each patient's demographics, number of distinct records of each kind, and first and last visit."""
     facts = {"encounter": encounters, "condition": conditions, "observation": observations, "procedure": procedures}
     records = union_all(
-        rows.withColumns({"kind": F.lit(index), "id": F.col(f"{kind}_id")}) for index, (kind, rows) in enumerate(facts.items())
+        rows.withColumns({"kind": F.lit(index), "id": F.col(f"{kind}_id")})
+        for index, (kind, rows) in enumerate(facts.items())
     )
     counts = {f"{kind}_count": F.count(F.when(F.col("kind") == index, F.col("id"))) for index, kind in enumerate(facts)}
     totals = (
@@ -88,11 +92,7 @@ def summarise_patients(
         .groupBy("patient_id", "kind", "id")
         .agg(F.min("period_start").alias("first_visit"), F.max("period_start").alias("last_visit"))
         .groupBy("patient_id")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.min("first_visit").alias("first_visit"),
-            F.max("last_visit").alias("last_visit"),
-        )
+        .agg(*named(counts), F.min("first_visit").alias("first_visit"), F.max("last_visit").alias("last_visit"))
     )
     return demographics(patients, on).join(totals, "patient_id", "left").fillna(0, list(counts))
 
@@ -111,8 +111,9 @@ def slicing_input(
         "medication_code": dated_codes(medications, "started_at"),
         "procedure_code": dated_codes(procedures, "procedure_date"),
     }
+    event = F.struct("event_time", "code")
     first_codes = (
-        union_all(rows.select("patient_id", F.struct("event_time", "code").alias(name)) for name, rows in events.items())
+        union_all(rows.select("patient_id", event.alias(name)) for name, rows in events.items())
         .groupBy("patient_id")
         .agg(*(F.min(name)["code"].alias(name) for name in events))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import hour_number, hours_between
+from wardlake.functions.times import day_number, hours_between
 from wardlake.operators.skew import lookup, with_preceding
 from wardlake.sources.scratch import materialize
 
@@ -31,8 +31,9 @@ def label_readmissions(stays: DataFrame, days: float = 30) -> DataFrame:
     Admissions and discharges share one timeline per patient, which is scanned backwards for the next admission.
     """
     stays = materialize(stays)
+    start, end = F.col("stay_start"), F.col("stay_end")
     moments = (
-        stays.select("patient_id", F.stack(F.lit(2), "stay_start", F.lit(1), "stay_end", F.lit(0)).alias("time", "admits"))
+        stays.select("patient_id", F.stack(F.lit(2), start, F.lit(1), end, F.lit(0)).alias("time", "admits"))
         .dropna()
         .groupBy("patient_id", "time")
         .agg(F.sum("admits").alias("admissions"))
@@ -40,13 +41,12 @@ def label_readmissions(stays: DataFrame, days: float = 30) -> DataFrame:
     moments = with_preceding(
         moments,
         ["patient_id"],
-        -hour_number(F.col("time")),
+        -day_number(F.col("time")),
         [F.desc("time")],
         later_start=(F.min, F.when(F.col("admissions") > 0, F.col("time"))),
-    )
+    ).withColumnRenamed("time", "stay_end")
 
-    start, end = F.col("stay_start"), F.col("stay_end")
-    discharges = lookup(stays.where(start <= end), moments.withColumnRenamed("time", "stay_end"), ["patient_id", "stay_end"])
+    discharges = lookup(stays.where(start <= end), moments, ["patient_id", "stay_end"])
     # A stay of no length is itself one of the admissions at the moment of its discharge.
     next_start = F.when(F.col("admissions") > (start == end).cast("int"), end).otherwise(F.col("later_start"))
     readmitted = (hours_between(end, next_start) <= days * 24).eqNullSafe(True)

@@ -7,9 +7,9 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import local_rows, named
 from wardlake.operators.embeddings.classification import is_labelled
 from wardlake.operators.skew import lookup
-from wardlake.session import local_rows
 from wardlake.sources.scratch import materialize_measuring
 
 FEATURE_GROUPS = ("age_group", "gender", "medication_code", "primary_diagnosis_code", "procedure_code")
@@ -34,12 +34,16 @@ def leading_groups(
     weights = _fit_weights(records.where(is_labelled(outcome)), outcome, groups, penalty)
     averages = dict(weights.groupBy("group").agg(F.sum(F.col("weight") * F.col("share"))).collect())
 
-    scored, candidates = records.select(key, *(_feature(i, name).alias(f"feature_{i}") for i, name in enumerate(groups))), []
+    scored = records.select(key, *named({f"feature_{i}": _feature(i, name) for i, name in enumerate(groups)}))
+    candidates = []
     for i, name in enumerate(groups):
-        scored = lookup(scored, weights.select("feature", "weight").toDF(f"feature_{i}", f"weight_{i}"), [f"feature_{i}"])
+        own_weights = weights.selectExpr(f"feature AS feature_{i}", f"weight AS weight_{i}")
+        scored = lookup(scored, own_weights, [f"feature_{i}"])
         attribution = F.coalesce(f"weight_{i}", F.lit(0.0)) - averages.get(i, 0.0)
-        candidates.append(F.struct(-F.abs(attribution), F.lit(i), F.lit(name).alias("feature_group"), attribution.alias("attribution")))
-    ranked = scored.select(key, F.posexplode(F.slice(F.sort_array(F.array(*candidates)), 1, top)).alias("index", "lead"))
+        order = {"weakness": -F.abs(attribution), "place": F.lit(i)}
+        candidates.append(F.struct(*named({**order, "feature_group": F.lit(name), "attribution": attribution})))
+    leading = F.slice(F.sort_array(F.array(*candidates)), 1, top)
+    ranked = scored.select(key, F.posexplode(leading).alias("index", "lead"))
     return ranked.select(key, (F.col("index") + 1).alias("rank"), "lead.feature_group", "lead.attribution")
 
 
@@ -61,10 +65,12 @@ def _fit_weights(training: DataFrame, outcome: str, groups: Sequence[str], penal
     weights = []
     if counts:
         encoder = CountVectorizerModel.from_vocabulary(list(counts), "names", "features")
-        trainer = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="count", family="binomial", maxIter=500)
+        trainer = LogisticRegression(
+            regParam=2 * penalty, standardization=False, weightCol="count", family="binomial", maxIter=500
+        )
         weights = trainer.fit(encoder.transform(patterns)).coefficients.toArray()
-    return local_rows(
-        training.sparkSession,
-        [(name, int(name.partition("=")[0]), weight, n / total) for (name, n), weight in zip(counts.items(), weights, strict=True)],
-        "feature string, group int, weight double, share double",
-    )
+    fitted = [
+        (feature, int(feature.partition("=")[0]), weight, count / total)
+        for (feature, count), weight in zip(counts.items(), weights, strict=True)
+    ]
+    return local_rows(training.sparkSession, fitted, "feature string, group int, weight double, share double")

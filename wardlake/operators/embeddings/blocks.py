@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BLOCK_ROWS = 16_384
-_BLOCK = "group string, rows bigint, matrix binary, tags binary"
+BLOCK_ROWS = 8_192
+_BLOCK = "group string, rows bigint, dtype string, matrix binary, tags binary"
 
 
 def pack(rows: DataFrame, vector: Column | str, tag: Column | str, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -30,7 +30,9 @@ def pack(rows: DataFrame, vector: Column | str, tag: Column | str, block_rows: i
             batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
             runs = pairwise([0, *pc.run_end_encode(batch["group"]).run_ends.to_pylist()])
             *blocks, unfinished = (
-                batch.slice(first, min(block_rows, end - first)) for start, end in runs for first in range(start, end, block_rows)
+                batch.slice(first, min(block_rows, end - first))
+                for start, end in runs
+                for first in range(start, end, block_rows)
             )
             if blocks:
                 yield pa.RecordBatch.from_pylist([_as_block(block) for block in blocks])
@@ -42,16 +44,19 @@ def pack(rows: DataFrame, vector: Column | str, tag: Column | str, block_rows: i
 
 
 def _as_block(rows: pa.RecordBatch) -> dict:
+    numbers = rows["vector"].flatten().to_numpy()
     return {
         "group": rows["group"][0].as_py(),
         "rows": len(rows),
-        "matrix": rows["vector"].flatten().to_numpy().astype(np.float64).tobytes(),
+        "dtype": numbers.dtype.str,
+        "matrix": numbers.tobytes(),
         "tags": rows["tag"].to_numpy().astype(np.int64).tobytes(),
     }
 
 
 def matrix_of(block: dict) -> np.ndarray:
-    return np.frombuffer(block["matrix"]).reshape(block["rows"], -1)
+    """A block's vectors as rows, in double precision."""
+    return np.frombuffer(block["matrix"], block["dtype"]).astype(np.float64).reshape(block["rows"], -1)
 
 
 def tags_of(block: dict) -> np.ndarray:

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import shuffle_width
 from wardlake.functions.numbers import sigmoid
-from wardlake.operators.embeddings.blocks import pack
-from wardlake.operators.embeddings.hierarchy import ALL_LEVELS, DIMENSIONS, at_levels
+from wardlake.operators.embeddings.blocks import BLOCK_ROWS, pack
+from wardlake.operators.embeddings.hierarchy import ALL_LEVELS, WIDTH, at_levels, group_columns
 from wardlake.operators.embeddings.linear import fit_classifiers, with_margin
+from wardlake.operators.skew import lookup
+from wardlake.sources.scratch import materialize
 
 COMPONENTS = 8
 MIN_GROUP_ROWS = 50
@@ -23,21 +26,37 @@ def is_labelled(outcome: str) -> Column:
     return F.col(outcome).isin(0, 1).eqNullSafe(True)
 
 
+def fit_overall(training: DataFrame, outcome: str, model: str) -> DataFrame:
+    """Fit principal components and one classifier on all rows. No vector is shuffled."""
+    return fit_classifiers(pack(at_levels(training, [0]), "embedding", outcome), [model], COMPONENTS)
+
+
 def fit_levels(
-    training: DataFrame, outcome: str, models: Sequence[str], levels: Sequence[int] = ALL_LEVELS, min_rows: int = MIN_GROUP_ROWS
+    training: DataFrame,
+    outcome: str,
+    models: Sequence[str],
+    levels: Sequence[int] = ALL_LEVELS,
+    min_rows: int = MIN_GROUP_ROWS,
 ) -> DataFrame:
-    """Fit principal components and classifiers for every group of the given levels."""
-    if any(levels):
-        # One sort keeps the small groups of all levels together, while large ones spread over many ranges.
-        training = training.repartitionByRange(*DIMENSIONS, "embedding_id")
-    return fit_classifiers(pack(at_levels(training, levels), "embedding", outcome), models, COMPONENTS, min_rows)
+    """Fit principal components and classifiers for every group of the given levels that has ``min_rows`` rows.
 
+    Each group is dealt into as many random shares as it has blocks. A small one then sits in a single block and is
+    fitted at once, and a large one is spread over tasks that each see a fair sample of it.
+    """
+    grouped = at_levels(training, levels)
+    sizes = materialize(grouped.groupBy("group").count().where(F.col("count") >= min_rows))
+    share = F.pmod(F.xxhash64("embedding_id"), F.ceil(F.col("count") / BLOCK_ROWS))
+    dealt = lookup(grouped, sizes, ["group"], "inner").repartition(shuffle_width(training.sparkSession), "group", share)
+    return fit_classifiers(pack(dealt, "embedding", outcome), models, COMPONENTS)
 
-def accuracy(test: DataFrame, classifiers: DataFrame, outcome: str, vector: Column | str = "embedding") -> DataFrame:
+
+def accuracy(
+    test: DataFrame, classifiers: DataFrame, outcome: str, vector: str = "embedding", width: int = WIDTH
+) -> DataFrame:
     """Per ``group`` and ``model``: ``train_rows``, ``test_rows``, and the share of test rows predicted right."""
     is_right = (F.col("margin") > 0) == (F.col(outcome) == 1)
     scores = (
-        with_margin(test, classifiers, vector, "inner")
+        with_margin(test, classifiers, vector, width)
         .groupBy("group", "model")
         .agg(F.count("*").alias("test_rows"), F.avg(is_right.cast("int")).alias("accuracy"))
     )
@@ -45,9 +64,26 @@ def accuracy(test: DataFrame, classifiers: DataFrame, outcome: str, vector: Colu
     return fitted.join(scores, ["group", "model"], "left").fillna({"test_rows": 0})
 
 
-def descend_until_confident(rows: DataFrame, classifiers: DataFrame, unsure: tuple[float, float] = (0.2, 0.8)) -> DataFrame:
+def accuracy_by_level(scores: DataFrame) -> DataFrame:
+    """Pool the result of ``accuracy`` over each level: what finer models gain, and how many rows they still cover."""
+    right = F.sum(F.rint(F.col("accuracy") * F.col("test_rows")))
+    return (
+        scores.select(*group_columns(), "*")
+        .groupBy("level", "model")
+        .agg(
+            F.count("*").alias("groups"),
+            F.sum("train_rows").alias("train_rows"),
+            F.sum("test_rows").alias("test_rows"),
+            F.try_divide(right, F.sum("test_rows")).alias("accuracy"),
+        )
+    )
+
+
+def descend_until_confident(
+    rows: DataFrame, classifiers: DataFrame, unsure: tuple[float, float] = (0.2, 0.8)
+) -> DataFrame:
     """Ask each row's logistic models from the coarsest on, until a probability is no longer inside ``unsure``."""
-    answer = F.when(F.col("margin").isNotNull(), F.struct("level", sigmoid(F.col("margin")).alias("probability")))
+    answer = F.when(F.col("model").isNotNull(), F.struct("level", sigmoid(F.col("margin")).alias("probability")))
     answers = (
         with_margin(at_levels(rows), classifiers)
         .groupBy("embedding_id")

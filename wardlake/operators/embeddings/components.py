@@ -16,7 +16,8 @@ def moments(blocks: DataFrame) -> DataFrame:
 
     def of_block(block: dict) -> dict:
         matrix = matrix_of(block)
-        return {"tag_sum": tags_of(block).sum(dtype=float), "sums": matrix.sum(axis=0), "products": (matrix.T @ matrix).ravel()}
+        products = (matrix.T @ matrix).ravel()
+        return {"tag_sum": tags_of(block).sum(dtype=float), "sums": matrix.sum(axis=0), "products": products}
 
     return (
         map_rows(blocks, of_block, "group string, rows bigint, tag_sum double, sums array<double>, products array<double>")
@@ -31,9 +32,8 @@ def covariances(group_moments: DataFrame) -> DataFrame:
         group_moments.select("group", "rows", "sums", F.posexplode("products").alias("cell", "product"))
         .selectExpr("*", "int(cell div size(sums)) AS dim_a", "cell % size(sums) AS dim_b")
         .where("dim_a <= dim_b")
-        .selectExpr(
-            "group", "dim_a", "dim_b", "rows", "try_divide(product - sums[dim_a] * sums[dim_b] / rows, rows - 1) AS covariance"
-        )
+        .withColumn("covariance", F.expr("try_divide(product - sums[dim_a] * sums[dim_b] / rows, rows - 1)"))
+        .select("group", "dim_a", "dim_b", "rows", "covariance")
     )
 
 
@@ -74,7 +74,5 @@ def project(blocks: DataFrame, components: DataFrame) -> DataFrame:
         "group string, group_size bigint, explained_share double, tags array<bigint>, projected array<double>",
     )
     rows = "transform(tags, (tag, i) -> struct(tag, slice(projected, i * width + 1, width) AS projection))"
-    return (
-        projected.withColumn("width", F.expr("int(size(projected) div size(tags))"))
-        .select("group", "group_size", "explained_share", F.inline(F.expr(rows)))
-    )
+    projected = projected.withColumn("width", F.expr("int(size(projected) div size(tags))"))
+    return projected.select("group", "group_size", "explained_share", F.inline(F.expr(rows)))

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import union_all
 from wardlake.functions.clinical import REPORT_DATE
 from wardlake.functions.numbers import is_finite
 from wardlake.operators.analytics.patients import demographics, main_category
-from wardlake.operators.skew import lookup, union_all
+from wardlake.operators.skew import lookup
 
 DIMENSIONS = ("age_group", "diagnosis_category", "medication_class")
 ALL_LEVELS = (0, 1, 2, 3)

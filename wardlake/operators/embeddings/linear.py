@@ -10,13 +10,15 @@ import logging
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import union_all
 from wardlake.functions.numbers import dot
 from wardlake.operators.embeddings.blocks import map_rows, matrix_of, sum_arrays, tags_of
 from wardlake.operators.embeddings.components import moments, principal_components
-from wardlake.operators.skew import lookup, union_all
+from wardlake.operators.embeddings.hierarchy import WIDTH
+from wardlake.operators.skew import lookup
 from wardlake.sources.scratch import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
@@ -34,8 +36,8 @@ _STATE = (
 )
 
 
-def fit_classifiers(blocks: DataFrame, models: Sequence[str], components: int, min_rows: int = 0) -> DataFrame:
-    """Fit each of ``models`` for every group that has ``min_rows`` rows and both labels. Tags are the labels, 0 or 1.
+def fit_classifiers(blocks: DataFrame, models: Sequence[str], components: int) -> DataFrame:
+    """Fit each of ``models`` for every group that has both labels. The blocks' tags are the labels, 0 or 1.
 
     ``logistic`` minimises the log loss and ``svm`` the squared hinge loss. Besides a model's ``components`` and its
     ``weights`` on them, the result has the equivalent ``direction`` and ``intercept`` for unreduced vectors.
@@ -43,7 +45,7 @@ def fit_classifiers(blocks: DataFrame, models: Sequence[str], components: int, m
     if unknown := set(models) - {LOGISTIC, SVM}:
         raise ValueError(f"unknown models {sorted(unknown)}")
     blocks = materialize(blocks)
-    trainable = moments(blocks).where((F.col("rows") >= min_rows) & F.col("tag_sum").between(1, F.col("rows") - 1))
+    trainable = moments(blocks).where(F.col("tag_sum").between(1, F.col("rows") - 1))
     unfinished = materialize(principal_components(trainable, components)).select(
         "group",
         F.explode(F.lit(list(models))).alias("model"),
@@ -65,11 +67,11 @@ def fit_classifiers(blocks: DataFrame, models: Sequence[str], components: int, m
     return union_all(finished).drop("best_weights", "best_loss")
 
 
-def with_margin(rows: DataFrame, classifiers: DataFrame, vector: Column | str = "embedding", how: str = "left") -> DataFrame:
+def with_margin(rows: DataFrame, classifiers: DataFrame, vector: str = "embedding", width: int = WIDTH) -> DataFrame:
     """Add each ``model`` of the row's ``group`` and its signed score, the ``margin``; null for a group without any."""
     scorers = classifiers.select("group", "model", "direction", "intercept")
-    margin = dot(vector, F.col("direction")) + F.col("intercept")
-    return lookup(rows, scorers, ["group"], how).withColumn("margin", margin).drop("direction", "intercept")
+    margin = dot(vector, "direction", width) + F.col("intercept")
+    return lookup(rows, scorers, ["group"]).withColumn("margin", margin).drop("direction", "intercept")
 
 
 def _newton_pass(blocks: DataFrame, state: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def _standardiser(model: dict) -> np.ndarray:
 
 
 def _terms(features: np.ndarray, weights: np.ndarray, model: str) -> dict:
-    """The quadratic model of the loss at ``weights``. Features are signed by label, so every margin should be positive."""
+    """The quadratic model of the loss at ``weights``. Features are signed by label, so margins should be positive."""
     margins = features @ weights
     if model == LOGISTIC:
         losses = np.logaddexp(0, -margins)

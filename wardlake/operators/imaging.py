@@ -1,13 +1,15 @@
 """The tabular side of retinal imaging: which images to request, registering them, and linking them to visits."""
 
 from collections.abc import Mapping
-from itertools import accumulate, chain
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.draws import uniform
-from wardlake.operators.skew import lookup, union_all
+from wardlake.frames import union_all
+from wardlake.functions.draws import seeded_bits, uniform
+from wardlake.functions.mappings import mapped
+from wardlake.operators.skew import lookup
 from wardlake.schemas import RETINAL_IMAGES
 from wardlake.sources.namespace import Namespace
 from wardlake.sources.scratch import materialize
@@ -39,8 +41,7 @@ def mentioning(conditions: DataFrame, phrase: str, ignore_case: bool = False) ->
 
 
 def image_prompt(diagnosis: Column, prompts: Mapping[str, str] = PROMPTS_BY_TEXT) -> Column:
-    known = F.create_map(*map(F.lit, chain.from_iterable(prompts.items())))
-    return F.coalesce(F.try_element_at(known, diagnosis), F.lit(DEFAULT_PROMPT))
+    return F.coalesce(mapped(diagnosis, prompts), F.lit(DEFAULT_PROMPT))
 
 
 def image_requests(conditions: DataFrame, patients: DataFrame) -> DataFrame:
@@ -62,12 +63,14 @@ def assign_splits(rows: DataFrame, key: str, seed: int, shares: Mapping[str, flo
     """Add a ``split`` drawn from the key alone, so a row keeps its split when other rows come and go."""
     if abs(sum(shares.values()) - 1) > 1e-9:
         raise ValueError("the shares must add up to 1")
-    draw = uniform(seed, "split", key)
+    draw = uniform(seeded_bits(seed, "split", key))
     *bounded, (last, _) = zip(shares, accumulate(shares.values()), strict=True)
     return rows.withColumn("split", F.coalesce(*(F.when(draw < limit, name) for name, limit in bounded), F.lit(last)))
 
 
-def link_to_visits(images: DataFrame, encounters: DataFrame, conditions: DataFrame, observations: DataFrame) -> DataFrame:
+def link_to_visits(
+    images: DataFrame, encounters: DataFrame, conditions: DataFrame, observations: DataFrame
+) -> DataFrame:
     """For each image with a diagnosis code: when its visit began, whether that diagnosis was made, and the findings.
 
     The fact tables are first cut down to the visits that have an image, and each visit is summarised once.

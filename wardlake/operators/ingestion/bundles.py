@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import named
 from wardlake.functions.json_values import STRICT_JSON, is_valid_json
 from wardlake.operators.ingestion.resources import ResourceType
 from wardlake.operators.quality import broken_reasons
@@ -79,20 +80,21 @@ def flatten(files: DataFrame, kind: ResourceType) -> DataFrame:
 def checked_entries(files: DataFrame, types: Sequence[ResourceType]) -> DataFrame:
     """Every entry flattened and checked in a single pass over the files.
 
-    There is one struct column per table, filled where the entry has that type. ``reasons`` lists the rules that the
-    entry breaks; the row of an unreadable file has the reason ``json``.
+    There is one struct column per table, filled where the entry has that ``resource_type``, which is null for types
+    that are not loaded. ``reasons`` lists the rules that the entry breaks; an unreadable file has the reason ``json``.
     """
-    resource_type = F.col("resource.resourceType")
+    resource, resource_type = F.col("resource"), F.col("resource.resourceType")
+    rows = {
+        kind.table.name: F.when(resource_type == kind.name, kind.flatten(resource, F.col("file_path")))
+        for kind in types
+    }
     flat = bundle_entries(files, types).select(
         "file_path",
         "landing_date",
         "readable",
         "entry_index",
-        resource_type.alias("resource_type"),
-        *(
-            F.when(resource_type == kind.name, kind.flatten(F.col("resource"), F.col("file_path"))).alias(kind.table.name)
-            for kind in types
-        ),
+        F.when(resource_type.isin([kind.name for kind in types]), resource_type).alias("resource_type"),
+        *named(rows),
     )
     reasons = F.when(~F.col("readable"), F.array(F.lit(UNREADABLE)))
     for kind in types:

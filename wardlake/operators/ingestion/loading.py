@@ -1,6 +1,6 @@
 """Loading landed files into a namespace, under three policies for resources that break a quality rule.
 
-* ``load_table_by_table`` undoes the append of the first table that fails and leaves that date's later tables alone.
+* ``load_table_by_table`` rolls back the first table that fails and leaves that date's later tables alone.
 * ``load_atomically`` publishes a date to every table or to none.
 * ``load_with_quarantine`` publishes the sound resources and sets the others aside.
 
@@ -10,23 +10,26 @@ picks up the files that arrived late.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.frames import cached, concurrently, local_rows
 from wardlake.operators.ingestion.bundles import checked_entries, rows_of
 from wardlake.operators.ingestion.resources import CLINICAL_TYPES, ResourceType
 from wardlake.operators.skew import lookup
 from wardlake.schemas import TableSpec
-from wardlake.session import cached, concurrently, local_rows
+from wardlake.sources.commit_log import Segment
 from wardlake.sources.namespace import Namespace
-from wardlake.sources.versioned import StagedWrite, VersionedTable
+from wardlake.sources.versioned import VersionedTable, day_label, rows_per_day
 
 logger = logging.getLogger(__name__)
 
+COMMITTED, SKIPPED, ROLLED_BACK, NOT_RUN, REJECTED = "committed", "skipped", "rolled_back", "not_run", "rejected"
+
 QUARANTINE = TableSpec(
     "quarantine",
     {
@@ -40,22 +43,22 @@ QUARANTINE = TableSpec(
 
 
 @dataclass
-class BatchOutcome:
-    """What became of one table's batch of one date. ``table_rows`` counts the table after that date."""
+class Batch:
+    """One table's resources of one date, and what became of them. ``table_rows`` counts the table after that date."""
 
     landing_date: date
     table_name: str
-    status: str = "skipped"
+    status: str = SKIPPED
     batch_rows: int = 0
     failing_rows: int = 0
-    failed_rules: tuple[str, ...] = ()
+    failed_rules: Sequence[str] = ()
     table_rows: int = 0
 
 
-def outcome_frame(spark: SparkSession, outcomes: Sequence[BatchOutcome]) -> DataFrame:
+def batch_report(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
     return local_rows(
         spark,
-        map(astuple, outcomes),
+        map(astuple, batches),
         "landing_date date, table_name string, status string, batch_rows bigint, failing_rows bigint, "
         "failed_rules array<string>, table_rows bigint",
     )
@@ -63,45 +66,38 @@ def outcome_frame(spark: SparkSession, outcomes: Sequence[BatchOutcome]) -> Data
 
 def load_table_by_table(
     namespace: Namespace, files: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES
-) -> list[BatchOutcome]:
+) -> list[Batch]:
     """Append and validate each date's batches in the order of ``types``.
 
     A batch is ``committed``, ``skipped`` when it is empty, or ``rolled_back`` when a rule fails; then the date's later
-    tables are ``not_run``. Appends are published only once validated, so readers never see one that is rolled back.
+    tables are ``not_run``. A failed append and its rollback are one transaction, so readers never see its rows, while
+    the abandoned snapshot keeps them for whoever has to find out what went wrong.
     """
-    types = prepare_tables(namespace, types)
-    with cached(checked_entries(files, types)) as entries:
-        audits = audit(entries, types)
-        appends = _stage_by_day(namespace, entries, types, audits)
 
-    for day, batches in audits.items():
-        failed = False
+    def decide(batches: list[Batch]) -> None:
+        has_failed = False
         for batch in batches:
-            if failed:
-                batch.status = "not_run"
+            if has_failed:
+                batch.status = NOT_RUN
             elif batch.failed_rules:
-                batch.status, failed = "rolled_back", True
+                batch.status, has_failed = ROLLED_BACK, True
             elif batch.batch_rows:
-                batch.status = "committed"
-        _settle(namespace, appends, day, batches)
-    return [batch for batches in audits.values() for batch in batches]
+                batch.status = COMMITTED
+
+    return _load_by_day(namespace, files, types, decide)
 
 
 def load_atomically(
     namespace: Namespace, files: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES
-) -> list[BatchOutcome]:
+) -> list[Batch]:
     """Publish each date in one transaction if all its batches pass: they are all ``committed`` or all ``rejected``."""
-    types = prepare_tables(namespace, types)
-    with cached(checked_entries(files, types)) as entries:
-        audits = audit(entries, types)
-        sound_days = [day for day, batches in audits.items() if not any(batch.failed_rules for batch in batches)]
-        appends = _stage_by_day(namespace, entries.where(F.col("landing_date").isin(sound_days)), types, sound_days)
 
-    for day, batches in audits.items():
+    def decide(batches: list[Batch]) -> None:
+        status = REJECTED if any(batch.failed_rules for batch in batches) else COMMITTED
         for batch in batches:
-            batch.status = "committed" if day in sound_days else "rejected"
-        _settle(namespace, appends, day, batches)
-    return [batch for batches in audits.values() for batch in batches]
+            batch.status = status
+
+    return _load_by_day(namespace, files, types, decide)
 
 
 def load_with_quarantine(
@@ -123,85 +119,97 @@ def load_with_quarantine(
 
 
 def prepare_tables(namespace: Namespace, types: Sequence[ResourceType], *others: TableSpec) -> list[ResourceType]:
-    """Create the missing tables, and return the types set to fill ``code`` wherever the stored table has that column."""
+    """Create the missing tables, and return the types set to fill ``code`` wherever the stored table has it."""
     namespace.create_missing([*(kind.table for kind in types), *others])
     return [kind.with_code() if "code" in namespace[kind.table.name].spec.columns else kind for kind in types]
 
 
-def audit(entries: DataFrame, types: Sequence[ResourceType]) -> dict[date, list[BatchOutcome]]:
-    """Validate every batch with one aggregate: for each landing date, ascending, one outcome per type."""
-    reasons = sorted({rule.reason for kind in types for rule in kind.rules})
-    tolerant = [(kind, rule) for kind in types for rule in kind.rules if rule.mostly < 1]
-    counts = entries.groupBy("landing_date", "resource_type").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.size("reasons") > 0).alias("failing"),
-        *(F.count_if(F.array_contains("reasons", reason)).alias(f"broke {reason}") for reason in reasons),
-        *(
-            F.count(rule.holds(F.col(kind.table.name)[rule.column])).alias(f"checked {kind.name} {rule.reason}")
-            for kind, rule in tolerant
-        ),
+def audit(entries: DataFrame, types: Sequence[ResourceType]) -> dict[date, list[Batch]]:
+    """Validate every batch with one aggregate: for each landing date, ascending, one batch per type."""
+    failed_rules = []
+    for kind in types:
+        is_kind = F.col("resource_type") == kind.name
+        for rule in kind.rules:
+            # Only a rule that tolerates some breaches needs to know how many rows it skipped.
+            checked = F.count(rule.holds(F.col(kind.table.name)[rule.column]) if rule.mostly < 1 else "*")
+            failing = F.count_if(F.array_contains("reasons", rule.reason))
+            failed_rules.append(F.when(is_kind & ~rule.passes(checked, failing), str(rule)))
+    results = entries.groupBy("landing_date", "resource_type").agg(
+        F.count("*"), F.count_if(F.size("reasons") > 0), F.array_compact(F.array(*failed_rules))
     )
-    found = {(row.landing_date, row.resource_type): row.asDict() for row in counts.collect()}
-
-    def outcome(day: date, kind: ResourceType) -> BatchOutcome:
-        if (count := found.get((day, kind.name))) is None:
-            return BatchOutcome(day, kind.table.name)
-        failed = tuple(
-            str(rule)
-            for rule in kind.rules
-            if not rule.passes(count.get(f"checked {kind.name} {rule.reason}", count["rows"]), count[f"broke {rule.reason}"])
-        )
-        return BatchOutcome(day, kind.table.name, batch_rows=count["rows"], failing_rows=count["failing"], failed_rules=failed)
-
-    return {day: [outcome(day, kind) for kind in types] for day in sorted({day for day, _ in found})}
+    found = {(day, resource_type): result for day, resource_type, *result in results.collect()}
+    return {
+        day: [Batch(day, kind.table.name, SKIPPED, *found.get((day, kind.name), ())) for kind in types]
+        for day in sorted({day for day, _ in found})
+    }
 
 
 def landing_days(entries: DataFrame) -> list[date]:
-    return [row.landing_date for row in entries.select("landing_date").distinct().collect()]
+    return list(rows_per_day(entries, F.col("landing_date")))
 
 
-def append_together(namespace: Namespace, rows: dict[str, DataFrame], days: Collection[date]) -> None:
+def append_together(namespace: Namespace, rows: Mapping[str, DataFrame], days: Collection[date]) -> None:
     """Append to several tables in one transaction, leaving out the files that a table has taken before."""
+    loads = list(map(day_label, days))
 
-    def append(table_name: str) -> list[dict]:
-        table = namespace[table_name]
-        return table.change("append", table.stage(unseen_files(table, rows[table_name], days), list(map(str, days))))
-
-    namespace.commit(concurrently(namespace.spark, append, rows))
-
-
-def unseen_files(table: VersionedTable, rows: DataFrame, days: Collection[date]) -> DataFrame:
-    """Those of ``rows`` whose file the table holds no row of. Only earlier loads of the same days are read."""
-    earlier = table.segments_with(map(str, days))
-    if not earlier:
-        return rows
-    path = "file_source" if "file_source" in table.spec.columns else "file_path"
-    return lookup(rows, table.scan(earlier).select(path).distinct(), [path], "left_anti")
-
+    def stage(table: VersionedTable) -> list:
+        return table.change("append", table.stage(_from_new_files(table, rows[table.name], loads), loads))
 
-def _stage_by_day(
-    namespace: Namespace, entries: DataFrame, types: Sequence[ResourceType], days: Collection[date]
-) -> dict[str, StagedWrite]:
-    def stage(kind: ResourceType) -> tuple[str, StagedWrite]:
-        table = namespace[kind.table.name]
-        return table.name, table.stage_by_day(unseen_files(table, rows_of(entries, kind), days), F.col("landing_date"))
+    namespace.commit(concurrently(namespace.spark, stage, (namespace[name] for name in rows)))
 
-    return dict(concurrently(namespace.spark, stage, types))
 
-
-def _settle(namespace: Namespace, appends: dict[str, StagedWrite], day: date, batches: list[BatchOutcome]) -> None:
-    """Publish a date's committed batches in one transaction and undo its other appends."""
+def _load_by_day(
+    namespace: Namespace, files: DataFrame, types: Sequence[ResourceType], decide: Callable[[list[Batch]], None]
+) -> list[Batch]:
+    """Audit all batches, let ``decide`` set the status of each date's, and commit the dates one after the other."""
+    types = prepare_tables(namespace, types)
+    with cached(checked_entries(files, types)) as entries:
+        by_day = audit(entries, types)
+        for of_day in by_day.values():
+            decide(of_day)
+        batches = [batch for of_day in by_day.values() for batch in of_day]
+
+        def stage(kind: ResourceType) -> tuple[str, dict[date, Segment]]:
+            return kind.table.name, _stage_batches(namespace[kind.table.name], rows_of(entries, kind), batches)
+
+        staged = dict(concurrently(namespace.spark, stage, types))
+    for of_day in by_day.values():
+        _commit_day(namespace, of_day, staged)
+    return batches
+
+
+def _stage_batches(table: VersionedTable, rows: DataFrame, batches: Sequence[Batch]) -> dict[date, Segment]:
+    sizes = {
+        batch.landing_date: batch.batch_rows
+        for batch in batches
+        if batch.table_name == table.name and batch.batch_rows and batch.status in (COMMITTED, ROLLED_BACK)
+    }
+    day, loads = F.col("landing_date"), list(map(day_label, sizes))
+    if table.segments_with(loads):
+        rows = _from_new_files(table, rows.where(day.isin(list(sizes))), loads)
+        sizes = rows_per_day(rows, day)
+    return table.stage_by_day(rows, day, sizes)
+
+
+def _commit_day(namespace: Namespace, batches: Sequence[Batch], staged: Mapping[str, Mapping[date, Segment]]) -> None:
     changes = []
     for batch in batches:
+        table = namespace[batch.table_name]
         if batch.failed_rules:
-            logger.warning("%s of %s breaks %s", batch.table_name, day, ", ".join(batch.failed_rules))
-        append = appends[batch.table_name]
-        if str(day) not in append.segments:
-            continue
-        if batch.status == "committed":
-            changes.append(namespace[batch.table_name].change("append", [append.segments[str(day)]]))
-        else:
-            append.withdraw(str(day))
+            logger.warning("%s of %s breaks %s", table.name, batch.landing_date, ", ".join(batch.failed_rules))
+        if segment := staged[table.name].get(batch.landing_date):
+            changes.append(table.change("append", [segment]))
+            if batch.status == ROLLED_BACK:
+                changes.append(table.change_back(table.current_snapshot_id))
     namespace.commit(changes)
     for batch in batches:
         batch.table_rows = namespace[batch.table_name].row_count
+
+
+def _from_new_files(table: VersionedTable, rows: DataFrame, loads: Collection[str]) -> DataFrame:
+    """Those of ``rows`` whose file the table holds no row of. Only earlier commits of the same loads are read."""
+    earlier = table.segments_with(loads)
+    if not earlier:
+        return rows
+    path = "file_source" if "file_source" in table.spec.columns else "file_path"
+    return lookup(rows, table.scan(earlier).select(path).distinct(), [path], "left_anti")

@@ -36,7 +36,8 @@ def merge_patients(table: VersionedTable, files: DataFrame) -> DataFrame:
             F.bool_or(F.col("entry_index") < 0).alias("was_stored"),
         )
     )
-    action = F.when(~F.col("was_stored"), "inserted").when(F.col("winner.entry_index") >= 0, "updated").otherwise("kept")
+    has_landed = F.col("winner.entry_index") >= 0
+    action = F.when(~F.col("was_stored"), "inserted").when(has_landed, "updated").otherwise("kept")
     merged = materialize(winners.select("winner.row.*", action.alias("action")))
     table.overwrite(merged)
     return merged

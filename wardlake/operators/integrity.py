@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.skew import lookup, union_all
+from wardlake.frames import union_all
+from wardlake.operators.skew import lookup
 from wardlake.sources.scratch import materialize
 
 # Per referring table, its key columns and the tables they point to.
@@ -32,19 +33,29 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def dangling_keys(tables: Mapping[str, DataFrame], links: Mapping[str, Mapping[str, str]] = LINKS) -> DataFrame:
     """The key values that a table refers to and its parent lacks, with the number of referring rows.
 
-    Both sides are reduced to distinct keys before they meet, and a table is scanned once for all its links.
+    There is no join: one aggregate per parent counts each key's rows in the parent and in every referring table.
     """
-
-    def used_keys(name: str) -> DataFrame:
-        cells = chain.from_iterable((F.lit(parent), F.lit(key), F.col(key)) for key, parent in links[name].items())
-        stacked = F.stack(F.lit(len(links[name])), *cells).alias("parent", "key_column", "missing_key")
-        return tables[name].select(F.lit(name).alias("table_name"), stacked)
-
-    link = ["parent", "key_column", "missing_key"]
-    parents = sorted({(parent, key) for keys in links.values() for key, parent in keys.items()})
-    known = union_all(tables[parent].select(F.lit(parent), F.lit(key), key).toDF(*link) for parent, key in parents)
-    used = union_all(map(used_keys, links)).dropna().groupBy("table_name", *link).agg(F.count("*").alias("row_count"))
-    return used.join(known.distinct(), link, "left_anti").select("table_name", "key_column", "missing_key", "row_count")
+    referrers = {}
+    for name, keys in links.items():
+        for key, parent in keys.items():
+            referrers.setdefault((parent, key), []).append(name)
+
+    def missing_from(parent: str, key: str, names: list[str]) -> DataFrame:
+        keys = union_all(
+            tables[name].select(F.lit(index).alias("table"), F.col(key).alias("missing_key")).dropna()
+            for index, name in enumerate([parent, *names])
+        )
+        in_parent, *in_referrers = (F.count_if(F.col("table") == index) for index in range(1 + len(names)))
+        return (
+            keys.groupBy("missing_key")
+            .agg(in_parent.alias("in_parent"), F.array(*in_referrers).alias("counts"))
+            .where("in_parent = 0")
+            .select("missing_key", F.explode(F.map_from_arrays(F.lit(names), "counts")).alias("table_name", "row_count"))
+            .where("row_count > 0")
+            .select("table_name", F.lit(key).alias("key_column"), "missing_key", "row_count")
+        )
+
+    return union_all(missing_from(parent, key, names) for (parent, key), names in referrers.items())
 
 
 def object_digests(objects: DataFrame) -> DataFrame:
@@ -79,8 +90,8 @@ def table_digest(rows: DataFrame) -> DataFrame:
         .mapInArrow(_digest_runs, "prefix string, row_count bigint, digest string")
     )
     in_order = F.sort_array(F.collect_list(F.struct("prefix", "digest")))["digest"]
-    whole = prefixes.agg(F.lit("all"), F.coalesce(F.sum("row_count"), F.lit(0)), F.sha2(F.array_join(in_order, ""), 256))
-    return prefixes.union(whole)
+    total = F.coalesce(F.sum("row_count"), F.lit(0))
+    return prefixes.union(prefixes.agg(F.lit("all"), total, F.sha2(F.array_join(in_order, ""), 256)))
 
 
 def _delimited(value: Column) -> Column:

@@ -5,11 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import union_all
 from wardlake.functions.clinical import REPORT_DATE
-from wardlake.functions.times import hour_number, hours_between
+from wardlake.functions.times import day_number, hours_between
 from wardlake.operators.skew import lookup, with_preceding
 from wardlake.sources.scratch import materialize, materialize_measuring
 
+# The order of what happens at one instant on a drug's timeline. Periods that only touch do not overlap, and of two
+# that start together only the one with the smaller code sees the other.
+_END, _PROBE_BY_GREATER_CODE, _START, _PROBE_BY_SMALLER_CODE = range(4)
+
 
 def relation(edges: DataFrame, name: str) -> DataFrame:
     """The edges of one relation as ``code, target, weight``. They may repeat."""
@@ -36,7 +41,7 @@ def ancestors(edges: DataFrame) -> DataFrame:
     while True:
         # A longer shortest path starts with a shortest path of exactly the length covered so far.
         first_leg = paths.where(F.col("distance") == covered).select("code", F.col("ancestor").alias("via"))
-        second_leg = paths.select(F.col("code").alias("via"), "ancestor", (F.col("distance") + covered).alias("distance"))
+        second_leg = paths.withColumnRenamed("code", "via").withColumn("distance", F.col("distance") + covered)
         shortest = (
             paths.unionByName(first_leg.join(second_leg, "via").drop("via"))
             .where(F.col("code") != F.col("ancestor"))
@@ -104,52 +109,46 @@ def unjustified_procedures(procedures: DataFrame, diagnoses: DataFrame, edges: D
 def interacting_exposures(medications: DataFrame, edges: DataFrame, open_until: date = REPORT_DATE) -> DataFrame:
     """Per patient and pair of interacting drugs: how often, from when and at most how long they were taken together.
 
-    Exposures are never paired. Along the timeline of one patient and drug pair, an exposure overlaps exactly those
-    of the other drug that are running when it starts, and running sums and maxima say how many and until when.
+    Exposures are never paired. An exposure overlaps exactly those of the other drug that are running when it starts,
+    so it probes that drug's timeline, where a running sum and maximum say how many these are and until when.
     """
     links = relation(edges, "interacts_with").where(F.col("code") != F.col("target"))
     links = links.unionByName(links.toDF("target", "code", "weight"))
     links = links.groupBy("code", "target").agg(F.max("weight").alias("severity"))
-    exposures = (
+    exposures = materialize(
         medications.dropna(subset=["patient_id", "code", "started_at"])
         .groupBy("patient_id", "code", "started_at")
         .agg(F.coalesce(F.max("ended_at"), F.lit(open_until).cast("timestamp_ntz")).alias("ended_at"))
         .where(F.col("started_at") < F.col("ended_at"))
     )
-    also_taken = medications.select("patient_id", F.col("code").alias("target")).distinct()
-    at_risk = lookup(exposures.join(links, "code"), also_taken, ["patient_id", "target"], "left_semi")
-    timeline = materialize(
-        at_risk.select(
-            "patient_id",
-            F.least("code", "target").alias("code_a"),
-            F.greatest("code", "target").alias("code_b"),
-            (F.col("code") < F.col("target")).alias("is_a"),
-            "severity",
-            "ended_at",
-            F.stack(F.lit(2), "started_at", F.lit(1), "ended_at", F.lit(-1)).alias("time", "change"),
-        )
-    )
 
-    pair, is_a = ["patient_id", "code_a", "code_b"], F.col("is_a")
+    drug = ["patient_id", "target"]
+    taken = exposures.withColumnRenamed("code", "target")
+    probes = lookup(exposures.join(links, "code"), taken.select(*drug).distinct(), drug, "left_semi")
+    probe_kind = F.when(F.col("code") < F.col("target"), _PROBE_BY_SMALLER_CODE).otherwise(_PROBE_BY_GREATER_CODE)
+    start_and_end = F.stack(F.lit(2), "started_at", F.lit(_START), "ended_at", F.lit(_END)).alias("time", "kind")
+    timelines = union_all(
+        [
+            probes.withColumnRenamed("started_at", "time").withColumn("kind", probe_kind),
+            taken.select(*drug, "ended_at", start_and_end),
+        ]
+    )
+    kind = F.col("kind")
     swept = with_preceding(
-        timeline,
-        pair,
-        hour_number(F.col("time")),
-        ["time", "change", "is_a"],
-        running_a=(F.sum, F.when(is_a, F.col("change"))),
-        running_b=(F.sum, F.when(~is_a, F.col("change"))),
-        a_until=(F.max, F.when(is_a, F.col("ended_at"))),
-        b_until=(F.max, F.when(~is_a, F.col("ended_at"))),
+        timelines,
+        drug,
+        day_number(F.col("time")),
+        ["time", "kind"],
+        running=(F.sum, F.when(kind == _START, 1).when(kind == _END, -1)),
+        running_until=(F.max, F.when(kind == _START, F.col("ended_at"))),
     )
-    others_running = F.when(is_a, F.col("running_b")).otherwise(F.col("running_a"))
-    overlap_end = F.least("ended_at", F.when(is_a, F.col("b_until")).otherwise(F.col("a_until")))
     return (
-        swept.where((F.col("change") == 1) & (others_running > 0))
-        .groupBy(*pair)
+        swept.where(~kind.isin(_START, _END) & (F.col("running") > 0))
+        .groupBy("patient_id", F.least("code", "target").alias("code_a"), F.greatest("code", "target").alias("code_b"))
         .agg(
-            F.sum(others_running).alias("overlap_count"),
+            F.sum("running").alias("overlap_count"),
             F.min("time").alias("first_overlap"),
-            F.max(hours_between(F.col("time"), overlap_end)).alias("longest_hours"),
+            F.max(hours_between(F.col("time"), F.least("ended_at", "running_until"))).alias("longest_hours"),
             F.max("severity").alias("severity"),
         )
     )

@@ -9,12 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import concurrently, local_rows
 from wardlake.functions.clinical import load_date
 from wardlake.schemas import CLINICAL_TABLES, TableSpec
-from wardlake.session import concurrently, local_rows
-from wardlake.sources.commit_log import Snapshot
+from wardlake.sources.commit_log import Segment, Snapshot
 from wardlake.sources.namespace import Namespace
-from wardlake.sources.versioned import VersionedTable
+from wardlake.sources.versioned import VersionedTable, day_label, rows_per_day
 
 logger = logging.getLogger(__name__)
 
@@ -101,29 +101,30 @@ def snapshot_history(namespace: Namespace, table_names: Iterable[str]) -> DataFr
 
 def loaded_day(snapshot: Snapshot) -> date | None:
     """The load date that a snapshot appended, if it appended exactly one."""
-    batches = {batch for segment in snapshot.added for batch in segment.batches or ()}
-    if snapshot.operation != "append" or len(batches) != 1:
+    loads = {load for segment in snapshot.added for load in segment.loads or ()}
+    if snapshot.operation != "append" or len(loads) != 1:
         return None
     try:
-        return date.fromisoformat(batches.pop())
+        return date.fromisoformat(loads.pop())
     except ValueError:
         return None
 
 
-def import_loads(namespace: Namespace, tables: Mapping[str, DataFrame]) -> None:
-    """Bring rows that were loaded elsewhere under version control, as one append per load date in date order.
+def stage_loads(table: VersionedTable, rows: DataFrame) -> list[Segment]:
+    """Store rows that were loaded elsewhere as one segment per load date, in date order, with a single write.
 
-    Each table is written once, however many dates it has. Dates that it already holds are passed over.
+    A date that the table has ever been given is passed over, so an import never undoes a delete or a rollback.
     """
-    namespace.create_missing(TableSpec(name, dict(rows.dtypes)) for name, rows in tables.items())
+    known = {load for snapshot in table.history() for segment in snapshot.added for load in segment.loads or ()}
+    sizes = {day: size for day, size in rows_per_day(rows, load_date()).items() if day_label(day) not in known}
+    return list(table.stage_by_day(rows, load_date(), sizes).values())
 
-    def appends(name: str) -> list[dict]:
-        table = namespace[name]
-        held = [batch for segment in table.segments() for batch in segment.batches or ()]
-        staged = table.stage_by_day(tables[name], load_date(), skip=held)
-        return [change for segment in staged.segments.values() for change in table.change("append", [segment])]
 
-    namespace.commit(concurrently(namespace.spark, appends, tables))
+def import_loads(namespace: Namespace, tables: Mapping[str, DataFrame]) -> None:
+    """Bring rows that were loaded elsewhere under version control, as one append per table and load date."""
+    namespace.create_missing(TableSpec(name, dict(rows.dtypes)) for name, rows in tables.items())
+    staged = concurrently(namespace.spark, lambda name: (name, stage_loads(namespace[name], tables[name])), tables)
+    namespace.commit(namespace[name].change("append", [segment]) for name, segments in staged for segment in segments)
 
 
 def delete_load(table: VersionedTable, day: date) -> None:

@@ -1,4 +1,4 @@
-"""Reading module documents. A draft can be wrong in any way, so nothing in it may stop the job or spoil its neighbours.
+"""Reading module documents. A draft can be wrong in any way, and nothing in it may stop the job.
 
 A document is parsed to a variant and cast to the declared shape, which turns exactly the ill-shaped members into null.
 """
@@ -33,10 +33,11 @@ def state_type(state: Column) -> Column:
 
 def declared_codes(state: Column) -> Column:
     """A state's codes as ``code_system`` and ``code``."""
-    return F.transform(
-        _or_empty(state["codes"]),
-        lambda entry: F.struct(as_text(entry["system"]).alias("code_system"), as_text_or_integer(entry["code"]).alias("code")),
-    )
+
+    def typed(entry: Column) -> Column:
+        return F.struct(as_text(entry["system"]).alias("code_system"), as_text_or_integer(entry["code"]).alias("code"))
+
+    return F.transform(_or_empty(state["codes"]), typed)
 
 
 def branch_lists(state: Column) -> Column:

@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import named
 from wardlake.functions.json_values import as_number, as_object, json_type, parse_strictly
+from wardlake.functions.mappings import mapped
 
 # The members that a module and its states must and may have, with their JSON types.
 MODULE_REQUIRES = {"name": "string", "states": "object"}
@@ -54,11 +55,10 @@ def field_errors(files: DataFrame) -> DataFrame:
 
 
 def _member_findings(members: Column, required: Mapping[str, str], allowed: Mapping[str, str]) -> Column:
-    expected = F.create_map(*map(F.lit, chain.from_iterable({**required, **allowed}.items())))
-
     def of_present(member: Column) -> Column:
-        kind = expected[member["key"]]
-        return _finding(member["key"], F.when(kind.isNull(), "extra").when(json_type(member["value"]) != kind, "wrong_type"))
+        expected = mapped(member["key"], {**required, **allowed})
+        problem = F.when(expected.isNull(), "extra").when(json_type(member["value"]) != expected, "wrong_type")
+        return _finding(member["key"], problem)
 
     of_required = (_finding(F.lit(name), F.when(json_type(members[name]).isNull(), "missing")) for name in required)
     return F.concat(F.transform(F.map_entries(members), of_present), F.array(*of_required))
@@ -73,8 +73,8 @@ def range_errors(files: DataFrame) -> DataFrame:
     no_number, stage = F.lit(None).cast("double"), F.col("stage")
 
     def check(field: str, breached: Column, number: Column = no_number, transition: Column | int = 0) -> Column:
-        named = {"transition_number": F.lit(transition), "field": F.lit(field), "bad_number": number, "breached": breached}
-        return F.struct(*(value.alias(name) for name, value in named.items()))
+        finding = {"transition_number": F.lit(transition), "field": F.lit(field), "bad_number": number}
+        return F.struct(*named(finding), breached.alias("breached"))
 
     def in_range(owner: Column, field: str, limits: tuple, transition: Column | int = 0) -> Column:
         number = as_number(owner[field])

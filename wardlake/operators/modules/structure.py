@@ -1,4 +1,4 @@
-"""Structural checks of state machines. A module is one row, so every check runs where it is read, without a shuffle."""
+"""Structural checks of state machines. A module is one row, so every check runs where that row is read."""
 
 from collections import deque
 from collections.abc import Callable, Sequence
@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import named
 from wardlake.operators.modules.documents import (
     branch_lists,
     declared_codes,
@@ -34,30 +35,46 @@ STATE_TYPES = (
 )
 CODE_SYSTEMS = ("ICD-10-CM", "SNOMED-CT", "LOINC", "RxNorm")
 LAST_ATTEMPT = 5
+FLAWS = ("bad_types", "missing_targets", "orphan_states", "bad_systems", "bad_probabilities")
 
 
-def validate_modules(files: DataFrame) -> DataFrame:
-    """Per file, six findings and the ``decision`` that follows: ``valid``, ``refine``, or ``abort`` after the last try."""
-    states, graph = F.col("states.value"), F.col("graph")
-    walked = _with_graph(files.select("file_id", "attempt", module_states(F.col("module_json")).alias("states")))
-    reached_types = F.zip_with(graph["type"], "steps.from_initial", lambda kind, steps: F.when(steps.isNotNull(), kind))
-    branches = F.flatten(F.transform(states, lambda state: F.flatten(branch_lists(state))))
-    findings = {
-        "bad_types": _count(graph["type"], lambda kind: _is_not_among(kind, STATE_TYPES)),
-        "missing_targets": F.array_size(F.array_except(F.flatten(graph["targets"]), graph["name"])),
-        "orphan_states": _count(F.col("steps.from_initial"), F.isnull),
-        "terminal_reachable": F.array_contains(F.array_compact(reached_types), "Terminal"),
-        "bad_systems": _count(
-            F.flatten(F.transform(states, declared_codes)), lambda code: _is_not_among(code["code_system"], CODE_SYSTEMS)
-        ),
-        "bad_probabilities": _count(probabilities(branches), _is_out_of_range),
-    }
-    report = walked.select(
-        "file_id", "attempt", graph.isNotNull().alias("readable"), *(value.alias(name) for name, value in findings.items())
+def with_flaws(files: DataFrame) -> DataFrame:
+    """Add whether a draft is ``readable``, and if it is, ``terminal_reachable`` and a list for each of ``FLAWS``.
+
+    A list names the state once for every flaw in it, except that ``missing_targets`` has the distinct targets.
+    """
+
+    def once_per_flaw(count: Callable[[Column], Column]) -> Column:
+        return F.flatten(F.transform("states", lambda entry: F.array_repeat(entry["key"], count(entry["value"]))))
+
+    def bad_systems(state: Column) -> Column:
+        return _count(declared_codes(state), lambda code: _is_not_among(code["code_system"], CODE_SYSTEMS))
+
+    def bad_probabilities(state: Column) -> Column:
+        return _count(probabilities(F.flatten(branch_lists(state))), _is_out_of_range)
+
+    graph, steps = F.col("graph"), F.col("steps.from_initial")
+    reached = F.filter(graph, lambda _, index: steps[index].isNotNull())
+    return _with_graph(files.withColumn("states", module_states(F.col("module_json")))).withColumns(
+        {
+            "readable": graph.isNotNull(),
+            "bad_types": F.filter(graph, lambda node: _is_not_among(node["type"], STATE_TYPES))["name"],
+            "missing_targets": F.array_except(F.flatten(graph["targets"]), graph["name"]),
+            "orphan_states": F.filter(graph, lambda _, index: steps[index].isNull())["name"],
+            "terminal_reachable": F.exists(reached, lambda node: node["type"].eqNullSafe("Terminal")),
+            "bad_systems": once_per_flaw(bad_systems),
+            "bad_probabilities": once_per_flaw(bad_probabilities),
+        }
     )
-    is_valid = F.col("terminal_reachable") & (F.greatest(*(name for name in findings if name != "terminal_reachable")) == 0)
+
+
+def validate_modules(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Per draft, its counts of flaws and the ``decision``: ``valid``, ``refine``, or ``abort`` after the last try."""
+    counted = with_flaws(files).withColumns({flaw: F.array_size(flaw) for flaw in FLAWS})
+    is_valid = F.col("terminal_reachable") & (F.greatest(*FLAWS) == 0)
     decision = F.when(is_valid, "valid").when(F.col("attempt") >= LAST_ATTEMPT, "abort").otherwise("refine")
-    return report.withColumn("decision", decision).drop("attempt")
+    findings = [name for name in counted.columns if name in ("readable", "terminal_reachable", *FLAWS)]
+    return counted.select(*keep, *findings, decision.alias("decision"))
 
 
 def state_distances(files: DataFrame) -> DataFrame:
@@ -76,12 +93,11 @@ def dangling_transitions(files: DataFrame) -> DataFrame:
     """Each state's distinct transition targets, by kind, that name no state of its module."""
 
     def dangling(entry: Column) -> Column:
-        return F.array(
-            *(
-                F.struct(entry["key"].alias("state_name"), F.lit(kind).alias("kind"), F.array_intersect(names, "missing").alias("names"))
-                for kind, names in targets_by_kind(entry["value"]).items()
-            )
+        by_kind = (
+            {"state_name": entry["key"], "kind": F.lit(kind), "names": F.array_intersect(names, "missing")}
+            for kind, names in targets_by_kind(entry["value"]).items()
         )
+        return F.array(*(F.struct(*named(fields)) for fields in by_kind))
 
     modules = files.select("file_id", module_states(F.col("module_json")).alias("states"))
     missing = F.array_except(F.flatten(F.transform("states.value", targets)), "states.key")

@@ -1,6 +1,6 @@
-"""What a module's trial run shows. Its output has lines like ``STATE name``, ``CODE system code``, ``PATIENT number``."""
+"""What a module's trial run shows in its lines ``STATE name``, ``CODE system code`` and ``PATIENT number``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.modules.documents import declared_codes, module_states
@@ -9,24 +9,33 @@ from wardlake.operators.modules.structure import CODE_SYSTEMS
 TRIAL_PATIENTS = 50
 
 
+def error_lines() -> Column:
+    return F.filter(F.split(F.coalesce("run_stderr", F.lit("")), "\n"), lambda line: line.contains("ERROR"))
+
+
+def dead_states(names: Column) -> Column:
+    """Those of the state names that the run never entered, sorted; null without a run."""
+    entered = F.regexp_extract_all("run_stdout", F.lit(r"(?:\A|\n)STATE ([^\n]*)"))
+    return F.sort_array(F.array_except(names, entered))
+
+
 def run_reports(files: DataFrame, requested: int = TRIAL_PATIENTS) -> DataFrame:
     """Per trial run: its error lines, the patients it made, and the states it never entered."""
-    entered = F.regexp_extract_all("run_stdout", F.lit(r"(?:\A|\n)STATE ([^\n]*)"))
     generated = F.regexp_count("run_stdout", F.lit(r"(?:\A|\n)PATIENT "))
-    errors = F.filter(F.split(F.coalesce("run_stderr", F.lit("")), "\n"), lambda line: line.contains("ERROR"))
     return files.where(F.col("run_stdout").isNotNull()).select(
         "file_id",
-        errors.alias("error_lines"),
+        error_lines().alias("error_lines"),
         generated.alias("patients_generated"),
         (generated / requested).alias("success_rate"),
         F.col("run_stdout").contains("Terminal").alias("terminal_seen"),
-        F.sort_array(F.array_except(module_states(F.col("module_json"))["key"], entered)).alias("dead_states"),
+        dead_states(module_states(F.col("module_json"))["key"]).alias("dead_states"),
     )
 
 
 def code_coverage(files: DataFrame) -> DataFrame:
     """Per declared code: whether its system is allowed, the states that declare it, and how often the run showed it."""
-    per_state = F.transform(module_states(F.col("module_json")), lambda entry: F.array_distinct(declared_codes(entry["value"])))
+    states = module_states(F.col("module_json"))["value"]
+    per_state = F.transform(states, lambda state: F.array_distinct(declared_codes(state)))
     declared = (
         files.select("file_id", F.col("run_stdout").isNotNull().alias("was_run"), F.inline(F.flatten(per_state)))
         .dropna()

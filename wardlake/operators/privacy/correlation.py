@@ -1,42 +1,42 @@
 """Which categorical attributes depend on each other, and so belong in one slice."""
 
 from collections.abc import Sequence
-from itertools import chain, combinations
+from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.skew import lookup
-from wardlake.sources.scratch import materialize_measuring
-
 ATTRIBUTES = ("age_group", "gender", "marital_status", "medication_code", "primary_diagnosis_code", "procedure_code")
 CORRELATED_FROM = 0.08
 
 
 def pairwise_information(records: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """The mutual information, in nats, of every two attributes. One scan fills all contingency tables."""
-    pairs = list(combinations(sorted(attributes), 2))
-    values = {name: F.col(name).cast("string") for name in attributes}
-    cells = chain.from_iterable((F.lit(index), values[a], values[b]) for index, (a, b) in enumerate(pairs))
-    joint = records.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "a", "b")).groupBy("pair", "a", "b").count()
-    joint, total = materialize_measuring(joint, F.sum("count") / len(pairs))
-
-    with_margins = joint
-    for side in "ab":
-        margin = joint.groupBy("pair", side).agg(F.sum("count").cast("double").alias(f"count_{side}"))
-        with_margins = lookup(with_margins, margin, ["pair", side])
-    count, total = F.col("count"), F.lit(total).cast("double")
-    information = F.sum(count * F.log(count * total / (F.col("count_a") * F.col("count_b")))) / total
-    return (
-        with_margins.groupBy("pair")
-        .agg(F.count("*").alias("value_pairs"), F.greatest(information, F.lit(0.0)).alias("mutual_information"))
-        .select(
-            F.lit([a for a, _ in pairs])[F.col("pair")].alias("column_a"),
-            F.lit([b for _, b in pairs])[F.col("pair")].alias("column_b"),
-            "value_pairs",
-            "mutual_information",
+    """The mutual information, in nats, of every two attributes, null being a value.
+
+    One scan fills all contingency tables. Each is reduced to its entropy, and H(a) + H(b) - H(a, b) is the
+    information, so no cell is ever joined to its margins.
+    """
+    names = sorted(attributes)
+    tables = {pair: index for index, pair in enumerate(combinations_with_replacement(names, 2))}
+    cells = ", ".join(f"{index}, string(`{a}`), string(`{b}`)" for (a, b), index in tables.items())
+    counts = records.selectExpr(f"stack({len(tables)}, {cells}) AS (pair, a, b)").groupBy("pair", "a", "b").count()
+
+    # Summing decimals keeps the entropies exact enough to be subtracted, however many cells there are.
+    concentration = F.sum((F.col("count") * F.log("count")).cast("decimal(38,18)")).cast("double")
+    entropy = F.when(F.count("*") > 1, F.log(F.sum("count")) - concentration / F.sum("count")).otherwise(0.0)
+    summaries = counts.groupBy("pair").agg(F.struct(F.count("*").alias("cells"), entropy.alias("entropy")).alias("of"))
+
+    def edge(a: str, b: str) -> Column:
+        of_a, of_b, of_both = (F.col("summaries")[tables[pair]] for pair in ((a, a), (b, b), (a, b)))
+        return F.struct(
+            F.lit(a).alias("column_a"),
+            F.lit(b).alias("column_b"),
+            F.coalesce(of_both["cells"], F.lit(0)).alias("value_pairs"),
+            F.greatest(of_a["entropy"] + (of_b["entropy"] - of_both["entropy"]), F.lit(0.0)).alias("mutual_information"),
         )
-    )
+
+    together = summaries.agg(F.map_from_entries(F.collect_list(F.struct("pair", "of"))).alias("summaries"))
+    return together.select(F.inline(F.array(*(edge(a, b) for a, b in combinations(names, 2)))))
 
 
 def correlation_graph(records: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> dict[frozenset[str], float]:

@@ -5,24 +5,25 @@ Large buckets are cut level by level with distributed aggregates, all buckets of
 been measured to fit in a task is finished there, which gives the same cuts without a pass for each further level.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import named, shuffle_width, union_all
 from wardlake.functions.numbers import is_finite
 from wardlake.operators.privacy.slicing import SENSITIVE
-from wardlake.operators.skew import exact_medians, lookup, union_all
-from wardlake.session import shuffle_width
+from wardlake.operators.skew import clamped_to_middle, lookup
 from wardlake.sources.scratch import materialize, materialize_measuring
 
 DIMENSIONS = ("age", "systolic_bp", "billing_cost")
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 20_000, 500_000
+_LEVELS_PER_WRITE = 4
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class _Criteria:
 
     k: int
     l_value: int
-    spans: tuple[float, ...]
+    spans: Mapping[str, float]
 
 
 def mondrian(
@@ -51,65 +52,87 @@ def mondrian(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = records.sparkSession
-    point = F.array(*(F.col(name).cast("double") for name in dimensions))
-    points = records.select(key, point.alias("point"), F.col(sensitive).cast("string").alias("sensitive"))
-    is_placed = F.forall("point", is_finite)
-    spans = (F.max(F.col("point")[axis]) - F.min(F.col("point")[axis]) for axis in range(len(dimensions)))
-    largest, *spans = points.where(is_placed).agg(F.count("*"), *spans).first()
-    criteria = _Criteria(k, l_value, tuple(span or np.inf for span in spans))
-    task_rows = task_rows or min(max(largest // spark.sparkContext.defaultParallelism, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
-
-    size, is_final = F.col("bucket_size"), F.col("final")
-    root = {"bucket_id": F.lit("r"), "bucket_size": F.lit(largest).cast("bigint"), "final": F.lit(False)}
-    levels = [points.where(is_placed).withColumns(root)]
+    coordinates = [F.col(name).cast("double") for name in dimensions]
+    is_placed = reduce(operator.and_, map(is_finite, coordinates))
+    points = records.where(is_placed).select(key, *coordinates, F.col(sensitive).alias("sensitive"))
+    largest, *spans = points.agg(F.count("*"), *(F.max(name) - F.min(name) for name in dimensions)).first()
+    criteria = _Criteria(k, l_value, {name: span or np.inf for name, span in zip(dimensions, spans, strict=True)})
+    if task_rows is None:
+        task_rows = min(max(2 * largest // spark.sparkContext.defaultParallelism, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
+
+    is_large = F.col("bucket_size") > task_rows
+    root = {"bucket_id": F.lit("r"), "bucket_size": F.lit(largest).cast("bigint"), "is_new": F.lit(True)}
+    points, level = points.withColumns(root), 0
     while largest is not None and largest > task_rows:
-        halves = _cut_level(levels[-1].where(~is_final & (size > task_rows)), criteria)
-        halves, largest = materialize_measuring(halves, F.max(F.when(~is_final, size)))
-        levels.append(halves)
+        if level and level % _LEVELS_PER_WRITE == 0:
+            points = materialize(points)
+        cuts = _best_cuts(points.where(is_large & F.col("is_new")), largest, criteria)
+        cuts, largest = materialize_measuring(cuts, F.max(F.greatest("cut.below", "cut.above")))
+        points, level = _cut(points, cuts, dimensions), level + 1
 
-    settled = union_all(levels).where(is_final).select(key, "bucket_id", "bucket_size")
+    uncuttable = points.where(is_large).select(key, "bucket_id", "bucket_size")
     finished = (
-        union_all(levels)
-        .where(~is_final & (size <= task_rows))
-        .repartition(shuffle_width(spark), "bucket_id")
+        points.where(~is_large)
+        .repartition(4 * shuffle_width(spark), "bucket_id")
         .groupBy("bucket_id")
-        .applyInArrow(lambda bucket: _finish_bucket(bucket, key, criteria), settled.schema.simpleString())
+        .applyInArrow(lambda bucket: _finish_bucket(bucket, key, criteria), uncuttable.schema.simpleString())
     )
-    return union_all([finished, settled, points.where(~is_placed).select(key)])
-
-
-def _cut_level(rows: DataFrame, criteria: _Criteria) -> DataFrame:
-    """Cut every bucket once, or mark it ``final`` if no dimension allows a cut."""
-    axis = ["bucket_id", "axis"]
-    values = rows.select("bucket_id", "sensitive", F.posexplode("point").alias("axis", "value"))
-    # A sensitive value occurs below a cut if its least coordinate does, and above if its greatest does.
-    reach = values.groupBy(*axis, "sensitive").agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
-    median, below, above = F.col("lower"), F.col("at_or_below"), F.col("size") - F.col("at_or_below")
-    sides = (F.col("least") <= median, F.col("greatest") > median)
-    cuts = (
-        lookup(reach, exact_medians(values, axis, "value"), axis)
-        .groupBy(*axis, "size", "lower", "at_or_below")
+    return union_all([finished, uncuttable, records.where(~is_placed).select(key)])
+
+
+def _best_cuts(points: DataFrame, largest: int, criteria: _Criteria) -> DataFrame:
+    """Per bucket that allows one, its ``cut``: the ``axis``, its ``median``, and the rows ``below`` and ``above``."""
+    dimensions = list(criteria.spans)
+    lower_medians = (F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`)") for name in dimensions)
+    medians = clamped_to_middle(points, ["bucket_id"], dimensions, largest).groupBy("bucket_id")
+    medians = materialize(medians.agg(F.array(*lower_medians).alias("medians")))
+
+    def tally(axis: int, name: str) -> Column:
+        value, median = F.col(name), F.col("medians")[axis]
+        sides = {"below": F.count_if(value <= median), "above": F.count_if(value > median)}
+        extent = {"least": F.min(value), "greatest": F.max(value), "span": F.lit(criteria.spans[name])}
+        return F.struct(*named({"axis": F.lit(axis), "median": F.min(median), **sides, **extent}))
+
+    def is_sound(side: str) -> Column:
+        diversity = F.count(F.when(F.col(side) > 0, F.col("sensitive")))
+        return (F.sum(side) >= criteria.k) & (diversity >= criteria.l_value)
+
+    per_sensitive_value = (
+        lookup(points, medians, ["bucket_id"])
+        .groupBy("bucket_id", "sensitive")
+        .agg(F.array(*(tally(axis, name) for axis, name in enumerate(dimensions))).alias("tallies"))
+        .repartition("bucket_id")
+        .select("bucket_id", "sensitive", F.inline("tallies"))
+    )
+    return (
+        per_sensitive_value.groupBy("bucket_id", "axis")
         .agg(
-            ((F.min("least") - F.max("greatest")) / F.lit(list(criteria.spans))[F.col("axis")]).alias("narrowness"),
-            F.least(*(F.count(F.when(side, F.col("sensitive"))) for side in sides)).alias("diversity"),
+            ((F.min("least") - F.max("greatest")) / F.min("span")).alias("narrowness"),
+            F.min("median").alias("median"),
+            (is_sound("below") & is_sound("above")).alias("is_allowed"),
+            F.sum("below").alias("below"),
+            F.sum("above").alias("above"),
         )
-        .where((F.least(below, above) >= criteria.k) & (F.col("diversity") >= criteria.l_value))
+        .where("is_allowed")
         .groupBy("bucket_id")
-        .agg(F.min(F.struct("narrowness", "axis", "lower", "at_or_below")).alias("cut"))
+        .agg(F.min(F.struct("narrowness", "axis", "median", "below", "above")).alias("cut"))
     )
-    goes_up = F.get("point", F.col("cut.axis")) > F.col("cut.lower")
-    size, lower_size = F.col("bucket_size"), F.col("cut.at_or_below")
+
+
+def _cut(points: DataFrame, cuts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Move each point to its half. A bucket without a cut stays as it is, and is not tried again."""
+    goes_up = F.get(F.array(*dimensions), F.col("cut.axis")) > F.col("cut.median")
     halves = {
-        "bucket_id": F.concat_ws("", "bucket_id", goes_up.cast("int")),
-        "bucket_size": F.when(goes_up, size - lower_size).otherwise(F.coalesce(lower_size, size)),
-        "final": F.col("cut").isNull(),
+        "bucket_id": F.concat_ws("", "bucket_id", F.when(goes_up, "1").when(~goes_up, "0")),
+        "bucket_size": F.when(goes_up, F.col("cut.above")).otherwise(F.coalesce("cut.below", "bucket_size")),
+        "is_new": F.col("cut").isNotNull(),
     }
-    return lookup(rows, materialize(cuts), ["bucket_id"]).withColumns(halves).drop("cut")
+    return lookup(points, cuts, ["bucket_id"]).withColumns(halves).drop("cut")
 
 
 def _finish_bucket(bucket: pa.Table, key: str, criteria: _Criteria) -> pa.Table:
-    points = bucket["point"].combine_chunks().flatten().to_numpy().reshape(len(bucket), -1)
-    sensitive = pd.factorize(bucket["sensitive"].to_pandas())[0]
+    points = np.column_stack([bucket[name].to_numpy() for name in criteria.spans])
+    sensitive = bucket["sensitive"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     leaves, pending = {}, [(bucket["bucket_id"][0].as_py(), np.arange(len(bucket)))]
     while pending:
         name, members = pending.pop()
@@ -122,7 +145,7 @@ def _finish_bucket(bucket: pa.Table, key: str, criteria: _Criteria) -> pa.Table:
     return pa.table(
         {
             key: bucket[key].take(np.concatenate(list(leaves.values()))),
-            "bucket_id": list(chain.from_iterable([name] * len(members) for name, members in leaves.items())),
+            "bucket_id": pa.array(list(leaves)).take(np.arange(len(leaves)).repeat(sizes)),
             "bucket_size": np.repeat(sizes, sizes),
         }
     )
@@ -131,7 +154,7 @@ def _finish_bucket(bucket: pa.Table, key: str, criteria: _Criteria) -> pa.Table:
 def _best_cut(points: np.ndarray, sensitive: np.ndarray, criteria: _Criteria) -> np.ndarray | None:
     """Which records lie above the first allowed cut. A null sensitive value has the code -1."""
     ordered = np.sort(points, axis=0)
-    for axis in np.argsort((ordered[0] - ordered[-1]) / criteria.spans, kind="stable"):
+    for axis in np.argsort((ordered[0] - ordered[-1]) / list(criteria.spans.values()), kind="stable"):
         goes_up = points[:, axis] > ordered[(len(points) - 1) // 2, axis]
         halves = sensitive[goes_up].tolist(), sensitive[~goes_up].tolist()
         if all(len(half) >= criteria.k and len(set(half) - {-1}) >= criteria.l_value for half in halves):

@@ -2,7 +2,7 @@
 
 Noise is a function of a secret and the record's key, so a release can be repeated without spending budget twice.
 Use a new secret whenever the data changes: the same noise on two versions of a value reveals their difference.
-Noised values are snapped to a grid, since the last bits of floating-point noise can betray the value under it
+Value and noise are added on a grid, since the last bits of floating-point noise can betray the value under it
 (Mironov, "On significance of the least significant bits for differential privacy", 2012).
 """
 
@@ -14,9 +14,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.draws import secret_laplace, secret_normal
+from wardlake.frames import local_rows
+from wardlake.functions.draws import laplace, normal, secret_bits, secret_digest
+from wardlake.functions.mappings import mapped
 from wardlake.functions.numbers import clip, finite, is_finite
-from wardlake.session import local_rows
 
 logger = logging.getLogger(__name__)
 
@@ -37,18 +38,18 @@ def release_secret(spark: SparkSession) -> str:
 def with_laplace(value: Column, scale: Column | float, secret: str, purpose: str, key: Column) -> Column:
     """``value`` plus Laplace noise. Another purpose or scale draws independent noise for the same key."""
     scale = F.lit(scale).cast("double")
-    return _snapped(value + scale * secret_laplace(secret, purpose, F.concat_ws("/", scale, key)), scale)
+    return _added_on_grid(value, laplace(secret_bits(secret_digest(secret, purpose, key), scale)), scale)
 
 
-def _snapped(value: Column, scale: Column) -> Column:
+def _added_on_grid(value: Column, unit_noise: Column, scale: Column) -> Column:
     step = F.pow(2.0, F.ceil(F.log2(scale)) - _GRID_BITS)
-    return F.coalesce(finite(F.rint(value / step) * step), value)
+    return (value - value % step) + F.rint(unit_noise * scale / step) * step
 
 
 def laplace_mechanism(
     records: DataFrame, column: str, epsilon: float, sensitivity: float, secret: str, key: str = "record_id"
 ) -> DataFrame:
-    """Add ``noise_scale`` and ``<column>_dp``. Values that differ by up to ``sensitivity`` become hard to tell apart."""
+    """Add ``noise_scale`` and ``<column>_dp``. Values up to ``sensitivity`` apart become hard to tell apart."""
     _require_positive(epsilon=epsilon, sensitivity=sensitivity)
     scale = sensitivity / epsilon
     noised = with_laplace(finite(F.col(column)), scale, secret, f"laplace/{column}", F.col(key))
@@ -69,8 +70,10 @@ def gaussian_mechanism(
         raise ValueError("the Gaussian mechanism is only calibrated for epsilon and delta strictly between 0 and 1")
     _require_positive(range=bounds[1] - bounds[0])
     sigma = (bounds[1] - bounds[0]) * math.sqrt(2 * math.log(1.25 / delta)) / epsilon
-    noised = clip(F.col(column), *bounds) + sigma * secret_normal(secret, f"gaussian/{column}/{sigma}", F.col(key))
-    return records.withColumns({"sigma": F.lit(sigma), f"{column}_dp": _snapped(noised, F.lit(sigma))})
+    digest = secret_digest(secret, f"gaussian/{column}/{sigma}", F.col(key))
+    noise = normal(secret_bits(digest, 0), secret_bits(digest, 1))
+    noised = _added_on_grid(clip(F.col(column), *bounds), noise, F.lit(sigma))
+    return records.withColumns({"sigma": F.lit(sigma), f"{column}_dp": noised})
 
 
 def noise_by_class(
@@ -89,7 +92,7 @@ def noise_by_class(
     _require_positive(range=bounds[1] - bounds[0], **budgets)
     if math.fsum(budgets.values()) > global_budget * (1 + 1e-12):
         raise ValueError(f"the class budgets {dict(budgets)} add up to more than the global budget {global_budget}")
-    epsilon = F.coalesce(*(F.when(F.col("sensitivity_class") == name, float(share)) for name, share in budgets.items()))
+    epsilon = mapped(F.col("sensitivity_class"), budgets).cast("double")
     noised = with_laplace(clip(F.col(column), *bounds), F.col("noise_scale"), secret, f"by-class/{column}", F.col(key))
     return (
         records.withColumns({"epsilon": epsilon, "noise_scale": (bounds[1] - bounds[0]) / epsilon})
@@ -124,7 +127,8 @@ def noisy_totals(
         .groupBy(*domains)
         .agg(F.count("*").alias("count"), F.sum(clip(F.col(column), *bounds)).alias("sum"))
     )
-    cells = local_rows(records.sparkSession, product(*domains.values()), ", ".join(f"{name} string" for name in domains))
+    ddl = ", ".join(f"{name} string" for name in domains)
+    cells = local_rows(records.sparkSession, product(*domains.values()), ddl)
 
     count_scale = records_per_subject / (epsilon / 2)
     scales = {"count": count_scale, "sum": count_scale * max(map(abs, bounds))}

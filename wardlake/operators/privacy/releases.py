@@ -11,10 +11,16 @@ from wardlake.operators.privacy.lineage import Provenance, publish_release, rele
 from wardlake.operators.privacy.mondrian import mondrian
 from wardlake.operators.privacy.noise import CLASS_BUDGETS, laplace_mechanism, noise_by_class
 from wardlake.operators.privacy.risk import with_sensitivity
-from wardlake.operators.privacy.slicing import bucket_diversity, demographic_bucket, shuffle_groups, slice_repaired
+from wardlake.operators.privacy.slicing import (
+    SENSITIVE,
+    bucket_diversity,
+    demographic_bucket,
+    shuffle_groups,
+    slice_repaired,
+)
 from wardlake.operators.skew import lookup
 from wardlake.sources.namespace import Namespace
-from wardlake.sources.scratch import materialize, materialize_measuring
+from wardlake.sources.scratch import materialize
 from wardlake.sources.versioned import VersionedTable
 
 COST_BOUNDS = (0.0, 5000.0)
@@ -30,8 +36,8 @@ def slice_by_mondrian(
     Records that lack a dimension share one more bucket, which is released only if it is diverse as well.
     """
     groups = correlated_groups(correlation_graph(records, attributes), attributes)
-    buckets = mondrian(records, k=k, l_value=l_value).fillna({"bucket_id": UNPLACED_BUCKET})
-    placed = records.select("record_id", *{*attributes, "primary_diagnosis_code"}).join(buckets, "record_id")
+    buckets = mondrian(records, k=k, l_value=l_value).fillna({"bucket_id": UNPLACED_BUCKET}).drop("bucket_size")
+    placed = records.select("record_id", *dict.fromkeys([*attributes, SENSITIVE])).join(buckets, "record_id")
     return slice_repaired(materialize(placed), groups, l_value, secret).select("bucket_id", *attributes)
 
 
@@ -48,12 +54,15 @@ def release_by_age_group(
     Returns the release id.
     """
     groups = (("primary_diagnosis_code", "billing_cost"), ("medication_code",))
-    records = source.read().withColumn("bucket_id", F.to_json(F.array("age_group")))
-    diverse, largest = materialize_measuring(bucket_diversity(records, l_value).where("diverse"), F.max("records"))
-    noised = laplace_mechanism(lookup(records, diverse, ["bucket_id"], "left_semi"), "billing_cost", epsilon, sensitivity, secret)
-    sliced = shuffle_groups(noised.withColumn("billing_cost", F.col("billing_cost_dp")), groups, secret, largest or 0)
-    sliced = sliced.withColumn("age_group", F.from_json("bucket_id", "array<string>")[0]).drop("bucket_id")
-    return publish_release(namespace, sliced, Provenance.of(source, {"all": epsilon}, l_value, groups), "age_group")
+    records = source.read().withColumnRenamed("age_group", "bucket_id")
+    diverse = bucket_diversity(records, l_value).where("diverse").selectExpr("bucket_id", "records AS bucket_size")
+    released = lookup(records, materialize(diverse), ["bucket_id"], "inner")
+    noised = laplace_mechanism(released, "billing_cost", epsilon, sensitivity, _secret_of_snapshot(secret, source))
+    noised = noised.withColumn("billing_cost", F.col("billing_cost_dp"))
+    sliced = shuffle_groups(noised, groups, _secret_of_snapshot(secret, source))
+
+    provenance = Provenance.of(source, {"all": epsilon}, l_value, groups)
+    return publish_release(namespace, sliced.withColumnRenamed("bucket_id", "age_group"), provenance, by="age_group")
 
 
 def release_governed(
@@ -70,16 +79,22 @@ def release_governed(
     come from age group and gender alone, since cuts on raw costs would give away what the noise hides. Correlated
     attributes stay together, while the pressure and the cost each form a group of their own.
     """
-    records = source.read()
+    records, secret = source.read(), _secret_of_snapshot(secret, source)
     attributes = [name for name in ATTRIBUTES if name not in ("age_group", "gender")]
+    groups = correlated_groups(correlation_graph(records, attributes), attributes)
+    groups += [["systolic_masked"], ["billing_cost_dp"]]
+
     noised = noise_by_class(with_sensitivity(records), "billing_cost", COST_BOUNDS, secret, budgets, global_budget)
     masked = interval_label(clip(F.col("systolic_bp"), *PRESSURE_BOUNDS))
-    protected = noised.select(
-        "record_id", demographic_bucket().alias("bucket_id"), *attributes, masked.alias("systolic_masked"), "billing_cost_dp"
-    )
-    groups = [*correlated_groups(correlation_graph(records, attributes), attributes), ["systolic_masked"], ["billing_cost_dp"]]
+    protected = noised.withColumns({"bucket_id": demographic_bucket(), "systolic_masked": masked})
+    protected = protected.select("record_id", "bucket_id", *(name for group in groups for name in group))
     sliced = slice_repaired(materialize(protected), groups, l_value, secret)
 
     release_id = publish_release(namespace, sliced, Provenance.of(source, budgets, l_value, groups))
     stored = namespace.spark.read.schema(sliced.schema).parquet(release_path(namespace, release_id))
     return release_id, stored.select(*sliced.columns)
+
+
+def _secret_of_snapshot(secret: str, source: VersionedTable) -> str:
+    """Each snapshot draws afresh: the same noise on two versions of a value would reveal their difference."""
+    return f"{secret}/{source.name}@{source.current_snapshot_id}" if secret else secret

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.numbers import finite, is_finite
-from wardlake.operators.skew import exact_medians, lookup
+from wardlake.functions.numbers import finite
+from wardlake.operators.skew import clamped_to_middle, lookup
 
 QUASI_IDENTIFIERS = ("age_group", "gender", "address_zip")
 
@@ -24,20 +24,21 @@ def k_anonymity(
 ) -> DataFrame:
     """For each k, how many classes and records fall short of it."""
     size = F.col("class_size")
-    records_below = F.sum(F.when(size < F.col("k"), size).otherwise(0))
-    return (
-        class_sizes(records, quasi_identifiers)
-        .select(F.explode(F.lit(list(k_values))).alias("k"), size)
-        .groupBy("k")
-        .agg(
+
+    def shortfall(k: int) -> Column:
+        records_below = F.coalesce(F.sum(F.when(size < k, size)), F.lit(0))
+        return F.struct(
+            F.lit(k).alias("k"),
             F.count("*").alias("classes"),
             F.min(size).alias("smallest_class"),
-            F.count_if(size < F.col("k")).alias("classes_below"),
+            F.count_if(size < k).alias("classes_below"),
             records_below.alias("records_below"),
             (records_below / F.sum(size)).alias("share_below"),
             (records_below == 0).alias("k_anonymous"),
         )
-    )
+
+    totals = class_sizes(records, quasi_identifiers).agg(F.array(*map(shortfall, k_values)).alias("per_k"))
+    return totals.select(F.inline("per_k"))
 
 
 def with_class_size(records: DataFrame, quasi_identifiers: Sequence[str] = QUASI_IDENTIFIERS) -> DataFrame:
@@ -55,13 +56,14 @@ def with_sensitivity(
     deviations: float = OUTLIER_DEVIATIONS,
 ) -> DataFrame:
     """Add ``class_size``, whether ``measure`` is an ``outlier``, and the ``sensitivity_class`` that follows."""
-    distance = F.abs(finite(F.col(measure)) - _median(records, F.col(measure)))
-    outlier = (distance > deviations * _median(records, distance)).eqNullSafe(True)
+    size, value = records.count(), finite(F.col(measure))
+    distance = F.abs(value - _median(records, value, size))
+    outlier = (distance > deviations * _median(records, distance, size)).eqNullSafe(True)
     risk = F.when(outlier, "high").otherwise(linkage_risk(F.col("class_size")))
     return with_class_size(records, quasi_identifiers).withColumns({"outlier": outlier, "sensitivity_class": risk})
 
 
-def _median(records: DataFrame, number: Column) -> Column:
-    """The exact median of all finite values, as a literal; null if there are none."""
-    middle = exact_medians(records.select(number.alias("number")).where(is_finite(F.col("number"))), [], "number").first()
-    return F.lit(middle and (middle.lower + middle.upper) / 2).cast("double")
+def _median(records: DataFrame, number: Column, size: int) -> Column:
+    """The exact median as a literal; null if there are no values."""
+    numbers = clamped_to_middle(records.select(number.alias("number")), [], ["number"], size)
+    return F.lit(numbers.agg(F.median("number")).first()[0]).cast("double")

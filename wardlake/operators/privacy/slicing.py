@@ -1,18 +1,20 @@
-"""l-diverse slicing (Li, Li, Zhang and Molloy, 2012): records are put in buckets, columns in groups, and within a
-bucket each column group is shuffled on its own. What goes together inside a group survives; links between groups do not.
+"""l-diverse slicing (Li, Li, Zhang and Molloy, 2012).
+
+Records are put in buckets and columns in groups, and within a bucket each column group is shuffled on its own. What
+goes together inside a group survives; the links between groups do not.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.draws import secret_uniform
+from wardlake.frames import named
+from wardlake.functions.draws import secret_bits, secret_digest, uniform
 from wardlake.functions.numbers import interval_label
 from wardlake.operators.skew import lookup, with_preceding
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize_measuring
 
 logger = logging.getLogger(__name__)
 
@@ -37,53 +39,54 @@ def bucket_diversity(records: DataFrame, l_value: int, sensitive: str = SENSITIV
 def repair_buckets(records: DataFrame, l_value: int, sensitive: str = SENSITIVE) -> DataFrame:
     """Pool only the buckets that lack diversity, and suppress the pool if it lacks diversity too.
 
-    The given bucket becomes ``first_bucket``. ``outcome`` is ``kept``, ``merged`` or ``suppressed``, and the new
-    ``bucket_id`` is null for suppressed records.
+    The given bucket becomes ``first_bucket``. ``outcome`` is ``kept``, ``merged`` or ``suppressed``. The new
+    ``bucket_id``, which holds ``bucket_size`` records, is null for suppressed ones.
     """
-    verdicts = materialize(bucket_diversity(records, l_value, sensitive).select("bucket_id", "diverse"))
-    judged = lookup(records, verdicts, ["bucket_id"]).withColumnRenamed("bucket_id", "first_bucket")
     diverse = F.col("diverse")
-    pool_is_diverse = judged.where(~diverse).agg(F.count_distinct(sensitive)).first()[0] >= l_value
-    return judged.withColumns(
-        {
-            "bucket_id": F.when(diverse, F.col("first_bucket")).otherwise(FALLBACK_BUCKET if pool_is_diverse else None),
-            "outcome": F.when(diverse, "kept").otherwise("merged" if pool_is_diverse else "suppressed"),
-        }
-    ).drop("diverse")
+    verdicts = bucket_diversity(records, l_value, sensitive).drop("distinct_values")
+    verdicts, pool_size = materialize_measuring(verdicts, F.sum(F.when(~diverse, F.col("records"))))
+    judged = lookup(records, verdicts, ["bucket_id"]).withColumnRenamed("bucket_id", "first_bucket")
+
+    pool_bucket, pool_outcome = None, "suppressed"
+    if pool_size and judged.where(~diverse).agg(F.count_distinct(sensitive)).first()[0] >= l_value:
+        pool_bucket, pool_outcome = FALLBACK_BUCKET, "merged"
+    repaired = {
+        "bucket_id": F.when(diverse, F.col("first_bucket")).otherwise(pool_bucket),
+        "bucket_size": F.when(diverse, F.col("records")).otherwise(pool_size),
+        "outcome": F.when(diverse, "kept").otherwise(pool_outcome),
+    }
+    return judged.withColumns(repaired).drop("diverse", "records")
 
 
 def shuffle_groups(
-    records: DataFrame, groups: Sequence[Sequence[str]], secret: str, largest_bucket: int, key: str = "record_id"
+    records: DataFrame, groups: Sequence[Sequence[str]], secret: str, key: str = "record_id"
 ) -> DataFrame:
     """``bucket_id`` and the columns of ``groups``, each group permuted independently across its whole bucket.
 
     A record is cut into one piece per group. Pieces are numbered within their bucket and group in a secret random
     order, and those with equal numbers are put together. The draws are uniform, so their leading digits cut even a
-    bucket that holds every record into even blocks; ``largest_bucket`` only sets how many.
+    bucket that holds every record into even blocks. The column ``bucket_size`` only sets how many: it must be the same
+    throughout a bucket, but may be an estimate.
     """
-    pieces = records.select("bucket_id", key, *(name for group in groups for name in group))
-    pieces = pieces.withColumn("_group", F.explode(F.lit(list(range(len(groups))))))
-    pieces = pieces.select(
-        "bucket_id",
-        "_group",
-        secret_uniform(secret, f"slicing/{[list(group) for group in groups]}", F.concat_ws("/", "_group", "bucket_id", key)).alias("_draw"),
-        *(F.when(F.col("_group") == index, F.col(name)).alias(name) for index, group in enumerate(groups) for name in group),
+    group_of = {name: index for index, group in enumerate(groups) for name in group}
+    digest = secret_digest(secret, f"slicing/{group_of}", F.concat_ws("/", "bucket_id", key))
+    draws = F.array(*(uniform(secret_bits(F.col("_digest"), index)) for index in range(len(groups))))
+    pieces = (
+        records.withColumn("_digest", digest)
+        .select("bucket_id", "bucket_size", *group_of, F.posexplode(draws).alias("_group", "_draw"))
+        .withColumns({name: F.when(F.col("_group") == index, F.col(name)) for name, index in group_of.items()})
     )
-    columns = pieces.columns[3:]
-    blocks = math.isqrt(largest_bucket) // 16
-    block = F.floor(F.col("_draw") * blocks) if blocks > 1 else None
-    numbered = with_preceding(pieces, ["bucket_id", "_group"], block, ["_draw", *columns], _number=(F.sum, F.lit(1)))
-    rejoined = numbered.groupBy("bucket_id", "_number").agg(*(F.max(name).alias(name) for name in columns))
-    return rejoined.drop("_number")
+    block = F.floor(F.col("_draw") * F.sqrt("bucket_size") / 16)
+    numbered = with_preceding(pieces, ["bucket_id", "_group"], block, ["_draw", *group_of], _earlier=(F.sum, F.lit(1)))
+    rejoined = numbered.groupBy("_earlier", "bucket_id").agg(*named({name: F.max(name) for name in group_of}))
+    return rejoined.drop("_earlier")
 
 
 def slice_repaired(
     records: DataFrame, groups: Sequence[Sequence[str]], l_value: int, secret: str, key: str = "record_id"
 ) -> DataFrame:
     """Slice records that have a ``bucket_id``, after ``repair_buckets``. Every released bucket is diverse."""
-    released = repair_buckets(records, l_value).where(F.col("bucket_id").isNotNull())
-    largest = released.groupBy("bucket_id").count().agg(F.max("count")).first()[0]
-    return shuffle_groups(released, groups, secret, largest or 0, key)
+    return shuffle_groups(repair_buckets(records, l_value).where(F.col("bucket_id").isNotNull()), groups, secret, key)
 
 
 def slice_by_demographics(records: DataFrame, l_value: int, secret: str, key: str = "record_id") -> DataFrame:
@@ -99,4 +102,4 @@ def slice_by_demographics(records: DataFrame, l_value: int, secret: str, key: st
     if lacking:
         logger.info("%d buckets are not %d-diverse, so all records fall back to one bucket", lacking, l_value)
         records, largest = records.withColumn("bucket_id", F.lit(FALLBACK_BUCKET)), total
-    return shuffle_groups(records, FIXED_GROUPS, secret, largest or 0, key)
+    return shuffle_groups(records.withColumn("bucket_size", F.lit(largest or 0)), FIXED_GROUPS, secret, key)

@@ -1,16 +1,21 @@
-"""What protection costs: how well readmission can still be predicted from noised records."""
+"""What protection costs: how much of the data's predictive power and dependence a release keeps."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import named
+from wardlake.functions.mappings import mapped
 from wardlake.functions.numbers import clip, is_finite
 from wardlake.operators.embeddings.blocks import pack
 from wardlake.operators.embeddings.classification import accuracy, is_held_out, is_labelled
 from wardlake.operators.embeddings.linear import LOGISTIC, fit_classifiers
+from wardlake.operators.privacy.correlation import pairwise_information
 from wardlake.operators.privacy.noise import with_laplace
 from wardlake.operators.privacy.releases import PRESSURE_BOUNDS
 from wardlake.operators.privacy.risk import linkage_risk, with_class_size
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize_measuring
 
 SCALE_BY_RISK = {"high": 60.0, "medium": 20.0, "low": 10.0}
 
@@ -21,27 +26,46 @@ def accuracy_under_noise(records: DataFrame, secret: str) -> DataFrame:
     ``raw`` has no noise, ``by_class`` has the scale of each record's linkage risk, and ``flat`` gives every record the
     scale that the riskiest need. The three models are fitted together.
     """
-    usable = with_class_size(records).where(F.col("age").isNotNull() & is_finite(F.col("systolic_bp")) & is_labelled("readmitted"))
     measures = {"age": F.col("age").cast("double"), "systolic_bp": clip(F.col("systolic_bp"), *PRESSURE_BOUNDS)}
-    risk = linkage_risk(F.col("class_size"))
-    scales = {
-        "flat": max(SCALE_BY_RISK.values()),
-        "by_class": F.coalesce(*(F.when(risk == name, scale) for name, scale in SCALE_BY_RISK.items())),
-    }
-    variants = [F.lit("raw"), F.array(*measures.values())]
+    scales = {"flat": max(SCALE_BY_RISK.values()), "by_class": mapped(linkage_risk(F.col("class_size")), SCALE_BY_RISK)}
+    variants = {"raw": F.array(*measures.values())}
     for variant, scale in scales.items():
-        noised = (with_laplace(value, scale, secret, f"utility/{variant}/{name}", F.col("record_id")) for name, value in measures.items())
-        variants += [F.lit(variant), F.array(*noised)]
-    held_out = F.col("held_out")
-    rows = materialize(
-        usable.select(
-            F.stack(F.lit(len(variants) // 2), *variants).alias("group", "features"),
-            "readmitted",
-            is_held_out("record_id").alias("held_out"),
+        noised = (
+            with_laplace(value, scale, secret, f"utility/{variant}/{name}", F.col("record_id"))
+            for name, value in measures.items()
         )
+        variants[variant] = F.array(*noised)
+
+    is_usable = F.col("age").isNotNull() & is_finite(F.col("systolic_bp")) & is_labelled("readmitted")
+    usable = with_class_size(records).where(is_usable).withColumn("held_out", is_held_out("record_id"))
+    held_out, width = F.col("held_out"), len(measures)
+    rows, sizes = materialize_measuring(
+        usable.select("readmitted", held_out, *named(variants)), F.array(F.count_if(~held_out), F.count_if(held_out))
     )
+    rows = rows.unpivot(["readmitted", "held_out"], list(variants), "group", "features")
+
+    classifiers = fit_classifiers(pack(rows.where(~held_out), "features", "readmitted"), [LOGISTIC], width)
+    scores = accuracy(rows.where(held_out), classifiers, "readmitted", "features", width)
+    ddl = "variant string, train_rows bigint, test_rows bigint"
+    listed = local_rows(records.sparkSession, [(variant, *sizes) for variant in variants], ddl)
+    return listed.join(scores.selectExpr("group AS variant", "accuracy"), "variant", "left")
+
 
-    classifiers = fit_classifiers(pack(rows.where(~held_out), "features", "readmitted"), [LOGISTIC], len(measures))
-    scores = accuracy(rows.where(held_out), classifiers, "readmitted", "features").select("group", "accuracy")
-    sizes = rows.groupBy("group").agg(F.count_if(~held_out).alias("train_rows"), F.count_if(held_out).alias("test_rows"))
-    return sizes.join(scores, "group", "left").withColumnRenamed("group", "variant")
+def dependence_kept(records: DataFrame, released: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """For every two sliced columns: whether they share a group, and their mutual information before and after.
+
+    Within a group all of it survives. Between groups only what the buckets explain should, plus the sampling bias.
+    """
+    group_of = {name: index for index, group in enumerate(groups) for name in group}
+    pair = ["column_a", "column_b"]
+    before, after = (
+        pairwise_information(rows, list(group_of)).select(*pair, F.col("mutual_information").alias(name))
+        for rows, name in ((records, "information_before"), (released, "information_after"))
+    )
+    return before.join(after, pair).select(
+        *pair,
+        (mapped(F.col("column_a"), group_of) == mapped(F.col("column_b"), group_of)).alias("same_group"),
+        "information_before",
+        "information_after",
+        F.try_divide("information_after", "information_before").alias("share_kept"),
+    )

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import union_all
 from wardlake.functions.clinical import GENDERS
-from wardlake.operators.skew import union_all
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,7 @@ class Rule:
     def broken_by(self, value: Column) -> Column:
         return self.holds(value).eqNullSafe(False)
 
-    def passes(self, checked, failing):
-        """The verdict on two counts, given as numbers or as columns."""
+    def passes(self, checked: Column, failing: Column) -> Column:
         return checked - failing >= checked * self.mostly
 
 

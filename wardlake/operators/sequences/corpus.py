@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import named
 from wardlake.operators.sequences.events import mask_token
 from wardlake.operators.sequences.expectation import Successions
-from wardlake.operators.sequences.swaps import code_swap, swapped, visit_swap, with_changing_pairs
-from wardlake.operators.sequences.trajectories import build_trajectories, mask, padded, position_ids, unjustified
+from wardlake.operators.sequences.rules import rule_breaches, with_rule_verdict
+from wardlake.operators.sequences.swaps import code_swap, no_swap, swapped, visit_swap, with_changing_pairs
+from wardlake.operators.sequences.trajectories import build_trajectories, mask, padded, position_ids
 from wardlake.sources.scratch import materialize
 
 
@@ -20,40 +22,35 @@ def training_examples(
     ones and 0 elsewhere. A swap is ``flagged`` if it leaves more procedures without an earlier diagnosis, and
     ``rule_penalty`` is the penalty it adds. Sequences are stored at their own length unless ``pad`` is set.
     """
-    trajectories = materialize(with_changing_pairs(build_trajectories(events, vocabulary, requirements), seed))
+    trajectories = with_changing_pairs(build_trajectories(events, vocabulary, requirements), seed)
+    trajectories = materialize(trajectories.withColumn("breaches", rule_breaches("codes")))
     successions = Successions(trajectories)
     paired = successions.with_visit_pair(successions.with_code_pair(trajectories, "likely_codes"), "likely_visits")
 
-    nothing = F.struct(F.lit(0).alias("start"), F.lit(0).alias("length"))
     swaps = {
-        "original": F.struct(nothing.alias("first"), nothing.alias("second")),
+        "original": no_swap(),
         "rcs": code_swap(F.col("code_pair")),
         "rvs": visit_swap(F.col("visit_pair")),
         "ccs": code_swap(F.col("likely_codes")),
         "cvs": visit_swap(F.col("likely_visits")),
     }
     options = F.array(*(F.struct(F.lit(name).alias("method"), swap.alias("swap")) for name, swap in swaps.items()))
-    codes, reordered, rules, is_original = F.col("codes"), F.col("reordered"), F.col("rules"), F.col("method") == "original"
+    swap, is_original = F.col("swap"), F.col("method") == "original"
     examples = (
         paired.select("*", F.inline(options))
-        .withColumns({"reordered": swapped(codes, F.col("swap")), "token_ids": swapped(F.col("token_ids"), F.col("swap"))})
-        .where(is_original | (reordered != codes))
+        .withColumns({"swapped_codes": swapped(F.col("codes"), swap), "tokens": swapped(F.col("token_ids"), swap)})
+        .where(is_original | (F.col("tokens") != F.col("token_ids")))
     )
 
-    inputs, targets = mask(F.col("token_ids"), mask_token(vocabulary), seed, "patient_id", "method")
-    sequences = {
-        "input_ids": inputs,
-        "position_ids": position_ids(F.col("length")),
-        "target_ids": F.transform(targets, lambda target: F.coalesce(target, F.lit(0))),
-    }
-    added_penalty = unjustified(reordered, rules, weighted=True) - unjustified(codes, rules, weighted=True)
-    corpus = examples.select(
+    inputs, targets = mask(F.col("tokens"), mask_token(vocabulary), seed, "patient_id", "method", no_target=0)
+    sequences = {"input_ids": inputs, "position_ids": position_ids(F.col("length")), "target_ids": targets}
+    corpus = with_rule_verdict(examples, F.col("breaches"), rule_breaches("swapped_codes")).select(
         "patient_id",
         "method",
         is_original.cast("int").alias("order_label"),
         "length",
-        *(ids.alias(name) for name, ids in sequences.items()),
-        (unjustified(reordered, rules) > unjustified(codes, rules)).alias("flagged"),
-        F.greatest(added_penalty, F.lit(0.0)).alias("rule_penalty"),
+        *named(sequences),
+        "flagged",
+        "rule_penalty",
     )
     return corpus.withColumns({name: padded(F.col(name)) for name in sequences}) if pad else corpus

@@ -82,9 +82,11 @@ class PooledCodeVectors:
 
     def load(self) -> Network:
         def network(tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
-            tokens, positions = tokens[:, : positions.max() + 1], positions[:, : positions.max() + 1]
-            weights = np.exp2((positions - positions.max(axis=1, keepdims=True)) / self.half_life) * (tokens > 0)
-            return np.einsum("sp,spd->sd", weights / weights.sum(axis=1, keepdims=True), self.vectors[tokens])
+            sequence, position = tokens.nonzero()
+            weights = np.exp2((position - positions.max(axis=1)[sequence]) / self.half_life)[:, None]
+            starts = np.flatnonzero(position == 0)
+            weighted = self.vectors[tokens[sequence, position]] * weights
+            return np.add.reduceat(weighted, starts) / np.add.reduceat(weights, starts)
 
         return network
 
@@ -96,8 +98,11 @@ def with_embedding(trajectories: DataFrame, encoder: Encoder, unknown_token: int
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         network = encoder.load()
         for batch in batches:
-            chunks = (batch.iloc[start : start + _SEQUENCES_PER_CALL] for start in range(0, len(batch), _SEQUENCES_PER_CALL))
-            yield pd.Series([vector for chunk in chunks for vector in network(*_padded_inputs(chunk)).astype(np.float32)])
+            vectors = []
+            for start in range(0, len(batch), _SEQUENCES_PER_CALL):
+                inputs = _padded_inputs(batch.iloc[start : start + _SEQUENCES_PER_CALL])
+                vectors.extend(network(*inputs).astype(np.float32))
+            yield pd.Series(vectors)
 
     tokens = F.transform("token_ids", lambda token: F.coalesce(token, F.lit(unknown_token)))
     return trajectories.withColumn("embedding", encode(tokens))

@@ -1,16 +1,15 @@
 """Coded events, ``patient_id, event_time, code``, and what is derived from a patient's whole history.
 
 A patient's events are ordered by time, then code. One patient may own a large share of them, so they are first
-handled a day or an hour at a time, and only one row per such stretch is ever ordered by patient.
+handled a day at a time, and only one row per day is ever ordered by patient.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import hour_number
+from wardlake.frames import local_rows, named, union_all
 from wardlake.operators.analytics.patients import dated_codes, dated_diagnoses
-from wardlake.operators.skew import lookup, union_all, with_row_number
-from wardlake.session import local_rows
+from wardlake.operators.skew import with_row_number
 
 PAD, MASK = "[PAD]", "[MASK]"
 
@@ -31,7 +30,7 @@ def coded_events(
 def visits(events: DataFrame) -> DataFrame:
     """One row per patient and day: its ``visit_number``, the ``first_position`` of its events, and their ``codes``."""
     days = events.groupBy("patient_id", F.col("event_time").cast("date").alias("visit_date")).agg(
-        F.sort_array(F.collect_list(F.struct("event_time", "code")))["code"].alias("codes")
+        F.sort_array(F.collect_set(F.struct("event_time", "code")))["code"].alias("codes")
     )
     so_far = Window.partitionBy("patient_id").orderBy("visit_date").rowsBetween(Window.unboundedPreceding, 0)
     return days.select(
@@ -45,19 +44,18 @@ def visits(events: DataFrame) -> DataFrame:
 
 def transition_counts(events: DataFrame) -> DataFrame:
     """How many ``transitions`` lead from ``from_code`` to ``to_code``, over each event and the patient's next one."""
-    hourly = events.withColumn("hour", hour_number(F.col("event_time")))
-    in_hour = Window.partitionBy("patient_id", "hour").orderBy("event_time", "code")
-    steps = hourly.select(
+    in_day = Window.partitionBy("patient_id", "day").orderBy("event_time", "code")
+    steps = events.withColumn("day", F.col("event_time").cast("date")).select(
         "patient_id",
-        "hour",
-        F.first("code").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)).alias("opening_code"),
+        "day",
+        F.first("code").over(in_day.rowsBetween(Window.unboundedPreceding, 0)).alias("opening_code"),
         F.col("code").alias("from_code"),
-        F.lead("code").over(in_hour).alias("to_code"),
+        F.lead("code").over(in_day).alias("to_code"),
     )
-    next_opening = F.lead("opening_code").over(Window.partitionBy("patient_id").orderBy("hour"))
-    between_hours = steps.where(F.col("to_code").isNull()).withColumn("to_code", next_opening)
+    next_opening = F.lead("opening_code").over(Window.partitionBy("patient_id").orderBy("day"))
+    between_days = steps.where(F.col("to_code").isNull()).withColumn("to_code", next_opening)
     return (
-        steps.unionByName(between_hours)
+        steps.unionByName(between_days)
         .where(F.col("to_code").isNotNull())
         .groupBy("from_code", "to_code")
         .agg(F.count("*").alias("transitions"))
@@ -65,24 +63,23 @@ def transition_counts(events: DataFrame) -> DataFrame:
 
 
 def with_probability(counts: DataFrame) -> DataFrame:
-    """Add each transition's share of all that leave its ``from_code``."""
-    leaving = counts.groupBy("from_code").agg(F.sum("transitions").alias("leaving"))
-    shares = lookup(counts, leaving, ["from_code"]).withColumn("probability", F.col("transitions") / F.col("leaving"))
-    return shares.drop("leaving")
-
-
-def build_vocabulary(events: DataFrame) -> DataFrame:
-    """A ``token_id`` per code, from 1 by falling frequency. Padding has id 0, and the mask follows the last code."""
-    counts = (
-        events.groupBy("code")
-        .agg(F.count("event_time").alias("events"), F.count_distinct("patient_id").alias("patients"))
-        .withColumn("section", F.lit(1))
-    )
-    reserved = local_rows(
-        events.sparkSession, [(PAD, 0, 0, 0), (MASK, 0, 0, 2)], "code string, events bigint, patients bigint, section int"
-    )
-    numbered = with_row_number(counts.unionByName(reserved), ["section", F.desc("events"), "code"], "number")
-    return numbered.select((F.col("number") - 1).cast("int").alias("token_id"), "code", "events", "patients")
+    """Add each transition's share of all that leave its ``from_code``, which has at most one row per code."""
+    leaving = F.sum("transitions").over(Window.partitionBy("from_code"))
+    return counts.withColumn("probability", F.col("transitions") / leaving)
+
+
+def build_vocabulary(events: DataFrame, count_patients: bool = True) -> DataFrame:
+    """A ``token_id`` per code, from 1 by falling frequency. Padding has id 0, and the mask follows the last code.
+
+    Counting each code's ``patients`` as well as its ``events`` takes another shuffle, which encoding does not need.
+    """
+    measures = {"events": F.count("event_time")}
+    if count_patients:
+        measures["patients"] = F.count_distinct("patient_id")
+    counts = events.groupBy("code").agg(F.lit(1).alias("section"), *named(measures))
+    reserved = local_rows(events.sparkSession, [(PAD, 0), (MASK, 2)], "code string, section int")
+    numbered = with_row_number(union_all([counts, reserved]).fillna(0), ["section", F.desc("events"), "code"], "number")
+    return numbered.select((F.col("number") - 1).cast("int").alias("token_id"), "code", *measures)
 
 
 def mask_token(vocabulary: DataFrame) -> int:

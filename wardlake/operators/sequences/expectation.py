@@ -60,7 +60,9 @@ def _visit_scores(code_at: np.ndarray, visit_at: np.ndarray, weights: np.ndarray
     return np.where(numbers[:, None] < numbers, holds @ weights @ holds.T, -1.0)
 
 
-def _best_pairs(codes: pd.Series, visit_lengths: pd.Series, matrices: Iterable[np.ndarray], scorer: Scorer) -> pd.DataFrame:
+def _best_pairs(
+    codes: pd.Series, visit_lengths: pd.Series, matrices: Iterable[np.ndarray], scorer: Scorer
+) -> pd.DataFrame:
     """Each matrix lists a trajectory's distinct codes in the order of their first appearance."""
     pairs = []
     for own_codes, lengths, weights in zip(codes, visit_lengths, matrices, strict=True):

@@ -7,11 +7,12 @@ the trajectory that trade places. Draws depend only on the seed and the patient.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.draws import index_below
+from wardlake.functions.draws import index_below, seeded_bits
 
 
 def has_two_visits() -> Column:
-    return F.size("visits") >= 2
+    """Told from the two ends, because a filter on ``visits`` would make Spark work them out a second time."""
+    return F.col("history_from").cast("date") < F.col("history_until").cast("date")
 
 
 def can_be_reordered() -> Column:
@@ -19,6 +20,11 @@ def can_be_reordered() -> Column:
     return has_two_visits() & (F.array_min("codes") != F.array_max("codes"))
 
 
+def no_swap() -> Column:
+    nothing = F.struct(F.lit(0).alias("start"), F.lit(0).alias("length"))
+    return F.struct(nothing.alias("first"), nothing.alias("second"))
+
+
 def code_swap(pair: Column) -> Column:
     first, second = (F.struct(pair[side].alias("start"), F.lit(1).alias("length")) for side in "ab")
     return F.struct(first.alias("first"), second.alias("second"))
@@ -47,8 +53,8 @@ def stretch(items: Column, span: Column) -> Column:
 
 def random_visit_pair(seed: int) -> Column:
     """Two visits, drawn evenly from all pairs. The trajectory must have two."""
-    one = index_below(F.size("visits"), seed, "one visit", "patient_id")
-    distance = 1 + index_below(F.size("visits") - 1, seed, "other visit", "patient_id")
+    one = _draw_below(F.size("visits"), seed, "one visit")
+    distance = 1 + _draw_below(F.size("visits") - 1, seed, "other visit")
     return _pair(one, (one + distance) % F.size("visits"))
 
 
@@ -68,7 +74,7 @@ def random_code_pair(seed: int) -> Column:
         return F.struct((left - here).alias("left"), pair.alias("pair"))
 
     total = F.aggregate("visits", F.lit(0), lambda count, visit: count + visit["length"] * later(visit))
-    number = index_below(total, seed, "code pair", "patient_id")
+    number = _draw_below(total, seed, "code pair")
     start = F.struct(number.alias("left"), F.lit(None).cast("struct<a:int,b:int>").alias("pair"))
     return F.aggregate("visits", start, walk)["pair"]
 
@@ -91,7 +97,7 @@ def with_changing_pairs(trajectories: DataFrame, seed: int) -> DataFrame:
         "_position": F.when(code_a == code_b, other_codes),
         "_visit": F.when(~changes(visit_pair), neighbours),
     }
-    picked = {name: F.get(name, index_below(F.size(name), seed, f"spare{name}", "patient_id")) for name in spares}
+    picked = {name: F.get(name, _draw_below(F.size(name), seed, f"spare{name}")) for name in spares}
 
     def visit_of(position: Column) -> Column:
         return F.size(F.filter("visits", lambda visit: visit["start"] <= position))
@@ -108,7 +114,7 @@ def with_changing_pairs(trajectories: DataFrame, seed: int) -> DataFrame:
 def order_pairs(trajectories: DataFrame, seed: int) -> DataFrame:
     """Per trajectory that can be reordered: itself with ``label`` 1, and a different order of it with label 0."""
     drawn = with_changing_pairs(trajectories.where(can_be_reordered()), seed)
-    by_visits = F.col("visit_pair").isNotNull() & (index_below(F.lit(2), seed, "method", "patient_id") == 0)
+    by_visits = F.col("visit_pair").isNotNull() & (_draw_below(F.lit(2), seed, "method") == 0)
     chosen = drawn.withColumns(
         {
             "method": F.when(by_visits, "rvs").otherwise("rcs"),
@@ -117,7 +123,12 @@ def order_pairs(trajectories: DataFrame, seed: int) -> DataFrame:
     )
     original = (F.lit(1), "length", F.lit("original"), "codes")
     permuted = (F.lit(0), "length", "method", swapped(F.col("codes"), F.col("swap")))
-    return chosen.select("patient_id", F.stack(F.lit(2), *original, *permuted).alias("label", "length", "method", "codes"))
+    both = F.stack(F.lit(2), *original, *permuted).alias("label", "length", "method", "codes")
+    return chosen.select("patient_id", both)
+
+
+def _draw_below(count: Column, seed: int, purpose: str) -> Column:
+    return index_below(count, seeded_bits(seed, purpose, "patient_id"))
 
 
 def _pair(one: Column, other: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.draws import uniform
+from wardlake.functions.draws import seeded_bits, uniform
 from wardlake.operators.skew import lookup
 
 MAX_LENGTH = 512
@@ -16,10 +16,11 @@ def build_trajectories(
     requirements: DataFrame | None = None,
     max_length: int = MAX_LENGTH,
 ) -> DataFrame:
-    """``codes`` in order, their ``length``, whether they were ``truncated``, ``history_until`` and ``visits``.
+    """``codes`` in order, their ``length``, whether they were ``truncated``, and their ``visits``.
 
-    A visit is the ``start`` and ``length`` of one day's codes. With a vocabulary there are also ``token_ids``, null
-    for unknown codes, and with requirements the ``rules`` that concern the trajectory's codes.
+    A visit is the ``start`` and ``length`` of one day's codes; ``history_from`` and ``history_until`` are the times of
+    the first and the last. With a vocabulary there are also ``token_ids``, null for unknown codes, and with
+    requirements the ``rules`` that concern the trajectory's codes.
 
     Spark applies the limit on positions in every map task too, so a long history is cut before it is shuffled.
     """
@@ -43,6 +44,7 @@ def build_trajectories(
     derived = {
         "codes": F.col("events.code"),
         "length": F.size("events"),
+        "history_from": F.element_at("events", 1)["event_time"],
         "history_until": F.element_at("events", -1)["event_time"],
         "starts": F.expr(
             "filter(sequence(0, size(events) - 1),"
@@ -73,25 +75,15 @@ def position_ids(length: Column) -> Column:
     return F.sequence(F.lit(0), length - 1)
 
 
-def mask(tokens: Column, mask_token: object, seed: int, *key: str, rate: float = MASK_RATE) -> tuple[Column, Column]:
-    """Hide each position with chance ``rate``. Returns the masked tokens, and targets that are null where not hidden."""
+def mask(
+    tokens: Column, mask_token: object, seed: int, *key: str, rate: float = MASK_RATE, no_target: object = None
+) -> tuple[Column, Column]:
+    """Hide each position with chance ``rate``. Returns the masked tokens, and the hidden ones amid ``no_target``."""
 
     def is_hidden(position: Column) -> Column:
-        return uniform(seed, "mask", *key, position) < rate
+        return uniform(seeded_bits(seed, "mask", *key, position)) < rate
 
     return (
         F.transform(tokens, lambda token, position: F.when(is_hidden(position), mask_token).otherwise(token)),
-        F.transform(tokens, lambda token, position: F.when(is_hidden(position), token)),
+        F.transform(tokens, lambda token, position: F.when(is_hidden(position), token).otherwise(no_target)),
     )
-
-
-def unjustified(codes: Column, rules: Column, weighted: bool = False) -> Column:
-    """How many procedures stand before every diagnosis that would justify them, or with ``weighted`` their penalty."""
-
-    def breaches(rule: Column) -> Column:
-        justifies = F.transform(codes, lambda code: F.array_contains(rule["justified_by"], code))
-        until_justified = F.array_position(F.array_append(justifies, True), True).cast("int")
-        count = F.size(F.filter(F.slice(codes, 1, until_justified), lambda code: code == rule["code"]))
-        return count * rule["penalty"] if weighted else count
-
-    return F.aggregate(rules, F.lit(0.0), lambda total, rule: total + breaches(rule))

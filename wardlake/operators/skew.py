@@ -1,30 +1,24 @@
 """Joins, running aggregates, numbering and medians that hold up when one key owns a large share of the rows.
 
-A window partitioned by a key sends that key's rows to one task, and Spark's exact ``percentile`` gathers a group's
-values in one buffer. The operators here give the same answers without doing either.
+A window partitioned by a key sends that key's rows to one task, and Spark's exact ``median`` gathers a group's
+distinct values in one buffer. The operators here give the same answers without doing either.
 """
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.frames import local_rows, named, union_all
 from wardlake.sources.scratch import materialize
 
-_MERGE = {
-    F.sum: lambda carried, local: F.coalesce(carried + local, carried, local, F.lit(0)),
-    F.min: F.least,
-    F.max: F.greatest,
-}
-_SKETCH_ACCURACY = 2_000
-_BRACKET_BLOCKS = 4_096
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+MEDIAN_BUFFER_VALUES = 100_000
+_GRID_STEPS = 500
+_SKETCH_ACCURACY = 2 * _GRID_STEPS
+# A bracket is up to four steps of the grid wide, and each of its ends may be off by half a step.
+_NARROWING = _GRID_STEPS // 5
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -42,33 +36,31 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column | None,
+    block: Column,
     order: Sequence[Column | str],
-    **measures: tuple[Callable, Column],
+    **measures: tuple[Callable[[Column | str], Column], Column],
 ) -> DataFrame:
     """Add, for each ``name=(F.sum | F.min | F.max, value)``, that aggregate over the earlier rows of the same key.
 
     ``block`` cuts a key's rows into consecutive stretches: it must never decrease along ``order``. Each block is
-    scanned on its own, and only one summary row per block meets the key's other blocks. Pass ``None`` where
-    every key is known to have few rows. Keys must not be null.
+    scanned on its own, led by one extra row that sums up the blocks before it. So only one row per block ever meets
+    the key's other blocks. ``rows`` is read twice.
     """
-    if block is None:
-        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumns(
-            {name: _MERGE[agg](F.lit(None), agg(value).over(earlier)) for name, (agg, value) in measures.items()}
-        )
-    cell = [*keys, "_block"]
-    rows = rows.withColumn("_block", block)
-    earlier_rows = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-
-    summaries = rows.groupBy(*cell).agg(*(agg(value).alias(name) for name, (agg, value) in measures.items()))
-    carried = summaries.select(
-        *cell, F.struct(*(agg(name).over(earlier_blocks).alias(name) for name, (agg, _) in measures.items())).alias("_in")
+    aggregates = {name: aggregate(name) for name, (aggregate, _) in measures.items()}
+    rows = rows.withColumns({"_block": block, **{name: value for name, (_, value) in measures.items()}})
+
+    def running(partition: Sequence[str], *ordering: Column | str) -> dict[str, Column]:
+        earlier = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate.over(earlier) for name, aggregate in aggregates.items()}
+
+    summaries = rows.groupBy(*keys, "_block").agg(*named(aggregates))
+    leaders = summaries.withColumns(running(keys, "_block")).dropna(how="all", subset=list(measures))
+    return (
+        union_all([rows.withColumn("_is_row", F.lit(True)), leaders.withColumn("_is_row", F.lit(False))])
+        .withColumns(running([*keys, "_block"], "_is_row", *order))
+        .where("_is_row")
+        .drop("_block", "_is_row")
     )
-    local = rows.withColumns({name: agg(value).over(earlier_rows) for name, (agg, value) in measures.items()})
-    merged = {name: _MERGE[agg](F.col("_in")[name], F.col(name)) for name, (agg, _) in measures.items()}
-    return local.join(carried, cell).withColumns(merged).drop("_block", "_in")
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -76,46 +68,60 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range boundaries come from a sample, so they are fixed by writing the rows before anything relies on them.
     ranges = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    sizes = ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
 
-    shifts, numbered = [0] * (1 + max((size[0] for size in sizes), default=0)), 0
-    for index, first_id, count in sorted(sizes):
-        shifts[index] = numbered + 1 - first_id
+    shifts, numbered = [], 0
+    for index, first_id, count in sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()):
+        shifts.append((index, numbered + 1 - first_id))
         numbered += count
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
-    return ranges.withColumn(name, F.col("_id") + shift).drop("_range", "_id")
+    shifted = ranges.join(local_rows(rows.sparkSession, shifts, "_range int, _shift bigint"), "_range", "left")
+    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per key, the exact middle of a column of finite numbers. Keys must not be null.
+def clamped_to_middle(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    largest_group: int,
+    buffer_values: int = MEDIAN_BUFFER_VALUES,
+) -> DataFrame:
+    """``keys`` and numeric ``columns``, with the same medians per key but at most about ``buffer_values`` values.
 
-    Returns ``size``, the ``lower`` and ``upper`` median (equal for an odd size) and ``at_or_below``, the number of
-    values up to the lower one. A quantile sketch first brackets the middle within its guaranteed rank error. Values
-    outside the bracket then only need counting, so only a fraction of a percent of them is shuffled and sorted.
+    Moving a value towards the middle without crossing it changes no median. A quantile sketch brackets the middle
+    within its guaranteed rank error, and all values outside are moved to the bracket's ends. Each pass leaves at most
+    a hundredth of the values distinct, after which Spark's exact percentiles are safe on a group of any size.
     """
-    if not keys:
-        # A generated key, unlike a literal, is not folded away, which would leave the joins below without one.
-        return exact_medians(rows.withColumn("_all", F.explode(F.lit([0]))), ["_all"], column).drop("_all")
-    value, margin = F.col(column), 2 / _SKETCH_ACCURACY
-    brackets = rows.groupBy(*keys).agg(
-        F.count("*").alias("size"),
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY).alias("_bracket"),
-    )
-    low, high = F.col("_bracket")[0], F.col("_bracket")[1]
-    stretch = (
-        F.when(value < low, -1)
-        .when(value > high, _BRACKET_BLOCKS + 2)
-        .otherwise(F.coalesce(F.width_bucket(value, low, high, F.lit(_BRACKET_BLOCKS)), F.lit(0)))
-    )
-    histogram = (
-        lookup(rows, brackets, keys, "inner")
-        .groupBy(*keys, "size", stretch.alias("_stretch"), F.when(value.between(low, high), value).alias("_inside"))
-        .agg(F.count("*").alias("_count"), F.min(value).alias("_least"), F.max(value).alias("_greatest"))
-        .select(*keys, "size", "_stretch", "_count", F.expr("if(_stretch < 0, _greatest, _least) AS _value"))
-    )
-    ranked = with_preceding(materialize(histogram), keys, F.col("_stretch"), ["_value"], _before=(F.sum, F.col("_count")))
-    through = F.col("_before") + F.col("_count")
-    middle = ranked.where((2 * through >= F.col("size")) & (2 * F.col("_before") <= F.col("size")))
-    return middle.groupBy(*keys, "size").agg(
-        F.min("_value").alias("lower"), F.max("_value").alias("upper"), F.min(through).alias("at_or_below")
+    values = {name: F.col(name).cast("double") for name in columns}
+    everything = F.array(F.lit(float("-inf")), F.lit(float("inf")))
+    rows = rows.select(*keys, *named(values))
+    bracketed = rows.withColumn("_brackets", F.struct(*named(dict.fromkeys(columns, everything))))
+    while largest_group > buffer_values:
+        narrower = {name: _narrower_bracket(F.col(name), F.col("_brackets")[name]) for name in columns}
+        brackets = materialize(bracketed.groupBy(*keys).agg(F.struct(*named(narrower)).alias("_brackets")))
+        bracketed = lookup(rows, brackets, keys) if keys else rows.withColumn("_brackets", brackets.scalar())
+        largest_group //= _NARROWING
+
+    def clamped(value: Column, bracket: Column) -> Column:
+        return F.when(value < bracket[0], bracket[0]).when(value > bracket[1], bracket[1]).otherwise(value)
+
+    return bracketed.select(*keys, *named({name: clamped(F.col(name), F.col("_brackets")[name]) for name in columns}))
+
+
+def _narrower_bracket(value: Column, bracket: Column) -> Column:
+    """An aggregate: the quantiles of the values inside a bracket that lie just below and just above the middle."""
+    inside = F.when((value > bracket[0]) & (value < bracket[1]), value)
+    shares = F.expr(f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})")
+    grid = F.percentile_approx(inside, shares, _SKETCH_ACCURACY)
+    middle = F.count(value) / 2 - F.count_if(value <= bracket[0])
+
+    def step_of(rank: Column) -> Column:
+        return F.try_divide(rank * _GRID_STEPS, F.count(inside))
+
+    # A step beyond the grid gives null, and the bracket then keeps that end.
+    low = F.get(grid, (F.floor(step_of(middle - 1)) - 1).try_cast("int"))
+    high = F.get(grid, (F.ceil(step_of(middle + 1)) + 1).try_cast("int"))
+    is_at_low, is_at_high = middle + 1 <= 0, middle > F.count(inside)
+    old_low, old_high = F.min(bracket[0]), F.max(bracket[1])
+    return F.array(
+        F.when(is_at_high, old_high).otherwise(F.coalesce(low, old_low)),
+        F.when(is_at_low, old_low).otherwise(F.coalesce(high, old_high)),
     )

@@ -3,3 +3,21 @@
 Jobs that store something also take ``output_dir``; without one they write to a new folder in the cluster's shared
 scratch space. The ``.sql`` files beside the jobs state the same results for DuckDB, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of every ``<area>.jobs`` module, by name."""
+    modules = (importlib.import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__))
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }

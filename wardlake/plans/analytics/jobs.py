@@ -1,14 +1,11 @@
 """Reports and labels over the clinical datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardlake.functions.numbers import is_plain_number
-from wardlake.operators.analytics import cohorts, paging, patients, stays
-from wardlake.sources.datasets import DATASETS, dataset_path, read_clinical_datasets, read_dataset, read_datasets
+from wardlake.operators.analytics import cohorts, estimates, paging, patients, stays
+from wardlake.sources.datasets import DATASETS, dataset_query, read_clinical_datasets, read_dataset, read_datasets
 from wardlake.sources.namespace import DERIVED, open_namespace, register_view
 from wardlake.sources.scratch import output_folder
-from wardlake.sources.storage import Folder
 
 _NAMESPACE_OF = {"patients": "clinical", "patient_embeddings": "modelling", "study_records": "research"}
 
@@ -89,40 +86,17 @@ def result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_catalog_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission rates of the embedded population and the research extract, queried across three namespaces."""
-    data_dir, catalog_dir = Folder(spark, data_dir).uri, output_folder(spark)
+    catalog_dir = output_folder(spark)
     for name, namespace in _NAMESPACE_OF.items():
-        query = f"SELECT * FROM parquet.`{dataset_path(data_dir, name)}`"
-        register_view(spark, namespace, name, query, f"{catalog_dir}/{namespace}")
+        register_view(spark, namespace, name, dataset_query(spark, data_dir, name), f"{catalog_dir}/{namespace}")
     return spark.sql(_READMISSION_BY_SOURCE)
 
 
 def approx_code_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many patients had each test, per year and overall; the standard error is about 1 percent.
-
-    Observations are read once into a sketch per code and year, and the years' sketches are merged for the total.
-    """
-    observations = read_dataset(spark, data_dir, "observations").dropna(subset=["patient_id", "code", "effective_date"])
-    yearly = observations.groupBy("code", F.year("effective_date").alias("care_year")).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg("patient_id", 13).alias("patients")
-    )
-    return yearly.groupingSets([["code", "care_year"], ["code"]], "code", "care_year").agg(
-        F.sum("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients_estimate"),
-    )
+    """Roughly how many patients had each test, per year and overall, for sizing cohorts quickly."""
+    return estimates.patients_per_test(read_dataset(spark, data_dir, "observations"))
 
 
 def approx_lab_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test's range, and its median and outer percentiles to within 0.05 percent of their rank."""
-    observations = read_dataset(spark, data_dir, "observations")
-    number = F.col("value").cast("double")
-    quantiles = F.percentile_approx(number, [0.01, 0.5, 0.99], 2_000)
-    return (
-        observations.where(F.col("code").isNotNull() & is_plain_number(F.col("value")))
-        .groupBy("code", "value_unit")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            *(quantiles[index].alias(name) for index, name in enumerate(("p01", "p50", "p99"))),
-        )
-    )
+    """Each test's range, median and outer percentiles, for choosing clipping bounds and outlier limits."""
+    return estimates.result_ranges(read_dataset(spark, data_dir, "observations"))

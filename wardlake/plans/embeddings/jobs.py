@@ -40,9 +40,9 @@ def group_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_covariance(spark: SparkSession, data_dir: str, by: str = "diagnosis_category") -> DataFrame:
     """The covariance matrix of the embeddings within each diagnosis category."""
     blocks = pack(_vectors(spark, data_dir).withColumn("group", F.to_json(F.array(by))), "embedding", "embedding_id")
-    return components.covariances(components.moments(blocks)).select(
-        F.from_json("group", "array<string>")[0].alias(by), "dim_a", "dim_b", F.col("rows").alias("embeddings"), "covariance"
-    )
+    value = F.from_json("group", "array<string>")[0]
+    cells = components.covariances(components.moments(blocks))
+    return cells.select(value.alias(by), "dim_a", "dim_b", F.col("rows").alias("embeddings"), "covariance")
 
 
 def pca_global(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 8) -> DataFrame:
@@ -77,7 +77,7 @@ def classify_svm(spark: SparkSession, data_dir: str, outcome: str = "long_stay")
 
 def _score_untrained_rows(vectors: DataFrame, outcome: str, model: str) -> DataFrame:
     trains = is_labelled(outcome) & ~is_held_out()
-    fitted = classification.fit_levels(vectors.where(trains), outcome, [model], levels=[0], min_rows=0)
+    fitted = classification.fit_overall(vectors.where(trains), outcome, model)
     scored = with_margin(hierarchy.at_levels(vectors.where(~trains), [0]), fitted)
     return scored.select("embedding_id", F.col(outcome).alias("actual"), "margin")
 
@@ -86,11 +86,22 @@ def multires_classification(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, outcome: str = "readmitted"
 ) -> DataFrame:
     """Fit and store two classifiers for every group at every level, and compare their held-out accuracy."""
+    scores = _held_out_accuracy(spark, data_dir, output_dir, outcome)
+    return scores.select(*hierarchy.group_columns(), "model", "train_rows", "test_rows", "accuracy")
+
+
+def level_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, outcome: str = "long_stay"
+) -> DataFrame:
+    """How well each level as a whole predicts a prolonged stay, with how many models, for choosing a resolution."""
+    return classification.accuracy_by_level(_held_out_accuracy(spark, data_dir, output_dir, outcome))
+
+
+def _held_out_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None, outcome: str) -> DataFrame:
     labelled = _vectors(spark, data_dir).where(is_labelled(outcome))
     fitted = classification.fit_levels(labelled.where(~is_held_out()), outcome, [LOGISTIC, SVM])
     fitted = open_namespace(spark, output_dir, EMBEDDINGS).save(f"{outcome}_classifiers", fitted)
-    scores = classification.accuracy(hierarchy.at_levels(labelled.where(is_held_out())), fitted, outcome)
-    return scores.select(*hierarchy.group_columns(), "model", "train_rows", "test_rows", "accuracy")
+    return classification.accuracy(hierarchy.at_levels(labelled.where(is_held_out())), fitted, outcome)
 
 
 def coarse_to_fine(spark: SparkSession, data_dir: str, outcome: str = "progressed") -> DataFrame:

@@ -50,15 +50,15 @@ def flatten_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_medications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load prescriptions date by date through the quality gate, and return the stored table."""
     namespace = open_namespace(spark, output_dir)
-    loading.load_table_by_table(namespace, _files(spark, data_dir), [resources.MEDICATION_REQUEST])
+    loading.load_atomically(namespace, _files(spark, data_dir), [resources.MEDICATION_REQUEST])
     return namespace[resources.MEDICATION_REQUEST.table.name].read()
 
 
 def atomic_batch_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each landing date to all five tables or to none, and report on every date and table."""
-    outcomes = loading.load_atomically(_clinical_tables(spark, output_dir), _files(spark, data_dir))
-    published = (F.col("status") == "committed").alias("published")
-    report = loading.outcome_frame(spark, outcomes)
+    batches = loading.load_atomically(_clinical_tables(spark, output_dir), _files(spark, data_dir))
+    published = (F.col("status") == loading.COMMITTED).alias("published")
+    report = loading.batch_report(spark, batches)
     return report.select("landing_date", "table_name", "batch_rows", "failing_rows", published, "table_rows")
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.frames import union_all
 from wardlake.operators import knowledge
 from wardlake.operators.analytics.patients import dated_diagnoses
-from wardlake.operators.skew import union_all
 from wardlake.sources.datasets import read_dataset, read_datasets
 
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators.modules import fields, structure, trials
+from wardlake.operators.modules import feedback, fields, structure, trials
 from wardlake.sources.datasets import read_dataset
 from wardlake.sources.namespace import DERIVED, open_namespace
+from wardlake.sources.scans import on_every_core
 
 
 def _drafts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "module_files")
+    return on_every_core(read_dataset(spark, data_dir, "module_files"))
 
 
 def module_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -17,6 +18,17 @@ def module_validation(spark: SparkSession, data_dir: str, output_dir: str | None
     return open_namespace(spark, output_dir, DERIVED).save("module_validation", report)
 
 
+def module_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered list of issues, from its structure and its trial run, that each draft's author has to fix."""
+    return feedback.issues(_drafts(spark, data_dir))
+
+
+def module_authoring_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per disease: how many drafts it took, which one to accept, and whether the latest needs more work."""
+    keep = ("file_id", "disease_name", "attempt", "submitted_at")
+    return feedback.authoring_progress(structure.validate_modules(_drafts(spark, data_dir), keep))
+
+
 def module_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Syntax errors, and missing, extra and wrongly typed fields."""
     return fields.field_errors(_drafts(spark, data_dir))

@@ -31,6 +31,12 @@ documents AS (
     UNION
     SELECT file_id, state_name, 'direct', state ->> '$.direct_transition'
     FROM states WHERE json_type(state, '$.direct_transition') = 'VARCHAR'
+), unknown_types AS (
+    SELECT * FROM states WHERE coalesce(state_type, '') NOT IN (
+        'Initial', 'Terminal', 'ConditionOnset', 'MedicationOrder', 'Observation', 'Procedure', 'Encounter',
+        'Delay', 'Death', 'SetAttribute', 'CarePlanStart', 'CarePlanEnd')
+), unknown_systems AS (
+    SELECT * FROM codes WHERE coalesce(code_system, '') NOT IN ('ICD-10-CM', 'SNOMED-CT', 'LOINC', 'RxNorm')
 ), dangling AS (
     SELECT * FROM transitions t ANTI JOIN states s ON s.file_id = t.file_id AND s.state_name = t.target
 )

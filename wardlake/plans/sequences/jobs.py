@@ -7,7 +7,8 @@ from wardlake.operators.knowledge import requirements
 from wardlake.operators.sequences import encoders, events, swaps
 from wardlake.operators.sequences.corpus import training_examples
 from wardlake.operators.sequences.expectation import Successions
-from wardlake.operators.sequences.trajectories import build_trajectories, mask, padded, position_ids, unjustified
+from wardlake.operators.sequences.rules import rule_breaches, with_rule_verdict
+from wardlake.operators.sequences.trajectories import build_trajectories, mask, padded, position_ids
 from wardlake.sources.datasets import read_dataset, read_datasets
 from wardlake.sources.namespace import EMBEDDINGS, open_namespace
 from wardlake.sources.scratch import materialize
@@ -43,7 +44,7 @@ def code_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None =
 def sequence_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's history as 512 token ids and position ids, cut or padded."""
     coded = materialize(_events(spark, data_dir))
-    return build_trajectories(coded, events.build_vocabulary(coded)).select(
+    return build_trajectories(coded, events.build_vocabulary(coded, count_patients=False)).select(
         "patient_id",
         "length",
         "truncated",
@@ -88,7 +89,12 @@ def swap_conditional_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     trajectories = materialize(build_trajectories(_events(spark, data_dir), None, _requirements(spark, data_dir)))
     paired = Successions(trajectories).with_code_pair(trajectories.where(swaps.can_be_reordered()), "pair")
     return _with_flag(paired, swaps.code_swap(F.col("pair"))).selectExpr(
-        "patient_id", "pair.a AS position_a", "pair.b AS position_b", "pair.score AS probability", "swapped_codes", "flagged"
+        "patient_id",
+        "pair.a AS position_a",
+        "pair.b AS position_b",
+        "pair.score AS probability",
+        "swapped_codes",
+        "flagged",
     )
 
 
@@ -97,13 +103,18 @@ def swap_conditional_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     trajectories = materialize(build_trajectories(_events(spark, data_dir), None, _requirements(spark, data_dir)))
     paired = Successions(trajectories).with_visit_pair(trajectories.where(swaps.has_two_visits()), "pair")
     return _with_flag(paired, swaps.visit_swap(F.col("pair"))).selectExpr(
-        "patient_id", "pair.a AS visit_a", "pair.b AS visit_b", "bigint(pair.score) AS score", "swapped_codes", "flagged"
+        "patient_id",
+        "pair.a AS visit_a",
+        "pair.b AS visit_b",
+        "bigint(pair.score) AS score",
+        "swapped_codes",
+        "flagged",
     )
 
 
 def _with_flag(trajectories: DataFrame, swap: Column) -> DataFrame:
-    flagged = unjustified(F.col("swapped_codes"), F.col("rules")) > unjustified(F.col("codes"), F.col("rules"))
-    return trajectories.withColumn("swapped_codes", swaps.swapped(F.col("codes"), swap)).withColumn("flagged", flagged)
+    reordered = trajectories.withColumn("swapped_codes", swaps.swapped(F.col("codes"), swap))
+    return with_rule_verdict(reordered, rule_breaches("codes"), rule_breaches("swapped_codes"))
 
 
 def order_training_pairs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -133,8 +144,9 @@ def embed_trajectories(
         encoder = encoders.OnnxEncoder.from_file(spark, model)
     else:
         coded = materialize(coded)
-        vocabulary = events.build_vocabulary(coded)
+        vocabulary = events.build_vocabulary(coded, count_patients=False)
         trajectories, mask_token = materialize(build_trajectories(coded, vocabulary)), events.mask_token(vocabulary)
         encoder = encoders.PooledCodeVectors.fit(trajectories, mask_token + 1, seed)
     embedded = encoders.with_embedding(trajectories, encoder, mask_token)
-    return namespace.save("trajectory_embeddings", embedded.select("patient_id", "history_until", "length", "truncated", "embedding"))
+    embedded = embedded.select("patient_id", "history_until", "length", "truncated", "embedding")
+    return namespace.save("trajectory_embeddings", embedded)

@@ -31,7 +31,7 @@ def time_travel_read(spark: SparkSession, data_dir: str, output_dir: str | None
     maintenance.import_loads(namespace, {"conditions": read_dataset(spark, data_dir, "conditions")})
     table = namespace["conditions"]
     dates = maintenance.snapshot_history(namespace, [table.name]).selectExpr("snapshot_id", "load_date AS as_of_date")
-    # A patient's rows are reduced to the snapshots that show them first, so no shuffle grows with the history.
+    # A patient's rows meet before they are repeated for each snapshot, so no shuffle multiplies with the history.
     per_patient = (
         table.read_snapshots([snapshot.snapshot_id for snapshot in table.history()])
         .groupBy("clinical_status", "patient_id", "snapshot_ids")
@@ -48,14 +48,15 @@ def time_travel_read(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def snapshot_rollback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rollbacks: Mapping[int, Sequence[int]] = _ROLLBACKS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rollbacks: Mapping[int, Sequence[int]] = _ROLLBACKS,
 ) -> DataFrame:
     """Import encounters load by load, rolling back on the way, and show what became of each commit."""
     namespace = open_namespace(spark, output_dir)
     table = namespace.ensure(schemas.ENCOUNTERS)
-    loaded = [batch for snapshot in table.history() for segment in snapshot.added for batch in segment.batches or ()]
-    staged = table.stage_by_day(read_dataset(spark, data_dir, "encounters"), load_date(), skip=loaded)
-    for segment in staged.segments.values():
+    for segment in maintenance.stage_loads(table, read_dataset(spark, data_dir, "encounters")):
         namespace.commit([table.change("append", [segment])])
         for target in rollbacks.get(namespace.current_snapshot_id(table.name), ()):
             table.rollback(target)
@@ -74,20 +75,30 @@ def snapshot_rollback(
 def delete_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = date(2026, 1, 3)
 ) -> DataFrame:
-    """Withdraw one date's observations in one commit, and count each date's rows before and after."""
-    table = open_namespace(spark, output_dir).adopt(DATASETS["observations"], read_dataset(spark, data_dir, "observations"))
-    before = table.current_snapshot_id
+    """Withdraw one date's observations in one commit, and count each date's rows before and after.
+
+    The import is one commit too, but it keeps the dates in separate files, so the delete rewrites nothing.
+    """
+    namespace = open_namespace(spark, output_dir)
+    table = namespace.ensure(DATASETS["observations"])
+    imported = maintenance.stage_loads(table, read_dataset(spark, data_dir, table.name))
+    namespace.commit([table.change("append", imported)])
+
+    before = table.read().withColumn("is_after", F.lit(False))
     maintenance.delete_load(table, day)
-    both = table.read(before).withColumn("is_after", F.lit(False)).union(table.read().withColumn("is_after", F.lit(True)))
-    return both.groupBy(load_date().alias("load_date")).agg(
-        F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after")
+    after = table.read().withColumn("is_after", F.lit(True))
+    return (
+        before.union(after)
+        .groupBy(load_date().alias("load_date"))
+        .agg(F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after"))
     )
 
 
 def remove_reloaded_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rid the observations table of the copies that retries and re-landed files left, in one commit."""
-    table = open_namespace(spark, output_dir).adopt(DATASETS["observations"], read_dataset(spark, data_dir, "observations"))
-    table.overwrite(without_reloaded_rows(table.read(), "observation_id"))
+    spec = DATASETS["observations"]
+    table = open_namespace(spark, output_dir).adopt(spec, read_dataset(spark, data_dir, spec.name))
+    table.overwrite(without_reloaded_rows(table.read(), spec.id_column))
     return table.read()
 
 

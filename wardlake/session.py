@@ -1,14 +1,8 @@
-"""Session settings and small helpers for running Spark actions."""
+"""Preferred session settings. They only affect speed and logging: every job gives the same rows in any session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +14,9 @@ SETTINGS = {
     "spark.sql.redaction.string.regex": "secret-key:[0-9a-f]+",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, so executors need not look for any whenever they compile a stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -29,40 +26,14 @@ def create_session(name: str = "wardlake", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_settings(cores: int) -> dict[str, str]:
+def local_settings(cores: int, memory: str = "6g") -> dict[str, str]:
     """Further settings for a session on one machine, where defaults meant for a cluster only add tasks."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": f"-Xms{memory} -XX:+UseParallelGC -XX:MetaspaceSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """How many partitions to ask for where a stage costs more than its bytes suggest and must not be coalesced."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run one Spark action per item side by side, so that small tables do not wait behind large ones."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def local_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A few rows of parameters or bookkeeping as a DataFrame whose size Spark knows and that needs no Python task."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,6 +1,6 @@
 """Plain Parquet datasets: ``<folder>/<name>.parquet``, each a single file or a folder of files.
 
-The folder of a namespace can stand in for a folder of datasets, so every batch job also runs on the tables that were loaded.
+The folder of a namespace can stand in for a folder of datasets, so every batch job also runs on loaded tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake import schemas
 from wardlake.sources.namespace import COMMITS, Namespace
 from wardlake.sources.storage import Folder
+from wardlake.sources.versioned import VersionedTable
 
 DATASETS = {
     spec.name: spec.unpartitioned()
@@ -33,10 +34,8 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    folder = Folder(spark, data_dir)
-    if folder.exists(COMMITS):
-        warehouse, _, namespace = folder.uri.rpartition("/")
-        return Namespace(spark, warehouse, namespace)[name].read()
+    if table := _stored_table(spark, data_dir, name):
+        return table.read()
     return spark.read.schema(DATASETS[name].ddl).parquet(dataset_path(data_dir, name))
 
 
@@ -49,8 +48,26 @@ def read_clinical_datasets(spark: SparkSession, data_dir: str) -> dict[str, Data
     return {spec.name: read_dataset(spark, data_dir, spec.name) for spec in schemas.CLINICAL_TABLES}
 
 
+def dataset_query(spark: SparkSession, data_dir: str, name: str) -> str:
+    """SQL that reads a dataset where it lies."""
+    if table := _stored_table(spark, data_dir, name):
+        return table.view_query()
+    return f"SELECT * FROM parquet.`{dataset_path(Folder(spark, data_dir).uri, name)}`"
+
+
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A dataset as a stream that delivers each of its Parquet files once."""
+    """A dataset as a stream that delivers each of its Parquet files once, however old the file is."""
+    if not Folder(spark, dataset_path(data_dir, name)).exists():
+        raise FileNotFoundError(dataset_path(data_dir, name))
+    reader = spark.readStream.schema(DATASETS[name].ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream cannot start from the path of a single file, but it can from a pattern that matches just that path.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(DATASETS[name].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def _stored_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable | None:
+    folder = Folder(spark, data_dir)
+    if not folder.exists(COMMITS):
+        return None
+    warehouse, _, namespace_name = folder.uri.rpartition("/")
+    namespace = Namespace(spark, warehouse, namespace_name)
+    return namespace[name] if name in namespace else None

@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.frames import shuffle_width
 from wardlake.functions.clinical import load_date
+from wardlake.sources.scans import in_fewer_tasks, listed_files
 from wardlake.sources.storage import Folder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -17,38 +19,45 @@ def read_objects(
     spark: SparkSession, folder: str, pattern: str = "*", missing_ok: bool = False, **options: object
 ) -> DataFrame:
     """``path`` and ``content`` of every file below ``folder`` whose name matches, empty files included."""
-    scan = _scan(spark, folder, missing_ok, **{"recursiveFileLookup": True, "pathGlobFilter": pattern, **options})
-    return _scanned(scan).unionByName(_skipped(scan))
+    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, **options}
+    filled, empty = _filled_and_empty_files(spark, folder, missing_ok, **options)
+    return filled.unionByName(empty)
 
 
 def read_landing(spark: SparkSession, root: str, day: date | None = None, multiline: bool = True) -> DataFrame:
     """The files ``<root>/landing/<day>/*.json``, of all days by default, as ``file_path, landing_date, content``.
 
-    A file is one document, unless ``multiline`` is off: then each of its non-blank lines is one.
+    A file is one document, unless ``multiline`` is off: then each of its non-blank lines is one, and a large file is
+    split over many tasks.
     """
     folder = f"{root}/landing/{day or _ANY_DATE}"
-    files = _as_landed(read_objects(spark, folder, "*.json", missing_ok=day is None, recursiveFileLookup=False))
     if multiline:
-        return files
-    return files.withColumn("content", F.explode(F.split("content", "\n"))).where(F.col("content").rlike(r"\S"))
+        return _as_landed(read_objects(spark, folder, "*.json", missing_ok=day is None, recursiveFileLookup=False))
+    lines = spark.read.text(folder, pathGlobFilter="*.json").where(F.col("value").rlike(r"\S"))
+    return _as_landed(lines.select(_own_path(), F.col("value").alias("content")))
 
 
 def stream_landing(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
     """``read_landing`` as a stream of new files. Spark never delivers empty ones; see ``empty_landed_files``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(pathGlobFilter="*.json", maxFilesPerTrigger=files_per_batch)
-    return _as_landed(_scanned(reader.load(f"{root}/landing/{_ANY_DATE}")))
+    # By default Spark ignores a file that is dated a week before the newest, as a late copy may well be.
+    reader = reader.options(pathGlobFilter="*.json", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    objects = reader.load(f"{root}/landing/{_ANY_DATE}").select(_own_path(), "content")
+    return _as_landed(objects).coalesce(shuffle_width(spark))
 
 
 def empty_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The landed files of length zero, found from the listing alone."""
-    return _as_landed(_skipped(_scan(spark, f"{root}/landing/{_ANY_DATE}", missing_ok=True, pathGlobFilter="*.json")))
+    """The landed files of length zero."""
+    _, empty = _filled_and_empty_files(spark, f"{root}/landing/{_ANY_DATE}", missing_ok=True, pathGlobFilter="*.json")
+    return _as_landed(empty)
 
 
 def read_module_drafts(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of module documents as first drafts, identified by path, in the shape the module checks take."""
     return read_objects(spark, folder, "*.json").select(
-        F.col("path").alias("file_id"), F.lit(0).alias("attempt"), F.col("content").cast("string").alias("module_json")
+        F.col("path").alias("file_id"),
+        F.lit(0).alias("attempt"),
+        F.col("content").cast("string").alias("module_json"),
     )
 
 
@@ -57,20 +66,21 @@ def unescaped(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _scan(spark: SparkSession, folder: str, missing_ok: bool, **options: object) -> DataFrame:
+def _filled_and_empty_files(
+    spark: SparkSession, folder: str, missing_ok: bool, **options: object
+) -> tuple[DataFrame, DataFrame]:
+    """Spark lists empty files but leaves them out of a scan, so they are the difference. That reads no content."""
     folders = [] if missing_ok and not Folder(spark, folder).matches_anything() else [folder]
-    return spark.read.format("binaryFile").schema(_BINARY_FILE).options(**options).load(folders)
-
-
-def _scanned(scan: DataFrame) -> DataFrame:
-    return scan.select(_plain_path(F.col("_metadata.file_path")).alias("path"), "content")
+    scan = spark.read.format("binaryFile").schema(_BINARY_FILE).options(**options).load(folders)
+    uris = listed_files(scan)
+    filled = in_fewer_tasks(scan.select(_own_path(), "content"), len(uris))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    listed = listed.select(_plain_path(F.col("uri")).alias("path"), F.lit(b"").alias("content"))
+    return filled, listed.join(filled.select("path"), "path", "left_anti")
 
 
-def _skipped(scan: DataFrame) -> DataFrame:
-    """Spark lists empty files but leaves them out of a scan. Finding them reads no file's content."""
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = listed.select(_plain_path(F.col("uri")).alias("path"), F.lit(b"").alias("content"))
-    return listed.join(_scanned(scan).select("path"), "path", "left_anti")
+def _own_path() -> Column:
+    return _plain_path(F.col("_metadata.file_path")).alias("path")
 
 
 def _plain_path(uri: Column) -> Column:

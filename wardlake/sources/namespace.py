@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.schemas import TableSpec
-from wardlake.sources.commit_log import CommitLog, definition
+from wardlake.sources.commit_log import Change, CommitLog, definition
 from wardlake.sources.scratch import output_folder
 from wardlake.sources.storage import Folder
 from wardlake.sources.versioned import VersionedTable
@@ -59,7 +59,7 @@ class Namespace:
     def adopt(self, spec: TableSpec, rows: DataFrame) -> VersionedTable:
         """The table, with ``rows`` as its first commit if it has never been written."""
         table = self.ensure(spec)
-        if table.current_snapshot_id is None:
+        if not table.history():
             table.append(rows)
         return table
 
@@ -69,14 +69,18 @@ class Namespace:
         table.overwrite(rows)
         return table.read()
 
-    def commit(self, changes: Iterable[list[dict]]) -> None:
+    def commit(self, changes: Iterable[list[Change]]) -> None:
         """Publish the results of ``VersionedTable.change`` together: readers see all of them or none."""
         self._log.commit(list(chain.from_iterable(changes)))
 
     def register(self, table_name: str) -> str:
-        """Point ``<namespace>.<table>`` in Spark's catalog at the table's current snapshot, and return that name."""
+        """Point ``<namespace>.<table>`` in Spark's catalog at the table's current snapshot, and return that name.
+
+        SQL goes on seeing that snapshot, whatever is committed meanwhile, until the table is registered again.
+        """
         table = self[table_name]
-        if lost := [each.path for each in table.segments() if not self.folder.exists(f"{table_name}/{each.path}")]:
+        folders = sorted({segment.folder for segment in table.segments()})
+        if lost := [folder for folder in folders if not self.folder.exists(f"{table_name}/{folder}")]:
             raise FileNotFoundError(f"{len(lost)} committed folders of {table_name} are missing, such as {lost[0]}")
         return register_view(self.spark, self.name, table_name, table.view_query(), f"{self.folder.uri}/_catalog")
 

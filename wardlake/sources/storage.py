@@ -54,8 +54,8 @@ class FreshFolder(Folder):
         self.name = f"{prefix}{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self, child: str = "") -> None:
-        self._files.delete(self._path(child), True)
+    def remove(self) -> None:
+        self._files.delete(self._path(""), True)
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path(""))

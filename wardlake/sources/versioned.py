@@ -1,42 +1,39 @@
 """Versioned tables over plain Parquet: snapshots, time travel, rollback and schema changes.
 
-Spark writes each append to a new folder, ``<table>/_write=<id>/_batch=<label>/``. Readers see only folders that the
-commit log names, so a write that fails, is rejected or is never committed changes nothing.
+Spark writes each append to a new folder, ``<table>/_write=<id>/``. Readers see only what the commit log names, so a
+write that fails, is rejected or is never committed changes nothing.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.skew import union_all
+from wardlake.frames import local_rows, shuffle_width, union_all
 from wardlake.schemas import Partitioning, TableSpec
-from wardlake.session import local_rows, shuffle_width
-from wardlake.sources.commit_log import CommitLog, Segment, Snapshot, definition
+from wardlake.sources.commit_log import Change, CommitLog, Segment, Snapshot, definition
 from wardlake.sources.storage import FreshFolder
 
-_WHOLE_WRITE = "all"
-_UNLABELLED = "none"
-_SEGMENT_PATH = "concat('_write=', _write, '/_batch=', _batch) AS _segment"
+_WHOLE_WRITE, _UNDATED = "all", "undated"
+_SEGMENT_ID = "concat('_write=', _write, '/', string(_batch))"
 
 
-@dataclass
-class StagedWrite:
-    """Rows that are stored but not yet visible, as one segment per batch label."""
+def rows_per_day(rows: DataFrame, day: Column) -> dict[date | None, int]:
+    """How many rows each day has, in date order, with the rows that have no day last."""
+    return dict(sorted(rows.groupBy(day).count().collect(), key=lambda row: row[0] or date.max))
 
-    folder: FreshFolder
-    segments: dict[str, Segment]
 
-    def withdraw(self, batch: str) -> None:
-        """Take back a batch that will not be published."""
-        del self.segments[batch]
-        self.folder.remove(f"_batch={batch}")
+def day_label(day: date | None) -> str:
+    """What a day's load is called in the commit log."""
+    return str(day or _UNDATED)
 
 
 class VersionedTable:
+    """A table of a ``Namespace``. ``stage`` and ``change`` are the two halves of a write, for transactions."""
+
     def __init__(self, spark: SparkSession, log: CommitLog, name: str, uri: str):
         self.spark, self.name, self.uri = spark, name, uri
         self._log = log
@@ -71,17 +68,18 @@ class VersionedTable:
         return earlier[-1].snapshot_id
 
     def segments(self, snapshot_id: int | None = None) -> list[Segment]:
+        """What a snapshot consists of, the current one by default."""
         live = {}
         for snapshot in self._state.ancestry(self._state.head if snapshot_id is None else snapshot_id):
             for segment in snapshot.removed:
-                del live[segment.path]
-            live.update((segment.path, segment) for segment in snapshot.added)
+                del live[segment.id]
+            live.update((segment.id, segment) for segment in snapshot.added)
         return list(live.values())
 
-    def segments_with(self, batches: Iterable[str]) -> list[Segment]:
+    def segments_with(self, loads: Iterable[str]) -> list[Segment]:
         """The current segments, less those that are known to hold none of these loads."""
-        wanted = set(batches)
-        return [each for each in self.segments() if each.batches is None or wanted.intersection(each.batches)]
+        wanted = set(loads)
+        return [each for each in self.segments() if each.loads is None or wanted.intersection(each.loads)]
 
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """The rows of a snapshot, the current one by default, under the latest schema."""
@@ -90,90 +88,97 @@ class VersionedTable:
     def read_between(self, column: str, low: object, high: object) -> DataFrame:
         """The current rows with ``column`` in a closed range, opening only the partitions that can hold them."""
         frames = []
-        for version, segments in _by_version(self.segments()):
+        for version, segments in self._by_version(self.segments()):
             rows = self._scan_version(version, segments)
             for level in self._state.versions[version - 1].spec.partitioning:
                 if level.column == self._stored_name(column, version) and level.transform != "identity":
                     rows = rows.where(F.col(level.name).between(level.of(F.lit(low)), level.of(F.lit(high))))
             frames.append(rows)
-        return union_all(frames or [self.scan([])]).where(F.col(column).between(low, high)).select(*self.spec.columns)
+        return union_all(frames).where(F.col(column).between(low, high)).select(*self.spec.columns)
 
     def read_snapshots(self, snapshot_ids: Sequence[int]) -> DataFrame:
         """Several snapshots in one scan: each row once, with the ids of those that show it in ``snapshot_ids``."""
         segments, shown_by = {}, {}
         for snapshot_id in snapshot_ids:
             for segment in self.segments(snapshot_id):
-                segments[segment.path] = segment
-                shown_by.setdefault(segment.path, []).append(snapshot_id)
+                segments[segment.id] = segment
+                shown_by.setdefault(segment.id, []).append(snapshot_id)
         membership = local_rows(self.spark, shown_by.items(), "_segment string, snapshot_ids array<bigint>")
-        return self.scan(segments.values()).join(membership, "_segment").select(*self.spec.columns, "snapshot_ids")
+        rows = self.scan(segments.values()).join(membership, "_segment", "left")
+        return rows.select(*self.spec.columns, "snapshot_ids")
 
     def scan(self, segments: Collection[Segment] | None = None) -> DataFrame:
         """Rows along with where they are stored: the partition columns, ``_segment`` and ``_schema_version``."""
-        groups = _by_version(self.segments() if segments is None else segments) or [(self.schema_version, [])]
+        groups = self._by_version(self.segments() if segments is None else segments)
         return union_all(self._scan_version(version, group) for version, group in groups)
 
     def view_query(self) -> str:
         """SQL that reads the current snapshot straight from its folders."""
-        selects = [
+        if not self.segments():
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
+            return f"SELECT {nulls} WHERE false"
+        return " UNION ALL ".join(
             f"SELECT {', '.join(self._projection(version))} "
-            f"FROM parquet.`{self.uri}/{{{','.join(segment.path for segment in segments)}}}` "
-            f"WITH ('basePath' = {self.uri!r})"
-            for version, segments in _by_version(self.segments())
-        ]
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
-        return " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
+            f"FROM parquet.`{self.uri}/{{{','.join(_folders(segments))}}}` WITH ('basePath' = {self.uri!r}) "
+            f"WHERE {_membership(segments)}"
+            for version, segments in self._by_version(self.segments())
+        )
 
-    def stage(self, rows: DataFrame, batches: Collection[str] | None = None) -> list[Segment]:
+    def stage(self, rows: DataFrame, loads: Collection[str] | None = None) -> list[Segment]:
         """Store rows without publishing them. Naming the loads they belong to lets ``segments_with`` skip them."""
-        written = Observation()
-        folder = self._write(self._arranged(rows, F.lit(_WHOLE_WRITE)).observe(written, F.count("*").alias("rows")))
-        labels = None if batches is None else sorted(batches)
-        segment = Segment(f"{folder.name}/_batch={_WHOLE_WRITE}", written.get["rows"], self.schema_version, labels)
-        if not segment.rows:
-            folder.remove()
-            return []
-        return [segment]
-
-    def stage_by_day(self, rows: DataFrame, day: Column, skip: Sequence[str] = ()) -> StagedWrite:
-        """Store any number of daily loads in one write, except those labelled ``skip``.
-
-        ``rows`` is read a second time to count them, so it should be a table scan or cached.
-        """
-        batch = F.coalesce(day.cast("date").cast("string"), F.lit(_UNLABELLED))
-        rows = rows.where(~batch.isin(*skip)) if skip else rows
-        folder = self._write(self._arranged(rows, batch))
-        counts = sorted(rows.groupBy(batch).count().collect())
-        version = self.schema_version
-        return StagedWrite(folder, {b: Segment(f"{folder.name}/_batch={b}", n, version, [b]) for b, n in counts})
-
-    def change(self, operation: str, added: Sequence[Segment], removed: Sequence[Segment] = ()) -> list[dict]:
+        folder, written = self._write(rows, F.lit(_WHOLE_WRITE))
+        labels = None if loads is None else sorted(loads)
+        return [Segment(folder, _WHOLE_WRITE, written, self.schema_version, labels)] if written else []
+
+    def stage_by_day(self, rows: DataFrame, day: Column, sizes: Mapping[date | None, int]) -> dict[date | None, Segment]:
+        """Store the days in ``sizes``, which gives their row counts, as one segment each but in a single write."""
+        if not sizes:
+            return {}
+        label = F.coalesce(day.cast("string"), F.lit(_UNDATED))
+        folder, written = self._write(rows.where(label.isin(*map(day_label, sizes))), label)
+        if written != sum(sizes.values()):
+            raise RuntimeError(f"the input of {self.name} changed: {written} rows instead of {sum(sizes.values())}")
+        return {
+            each: Segment(folder, day_label(each), size, self.schema_version, [day_label(each)])
+            for each, size in sizes.items()
+        }
+
+    def change(self, operation: str, added: Iterable[Segment], removed: Iterable[Segment] = ()) -> list[Change]:
         """A new snapshot to pass to ``Namespace.commit``, or nothing if it would equal the current one."""
         snapshot = {"kind": operation, "table": self.name, "added": list(added), "removed": list(removed)}
-        return [snapshot] if added or removed else []
+        return [snapshot] if snapshot["added"] or snapshot["removed"] else []
+
+    def change_back(self, snapshot_id: int | None) -> list[Change]:
+        """A rollback to pass to ``Namespace.commit``. ``None`` stands for the empty table before its first snapshot."""
+        ancestors = [snapshot.snapshot_id for snapshot in self._state.ancestry(self._state.head)]
+        if snapshot_id is not None and snapshot_id not in ancestors:
+            raise ValueError(f"snapshot {snapshot_id} is not an ancestor of the current snapshot of {self.name}")
+        return [{"kind": "rollback", "table": self.name, "target": snapshot_id}]
 
-    def append(self, rows: DataFrame, batches: Collection[str] | None = None) -> None:
-        self._log.commit(self.change("append", self.stage(rows, batches)))
+    def append(self, rows: DataFrame, loads: Collection[str] | None = None) -> None:
+        self._log.commit(self.change("append", self.stage(rows, loads)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows in one commit. ``rows`` may be computed from this very table."""
         self._log.commit(self.change("overwrite", self.stage(rows), self.segments()))
 
     def delete_where(self, condition: Column) -> None:
-        """Remove the rows for which ``condition`` is true in one commit, rewriting only segments that hold some."""
-        paths = {row[0] for row in self.scan().where(condition).select("_segment").distinct().collect()}
-        touched = [segment for segment in self.segments() if segment.path in paths]
-        if touched:
-            labelled = all(segment.batches is not None for segment in touched)
-            batches = {batch for segment in touched for batch in segment.batches} if labelled else None
-            kept = self.stage(self.scan(touched).where(~condition.eqNullSafe(True)), batches)
-            self._log.commit(self.change("delete", kept, touched))
-
-    def rollback(self, snapshot_id: int) -> None:
+        """Remove the rows for which ``condition`` is true, in one commit.
+
+        Only a segment that loses some of its rows is rewritten. One that loses all of them is simply let go.
+        """
+        matches = dict(self.scan().where(condition).groupBy("_segment").count().collect())
+        touched = [segment for segment in self.segments() if segment.id in matches]
+        kept = []
+        if mixed := [segment for segment in touched if matches[segment.id] < segment.rows]:
+            is_labelled = all(segment.loads is not None for segment in mixed)
+            loads = {load for segment in mixed for load in segment.loads} if is_labelled else None
+            kept = self.stage(self.scan(mixed).where(~condition.eqNullSafe(True)), loads)
+        self._log.commit(self.change("delete", kept, touched))
+
+    def rollback(self, snapshot_id: int | None) -> None:
         """Make an ancestor current again. No data is rewritten, and the abandoned snapshots stay readable."""
-        if snapshot_id not in (snapshot.snapshot_id for snapshot in self._state.ancestry(self._state.head)):
-            raise ValueError(f"snapshot {snapshot_id} is not an ancestor of the current snapshot of {self.name}")
-        self._log.commit([{"kind": "rollback", "table": self.name, "target": snapshot_id}])
+        self._log.commit(self.change_back(snapshot_id))
 
     def alter(
         self,
@@ -202,6 +207,11 @@ class VersionedTable:
             raise ValueError(f"{self.name} would lack the columns {sorted(unknown)}")
         self._log.commit([definition(spec, {name: column_id for name, _, column_id in columns})])
 
+    def _by_version(self, segments: Collection[Segment]) -> list[tuple[int, list[Segment]]]:
+        ordered = sorted(segments, key=lambda segment: segment.schema_version)
+        groups = [(version, list(group)) for version, group in groupby(ordered, lambda each: each.schema_version)]
+        return groups or [(self.schema_version, [])]
+
     def _stored_name(self, column: str, version: int) -> str | None:
         """What a current column was called under an earlier schema, if it existed."""
         column_id = self._state.versions[-1].column_ids[column]
@@ -217,27 +227,41 @@ class VersionedTable:
     def _scan_version(self, version: int, segments: list[Segment]) -> DataFrame:
         spec = self._state.versions[version - 1].spec
         levels = {level.name: level.type for level in spec.partitioning}
-        reader = self.spark.read.schema(spec.with_columns(_write="string", _batch="string", **levels).ddl)
-        reader = reader.option("basePath", self.uri) if segments else reader
-        rows = reader.parquet(*(f"{self.uri}/{segment.path}" for segment in segments))
-        return rows.selectExpr(*self._projection(version), *levels, _SEGMENT_PATH, f"{version} AS _schema_version")
-
-    def _arranged(self, rows: DataFrame, batch: Column) -> DataFrame:
-        levels = {"_batch": batch, **{level.name: level.of(F.col(level.column)) for level in self.spec.partitioning}}
+        ddl = spec.with_columns(_write="string", _batch="string", **levels).ddl
+        if segments:
+            reader = self.spark.read.schema(ddl).option("basePath", self.uri)
+            rows = reader.parquet(*(f"{self.uri}/{each}" for each in _folders(segments))).where(_membership(segments))
+        else:
+            rows = local_rows(self.spark, [], ddl)
+        placement = *levels, f"{_SEGMENT_ID} AS _segment", f"{version} AS _schema_version"
+        return rows.selectExpr(*self._projection(version), *placement)
+
+    def _write(self, rows: DataFrame, batch: Column) -> tuple[str, int]:
+        """Write to a new folder, and return its name and the number of rows.
+
+        Each batch gets a folder of its own, unless the table is partitioned: there the batches share each partition's
+        files, because a backfill would otherwise write one small file for every day and partition.
+        """
+        levels = {level.name: level.of(F.col(level.column)) for level in self.spec.partitioning}
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())
-        rows = rows.withColumns(levels).selectExpr(*typed, *levels)
-        if not self.spec.partitioning:
-            return rows
-        # Ranges give a small partition one file; the source task as last key spreads a hot one over many writers.
-        rows = rows.withColumn("_source_task", F.spark_partition_id())
-        return rows.repartitionByRange(shuffle_width(self.spark), *levels, "_source_task").drop("_source_task")
-
-    def _write(self, rows: DataFrame) -> FreshFolder:
-        folder = FreshFolder(self.spark, self.uri, "_write=w")
-        rows.write.partitionBy("_batch", *(level.name for level in self.spec.partitioning)).parquet(folder.uri)
-        return folder
-
-
-def _by_version(segments: Collection[Segment]) -> list[tuple[int, list[Segment]]]:
-    ordered = sorted(segments, key=lambda segment: segment.schema_version)
-    return [(version, list(group)) for version, group in groupby(ordered, lambda segment: segment.schema_version)]
+        rows = rows.withColumns({"_batch": batch, **levels}).selectExpr(*typed, "_batch", *levels)
+        if levels:
+            # Ranges give a small partition one file, while the last key deals a hot one out to many writers.
+            dealt = rows.withColumn("_deal", F.xxhash64(self.spec.id_column, F.spark_partition_id()))
+            rows = dealt.repartitionByRange(shuffle_width(self.spark), *levels, "_deal").drop("_deal")
+        folder, written = FreshFolder(self.spark, self.uri, "_write=w"), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*levels or ["_batch"]).parquet(folder.uri)
+        if not written.get["rows"]:
+            folder.remove()
+        return folder.name, written.get["rows"]
+
+
+def _folders(segments: Iterable[Segment]) -> list[str]:
+    return list(dict.fromkeys(segment.folder for segment in segments))
+
+
+def _membership(segments: Collection[Segment]) -> str:
+    """A SQL condition for those rows in the segments' folders that belong to the segments."""
+    if all(segment.batch == _WHOLE_WRITE for segment in segments):
+        return "true"
+    return f"{_SEGMENT_ID} IN ({', '.join(repr(segment.id) for segment in segments)})"

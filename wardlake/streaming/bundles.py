@@ -1,4 +1,4 @@
-"""Ingesting bundle files as they land. A file is accepted or quarantined whole, so batching never changes the result."""
+"""Ingesting bundle files as they land. A file is accepted or quarantined whole, so batching changes no result."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.frames import cached, union_all
 from wardlake.functions.clinical import load_date
 from wardlake.operators.ingestion.bundles import checked_entries, rows_of
-from wardlake.operators.ingestion.loading import append_together, landing_days
+from wardlake.operators.ingestion.loading import append_together, landing_days, prepare_tables
 from wardlake.operators.ingestion.resources import CLINICAL_TYPES, ResourceType
-from wardlake.operators.skew import lookup, union_all
+from wardlake.operators.skew import lookup
 from wardlake.schemas import TableSpec
-from wardlake.session import cached
 from wardlake.sources.files import empty_landed_files, stream_landing
 from wardlake.sources.namespace import Namespace
 from wardlake.streaming.running import start_stream
@@ -25,13 +25,14 @@ LANDED_FILES = TableSpec(
 
 def load_whole_files(namespace: Namespace, files: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES) -> None:
     """In one transaction, append the resources of sound files and record every file's verdict in ``landed_files``."""
-    namespace.create_missing([*(kind.table for kind in types), LANDED_FILES])
+    types = prepare_tables(namespace, types, LANDED_FILES)
     with cached(checked_entries(files, types)) as entries:
         failed_rule = F.when(F.col("reason").isNotNull(), F.concat_ws(".", "resource_type", "reason"))
         verdicts = (
             entries.withColumn("reason", F.explode_outer("reasons"))
             .groupBy("file_path", "landing_date")
-            .agg((F.count("reason") > 0).alias("quarantined"), F.sort_array(F.collect_set(failed_rule)).alias("failed_rules"))
+            .agg(F.sort_array(F.collect_set(failed_rule)).alias("failed_rules"))
+            .withColumn("quarantined", F.size("failed_rules") > 0)
         )
         with cached(entries.where(F.size("reasons") > 0).select("file_path").distinct()) as quarantined:
             # Counting fills both caches and shows Spark how few these files are, so no table's rows are shuffled.
@@ -59,9 +60,9 @@ def catch_up_with_folder(namespace: Namespace, root: str, types: Sequence[Resour
 
 def landing_report(namespace: Namespace, types: Sequence[ResourceType] = CLINICAL_TYPES) -> DataFrame:
     """Per landing date: the files accepted and quarantined, and the rows that each table holds from them."""
-    verdict = F.when(F.col("quarantined"), "quarantined_files").otherwise("accepted_files")
-    stored = {f"{kind.name.lower()}_rows": namespace[kind.table.name].read() for kind in types}
-    items = [namespace[LANDED_FILES.name].read().select("landing_date", verdict.alias("counts_as"))]
-    items += [rows.select(load_date().alias("landing_date"), F.lit(name).alias("counts_as")) for name, rows in stored.items()]
-    counts = (F.count_if(F.col("counts_as") == name).alias(name) for name in ("accepted_files", "quarantined_files", *stored))
-    return union_all(items).groupBy("landing_date").agg(*counts)
+    files = namespace[LANDED_FILES.name].read()
+    counted = {"accepted_files": files.where("NOT quarantined"), "quarantined_files": files.where("quarantined")}
+    for kind in types:
+        counted[f"{kind.name.lower()}_rows"] = namespace[kind.table.name].read().withColumn("landing_date", load_date())
+    items = union_all(rows.select("landing_date", F.lit(name).alias("counts_as")) for name, rows in counted.items())
+    return items.groupBy("landing_date").agg(*(F.count_if(F.col("counts_as") == name).alias(name) for name in counted))

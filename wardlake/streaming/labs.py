@@ -6,6 +6,8 @@ the merged ones. That writes each row a constant number of times on average. Tak
 repeats, so late rows and repeated micro-batches need no further care.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,13 @@ from wardlake.streaming.running import start_stream
 
 LATEST_LABS = TableSpec(
     "latest_labs",
-    {"patient_id": "string", "code": "string", "number": "double", "effective_date": "timestamp_ntz", "file_source": "string"},
+    {
+        "patient_id": "string",
+        "code": "string",
+        "number": "double",
+        "effective_date": "timestamp_ntz",
+        "file_source": "string",
+    },
 )
 
 
@@ -35,8 +43,9 @@ def read_latest_labs(table: VersionedTable) -> DataFrame:
 
 
 def start_latest_labs(namespace: Namespace, observations: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the table ``latest_labs`` current. Read it with ``read_latest_labs``."""
     table = namespace.ensure(LATEST_LABS)
-    return start_stream(numeric_results(observations), namespace, table.name, lambda batch: upsert_results(table, batch), every)
+    return start_stream(numeric_results(observations), namespace, table.name, partial(upsert_results, table), every)
 
 
 def _latest_per_test(results: DataFrame) -> DataFrame:
