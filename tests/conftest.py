@@ -13,7 +13,10 @@ from wardlake.sources.namespace import Namespace
 def spark(tmp_path_factory):
     settings = {
         **local_settings(os.cpu_count(), "3g"),
+        # A failed task is tried a second time, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # The inputs are tiny, so the JVM's optimising compiler would cost more than it saves.
@@ -33,11 +36,6 @@ def namespace(spark, tmp_path):
     return Namespace(spark, tmp_path / "warehouse")
 
 
-@pytest.fixture(scope="session")
-def small_sample():
-    return sample_dir("sf0.001")
-
-
 @pytest.fixture(scope="session")
 def sample():
     return sample_dir("sf0.01")

@@ -49,7 +49,13 @@ def datasets() -> dict[str, list[dict]]:
         knowledge_edges,
         module_files,
     )
-    return {build.__name__: build(random) for build in builders}
+    rows = {build.__name__: build(random) for build in builders}
+    # One patient has just a diagnosis and then the procedure it justifies, so that any swap breaks a rule.
+    orderly = {"patient_id": "orderly", "encounter_id": "orderly visit", "file_source": SOURCES[0]}
+    rows["encounters"].append(orderly | {"period_start": TIMES[0]})
+    rows["conditions"].append(orderly | {"code": "DX-C01.0"})
+    rows["clinical_procedures"].append(orderly | {"code": "PR-2", "procedure_date": TIMES[4]})
+    return rows
 
 
 def _drawn(random: Random, count: int, **choices: list) -> list[dict]:
@@ -275,7 +281,8 @@ def module_files(random: Random) -> list[dict]:
 
     valid = {"name": "sound", "states": {"A": {"type": "Initial", "direct_transition": "B"}, "B": {"type": "Terminal"}}}
     text = json.dumps(valid)
-    unreadable = [None, "", "null", "[]", "{}", '{"name": 1, "states": []}', text[:-2], f"Sure! {text}", f"{text} Done."]
+    unreadable = [None, "", "null", "[]", "{}", '{"name": 1, "states": []}']
+    unreadable += [text[:-2], f"Here it is: {text}", f"{text} Done."]
     drawn = [
         json.dumps({**sparse(name="drawn", extra=1), "states": {name: state() for name in random.sample(names, size)}})
         for size in [0, *[1, 3, 5, 6] * 10]

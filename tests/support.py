@@ -2,18 +2,22 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.frames import local_rows
 from wardlake.sources.datasets import DATASETS, dataset_path
+from wardlake.sources.storage import Folder
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -93,6 +97,41 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def failing_at_first_attempt(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die once after having passed them on, as they would with their executor."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+@contextmanager
+def stopping_before_commit() -> Iterator[None]:
+    """Expect the block to be stopped at the moment when it would first publish anything."""
+
+    def stop(*_: object) -> None:
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish_text", stop)
+        yield
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATASETS:
@@ -115,6 +154,10 @@ def assert_distributed_as(draws: Iterable[float], share_up_to: Callable[[float],
     assert np.abs(observed - expected).max() < 2.5 / math.sqrt(len(expected))
 
 
+def laplace_share(scale: float) -> Callable[[float], float]:
+    return lambda x: 0.5 + math.copysign(0.5 - math.exp(-abs(x) / scale) / 2, x)
+
+
 def logistic_fit(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-9) -> np.ndarray:
     """The weights, intercept last, that minimise summed log loss plus ``ridge / 2`` times the squared others."""
     design = np.column_stack([features, np.ones(len(features))])

@@ -1,6 +1,7 @@
 """What holds for every ready-made job: it agrees with its SQL statement, and it copes with having no input."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -27,16 +28,36 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("data", ["small_sample", "odd_data"])
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The rows and the plan of each selected job and dataset. Such small jobs mostly wait, so they run side by side."""
+
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, catalog_users = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
+    yield {
+        (case["name"], case["data"]): (catalog_users if case["name"] == "cross_catalog_join" else pool).submit(
+            run, case["name"], request.getfixturevalue(case["data"])
+        )
+        for case in selected
+    }
+    for each in (pool, catalog_users):
+        each.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_agrees_with_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = JOBS[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), run_sql(load_sql(inspect.getmodule(JOBS[name]), name), data_dir))
-    plan = plan_of(result)
+@pytest.mark.parametrize("data", ["odd_data", "sample"])
+def test_job_agrees_with_its_sql(runs, request, name, data):
+    rows, plan = runs[name, data].result()
+    assert_same_rows(rows, run_sql(load_sql(inspect.getmodule(JOBS[name]), name), request.getfixturevalue(data)))
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_datasets(spark, no_data, name):
-    assert len(JOBS[name](spark, no_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("data", ["no_data"])
+def test_job_runs_on_empty_datasets(runs, name, data):
+    rows, _ = runs[name, data].result()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def is_valid_json(text: Column) -> Column:
+    """Whether text is exactly one JSON value in strict syntax."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    parsed = F.from_json(wrapped, "complete boolean", STRICT_JSON)
+    return (_is_one_value(text) & parsed["complete"]).eqNullSafe(True)
+
+
 def parse_strictly(text: Column) -> Column:
-    """Text as a variant, or null unless it is exactly one JSON value. Spark alone ignores what follows the first."""
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(is_one_value, F.try_parse_json(text))
+    """Text as a variant; null unless it is exactly one JSON value in which no object has two members of one name."""
+    return F.when(_is_one_value(text), F.try_parse_json(text))
 
 
-def is_valid_json(text: Column) -> Column:
-    return parse_strictly(text).isNotNull()
+def _is_one_value(text: Column) -> Column:
+    """Spark's parsers ignore whatever follows the first value, unless the text is made an element of an array."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
 
 
 def json_type(value: Column) -> Column:

@@ -18,11 +18,12 @@ def patients_per_test(observations: DataFrame) -> DataFrame:
     The estimate is exact up to 4,096 patients and has a standard error of 1.6 percent beyond. A theta sketch keeps the
     smallest hashes it has seen, so unlike a HyperLogLog sketch it gives the same answer in any order of rows.
     """
+    # Hashing first also counts the empty id, which the sketch would pass over.
+    sketch = F.theta_sketch_agg(F.xxhash64("patient_id"), _LOG2_KEPT_HASHES)
     yearly = (
         observations.dropna(subset=["patient_id", "code", "effective_date"])
         .groupBy("code", F.year("effective_date").alias("care_year"))
-        # Hashing first also counts the empty id, which the sketch would pass over.
-        .agg(F.count("*").alias("rows"), F.theta_sketch_agg(F.xxhash64("patient_id"), _LOG2_KEPT_HASHES).alias("sketch"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     )
     return yearly.groupingSets([["code", "care_year"], ["code"]], "code", "care_year").agg(
         F.sum("rows").alias("row_count"),

@@ -19,8 +19,9 @@ def moments(blocks: DataFrame) -> DataFrame:
         products = (matrix.T @ matrix).ravel()
         return {"tag_sum": tags_of(block).sum(dtype=float), "sums": matrix.sum(axis=0), "products": products}
 
+    ddl = "group string, rows bigint, tag_sum double, sums array<double>, products array<double>"
     return (
-        map_rows(blocks, of_block, "group string, rows bigint, tag_sum double, sums array<double>, products array<double>")
+        map_rows(blocks, of_block, ddl)
         .groupBy("group")
         .agg(F.sum("rows").alias("rows"), F.sum("tag_sum").alias("tag_sum"), sum_arrays("sums"), sum_arrays("products"))
     )
@@ -75,4 +76,6 @@ def project(blocks: DataFrame, components: DataFrame) -> DataFrame:
     )
     rows = "transform(tags, (tag, i) -> struct(tag, slice(projected, i * width + 1, width) AS projection))"
     projected = projected.withColumn("width", F.expr("int(size(projected) div size(tags))"))
-    return projected.select("group", "group_size", "explained_share", F.inline(F.expr(rows)))
+    # numpy has no null, so a missing share comes back from it as NaN.
+    share = F.nanvl("explained_share", F.lit(None)).alias("explained_share")
+    return projected.select("group", "group_size", share, F.inline(F.expr(rows)))

@@ -42,20 +42,20 @@ def bundle_entries(files: DataFrame, types: Sequence[ResourceType] = ()) -> Data
     A file without entries keeps one row with a null index. An unreadable file has no entries, not even before a cut.
     """
     entry_type = f"struct<resource:{resource_schema(types)}>"
+    document = _numbers_as_text(F.col("content"), types)
     # Spark stops reading after the first JSON value. A marker behind the document shows that nothing else followed.
-    wrapped = F.concat(F.lit('{"bundle":'), _numbers_as_text(F.col("content"), types), F.lit(',"complete":true}'))
     parsed = F.from_json(
-        wrapped,
-        f"bundle struct<entry:array<{entry_type}>>, complete boolean, irregular string",
+        F.concat(F.lit('{"bundles":['), document, F.lit('],"complete":true}')),
+        f"bundles array<struct<entry:array<{entry_type}>>>, complete boolean, irregular string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "irregular"},
     )
-    regular = F.col("parsed.irregular").isNull() & F.col("parsed.complete").isNotNull()
+    regular = F.expr("parsed.irregular IS NULL AND parsed.complete <=> true AND array_size(parsed.bundles) <=> 1")
 
     # The rare document that does not fit the schema is looked at again: it is either not JSON at all, or it has a
     # member of an unexpected shape, which must cost no other entry.
-    entry_texts = F.from_json(wrapped, "bundle struct<entry:array<string>>")["bundle"]["entry"]
+    entry_texts = F.from_json(document, "entry array<string>")["entry"]
     one_by_one = F.transform(entry_texts, lambda text: F.from_json(text, entry_type))
-    entries = F.when(regular, F.col("parsed.bundle.entry")).when(F.col("readable"), one_by_one)
+    entries = F.when(regular, F.get("parsed.bundles", 0)["entry"]).when(F.col("readable"), one_by_one)
     return (
         files.withColumn("parsed", parsed)
         .withColumn("readable", regular | is_valid_json(F.col("content")))

@@ -46,11 +46,12 @@ def dangling_keys(tables: Mapping[str, DataFrame], links: Mapping[str, Mapping[s
             for index, name in enumerate([parent, *names])
         )
         in_parent, *in_referrers = (F.count_if(F.col("table") == index) for index in range(1 + len(names)))
+        counts = F.map_from_arrays(F.lit(names), F.array(*in_referrers))
         return (
             keys.groupBy("missing_key")
-            .agg(in_parent.alias("in_parent"), F.array(*in_referrers).alias("counts"))
+            .agg(in_parent.alias("in_parent"), counts.alias("counts"))
             .where("in_parent = 0")
-            .select("missing_key", F.explode(F.map_from_arrays(F.lit(names), "counts")).alias("table_name", "row_count"))
+            .select("missing_key", F.explode("counts").alias("table_name", "row_count"))
             .where("row_count > 0")
             .select("table_name", F.lit(key).alias("key_column"), "missing_key", "row_count")
         )

@@ -111,9 +111,8 @@ def dangling_transitions(files: DataFrame) -> DataFrame:
 
 def branch_sums(files: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per non-empty list of branches, the ``total`` of its probabilities and whether it is ``sound``."""
-    lists = state_rows(files).select(
-        "file_id", "state_name", F.posexplode(F.transform(branch_lists(F.col("state")), probabilities)).alias("list_number", "chances")
-    )
+    chances = F.transform(branch_lists(F.col("state")), probabilities)
+    lists = state_rows(files).select("file_id", "state_name", F.posexplode(chances).alias("list_number", "chances"))
     sums = lists.where(F.size("chances") > 0).withColumns(
         {
             "branches": F.size("chances"),
@@ -121,7 +120,8 @@ def branch_sums(files: DataFrame, tolerance: float = 1e-6) -> DataFrame:
             "out_of_range": _count(F.col("chances"), _is_out_of_range),
         }
     )
-    return sums.withColumn("sound", (F.col("out_of_range") == 0) & (F.abs(F.col("total") - 1) <= tolerance)).drop("chances")
+    sound = (F.col("out_of_range") == 0) & (F.abs(F.col("total") - 1) <= tolerance)
+    return sums.withColumn("sound", sound).drop("chances")
 
 
 def _with_graph(modules: DataFrame) -> DataFrame:

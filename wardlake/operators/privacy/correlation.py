@@ -28,11 +28,12 @@ def pairwise_information(records: DataFrame, attributes: Sequence[str] = ATTRIBU
 
     def edge(a: str, b: str) -> Column:
         of_a, of_b, of_both = (F.col("summaries")[tables[pair]] for pair in ((a, a), (b, b), (a, b)))
+        information = of_a["entropy"] + (of_b["entropy"] - of_both["entropy"])
         return F.struct(
             F.lit(a).alias("column_a"),
             F.lit(b).alias("column_b"),
             F.coalesce(of_both["cells"], F.lit(0)).alias("value_pairs"),
-            F.greatest(of_a["entropy"] + (of_b["entropy"] - of_both["entropy"]), F.lit(0.0)).alias("mutual_information"),
+            F.greatest(information, F.lit(0.0)).alias("mutual_information"),
         )
 
     together = summaries.agg(F.map_from_entries(F.collect_list(F.struct("pair", "of"))).alias("summaries"))

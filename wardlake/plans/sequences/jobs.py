@@ -126,7 +126,8 @@ def pretraining_corpus(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store the sequence model's vocabulary and training set: masked, permuted and labelled trajectories."""
     namespace, coded = open_namespace(spark, output_dir, EMBEDDINGS), materialize(_events(spark, data_dir))
     vocabulary = namespace.save(VOCABULARY, events.build_vocabulary(coded))
-    return namespace.save("pretraining_corpus", training_examples(coded, vocabulary, _requirements(spark, data_dir), seed))
+    examples = training_examples(coded, vocabulary, _requirements(spark, data_dir), seed)
+    return namespace.save("pretraining_corpus", examples)
 
 
 def embed_trajectories(

@@ -59,7 +59,8 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batc
     """A dataset as a stream that delivers each of its Parquet files once, however old the file is."""
     if not Folder(spark, dataset_path(data_dir, name)).exists():
         raise FileNotFoundError(dataset_path(data_dir, name))
-    reader = spark.readStream.schema(DATASETS[name].ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.schema(DATASETS[name].ddl)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream cannot start from the path of a single file, but it can from a pattern that matches just that path.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

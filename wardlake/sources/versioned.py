@@ -130,7 +130,9 @@ class VersionedTable:
         labels = None if loads is None else sorted(loads)
         return [Segment(folder, _WHOLE_WRITE, written, self.schema_version, labels)] if written else []
 
-    def stage_by_day(self, rows: DataFrame, day: Column, sizes: Mapping[date | None, int]) -> dict[date | None, Segment]:
+    def stage_by_day(
+        self, rows: DataFrame, day: Column, sizes: Mapping[date | None, int]
+    ) -> dict[date | None, Segment]:
         """Store the days in ``sizes``, which gives their row counts, as one segment each but in a single write."""
         if not sizes:
             return {}
