@@ -57,13 +57,18 @@ def test_an_exported_network_gets_the_padded_ids_of_the_stored_vocabulary(spark,
     assert (embedded["short"]["truncated"], embedded["long"]["truncated"]) == (False, True)
 
 
-def test_the_baseline_encoder_puts_held_out_patients_nearest_to_their_own_kind(spark, tmp_path):
+def test_the_baseline_encoder_separates_kinds_of_patients_and_is_kept_for_later_runs(spark, tmp_path):
     random = Random(5)
     histories = {f"{kind}{number}": random.choices(kind, k=30) for kind in ("abcd", "wxyz") for number in range(100)}
     data_dir = write_datasets(tmp_path, observations=observations(histories))
-    embedded = rows_by(jobs.embed_trajectories(spark, data_dir), "patient_id")
+    embedded = rows_by(jobs.embed_trajectories(spark, data_dir, tmp_path / "out"), "patient_id")
 
     vectors = np.array([embedded[patient_id]["embedding"] for patient_id in histories]).reshape(2, 100, 32)
     centres, held_out = vectors[:, :50].mean(axis=1), vectors[:, 50:]
     nearest = np.linalg.norm(held_out[:, :, None] - centres, axis=3).argmin(axis=2)
     assert (nearest == [[0], [1]]).mean() > 0.95
+
+    later = write_datasets(tmp_path / "later", observations=observations({"again": histories["abcd0"], "new": "?"}))
+    embedded_later = rows_by(jobs.embed_trajectories(spark, later, tmp_path / "out"), "patient_id")
+    assert embedded_later["again"]["embedding"] == embedded["abcd0"]["embedding"]
+    assert embedded_later["new"]["embedding"] == [0] * 32

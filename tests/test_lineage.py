@@ -40,6 +40,8 @@ def test_a_release_by_age_group_withholds_poor_groups_and_draws_afresh_per_snaps
     later_id = releases.release_by_age_group(source, protected, "made-up secret")
     later_costs = values_of(spark.read.parquet(lineage.release_path(protected, later_id)), "billing_cost")
     assert {10.0, *values_of(stored, "billing_cost")}.isdisjoint(later_costs)
+    spent = {row["release_id"]: row["epsilon_spent"] for row in rows_of(lineage.list_releases(protected))}
+    assert spent == {release_id: 0.5, later_id: 1.0}
 
 
 def test_verification_finds_every_kind_of_tampering(spark, protected, tmp_path):

@@ -119,6 +119,12 @@ def slice_extract(spark: SparkSession, arguments: Arguments) -> bool | None:
     return _deliver(slicing.slice_by_demographics(records, arguments.l, secret, arguments.key), arguments)
 
 
+def releases(spark: SparkSession, arguments: Arguments) -> None:
+    """List the protected releases, newest first, with the privacy budget spent on each source so far."""
+    listed = lineage.list_releases(Namespace(spark, _warehouse(spark, arguments), PROTECTED))
+    _deliver(listed.orderBy("released_at", ascending=False), arguments)
+
+
 def verify_release(spark: SparkSession, arguments: Arguments) -> bool:
     """Hash a release's files again and compare them with its lineage events."""
     events = lineage.verify_release(Namespace(spark, _warehouse(spark, arguments), PROTECTED), arguments.release_id)
@@ -190,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
         argument("--key", default="record_id", help="a column that identifies each record"),
         save,
     )
+    command(releases, save)
     command(verify_release, argument("release_id"))
     command(digest_objects, argument("folder"), save)
     command(check_modules, argument("folder"), save)

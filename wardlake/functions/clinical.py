@@ -13,8 +13,11 @@ REPORT_DATE = date(2026, 1, 1)
 
 
 def load_date(path: Column | str = "file_source") -> Column:
-    """The date in a path like ``landing/2026-01-09/bundle.json``."""
-    return F.regexp_extract(path, r"(?:^|/)(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
+    """The date in a path like ``landing/2026-01-09/bundle.json``: its folder's name, or else the first one in it."""
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    # Cutting out the folder is several times faster than the search, which is left to paths of another shape.
+    of_folder = F.when(F.octet_length(folder) == len("YYYY-MM-DD"), folder.try_cast("date"))
+    return F.coalesce(of_folder, F.regexp_extract(path, r"\d{4}-\d\d-\d\d", 0).try_cast("date"))
 
 
 def linked_id(link: Column) -> Column:

@@ -43,27 +43,37 @@ def bundle_entries(files: DataFrame, types: Sequence[ResourceType] = ()) -> Data
     """
     entry_type = f"struct<resource:{resource_schema(types)}>"
     document = _numbers_as_text(F.col("content"), types)
-    # Spark stops reading after the first JSON value. A marker behind the document shows that nothing else followed.
-    parsed = F.from_json(
-        F.concat(F.lit('{"bundles":['), document, F.lit('],"complete":true}')),
-        f"bundles array<struct<entry:array<{entry_type}>>>, complete boolean, irregular string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "irregular"},
+    # A document that does not fit the schema is cut into the texts of its entries, which are then parsed one by one,
+    # so that a member of an unexpected shape costs no other entry. If that fails too, it is no bundle or not JSON.
+    parsed = (
+        files.withColumn("typed", _parse_bundle(document, entry_type))
+        .withColumn("texts", F.when(~_fits("typed"), _parse_bundle(document, "string")))
+        .withColumn("readable", _fits("typed") | _fits("texts") | is_valid_json(F.col("content")))
     )
-    regular = F.expr("parsed.irregular IS NULL AND parsed.complete <=> true AND array_size(parsed.bundles) <=> 1")
+    one_by_one = F.transform(_entries("texts"), lambda text: F.from_json(text, entry_type))
+    entries = F.when(_fits("typed"), _entries("typed")).when(_fits("texts"), one_by_one)
+    file = ["file_path", "landing_date", "readable"]
+    numbered = parsed.select(*file, F.posexplode_outer(entries).alias("entry_index", "entry"))
+    return numbered.select(*file, "entry_index", "entry.resource")
 
-    # The rare document that does not fit the schema is looked at again: it is either not JSON at all, or it has a
-    # member of an unexpected shape, which must cost no other entry.
-    entry_texts = F.from_json(document, "entry array<string>")["entry"]
-    one_by_one = F.transform(entry_texts, lambda text: F.from_json(text, entry_type))
-    entries = F.when(regular, F.get("parsed.bundles", 0)["entry"]).when(F.col("readable"), one_by_one)
-    return (
-        files.withColumn("parsed", parsed)
-        .withColumn("readable", regular | is_valid_json(F.col("content")))
-        .select("file_path", "landing_date", "readable", F.posexplode_outer(entries).alias("entry_index", "entry"))
-        .select("file_path", "landing_date", "readable", "entry_index", "entry.resource")
+
+def _parse_bundle(document: Column, entry_type: str) -> Column:
+    """Spark stops reading after the first JSON value. A marker behind the document shows that nothing else followed."""
+    return F.from_json(
+        F.concat(F.lit('{"bundles":['), document, F.lit('],"complete":true}')),
+        f"bundles array<struct<entry:array<{entry_type}>>>, complete boolean, misfit string",
+        {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"},
     )
 
 
+def _fits(parsed: str) -> Column:
+    return F.expr(f"{parsed}.misfit IS NULL AND {parsed}.complete <=> true AND array_size({parsed}.bundles) <=> 1")
+
+
+def _entries(parsed: str) -> Column:
+    return F.get(f"{parsed}.bundles", 0)["entry"]
+
+
 def _numbers_as_text(content: Column, types: Sequence[ResourceType]) -> Column:
     """Quote the numeric members, which the parser would otherwise reprint: 7.10 as 7.1 and 0.0001 as 1.0E-4."""
     for name in sorted({member.paths[0][-1] for kind in types for member in kind.members.values() if member.numeric}):

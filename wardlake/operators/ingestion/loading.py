@@ -185,8 +185,9 @@ def _stage_batches(table: VersionedTable, rows: DataFrame, batches: Sequence[Bat
         if batch.table_name == table.name and batch.batch_rows and batch.status in (COMMITTED, ROLLED_BACK)
     }
     day, loads = F.col("landing_date"), list(map(day_label, sizes))
+    rows = rows.where(day.isin(list(sizes)))
     if table.segments_with(loads):
-        rows = _from_new_files(table, rows.where(day.isin(list(sizes))), loads)
+        rows = _from_new_files(table, rows, loads)
         sizes = rows_per_day(rows, day)
     return table.stage_by_day(rows, day, sizes)
 

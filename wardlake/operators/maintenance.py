@@ -117,6 +117,9 @@ def stage_loads(table: VersionedTable, rows: DataFrame) -> list[Segment]:
     """
     known = {load for snapshot in table.history() for segment in snapshot.added for load in segment.loads or ()}
     sizes = {day: size for day, size in rows_per_day(rows, load_date()).items() if day_label(day) not in known}
+    if known:
+        is_new_day = load_date().isin([day for day in sizes if day])
+        rows = rows.where(F.when(load_date().isNull(), None in sizes).otherwise(is_new_day))
     return list(table.stage_by_day(rows, load_date(), sizes).values())
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.schemas import TableSpec
@@ -46,8 +46,10 @@ class Provenance:
     groups: Sequence[Sequence[str]]
 
     @classmethod
-    def of(cls, source: VersionedTable, *parameters: object) -> "Provenance":
-        return cls(f"{source.name}@{source.current_snapshot_id}", source.schema_version, *parameters)
+    def of(
+        cls, source: VersionedTable, class_budgets: Mapping[str, float], l_value: int, groups: Sequence[Sequence[str]]
+    ) -> "Provenance":
+        return cls(f"{source.name}@{source.current_snapshot_id}", source.schema_version, class_budgets, l_value, groups)
 
     def columns(self) -> dict[str, Column]:
         return {
@@ -101,6 +103,22 @@ def verify_release(namespace: Namespace, release_id: str) -> DataFrame:
     return events.join(found, "folder", "full").select(*LINEAGE.columns, verified.alias("verified"))
 
 
+def list_releases(namespace: Namespace) -> DataFrame:
+    """One row per release, with ``epsilon_spent``: the budgets of all releases of its source table up to this one.
+
+    Budgets add up when the same people are released again, so this bounds what the releases reveal together.
+    """
+    source_table = F.substring_index("source_snapshot", "@", 1)
+    so_far = Window.partitionBy(source_table).orderBy("released_at", "release_id")
+    return (
+        namespace.ensure(LINEAGE)
+        .read()
+        .groupBy("release_id", "released_at", "source_snapshot", "l_value", "epsilon")
+        .agg(F.sum("row_count").alias("row_count"))
+        .withColumn("epsilon_spent", F.sum("epsilon").over(so_far))
+    )
+
+
 def release_files(namespace: Namespace, release_id: str) -> DataFrame:
     """``folder``, ``path`` and ``content`` of the files that a release holds now."""
     # A file that fails the file system's own checksum is left out, and so shows as a missing hash.

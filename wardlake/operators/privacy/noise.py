@@ -43,7 +43,9 @@ def with_laplace(value: Column, scale: Column | float, secret: str, purpose: str
 
 def _added_on_grid(value: Column, unit_noise: Column, scale: Column) -> Column:
     step = F.pow(2.0, F.ceil(F.log2(scale)) - _GRID_BITS)
-    return (value - value % step) + F.rint(unit_noise * scale / step) * step
+    # A value so large that the division overflows is on the grid already.
+    snapped = F.coalesce(finite(F.rint(value / step)) * step, value)
+    return snapped + F.rint(unit_noise * scale / step) * step
 
 
 def laplace_mechanism(

@@ -1,6 +1,9 @@
-"""Turning trajectories into vectors by batch inference, with a network trained elsewhere or a baseline fitted here."""
+"""Turning trajectories into vectors by batch inference, with a network trained elsewhere or a baseline fitted here.
 
-from collections.abc import Callable, Iterator
+An encoder is sent to every executor, so its model and its vocabulary are checked against fixed limits first.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,19 +11,28 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import local_rows, shuffle_width
 from wardlake.operators.sequences.trajectories import MAX_LENGTH
 
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_CODES = 1_000_000
+MAX_MODEL_BYTES = 256 * 2**20
+DIMENSIONS = 32
 _SEQUENCES_PER_CALL = 128
+# Word2Vec averages the vectors of its tasks, so each task needs enough trajectories to learn from.
+_TRAJECTORIES_PER_TRAINER = 1_000
 
 # From token ids and position ids, both (sequences, positions) and padded with 0, to (sequences, dimensions).
 Network = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Encoder(Protocol):
+    """``codes`` have the token ids from 1 on. Any other code is given the id after theirs, which is the mask's."""
+
+    codes: Sequence[str]
+
     def load(self) -> Network:
         """Called once in each task."""
 
@@ -33,15 +45,17 @@ class OnnxEncoder:
     ``model`` is the file's content, or a path that exists on every executor.
     """
 
+    codes: Sequence[str]
     model: bytes | str
 
     @classmethod
-    def from_file(cls, spark: SparkSession, path: str) -> "OnnxEncoder":
-        """Read a model to be broadcast. A larger one must be put on the executors and named by its path there."""
-        file = spark.read.format("binaryFile").load(path)
-        if file.select("length").first().length > MAX_BROADCAST_BYTES:
-            raise ValueError(f"{path} is too large to broadcast; use OnnxEncoder(<path on the executors>)")
-        return cls(bytes(file.first().content))
+    def from_file(cls, path: str, vocabulary: DataFrame) -> "OnnxEncoder":
+        """Read a model that was trained with ``vocabulary``. A very large one must be put on the executors instead."""
+        file = vocabulary.sparkSession.read.format("binaryFile").load(path)
+        if file.select("length").first().length > MAX_MODEL_BYTES:
+            raise ValueError(f"{path} is too large to broadcast; use OnnxEncoder(codes, <path on the executors>)")
+        tokens = _within_limit(vocabulary.where(F.col("events") > 0).select("token_id", "code"))
+        return cls([code for _, code in sorted(tokens.collect())], bytes(file.first().content))
 
     def load(self) -> Network:
         import onnxruntime
@@ -62,55 +76,66 @@ class OnnxEncoder:
 class PooledCodeVectors:
     """The weighted mean of a vector per token. An event's weight halves with every ``half_life`` later events."""
 
-    vectors: np.ndarray
+    codes: Sequence[str]
+    token_vectors: np.ndarray
     half_life: float = 32.0
 
     @classmethod
-    def fit(cls, trajectories: DataFrame, tokens: int, seed: int, dimensions: int = 32) -> "PooledCodeVectors":
-        """Train the vectors of ``tokens`` token ids to predict each code's neighbours, over all trajectories."""
-        vectors_bytes = tokens * dimensions * np.dtype(np.float32).itemsize
-        if vectors_bytes > MAX_BROADCAST_BYTES:
-            raise ValueError(f"the vectors of {tokens} tokens are too large to broadcast; use an OnnxEncoder")
-        vectors = np.zeros((tokens, dimensions), np.float32)
-        if not trajectories.isEmpty():
-            trainer = Word2Vec(vectorSize=dimensions, minCount=1, stepSize=0.05, seed=seed, inputCol="words")
-            words = trajectories.select(F.col("token_ids").cast("array<string>").alias("words"))
-            learned = trainer.setNumPartitions(words.rdd.getNumPartitions()).fit(words).getVectors()
-            learned = learned.select(F.col("word").cast("int"), vector_to_array("vector").alias("vector")).toArrow()
-            vectors[learned["word"].to_numpy()] = learned["vector"].to_pylist()
-        return cls(vectors)
+    def from_table(cls, code_vectors: DataFrame) -> "PooledCodeVectors":
+        """Read the result of ``fit_code_vectors``. Padding and unknown codes get vectors of zeros."""
+        table = _within_limit(code_vectors).toArrow()
+        learned = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+        return cls(table["code"].to_pylist(), np.pad(learned, ((1, 1), (0, 0))))
 
     def load(self) -> Network:
         def network(tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
             sequence, position = tokens.nonzero()
             weights = np.exp2((position - positions.max(axis=1)[sequence]) / self.half_life)[:, None]
             starts = np.flatnonzero(position == 0)
-            weighted = self.vectors[tokens[sequence, position]] * weights
+            weighted = self.token_vectors[tokens[sequence, position]] * weights
             return np.add.reduceat(weighted, starts) / np.add.reduceat(weights, starts)
 
         return network
 
 
-def with_embedding(trajectories: DataFrame, encoder: Encoder, unknown_token: int) -> DataFrame:
-    """Add the ``embedding`` of each row's ``token_ids``. Padding is added inside the task and never shuffled."""
+def fit_code_vectors(trajectories: DataFrame, seed: int) -> DataFrame:
+    """A ``vector`` per ``code``, trained over all trajectories to predict the code's neighbours."""
+    spark, size = trajectories.sparkSession, trajectories.count()
+    if not size:
+        return local_rows(spark, [], "code string, vector array<float>")
+    _within_limit(trajectories.select(F.explode("codes")).distinct())
+    tasks = min(max(size // _TRAJECTORIES_PER_TRAINER, 1), shuffle_width(spark))
+    trainer = Word2Vec(vectorSize=DIMENSIONS, minCount=1, numPartitions=tasks, stepSize=0.05, seed=seed)
+    learned = trainer.setInputCol("codes").fit(trajectories).getVectors()
+    return learned.select(F.col("word").alias("code"), vector_to_array("vector", "float32").alias("vector"))
+
+
+def with_embedding(trajectories: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add the ``embedding`` of each row's ``codes``. Token ids and padding arise in the task and are never shuffled."""
 
     @F.pandas_udf("array<float>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        network = encoder.load()
+        network, known = encoder.load(), pd.Index(encoder.codes)
         for batch in batches:
             vectors = []
             for start in range(0, len(batch), _SEQUENCES_PER_CALL):
-                inputs = _padded_inputs(batch.iloc[start : start + _SEQUENCES_PER_CALL])
+                inputs = _padded_inputs(batch.iloc[start : start + _SEQUENCES_PER_CALL], known)
                 vectors.extend(network(*inputs).astype(np.float32))
             yield pd.Series(vectors)
 
-    tokens = F.transform("token_ids", lambda token: F.coalesce(token, F.lit(unknown_token)))
-    return trajectories.withColumn("embedding", encode(tokens))
+    return trajectories.withColumn("embedding", encode("codes"))
 
 
-def _padded_inputs(sequences: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def _padded_inputs(sequences: pd.Series, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     positions = np.arange(MAX_LENGTH, dtype=np.int64)
     is_filled = positions < sequences.map(len).to_numpy()[:, None]
+    found = known.get_indexer(np.concatenate(sequences.to_list()))
     tokens = np.zeros(is_filled.shape, np.int64)
-    tokens[is_filled] = np.concatenate(sequences.to_list())
+    tokens[is_filled] = np.where(found >= 0, found, len(known)) + 1
     return tokens, positions * is_filled
+
+
+def _within_limit(per_code: DataFrame) -> DataFrame:
+    if per_code.count() > MAX_CODES:
+        raise ValueError(f"an encoder can know at most {MAX_CODES} codes")
+    return per_code

@@ -22,7 +22,7 @@ def build_trajectories(
     the first and the last. With a vocabulary there are also ``token_ids``, null for unknown codes, and with
     requirements the ``rules`` that concern the trajectory's codes.
 
-    Spark applies the limit on positions in every map task too, so a long history is cut before it is shuffled.
+    Spark applies a limit below 1,000 in every map task too, so a long history is cut before it is shuffled.
     """
     number = F.row_number().over(Window.partitionBy("patient_id").orderBy("event_time", "code"))
     # One event beyond the limit shows whether there were more.

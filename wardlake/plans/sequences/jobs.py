@@ -14,6 +14,7 @@ from wardlake.sources.namespace import EMBEDDINGS, open_namespace
 from wardlake.sources.scratch import materialize
 
 VOCABULARY = "code_vocabulary"
+CODE_VECTORS = "code_vectors"
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,18 +137,17 @@ def embed_trajectories(
     """Encode every patient's trajectory as a vector, and store the embeddings.
 
     ``model`` is an ONNX export of a network that was trained on the corpus in ``output_dir``, whose vocabulary is then
-    used. Without one, a baseline encoder is first trained on the trajectories themselves.
+    used. Without one, a baseline encoder is trained on the trajectories themselves. It is stored and used again by
+    later runs, so that their embeddings stay comparable.
     """
-    namespace, coded = open_namespace(spark, output_dir, EMBEDDINGS), _events(spark, data_dir)
+    namespace = open_namespace(spark, output_dir, EMBEDDINGS)
+    trajectories = build_trajectories(_events(spark, data_dir))
+    trajectories = trajectories.select("patient_id", "history_until", "length", "truncated", "codes")
     if model:
-        vocabulary = namespace[VOCABULARY].read()
-        trajectories, mask_token = build_trajectories(coded, vocabulary), events.mask_token(vocabulary)
-        encoder = encoders.OnnxEncoder.from_file(spark, model)
+        encoder = encoders.OnnxEncoder.from_file(model, namespace[VOCABULARY].read())
     else:
-        coded = materialize(coded)
-        vocabulary = events.build_vocabulary(coded, count_patients=False)
-        trajectories, mask_token = materialize(build_trajectories(coded, vocabulary)), events.mask_token(vocabulary)
-        encoder = encoders.PooledCodeVectors.fit(trajectories, mask_token + 1, seed)
-    embedded = encoders.with_embedding(trajectories, encoder, mask_token)
-    embedded = embedded.select("patient_id", "history_until", "length", "truncated", "embedding")
-    return namespace.save("trajectory_embeddings", embedded)
+        if namespace.current_snapshot_id(CODE_VECTORS) is None:
+            trajectories = materialize(trajectories)
+            namespace.save(CODE_VECTORS, encoders.fit_code_vectors(trajectories, seed))
+        encoder = encoders.PooledCodeVectors.from_table(namespace[CODE_VECTORS].read())
+    return namespace.save("trajectory_embeddings", encoders.with_embedding(trajectories, encoder).drop("codes"))

@@ -1,11 +1,14 @@
 """Scratch space in the folder that the cluster shares, for results that must outlive any one executor."""
 
+import logging
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardlake.sources.storage import FreshFolder
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
@@ -21,7 +24,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder the caller chose, or else a new one in the shared folder."""
-    return str(chosen) if chosen else FreshFolder(spark, shared_folder(spark), "output-").uri
+    if chosen:
+        return str(chosen)
+    fresh = FreshFolder(spark, shared_folder(spark), "output-").uri
+    logger.info("no output folder was given, so the results are stored in %s", fresh)
+    return fresh
 
 
 def materialize(rows: DataFrame) -> DataFrame:

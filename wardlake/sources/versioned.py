@@ -133,11 +133,10 @@ class VersionedTable:
     def stage_by_day(
         self, rows: DataFrame, day: Column, sizes: Mapping[date | None, int]
     ) -> dict[date | None, Segment]:
-        """Store the days in ``sizes``, which gives their row counts, as one segment each but in a single write."""
+        """Store rows as one segment per day, in a single write. ``sizes`` must be their ``rows_per_day``."""
         if not sizes:
             return {}
-        label = F.coalesce(day.cast("string"), F.lit(_UNDATED))
-        folder, written = self._write(rows.where(label.isin(*map(day_label, sizes))), label)
+        folder, written = self._write(rows, F.coalesce(day.cast("string"), F.lit(_UNDATED)))
         if written != sum(sizes.values()):
             raise RuntimeError(f"the input of {self.name} changed: {written} rows instead of {sum(sizes.values())}")
         return {
