@@ -6,11 +6,13 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import dataset_rows, evaluate, frame, rows_by, rows_of, values_of
+from tests.support import assert_same_rows, dataset_rows, evaluate, frame, rows_by, rows_of, run_sql, values_of
 from wardlake.operators import imaging
 from wardlake.operators.integrity import object_digests
 from wardlake.plans.imaging import jobs
+from wardlake.sources.datasets import read_datasets
 from wardlake.sources.files import read_objects
+from wardlake.sql_text import load_sql
 
 
 def test_a_second_delivery_registers_only_new_images(spark, namespace, tmp_path):
@@ -23,6 +25,12 @@ def test_a_second_delivery_registers_only_new_images(spark, namespace, tmp_path)
     assert len(list(tmp_path.rglob("generated_day=2026-01-02/*.parquet"))) == 1
 
 
+def test_images_too_many_to_broadcast_are_linked_to_the_same_visits(spark, odd_data):
+    tables = read_datasets(spark, odd_data, "retinal_images", "encounters", "conditions", "observations")
+    linked = imaging.link_to_visits(*tables, broadcast_limit=0)
+    assert_same_rows(linked.toArrow(), run_sql(load_sql(jobs, "cross_modal_lookup"), odd_data))
+
+
 def test_prompts_can_be_chosen_by_code(spark):
     by_code = partial(imaging.image_prompt, prompts=imaging.PROMPTS_BY_CODE)
     prompts = evaluate(spark, by_code, "string", ["E11.3391", "I10"])

@@ -41,7 +41,7 @@ def dated_diagnoses(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
     """``patient_id, event_time, code`` of the conditions that can be dated, by the first start of their encounter."""
     starts = encounters.select("encounter_id", "period_start").dropna()
     starts = starts.groupBy("encounter_id").agg(F.min("period_start").alias("event_time"))
-    coded = conditions.select("patient_id", "encounter_id", "code").dropna()
+    coded = conditions.select("patient_id", "encounter_id", "code").dropna().distinct()
     return lookup(coded, starts, ["encounter_id"], "inner").select("patient_id", "event_time", "code")
 
 

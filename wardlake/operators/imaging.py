@@ -12,7 +12,7 @@ from wardlake.functions.mappings import mapped
 from wardlake.operators.skew import lookup
 from wardlake.schemas import RETINAL_IMAGES
 from wardlake.sources.namespace import Namespace
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize, materialize_measuring
 from wardlake.sources.versioned import VersionedTable
 
 # The wording that the imaging service is prompted with, by diagnosis text and by ICD-10-CM code.
@@ -32,6 +32,7 @@ PROMPTS_BY_CODE = {
 DEFAULT_PROMPT = "Retinal fundus photograph"
 
 SPLIT_SHARES = {"train": 0.8, "val": 0.1, "test": 0.1}
+MAX_BROADCAST_IMAGES = 5_000_000
 
 
 def mentioning(conditions: DataFrame, phrase: str, ignore_case: bool = False) -> DataFrame:
@@ -69,30 +70,34 @@ def assign_splits(rows: DataFrame, key: str, seed: int, shares: Mapping[str, flo
 
 
 def link_to_visits(
-    images: DataFrame, encounters: DataFrame, conditions: DataFrame, observations: DataFrame
+    images: DataFrame,
+    encounters: DataFrame,
+    conditions: DataFrame,
+    observations: DataFrame,
+    broadcast_limit: int = MAX_BROADCAST_IMAGES,
 ) -> DataFrame:
     """For each image with a diagnosis code: when its visit began, whether that diagnosis was made, and the findings.
 
-    The fact tables are first cut down to the visits that have an image, and each visit is summarised once.
+    Each visit is summarised once, before it meets its images. Up to ``broadcast_limit`` images, the hashes of their
+    visits are first sent to the scans of the fact tables, so that the other visits are not even shuffled.
     """
     visit = ["patient_id", "encounter_id"]
-    coded = images.where(F.col("diagnosis_code").isNotNull())
-    coded = materialize(coded.select("image_id", "diagnosis_code", "minio_path", *visit).distinct())
+    coded = images.where(F.col("diagnosis_code").isNotNull()).select("image_id", "diagnosis_code", "minio_path", *visit)
+    coded, size = materialize_measuring(coded.distinct(), F.count("*"))
     facts = union_all(
         [
             encounters.select(*visit, "period_start"),
             conditions.select(*visit, F.col("code").alias("diagnosis")),
             observations.select(*visit, F.col("code").alias("finding")),
         ]
-    )
-    visits = (
-        lookup(facts.dropna(subset=visit), coded.select(*visit).distinct(), visit, "left_semi")
-        .groupBy(*visit)
-        .agg(
-            F.min("period_start").alias("visit_start"),
-            F.collect_set("diagnosis").alias("diagnoses"),
-            F.sort_array(F.collect_set("finding")).alias("findings"),
-        )
+    ).dropna(subset=visit)
+    if size <= broadcast_limit:
+        imaged = F.broadcast(coded.select(F.xxhash64(*visit).alias("imaged_visit")))
+        facts = facts.join(imaged, F.xxhash64(*visit) == F.col("imaged_visit"), "left_semi")
+    visits = facts.groupBy(*visit).agg(
+        F.min("period_start").alias("visit_start"),
+        F.collect_set("diagnosis").alias("diagnoses"),
+        F.sort_array(F.collect_set("finding")).alias("findings"),
     )
     return lookup(coded, visits, visit).select(
         "image_id",

@@ -53,4 +53,4 @@ def without_reloaded_rows(rows: DataFrame, id_column: str) -> DataFrame:
     sources = sources.agg(F.min("file_source").alias("_oldest"), F.max("file_source").alias("_newest"))
     reloaded = materialize(sources.where(F.col("_oldest") < F.col("_newest")).drop("_oldest"))
     is_current = F.col("_newest").isNull() | (F.col("file_source") == F.col("_newest"))
-    return lookup(rows, reloaded, [id_column]).where(is_current).drop("_newest").distinct()
+    return lookup(rows.distinct(), reloaded, [id_column]).where(is_current).drop("_newest")

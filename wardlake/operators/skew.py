@@ -27,6 +27,8 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     Adaptive execution broadcasts ``per_key`` if it measures small, and otherwise splits hot keys over many tasks. It
     can only split a join whose two inputs are fresh shuffles, which a plain join against an aggregate by the same key
     is not. A null-safe join shuffles by keys of its own, and so always has the shape that can be split.
+
+    Hot keys are recognised by their compressed size, which hides exact copies. Remove those first where possible.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))

@@ -9,22 +9,24 @@ from wardlake.sources.scratch import output_folder
 
 _NAMESPACE_OF = {"patients": "clinical", "patient_embeddings": "modelling", "study_records": "research"}
 
-# A patient's gender is joined null-safely for the reason given in operators.skew.lookup.
+# Embeddings are summed per patient before the join, so a patient with very many of them is no hot key.
 _READMISSION_BY_SOURCE = """
 WITH genders AS (
-    SELECT patient_id, max_by(gender, file_source) AS gender
-    FROM clinical.patients WHERE patient_id IS NOT NULL GROUP BY patient_id
+    SELECT patient_id, max_by(gender, file_source) AS gender FROM clinical.patients GROUP BY patient_id
+), embedded AS (
+    SELECT patient_id, age_group, count(*) AS records, count(readmitted) AS labelled, sum(readmitted) AS readmitted
+    FROM modelling.patient_embeddings GROUP BY patient_id, age_group
 ), both_sources AS (
-    SELECT e.age_group, g.gender, e.readmitted, true AS embedded
-    FROM modelling.patient_embeddings e JOIN genders g ON e.patient_id <=> g.patient_id
+    SELECT age_group, gender, true AS is_embedded, records, labelled, readmitted
+    FROM embedded JOIN genders USING (patient_id)
     UNION ALL
-    SELECT age_group, gender, readmitted, false FROM research.study_records
+    SELECT age_group, gender, false, 1, int(readmitted IS NOT NULL), readmitted FROM research.study_records
 )
 SELECT age_group, gender,
-       count_if(embedded) AS embeddings,
-       count_if(NOT embedded) AS study_rows,
-       avg(readmitted) FILTER (WHERE embedded) AS embedding_rate,
-       avg(readmitted) FILTER (WHERE NOT embedded) AS study_rate
+       sum(if(is_embedded, records, 0)) AS embeddings,
+       sum(if(is_embedded, 0, records)) AS study_rows,
+       try_divide(sum(if(is_embedded, readmitted, 0)), sum(if(is_embedded, labelled, 0))) AS embedding_rate,
+       try_divide(sum(if(is_embedded, 0, readmitted)), sum(if(is_embedded, 0, labelled))) AS study_rate
 FROM both_sources GROUP BY age_group, gender
 """
 

@@ -1,5 +1,6 @@
 """Preferred session settings. They only affect speed and logging: every job gives the same rows in any session."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -27,13 +28,19 @@ def create_session(name: str = "wardlake", settings: Mapping[str, str] | None =
 
 
 def local_settings(cores: int, memory: str = "6g") -> dict[str, str]:
-    """Further settings for a session on one machine, where defaults meant for a cluster only add tasks."""
+    """Further settings for a session on one machine, where defaults meant for a cluster only add tasks and files."""
+    java_options = [f"-Xms{memory}", "-XX:+UseParallelGC", "-XX:MetaspaceSize=512m", "-XX:ReservedCodeCacheSize=512m"]
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a process for every local file it creates.
+        java_options += ["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=VFORK"]
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.defaultJavaOptions": f"-Xms{memory} -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        "spark.driver.defaultJavaOptions": " ".join(java_options),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
