@@ -42,4 +42,5 @@ def test_feedback_names_each_issue_once_in_a_fixed_order(spark):
         (6, "impossible_probability", "Start"),
         (7, "run_error", "ERROR stuck"),
         (8, "dead_state", "Lost"),
+        (9, "missing_code", "home-made 1"),
     ]

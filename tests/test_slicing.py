@@ -136,12 +136,13 @@ def test_mondrian_slicing_releases_diverse_buckets_with_their_correlated_columns
     records = [row | {"bucket_id": buckets[row["record_id"]][0] or "unplaced"} for row in records]
     released = rows_of(jobs.mondrian_slicing_release(spark, odd_data))
 
-    assert list(released[0]) == ["bucket_id", *correlation.ATTRIBUTES]
+    assert list(released[0]) == ["bucket_id", *correlation.ATTRIBUTES, "systolic_masked"]
     for group in (["medication_code", "primary_diagnosis_code"], ["age_group"], ["gender"], ["procedure_code"]):
         assert tally(released, "bucket_id", *group) == tally(records, "bucket_id", *group)
     for (bucket_id,) in tally(released, "bucket_id"):
         assert diversity(row for row in released if row["bucket_id"] == bucket_id) >= 4
-    surviving = tally(released, *released[0]) & tally(records, *released[0])
+    linked = ["bucket_id", *correlation.ATTRIBUTES]
+    surviving = tally(released, *linked) & tally(records, *linked)
     assert surviving.total() < len(records) / 4
 
 

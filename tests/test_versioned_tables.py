@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import failing_at_first_attempt, plan_of, rows_by, rows_of, values_of
-from wardlake.frames import local_rows
+from wardlake.frames import concurrently, local_rows
 from wardlake.schemas import Partitioning, TableSpec
-from wardlake.sources.commit_log import CommitConflict
+from wardlake.sources.commit_log import CommitConflict, Segment
 from wardlake.sources.namespace import Namespace
+from wardlake.sources.storage import Folder
 from wardlake.sources.versioned import rows_per_day
 
 NOTES = TableSpec("notes", {"id": "bigint", "day": "date", "text": "string"})
@@ -107,17 +108,32 @@ def test_retried_tasks_are_stored_and_counted_once(spark, namespace):
     assert table.row_count == 3
 
 
-def test_the_second_of_two_writers_is_refused_until_it_refreshes(spark, namespace):
+def test_the_second_of_two_writers_of_a_table_is_refused_and_can_try_again(spark, namespace):
     namespace.ensure(NOTES)
     other = reopened(namespace)
     namespace["notes"].append(notes(spark, 1))
-    with pytest.raises(CommitConflict):
+    with pytest.raises(CommitConflict, match="notes"):
         other["notes"].append(notes(spark, 2))
-    other.refresh()
+    assert reopened(namespace)["notes"].row_count == 1
     other["notes"].append(notes(spark, 2))
     assert values_of(other["notes"].read(), "id") == [1, 2]
 
 
+def test_writers_of_different_tables_lose_no_commit_and_a_long_log_opens_with_few_reads(spark, namespace, monkeypatch):
+    def write(name):
+        own = reopened(namespace)
+        table = own.ensure(TableSpec(name, NOTES.columns))
+        for number in range(50):
+            own.commit([table.change("append", [Segment(f"_write={number}", "all", 1, 1)])])
+
+    concurrently(spark, write, "abcd")
+    files_read, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: files_read.append(name) or read_text(folder, name))
+    fresh = reopened(namespace)
+    assert [fresh[name].row_count for name in "abcd"] == [50] * 4
+    assert len(files_read) == 2 + 4
+
+
 def test_schema_changes_rewrite_nothing_and_never_revive_a_dropped_column(spark, namespace, tmp_path):
     table = namespace.adopt(NOTES, notes(spark, 1))
     before = data_files(tmp_path)

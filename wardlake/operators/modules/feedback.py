@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.modules.structure import with_flaws
-from wardlake.operators.modules.trials import dead_states, error_lines
+from wardlake.operators.modules.trials import dead_states, error_lines, missing_codes
 
 
 def issues(files: DataFrame) -> DataFrame:
-    """Everything that the structural checks and the trial run hold against a draft, as a numbered list per file.
+    """What the structural checks and the trial run hold against a draft, as a numbered list per file.
 
-    ``subject`` names the state, the target or the error line. A draft is parsed once for all checks.
+    ``subject`` names the state, target, code or error line. A draft is parsed once for all checks.
     """
     whole_draft = F.array(F.lit(None).cast("string"))
     subjects = {
@@ -23,6 +23,7 @@ def issues(files: DataFrame) -> DataFrame:
         "impossible_probability": F.col("bad_probabilities"),
         "run_error": error_lines(),
         "dead_state": dead_states(F.col("states.key")),
+        "missing_code": missing_codes(F.col("states.value")),
     }
 
     def listed(problem: str, names: Column) -> Column:

@@ -15,13 +15,19 @@ def error_lines() -> Column:
 
 def dead_states(names: Column) -> Column:
     """Those of the state names that the run never entered, sorted; null without a run."""
-    entered = F.regexp_extract_all("run_stdout", F.lit(r"(?:\A|\n)STATE ([^\n]*)"))
-    return F.sort_array(F.array_except(names, entered))
+    return F.sort_array(F.array_except(names, _reported("STATE")))
+
+
+def missing_codes(states: Column) -> Column:
+    """The declared codes, as system and code, that the run never showed; null without a run."""
+    codes = F.flatten(F.transform(states, declared_codes))
+    declared = F.array_compact(F.transform(codes, lambda each: F.concat(each["code_system"], F.lit(" "), each["code"])))
+    return F.array_except(declared, _reported("CODE"))
 
 
 def run_reports(files: DataFrame, requested: int = TRIAL_PATIENTS) -> DataFrame:
     """Per trial run: its error lines, the patients it made, and the states it never entered."""
-    generated = F.regexp_count("run_stdout", F.lit(r"(?:\A|\n)PATIENT "))
+    generated = F.array_size(_reported("PATIENT"))
     return files.where(F.col("run_stdout").isNotNull()).select(
         "file_id",
         error_lines().alias("error_lines"),
@@ -53,3 +59,8 @@ def code_coverage(files: DataFrame) -> DataFrame:
         "states",
         F.when(F.col("was_run"), F.coalesce("count", F.lit(0))).cast("int").alias("times_seen"),
     )
+
+
+def _reported(keyword: str) -> Column:
+    """The rest of each output line that starts with a keyword."""
+    return F.regexp_extract_all("run_stdout", F.lit(rf"(?:\A|\n){keyword} ([^\n]*)"))

@@ -54,12 +54,11 @@ def release_by_age_group(
     Returns the release id.
     """
     groups = (("primary_diagnosis_code", "billing_cost"), ("medication_code",))
-    records = source.read().withColumnRenamed("age_group", "bucket_id")
+    records, secret = source.read().withColumnRenamed("age_group", "bucket_id"), _secret_of_snapshot(secret, source)
     diverse = bucket_diversity(records, l_value).where("diverse").selectExpr("bucket_id", "records AS bucket_size")
     released = lookup(records, materialize(diverse), ["bucket_id"], "inner")
-    noised = laplace_mechanism(released, "billing_cost", epsilon, sensitivity, _secret_of_snapshot(secret, source))
-    noised = noised.withColumn("billing_cost", F.col("billing_cost_dp"))
-    sliced = shuffle_groups(noised, groups, _secret_of_snapshot(secret, source))
+    noised = laplace_mechanism(released, "billing_cost", epsilon, sensitivity, secret)
+    sliced = shuffle_groups(noised.withColumn("billing_cost", F.col("billing_cost_dp")), groups, secret)
 
     provenance = Provenance.of(source, {"all": epsilon}, l_value, groups)
     return publish_release(namespace, sliced.withColumnRenamed("bucket_id", "age_group"), provenance, by="age_group")

@@ -27,6 +27,10 @@ def demographic_bucket() -> Column:
     return F.concat_ws("_", "age_group", "gender")
 
 
+def with_masked_pressure(records: DataFrame) -> DataFrame:
+    return records.withColumn("systolic_masked", interval_label(F.col("systolic_bp")))
+
+
 def bucket_diversity(records: DataFrame, l_value: int, sensitive: str = SENSITIVE) -> DataFrame:
     """Per ``bucket_id``: its ``records``, its ``distinct_values`` of the sensitive column, and if it is ``diverse``."""
     return (
@@ -94,9 +98,7 @@ def slice_by_demographics(records: DataFrame, l_value: int, secret: str, key: st
 
     If any bucket has fewer than ``l_value`` distinct diagnoses, all records share the fallback bucket.
     """
-    records = records.withColumns(
-        {"bucket_id": demographic_bucket(), "systolic_masked": interval_label(F.col("systolic_bp"))}
-    )
+    records = with_masked_pressure(records).withColumn("bucket_id", demographic_bucket())
     checks = bucket_diversity(records, l_value).agg(F.count_if(~F.col("diverse")), F.max("records"), F.sum("records"))
     lacking, largest, total = checks.first()
     if lacking:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wardlake import schemas
 from wardlake.frames import local_rows, union_all
 from wardlake.functions.clinical import GENDERS
-from wardlake.functions.numbers import interval_label
 from wardlake.operators.privacy import correlation, lineage, noise, releases, risk, slicing, utility
 from wardlake.operators.privacy.mondrian import mondrian
 from wardlake.operators.privacy.noise import release_secret
@@ -87,13 +86,13 @@ def slicing_utility(spark: SparkSession, data_dir: str, l_value: int = 3) -> Dat
     """How much of the dependence between every two released columns survives slicing within age group and gender."""
     records = _records(spark, data_dir)
     released = slicing.slice_by_demographics(records, l_value, release_secret(spark))
-    masked = records.withColumn("systolic_masked", interval_label(F.col("systolic_bp")))
-    return utility.dependence_kept(masked, released, slicing.FIXED_GROUPS)
+    return utility.dependence_kept(slicing.with_masked_pressure(records), released, slicing.FIXED_GROUPS)
 
 
 def mondrian_slicing_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract released by slicing, with column groups and buckets both chosen from the data."""
-    return releases.slice_by_mondrian(_records(spark, data_dir), release_secret(spark))
+    records = slicing.with_masked_pressure(_records(spark, data_dir))
+    return releases.slice_by_mondrian(records, release_secret(spark), (*correlation.ATTRIBUTES, "systolic_masked"))
 
 
 def laplace_release(

@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so they work on every URI that Spark itself can read and write."""
 
+import os
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -42,9 +44,18 @@ class Folder:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft = f".{uuid.uuid4().hex}.draft"
         self.write_text(draft, text)
-        if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
-            self._files.delete(self._path(draft), False)
-            raise FileExistsError(f"{self.uri}/{name}")
+        is_published = self._give_name(draft, name)
+        self._files.delete(self._path(draft), False)
+        if not is_published:
+            raise (FileExistsError if self.exists(name) else OSError)(f"could not create {self.uri}/{name}")
+
+    def _give_name(self, draft: str, name: str) -> bool:
+        if self.uri.startswith("file:"):
+            # A local rename would replace a file that another writer has just made, whereas a link refuses to.
+            with suppress(OSError):
+                os.link(*(self._path(each).toUri().getPath() for each in (draft, name)))
+                return True
+        return not self.exists(name) and self._files.rename(self._path(draft), self._path(name))
 
 
 class FreshFolder(Folder):

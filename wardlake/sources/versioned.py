@@ -54,7 +54,7 @@ class VersionedTable:
 
     @property
     def row_count(self) -> int:
-        return sum(segment.rows for segment in self.segments())
+        return self._state.row_count
 
     def history(self) -> list[Snapshot]:
         """Every snapshot, oldest first, those abandoned by a rollback included."""
