@@ -1,4 +1,6 @@
+import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
 
@@ -86,6 +88,37 @@ def test_a_member_of_another_shape_costs_nothing_but_itself(spark):
     assert filled["gender"] == "female"
 
 
+def test_randomly_misshapen_resources_flatten_as_in_plain_python(spark):
+    random = Random(11)
+
+    def misshapen(value):
+        """Deliberately corrupted: members are shuffled, and any object or array may be replaced by something else."""
+        if isinstance(value, dict | list) and random.random() < 0.15:
+            return random.choice(["text", "", 7, True, None, [], {}, ["text"], [[value]], {"inner": value}])
+        if isinstance(value, dict):
+            return {name: misshapen(value[name]) for name in random.sample(list(value), len(value))}
+        return [misshapen(each) for each in value] if isinstance(value, list) else value
+
+    def follow(value, path):
+        for step in path:
+            if step == "[]":
+                value = value[0] if isinstance(value, list) and value else None
+            else:
+                value = value.get(step) if isinstance(value, dict) else None
+        return value
+
+    bundles = [[misshapen(fhir.patient(3 * number + each)) for each in range(3)] for number in range(150)]
+    paths = {name: member.paths[0] for name, member in resources.PATIENT.members.items() if not member.convert}
+    patients = [each for bundle in bundles for each in bundle if follow(each, ["resourceType"]) == "Patient"]
+    flat = flatten(landed(spark, *(fhir.bundle(*bundle) for bundle in bundles)), resources.PATIENT)
+    rows = rows_by(flat, "patient_id")
+    assert len(rows) == len(patients)
+    for patient in patients:
+        for name, path in paths.items():
+            text, expected = rows[patient["id"]][name], follow(patient, path)
+            assert (text if isinstance(expected, str | None) else json.loads(text)) == expected
+
+
 def test_a_file_that_is_not_json_gives_nothing_not_even_before_the_cut(spark):
     whole = fhir.bundle(fhir.patient(1), fhir.patient(2))
     # Deliberately corrupted documents.

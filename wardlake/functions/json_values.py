@@ -3,7 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlake.functions.mappings import mapped
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TYPE_BY_FIRST_CHARACTER = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    **dict.fromkeys("tf", "boolean"),
+    **dict.fromkeys("-0123456789", "number"),
+}
 
 
 def is_valid_json(text: Column) -> Column:
@@ -25,13 +34,7 @@ def _is_one_value(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array`` or ``object``; null for an absent member and for JSON null."""
-    scalar = F.lower(F.schema_of_variant(value))
-    return (
-        F.when(as_object(value).isNotNull(), "object")
-        .when(value.try_cast("array<variant>").isNotNull(), "array")
-        .when(scalar.isin("string", "boolean"), scalar)
-        .when(scalar != "void", "number")
-    )
+    return mapped(F.substring(F.to_json(value), 1, 1), _TYPE_BY_FIRST_CHARACTER)
 
 
 def as_object(value: Column) -> Column:

@@ -8,6 +8,7 @@ block answers at its own optimum, which finishes a group of one block and starts
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -74,16 +75,37 @@ def with_margin(rows: DataFrame, classifiers: DataFrame, vector: str = "embeddin
     return lookup(rows, scorers, ["group"]).withColumn("margin", margin).drop("direction", "intercept")
 
 
-def _newton_pass(blocks: DataFrame, state: DataFrame) -> DataFrame:
+def _newton_pass(blocks: DataFrame, models: DataFrame) -> DataFrame:
+    """Move every model one step, with one scan of the blocks. Models that have no ``weights`` yet get their first."""
     terms = map_rows(
-        lookup(blocks, state, ["group"], "inner"),
+        lookup(blocks, models, ["group"], "inner"),
         _block_terms,
         "group string, model string, loss double, curvature array<double>, pull array<double>",
     )
     totals = terms.groupBy("group", "model").agg(
         F.count("*").alias("blocks"), F.sum("loss").alias("loss"), sum_arrays("curvature"), sum_arrays("pull")
     )
-    return map_rows(totals.join(state, ["group", "model"]), _next_weights, _STATE)
+    return map_rows(totals.join(models, ["group", "model"]), _next_weights, _STATE)
+
+
+class _Terms(NamedTuple):
+    """A loss and its quadratic approximation, whose least value is where ``curvature @ weights == pull``.
+
+    All three add up over rows, even if the rows were evaluated at different weights.
+    """
+
+    loss: float
+    curvature: np.ndarray
+    pull: np.ndarray
+
+
+class _Search(NamedTuple):
+    """The ``weights`` to try next, and the best ones so far."""
+
+    weights: np.ndarray
+    best_weights: np.ndarray | None = None
+    best_loss: float = np.inf
+    converged: bool = False
 
 
 def _standardiser(model: dict) -> np.ndarray:
@@ -91,8 +113,8 @@ def _standardiser(model: dict) -> np.ndarray:
     return np.stack(model["components"]).T / np.sqrt(np.where(model["variances"] > 0, model["variances"], np.inf))
 
 
-def _terms(features: np.ndarray, weights: np.ndarray, model: str) -> dict:
-    """The quadratic model of the loss at ``weights``. Features are signed by label, so margins should be positive."""
+def _terms(features: np.ndarray, weights: np.ndarray, model: str) -> _Terms:
+    """Features are signed by label, so a row is predicted right if its margin is positive."""
     margins = features @ weights
     if model == LOGISTIC:
         losses = np.logaddexp(0, -margins)
@@ -102,44 +124,43 @@ def _terms(features: np.ndarray, weights: np.ndarray, model: str) -> dict:
         slopes = np.maximum(1 - margins, 0)
         losses, bends = slopes**2 / 2, slopes > 0
     curvature = (features.T * bends) @ features
-    return {"loss": losses.sum(), "curvature": curvature.ravel(), "pull": curvature @ weights + slopes @ features}
+    return _Terms(losses.sum(), curvature.ravel(), curvature @ weights + slopes @ features)
 
 
-def _step(terms: dict, state: dict, rows: int) -> dict:
-    """One damped Newton step from ``terms`` taken at ``state``'s weights: if these made things worse, go half back."""
-    weights = state["weights"]
-    loss = terms["loss"] + _RIDGE * (weights @ weights) / 2
-    if loss > state["best_loss"]:
-        return state | {"weights": (weights + state["best_weights"]) / 2, "converged": False}
-    hessian = terms["curvature"].reshape(len(weights), -1) + _RIDGE * np.eye(len(weights))
-    target = np.linalg.solve(hessian, terms["pull"])
+def _step(search: _Search, terms: _Terms, rows: int) -> _Search:
+    """One damped Newton step. If the weights just tried made things worse, go half of the way back instead."""
+    weights = search.weights
+    loss = terms.loss + _RIDGE * (weights @ weights) / 2
+    if loss > search.best_loss:
+        return search._replace(weights=(weights + search.best_weights) / 2)
+    hessian = terms.curvature.reshape(len(weights), -1) + _RIDGE * np.eye(len(weights))
+    target = np.linalg.solve(hessian, terms.pull)
     gain = (target - weights) @ hessian @ (target - weights) / 2
-    return {"weights": target, "best_weights": weights, "best_loss": loss, "converged": gain < _TOLERANCE * rows}
-
-
-def _untrained(width: int) -> dict:
-    return {"weights": np.zeros(width), "best_loss": np.inf, "converged": False}
+    return _Search(target, weights, loss, converged=gain < _TOLERANCE * rows)
 
 
 def _block_terms(block: dict) -> dict:
+    """A block's terms at its model's weights, or at its own optimum while the model has none."""
     reduced = (matrix_of(block) - block["mean"]) @ _standardiser(block)
     features = np.column_stack([reduced, np.ones(len(reduced))]) * (2.0 * tags_of(block) - 1)[:, None]
     if "weights" in block:
-        return _terms(features, block["weights"], block["model"])
-    own = _untrained(features.shape[1])
+        return _terms(features, block["weights"], block["model"])._asdict()
+    search = _Search(np.zeros(features.shape[1]))
     for _ in range(_MAX_PASSES):
-        own = _step(_terms(features, own["weights"], block["model"]), own, len(features))
-        if own["converged"]:
+        search = _step(search, _terms(features, search.weights, block["model"]), len(features))
+        if search.converged:
             break
-    return _terms(features, own["weights"], block["model"])
+    return _terms(features, search.weights, block["model"])._asdict()
 
 
 def _next_weights(model: dict) -> dict:
+    """A model's next step from the summed terms of its blocks."""
+    terms = _Terms(*(model[name] for name in _Terms._fields))
     if "weights" in model:
-        state = _step(model, model, model["train_rows"])
+        search = _step(_Search(*(model[name] for name in _Search._fields)), terms, model["train_rows"])
     else:
         # The blocks answered at weights of their own, so their summed loss is not one that the model has reached.
-        state = _step(model, _untrained(len(model["pull"])), model["train_rows"])
-        state |= {"best_loss": np.inf, "converged": model["blocks"] == 1}
-    direction = _standardiser(model) @ state["weights"][:-1]
-    return state | {"direction": direction, "intercept": state["weights"][-1] - model["mean"] @ direction}
+        pooled = _step(_Search(np.zeros(len(terms.pull))), terms, model["train_rows"])
+        search = pooled._replace(best_loss=np.inf, converged=model["blocks"] == 1)
+    direction = _standardiser(model) @ search.weights[:-1]
+    return search._asdict() | {"direction": direction, "intercept": search.weights[-1] - model["mean"] @ direction}

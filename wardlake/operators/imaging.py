@@ -42,6 +42,7 @@ def mentioning(conditions: DataFrame, phrase: str, ignore_case: bool = False) ->
 
 
 def image_prompt(diagnosis: Column, prompts: Mapping[str, str] = PROMPTS_BY_TEXT) -> Column:
+    """The prompt for a diagnosis, compared exactly, or else the default one."""
     return F.coalesce(mapped(diagnosis, prompts), F.lit(DEFAULT_PROMPT))
 
 

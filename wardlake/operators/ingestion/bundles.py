@@ -19,7 +19,7 @@ _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def resource_schema(types: Sequence[ResourceType]) -> str:
-    """The struct that holds every member the types read. Leaves are text, and are converted when flattening."""
+    """The struct that holds every member the types read. Leaves are text; any other value there is kept as JSON."""
     tree = {"resourceType": {}}
     for path in (path for kind in types for member in kind.members.values() for path in member.paths):
         branch = tree
@@ -29,8 +29,11 @@ def resource_schema(types: Sequence[ResourceType]) -> str:
 
 
 def _sql_type(tree: dict) -> str:
+    if not tree:
+        return "string"
     if "[]" not in tree:
-        return f"struct<{','.join(f'`{name}`:{_sql_type(sub)}' for name, sub in tree.items())}>" if tree else "string"
+        fields = ",".join(f"`{name}`:{_sql_type(branch)}" for name, branch in tree.items())
+        return f"struct<{fields}>"
     if len(tree) > 1:
         raise ValueError("resource types that are read together disagree on whether a member is an array")
     return f"array<{_sql_type(tree['[]'])}>"
@@ -50,7 +53,7 @@ def bundle_entries(files: DataFrame, types: Sequence[ResourceType] = ()) -> Data
         .withColumn("texts", F.when(~_fits("typed"), _parse_bundle(document, "string")))
         .withColumn("readable", _fits("typed") | _fits("texts") | is_valid_json(F.col("content")))
     )
-    one_by_one = F.transform(_entries("texts"), lambda text: F.from_json(text, entry_type))
+    one_by_one = F.transform(_entries("texts"), lambda text: _parse_entry(text, entry_type))
     entries = F.when(_fits("typed"), _entries("typed")).when(_fits("texts"), one_by_one)
     file = ["file_path", "landing_date", "readable"]
     numbered = parsed.select(*file, F.posexplode_outer(entries).alias("entry_index", "entry"))
@@ -66,6 +69,11 @@ def _parse_bundle(document: Column, entry_type: str) -> Column:
     )
 
 
+def _parse_entry(text: Column, entry_type: str) -> Column:
+    """A cast from a variant loses only the misshapen members. A variant cannot repeat a member's name, though."""
+    return F.coalesce(F.try_parse_json(text).try_cast(entry_type), F.from_json(text, entry_type))
+
+
 def _fits(parsed: str) -> Column:
     return F.expr(f"{parsed}.misfit IS NULL AND {parsed}.complete <=> true AND array_size({parsed}.bundles) <=> 1")
 

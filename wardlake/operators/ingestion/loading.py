@@ -56,6 +56,7 @@ class Batch:
 
 
 def batch_report(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
+    """The outcome of a load, with one row per date and table."""
     return local_rows(
         spark,
         map(astuple, batches),

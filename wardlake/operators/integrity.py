@@ -25,6 +25,7 @@ _COPIES_PER_UPDATE = 65_536
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, repeated rows counted."""
     return union_all(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
     )

@@ -62,6 +62,7 @@ def targets_by_kind(state: Column) -> dict[str, Column]:
 
 
 def targets(state: Column) -> Column:
+    """The names that any of a state's transitions point to, repeats kept."""
     return F.concat(*targets_by_kind(state).values())
 
 

@@ -10,6 +10,7 @@ TRIAL_PATIENTS = 50
 
 
 def error_lines() -> Column:
+    """The run's messages that contain ``ERROR``, in order."""
     return F.filter(F.split(F.coalesce("run_stderr", F.lit("")), "\n"), lambda line: line.contains("ERROR"))
 
 

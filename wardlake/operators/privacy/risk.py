@@ -46,6 +46,7 @@ def with_class_size(records: DataFrame, quasi_identifiers: Sequence[str] = QUASI
 
 
 def linkage_risk(class_size: Column, high_below: int = 5, medium_below: int = 20) -> Column:
+    """The fewer records share a person's quasi-identifiers, the more easily outside knowledge singles them out."""
     return F.when(class_size < high_below, "high").when(class_size < medium_below, "medium").otherwise("low")
 
 

@@ -24,6 +24,7 @@ FIXED_GROUPS = (("systolic_masked", "primary_diagnosis_code"), ("medication_code
 
 
 def demographic_bucket() -> Column:
+    """A bucket id like ``40-49_female``, which leaves out whichever part is null."""
     return F.concat_ws("_", "age_group", "gender")
 
 

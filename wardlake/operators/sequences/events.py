@@ -83,4 +83,5 @@ def build_vocabulary(events: DataFrame, count_patients: bool = True) -> DataFram
 
 
 def mask_token(vocabulary: DataFrame) -> int:
+    """The id of ``[MASK]``, which is the vocabulary's last."""
     return vocabulary.agg(F.max("token_id")).first()[0]

@@ -48,6 +48,7 @@ def swapped(items: Column, swap: Column) -> Column:
 
 
 def stretch(items: Column, span: Column) -> Column:
+    """The items that a ``start``, counted from 0, and a ``length`` stand for."""
     return F.slice(items, span["start"] + 1, span["length"])
 
 

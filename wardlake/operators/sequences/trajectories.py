@@ -68,6 +68,7 @@ def succession_counts(trajectories: DataFrame) -> DataFrame:
 
 
 def padded(ids: Column, max_length: int = MAX_LENGTH) -> Column:
+    """Ids followed by as many zeros as the model has positions left."""
     return F.concat(ids, F.array_repeat(F.lit(0), max_length - F.size(ids)))
 
 

@@ -34,6 +34,7 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset under its declared schema, or the current snapshot of the namespace's table of that name."""
     if table := _stored_table(spark, data_dir, name):
         return table.read()
     return spark.read.schema(DATASETS[name].ddl).parquet(dataset_path(data_dir, name))

@@ -1,5 +1,6 @@
 """A namespace: versioned tables that share a folder and a commit log, and their names in Spark's catalog."""
 
+import hashlib
 from collections.abc import Iterable
 from itertools import chain
 
@@ -53,6 +54,7 @@ class Namespace:
         return [spec.name for spec in missing]
 
     def ensure(self, spec: TableSpec) -> VersionedTable:
+        """The table, created empty if it is missing. An existing one keeps its own schema and layout."""
         self.create_missing([spec])
         return self[spec.name]
 
@@ -91,10 +93,13 @@ def open_namespace(spark: SparkSession, warehouse: str | None = None, name: str
 
 
 def register_view(spark: SparkSession, namespace: str, name: str, query: str, location: str) -> str:
-    """Give a query a qualified name, replacing an earlier one.
+    """Give a query a qualified name, replacing a different earlier one.
 
     The catalog holds only views, and ``location`` is an empty folder, so dropping a namespace cannot delete data.
     """
+    view, version = f"`{namespace}`.`{name}`", hashlib.sha256(query.encode()).hexdigest()
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {location!r}")
-    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {query}")
+    # Creating a view lists all the files behind it, which one that is up to date is spared.
+    if not spark.catalog.tableExists(view) or spark.catalog.getTable(view).description != version:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{version}' AS {query}")
     return f"{namespace}.{name}"

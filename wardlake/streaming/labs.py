@@ -31,6 +31,7 @@ LATEST_LABS = TableSpec(
 
 
 def upsert_results(table: VersionedTable, results: DataFrame) -> None:
+    """Take in a micro-batch of ``numeric_results``, and merge the table if that has become worthwhile."""
     table.append(_latest_per_test(results))
     merged, *appended = [segment.rows for segment in table.segments()] or [0]
     if sum(appended) > merged:
