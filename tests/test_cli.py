@@ -1,9 +1,10 @@
 import json
+from collections import Counter
 
 import pytest
 
 from tests import fhir
-from tests.support import dataset_rows, settings, values_of
+from tests.support import settings, values_of
 from wardlake import cli
 from wardlake.operators.privacy.noise import SECRET_SETTING
 from wardlake.sources.datasets import dataset_path
@@ -41,7 +42,7 @@ def test_a_week_of_operations(spark, wardlake, tmp_path, capsys):
 
 
 def test_validation_names_the_failed_rules_of_every_table(wardlake, odd_data, capsys):
-    assert wardlake("run", "table_history", "--data", odd_data) == 0
+    assert wardlake("run", "table_history", "--data", odd_data, "--store") == 0
     capsys.readouterr()
     assert wardlake("validate") == 1
     printed = capsys.readouterr().out
@@ -63,12 +64,24 @@ def test_a_job_takes_its_parameters_from_the_command_line(spark, wardlake, odd_d
     assert (noised.columns[-1], noised.first().noise_scale) == ("billing_cost_dp", 400)
 
 
-def test_an_extract_is_sliced_only_under_a_secret(spark, wardlake, odd_data, tmp_path):
-    command = ["slice-extract", dataset_path(odd_data, "study_records"), "-l", 2, "--save", tmp_path / "sliced"]
-    with settings(spark, {SECRET_SETTING: ""}):
-        assert wardlake(*command) == 1
-    assert wardlake(*command) == 0
-    assert spark.read.parquet(str(tmp_path / "sliced")).count() == len(dataset_rows(odd_data, "study_records"))
+def test_slicing_is_repeatable_only_under_a_configured_secret(spark, wardlake, odd_data, tmp_path):
+    def sliced(name, secret):
+        with settings(spark, {SECRET_SETTING: secret}):
+            wardlake("slice-extract", dataset_path(odd_data, "study_records"), "-l", 2, "--save", tmp_path / name)
+        return Counter(spark.read.parquet(str(tmp_path / name)).collect())
+
+    assert sliced("a", "made-up secret") == sliced("b", "made-up secret")
+    assert sliced("c", "") != sliced("d", "")
+
+
+def test_imported_datasets_serve_the_jobs(wardlake, odd_data, tmp_path, capsys):
+    assert wardlake("import-dataset", "knowledge_edges", dataset_path(odd_data, "knowledge_edges")) == 0
+    assert wardlake("register-images", dataset_path(odd_data, "retinal_images")) == 0
+    assert wardlake("run", "image_dataset_split", "--data", tmp_path / "warehouse/raw_landing") == 0
+    assert wardlake("sql", "SELECT DISTINCT relation FROM raw_landing.knowledge_edges") == 0
+    printed = capsys.readouterr().out
+    assert "images/59.png" in printed
+    assert "interacts_with" in printed
 
 
 def test_a_folder_of_modules_passes_only_if_every_one_is_valid(wardlake, tmp_path):

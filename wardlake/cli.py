@@ -4,13 +4,14 @@ import argparse
 import inspect
 import json
 import logging
+import secrets
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators import integrity, maintenance, quality
+from wardlake.operators import imaging, integrity, maintenance, quality
 from wardlake.operators.ingestion import loading
 from wardlake.operators.ingestion.bundles import resource_counts
 from wardlake.operators.ingestion.resources import CLINICAL_TYPES, MEDICATION_REQUEST, ResourceType
@@ -18,8 +19,9 @@ from wardlake.operators.modules.structure import validate_modules
 from wardlake.operators.privacy import lineage, noise, slicing
 from wardlake.plans import all_jobs
 from wardlake.schemas import CLINICAL_TABLES
-from wardlake.session import create_session
+from wardlake.session import create_session, local_settings
 from wardlake.sources import files
+from wardlake.sources.datasets import DATASETS
 from wardlake.sources.namespace import PROTECTED, RAW, Namespace
 from wardlake.sources.scratch import materialize
 from wardlake.sources.versioned import day_label
@@ -72,6 +74,17 @@ def catch_up(spark: SparkSession, arguments: Arguments) -> None:
     _show(verdicts.groupBy("landing_date", "quarantined").count().orderBy("landing_date", ascending=False))
 
 
+def import_dataset(spark: SparkSession, arguments: Arguments) -> None:
+    """Make a Parquet dataset, such as the knowledge graph, the next snapshot of the table of its name."""
+    rows = spark.read.schema(DATASETS[arguments.table].ddl).parquet(arguments.input)
+    _namespace(spark, arguments).save(arguments.table, rows)
+
+
+def register_images(spark: SparkSession, arguments: Arguments) -> None:
+    """Append the metadata of those retinal images in a Parquet delivery that are not registered yet."""
+    imaging.register_images(_namespace(spark, arguments), spark.read.parquet(arguments.input))
+
+
 def validate(spark: SparkSession, arguments: Arguments) -> bool:
     """Check the five stored tables against their quality rules."""
     namespace = _namespace(spark, arguments)
@@ -110,13 +123,10 @@ def sql(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(spark.sql(arguments.query), arguments)
 
 
-def slice_extract(spark: SparkSession, arguments: Arguments) -> bool | None:
+def slice_extract(spark: SparkSession, arguments: Arguments) -> None:
     """Release a Parquet extract by l-diverse slicing."""
-    if not (secret := spark.conf.get(noise.SECRET_SETTING, None)):
-        logger.error("set %s before making a release", noise.SECRET_SETTING)
-        return True
-    records = spark.read.parquet(arguments.input)
-    return _deliver(slicing.slice_by_demographics(records, arguments.l, secret, arguments.key), arguments)
+    records, secret = spark.read.parquet(arguments.input), noise.release_secret(spark)
+    _deliver(slicing.slice_by_demographics(records, arguments.l, secret, arguments.key), arguments)
 
 
 def releases(spark: SparkSession, arguments: Arguments) -> None:
@@ -147,8 +157,8 @@ def check_modules(spark: SparkSession, arguments: Arguments) -> bool:
 def run(spark: SparkSession, arguments: Arguments) -> None:
     """Run one of the ready-made jobs over a folder of datasets or over a namespace."""
     job, options = all_jobs()[arguments.job], dict(arguments.options)
-    if "output_dir" in inspect.signature(job).parameters:
-        options.setdefault("output_dir", _warehouse(spark, arguments))
+    if arguments.store and "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = _warehouse(spark, arguments)
     _deliver(job(spark, arguments.data, **options), arguments)
 
 
@@ -156,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description="A clinical lakehouse on PySpark.")
     parser.add_argument("--warehouse", help="folder or URI of the tables (default: spark.sql.warehouse.dir)")
     parser.add_argument("--namespace", default=RAW, help="(default: %(default)s)")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run with settings suited to a single machine")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def argument(name: str, **settings: object) -> argparse.ArgumentParser:
@@ -184,6 +195,8 @@ def build_parser() -> argparse.ArgumentParser:
         argument("--json-lines", action="store_true", help="each line of a file is a bundle"),
     )
     command(catch_up, root, medications)
+    command(import_dataset, argument("table", choices=sorted(DATASETS)), argument("input"))
+    command(register_images, argument("input"))
     command(validate)
     command(history, argument("tables", nargs="*", default=_CLINICAL_NAMES))
     command(rollback, argument("table"), argument("--snapshot", required=True, type=int))
@@ -205,6 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
         argument("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s"),
         argument("options", nargs="*", type=_job_option, metavar="NAME=VALUE", help="further arguments of the job"),
         argument("--data", required=True, help="a folder of <name>.parquet datasets, or <warehouse>/<namespace>"),
+        argument("--store", action="store_true", help="let the job write to the warehouse instead of scratch space"),
         save,
     )
     return parser
@@ -213,7 +227,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return 1 if arguments.action(SparkSession.getActiveSession() or create_session(), arguments) else 0
+    settings = local_settings(arguments.local) if arguments.local else {}
+    spark = SparkSession.getActiveSession() or create_session(settings=settings)
+    if not spark.conf.get(noise.SECRET_SETTING, None):
+        # A release from here may well be passed on, so it never gets the public secret of trial runs.
+        spark.conf.set(noise.SECRET_SETTING, secrets.token_hex())
+    return 1 if arguments.action(spark, arguments) else 0
 
 
 def _calendar_date(text: str) -> date:

@@ -28,10 +28,17 @@ def sound_vectors(embeddings: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def at_levels(rows: DataFrame, levels: Sequence[int] = ALL_LEVELS) -> DataFrame:
     """Each row once per level, with its ``group`` there: the first so many dimensions as a JSON array."""
+    # Level 0 alone reads no dimension. Its group must not be a constant, or joins on it would lose their key.
     values = F.slice(F.array(*DIMENSIONS), 1, F.col("level")) if any(levels) else F.array_repeat(F.lit(""), "level")
     return rows.withColumn("level", F.explode(F.lit(list(levels)))).withColumn("group", F.to_json(values))
 
 
+def rolled_up(finest: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Like ``at_levels``, for anything that already has its ``group`` at the finest level, such as packed blocks."""
+    values = F.from_json("group", "array<string>")
+    return finest.withColumn("group", F.explode(F.array(*(F.to_json(F.slice(values, 1, level)) for level in levels))))
+
+
 def group_columns() -> list[Column]:
     """``level`` and the three dimensions that a ``group`` stands for; those it does not use are null."""
     values = F.from_json("group", "array<string>")

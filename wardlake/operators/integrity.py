@@ -103,7 +103,9 @@ def _delimited(value: Column) -> Column:
 
 
 def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
+    """Digest each prefix of a partition that is sorted by hash."""
+    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch] for batch in batches)
+    hashes = chain.from_iterable(zip(*each, strict=True) for each in columns)
     digests = []
     for prefix, run in groupby(hashes, itemgetter(0)):
         digest, row_count = hashlib.sha256(), 0

@@ -2,10 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.frames import union_all
 from wardlake.functions.clinical import REPORT_DATE
 from wardlake.functions.times import day_number, hours_between
 from wardlake.operators.skew import lookup, with_preceding
@@ -115,40 +114,50 @@ def interacting_exposures(medications: DataFrame, edges: DataFrame, open_until:
     links = relation(edges, "interacts_with").where(F.col("code") != F.col("target"))
     links = links.unionByName(links.toDF("target", "code", "weight"))
     links = links.groupBy("code", "target").agg(F.max("weight").alias("severity"))
-    exposures = materialize(
+    exposures = (
         medications.dropna(subset=["patient_id", "code", "started_at"])
         .groupBy("patient_id", "code", "started_at")
         .agg(F.coalesce(F.max("ended_at"), F.lit(open_until).cast("timestamp_ntz")).alias("ended_at"))
         .where(F.col("started_at") < F.col("ended_at"))
     )
+    at_risk = materialize(lookup(exposures, _partners_taken(medications, links), ["patient_id", "code"], "inner"))
 
-    drug = ["patient_id", "target"]
-    taken = exposures.withColumnRenamed("code", "target")
-    probes = lookup(exposures.join(links, "code"), taken.select(*drug).distinct(), drug, "left_semi")
-    probe_kind = F.when(F.col("code") < F.col("target"), _PROBE_BY_SMALLER_CODE).otherwise(_PROBE_BY_GREATER_CODE)
-    start_and_end = F.stack(F.lit(2), "started_at", F.lit(_START), "ended_at", F.lit(_END)).alias("time", "kind")
-    timelines = union_all(
-        [
-            probes.withColumnRenamed("started_at", "time").withColumn("kind", probe_kind),
-            taken.select(*drug, "ended_at", start_and_end),
-        ]
-    )
-    kind = F.col("kind")
+    def moment(drug: Column, time: str, kind: Column | int) -> Column:
+        return F.struct(drug.alias("target"), F.col(time).alias("time"), F.lit(kind).alias("kind"))
+
+    def probe(partner: Column) -> Column:
+        kind = F.when(F.col("code") < partner, _PROBE_BY_SMALLER_CODE).otherwise(_PROBE_BY_GREATER_CODE)
+        return moment(partner, "started_at", kind)
+
+    own_moments = F.array(moment(F.col("code"), "started_at", _START), moment(F.col("code"), "ended_at", _END))
+    timelines = at_risk.select("*", F.inline(F.concat(own_moments, F.transform("partners", probe)))).drop("partners")
+    is_start, is_end = F.col("kind") == _START, F.col("kind") == _END
     swept = with_preceding(
         timelines,
-        drug,
+        ["patient_id", "target"],
         day_number(F.col("time")),
         ["time", "kind"],
-        running=(F.sum, F.when(kind == _START, 1).when(kind == _END, -1)),
-        running_until=(F.max, F.when(kind == _START, F.col("ended_at"))),
+        running=(F.sum, F.when(is_start, 1).when(is_end, -1)),
+        running_until=(F.max, F.when(is_start, F.col("ended_at"))),
     )
-    return (
-        swept.where(~kind.isin(_START, _END) & (F.col("running") > 0))
+    overlaps = (
+        swept.where(~is_start & ~is_end & (F.col("running") > 0))
         .groupBy("patient_id", F.least("code", "target").alias("code_a"), F.greatest("code", "target").alias("code_b"))
         .agg(
             F.sum("running").alias("overlap_count"),
             F.min("time").alias("first_overlap"),
             F.max(hours_between(F.col("time"), F.least("ended_at", "running_until"))).alias("longest_hours"),
-            F.max("severity").alias("severity"),
         )
     )
+    return lookup(overlaps, links.toDF("code_a", "code_b", "severity"), ["code_a", "code_b"])
+
+
+def _partners_taken(medications: DataFrame, links: DataFrame) -> DataFrame:
+    """Per patient and drug, the interacting ``partners`` that they ever took. No list is longer than the formulary."""
+    partners = links.groupBy("code").agg(F.collect_list("target").alias("partners"))
+    drugs = medications.groupBy("patient_id").agg(F.collect_set("code").alias("drugs"))
+    return (
+        lookup(drugs.withColumn("code", F.explode("drugs")), partners, ["code"], "inner")
+        .select("patient_id", "code", F.array_intersect("partners", "drugs").alias("partners"))
+        .where(F.size("partners") > 0)
+    )

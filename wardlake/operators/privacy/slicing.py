@@ -100,9 +100,11 @@ def slice_by_demographics(records: DataFrame, l_value: int, secret: str, key: st
     If any bucket has fewer than ``l_value`` distinct diagnoses, all records share the fallback bucket.
     """
     records = with_masked_pressure(records).withColumn("bucket_id", demographic_bucket())
-    checks = bucket_diversity(records, l_value).agg(F.count_if(~F.col("diverse")), F.max("records"), F.sum("records"))
-    lacking, largest, total = checks.first()
+    verdicts = F.count_if("diverse"), F.count_if(~F.col("diverse")), F.max("records"), F.sum("records")
+    diverse, lacking, largest, total = bucket_diversity(records, l_value).agg(*verdicts).first()
     if lacking:
         logger.info("%d buckets are not %d-diverse, so all records fall back to one bucket", lacking, l_value)
         records, largest = records.withColumn("bucket_id", F.lit(FALLBACK_BUCKET)), total
+        if not diverse and not bucket_diversity(records, l_value).first().diverse:
+            logger.warning("even all records together are not %d-diverse, so do not release them", l_value)
     return shuffle_groups(records.withColumn("bucket_size", F.lit(largest or 0)), FIXED_GROUPS, secret, key)

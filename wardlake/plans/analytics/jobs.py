@@ -1,7 +1,10 @@
 """Reports and labels over the clinical datasets."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.functions.clinical import REPORT_DATE
 from wardlake.operators.analytics import cohorts, estimates, paging, patients, stays
 from wardlake.sources.datasets import DATASETS, dataset_query, read_clinical_datasets, read_dataset, read_datasets
 from wardlake.sources.namespace import DERIVED, open_namespace, register_view
@@ -31,9 +34,9 @@ FROM both_sources GROUP BY age_group, gender
 """
 
 
-def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's age, age group, record counts, and first and last visit."""
-    return patients.summarise_patients(*read_clinical_datasets(spark, data_dir).values())
+def patient_summary(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) -> DataFrame:
+    """Each patient's age and age group ``on`` a day, record counts, and first and last visit."""
+    return patients.summarise_patients(*read_clinical_datasets(spark, data_dir).values(), on)
 
 
 def lab_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,9 @@ def lab_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.latest_results(read_dataset(spark, data_dir, "observations"))
 
 
-def analytic_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def analytic_base(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, on: date = REPORT_DATE
+) -> DataFrame:
     """Derive and store the per-patient table that slicing takes as input."""
     tables = read_clinical_datasets(spark, data_dir)
     base = patients.slicing_input(
@@ -50,6 +55,7 @@ def analytic_base(spark: SparkSession, data_dir: str, output_dir: str | None = N
         patients.dated_diagnoses(tables["conditions"], tables["encounters"]),
         read_dataset(spark, data_dir, "medications"),
         tables["clinical_procedures"],
+        on,
     )
     return open_namespace(spark, output_dir, DERIVED).save("analytic_base", base)
 
@@ -71,19 +77,19 @@ def domain_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.domain_correlations(*read_datasets(spark, data_dir, "patients", "conditions", "knowledge_edges"))
 
 
-def prolonged_stay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each inpatient stay lasted more than a week."""
-    return stays.label_prolonged(stays.inpatient_stays(read_dataset(spark, data_dir, "encounters")))
+def prolonged_stay_labels(spark: SparkSession, data_dir: str, days: float = 7) -> DataFrame:
+    """A prediction target: whether each inpatient stay lasted more than ``days``."""
+    return stays.label_prolonged(stays.inpatient_stays(read_dataset(spark, data_dir, "encounters")), days)
 
 
-def readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each inpatient stay was followed by another within 30 days of discharge."""
-    return stays.label_readmissions(stays.inpatient_stays(read_dataset(spark, data_dir, "encounters")))
+def readmission_labels(spark: SparkSession, data_dir: str, days: float = 30) -> DataFrame:
+    """A prediction target: whether each inpatient stay was followed by another within ``days`` of discharge."""
+    return stays.label_readmissions(stays.inpatient_stays(read_dataset(spark, data_dir, "encounters")), days)
 
 
-def result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations cut into pages of 500 ids, each with the cursor to fetch it by."""
-    return paging.page_index(read_dataset(spark, data_dir, "observations"), "observation_id")
+def result_pages(spark: SparkSession, data_dir: str, page_size: int = paging.PAGE_SIZE) -> DataFrame:
+    """The observations cut into pages of ids, each with the cursor that ``paging.fetch_page`` finds it by."""
+    return paging.page_index(read_dataset(spark, data_dir, "observations"), "observation_id", page_size)
 
 
 def cross_catalog_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Statistics and classifiers over the dataset ``patient_embeddings``, at every level of its hierarchy."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake import schemas
+from wardlake.functions.clinical import REPORT_DATE
 from wardlake.functions.numbers import sigmoid
 from wardlake.operators.embeddings import classification, components, hierarchy
 from wardlake.operators.embeddings.attribution import leading_groups
@@ -19,10 +22,12 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.sound_vectors(read_dataset(spark, data_dir, "patient_embeddings"))
 
 
-def embedding_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def embedding_dimensions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, on: date = REPORT_DATE
+) -> DataFrame:
     """Store every embedding partitioned by its patient's current age group, diagnosis category and medication class."""
     inputs = read_datasets(spark, data_dir, "patient_embeddings", "patients", "conditions", "medications")
-    refiled = materialize(hierarchy.refile(*inputs))
+    refiled = materialize(hierarchy.refile(*inputs, on))
     open_namespace(spark, output_dir, EMBEDDINGS).ensure(schemas.PATIENT_EMBEDDINGS).overwrite(refiled)
     return refiled.select("embedding_id", "patient_id", *hierarchy.DIMENSIONS, "moved")
 
@@ -55,7 +60,8 @@ def pca_global(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def pca_local(spark: SparkSession, data_dir: str, count: int = 4, min_rows: int = 10) -> DataFrame:
     """Embeddings reduced by the principal components of their own group, at each of the three finer levels."""
-    blocks = pack(hierarchy.at_levels(_vectors(spark, data_dir), [1, 2, 3]), "embedding", "embedding_id")
+    finest = pack(hierarchy.at_levels(_vectors(spark, data_dir), [3]), "embedding", "embedding_id")
+    blocks = hierarchy.rolled_up(materialize(finest), [1, 2, 3])
     fitted = components.principal_components(components.moments(blocks).where(F.col("rows") >= min_rows), count)
     return components.project(blocks, materialize(fitted)).selectExpr(
         "json_array_length(group) AS level", "tag AS embedding_id", "group_size", "projection", "explained_share"

@@ -7,10 +7,10 @@ from wardlake.operators.integrity import object_digests
 from wardlake.sources.datasets import read_dataset, read_datasets
 
 
-def retinopathy_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def retinopathy_conditions(spark: SparkSession, data_dir: str, ignore_case: bool = False) -> DataFrame:
     """The diagnoses that mention retinopathy, with their patients."""
     conditions = read_dataset(spark, data_dir, "conditions")
-    return imaging.mentioning(conditions, "retinopathy").select("patient_id", "condition_text")
+    return imaging.mentioning(conditions, "retinopathy", ignore_case).select("patient_id", "condition_text")
 
 
 def retinal_image_requests(spark: SparkSession, data_dir: str) -> DataFrame:

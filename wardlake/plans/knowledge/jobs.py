@@ -1,8 +1,11 @@
 """Hierarchies and clinical rules of the dataset ``knowledge_edges``, applied to the clinical datasets."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.frames import union_all
+from wardlake.functions.clinical import REPORT_DATE
 from wardlake.operators import knowledge
 from wardlake.operators.analytics.patients import dated_diagnoses
 from wardlake.sources.datasets import read_dataset, read_datasets
@@ -26,6 +29,6 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return knowledge.unjustified_procedures(procedures, diagnoses, edges)
 
 
-def drug_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patients who were exposed to two interacting drugs at the same time."""
-    return knowledge.interacting_exposures(*read_datasets(spark, data_dir, "medications", "knowledge_edges"))
+def drug_interactions(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) -> DataFrame:
+    """The patients who took two interacting drugs at the same time. Running prescriptions count until ``on``."""
+    return knowledge.interacting_exposures(*read_datasets(spark, data_dir, "medications", "knowledge_edges"), on)

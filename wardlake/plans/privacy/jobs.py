@@ -29,9 +29,9 @@ def _bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(spark, data_dir).withColumn("bucket_id", slicing.demographic_bucket())
 
 
-def k_anonymity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records could be singled out by age group, gender and zip code, for k of 2, 5 and 10."""
-    return risk.k_anonymity(_records(spark, data_dir))
+def k_anonymity_check(spark: SparkSession, data_dir: str, k_values: Sequence[int] = (2, 5, 10)) -> DataFrame:
+    """How many records could be singled out by age group, gender and zip code, for each k."""
+    return risk.k_anonymity(_records(spark, data_dir), k_values)
 
 
 def l_diversity_check(spark: SparkSession, data_dir: str, l_value: int = 5) -> DataFrame:
@@ -68,9 +68,9 @@ def column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_rows(spark, members, "column_name string, group_number int, weakest_link double")
 
 
-def mondrian_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def mondrian_buckets(spark: SparkSession, data_dir: str, k: int = 5, l_value: int = 4) -> DataFrame:
     """Small, diverse buckets of records, made by recursive median cuts on age, blood pressure and cost."""
-    return mondrian(_records(spark, data_dir))
+    return mondrian(_records(spark, data_dir), k=k, l_value=l_value)
 
 
 def slicing_release(spark: SparkSession, data_dir: str, l_values: Sequence[int] = (3, 5)) -> DataFrame:

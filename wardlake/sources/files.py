@@ -70,7 +70,7 @@ def _filled_and_empty_files(
     spark: SparkSession, folder: str, missing_ok: bool, **options: object
 ) -> tuple[DataFrame, DataFrame]:
     """Spark lists empty files but leaves them out of a scan, so they are the difference. That reads no content."""
-    folders = [] if missing_ok and not Folder(spark, folder).matches_anything() else [folder]
+    folders = Folder(spark, folder).matches() if missing_ok else [folder]
     scan = spark.read.format("binaryFile").schema(_BINARY_FILE).options(**options).load(folders)
     uris = listed_files(scan)
     filled = in_fewer_tasks(scan.select(_own_path(), "content"), len(uris))

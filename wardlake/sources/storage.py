@@ -22,9 +22,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
-    def matches_anything(self) -> bool:
-        """Like ``exists``, for a location that may hold wildcards."""
-        return bool(self._files.globStatus(self._path("")))
+    def matches(self) -> list[str]:
+        """The URIs of what exists at this location, which may hold wildcards."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path("")) or ()]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
