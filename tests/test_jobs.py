@@ -52,6 +52,7 @@ def runs(spark, request):
 @pytest.mark.parametrize("data", ["odd_data", "sample"])
 def test_job_agrees_with_its_sql(runs, request, name, data):
     rows, plan = runs[name, data].result()
+    assert len(rows)
     assert_same_rows(rows, run_sql(load_sql(inspect.getmodule(JOBS[name]), name), request.getfixturevalue(data)))
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 

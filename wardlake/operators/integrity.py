@@ -63,7 +63,7 @@ def dangling_keys(tables: Mapping[str, DataFrame], links: Mapping[str, Mapping[s
 def object_digests(objects: DataFrame) -> DataFrame:
     """Replace ``content`` by its ``byte_count`` and ``sha256``, and count the distinct objects that are ``copies``.
 
-    The bytes are hashed where they are read and never shuffled.
+    The bytes are hashed where they are read and never shuffled, and only hashes that repeat are joined back.
     """
     hashed = (
         objects.where(F.col("content").isNotNull())
@@ -72,7 +72,8 @@ def object_digests(objects: DataFrame) -> DataFrame:
         .distinct()
     )
     hashed = materialize(hashed)
-    return lookup(hashed, hashed.groupBy("sha256").agg(F.count("*").alias("copies")), ["sha256"])
+    repeated = hashed.groupBy("sha256").agg(F.count("*").alias("copies")).where("copies > 1")
+    return lookup(hashed, repeated, ["sha256"]).fillna({"copies": 1})
 
 
 def table_digest(rows: DataFrame) -> DataFrame:

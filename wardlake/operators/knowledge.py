@@ -56,7 +56,9 @@ def ancestors(edges: DataFrame) -> DataFrame:
 def concept_counts(coded: DataFrame, edges: DataFrame) -> DataFrame:
     """Per concept, the distinct ``patients`` and ``codes`` under it and the patients coded with the concept itself."""
     lineages = ancestors(edges).groupBy("code").agg(F.collect_list("ancestor").alias("ancestors"))
-    pairs = coded.select("patient_id", "code").dropna().distinct()
+    # A patient has each code at most once. With those gathered, their concepts are told apart without a shuffle.
+    per_patient = coded.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
+    pairs = per_patient.agg(F.collect_set("code").alias("codes")).select("patient_id", F.explode("codes").alias("code"))
     concepts = F.concat(F.array("code"), F.coalesce("ancestors", F.array()))
 
     by_code = (
@@ -68,9 +70,8 @@ def concept_counts(coded: DataFrame, edges: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("code") == F.col("concept"), F.col("patients")).otherwise(0)).alias("direct_patients"),
         )
     )
-    # A patient has at most one pair per code. Gathering pairs first lets their ancestors be told apart unshuffled.
     by_patient = (
-        lookup(pairs.repartition("patient_id"), lineages, ["code"])
+        lookup(pairs, lineages, ["code"])
         .select("patient_id", F.explode(concepts).alias("concept"))
         .groupBy("concept")
         .agg(F.count_distinct("patient_id").alias("patients"))

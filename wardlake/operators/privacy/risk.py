@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import finite
 from wardlake.operators.skew import clamped_to_middle, lookup
+from wardlake.sources.scratch import materialize
 
 QUASI_IDENTIFIERS = ("age_group", "gender", "address_zip")
 
@@ -42,7 +43,8 @@ def k_anonymity(
 
 
 def with_class_size(records: DataFrame, quasi_identifiers: Sequence[str] = QUASI_IDENTIFIERS) -> DataFrame:
-    return lookup(records, class_sizes(records, quasi_identifiers), quasi_identifiers)
+    """Add each record's ``class_size``. Storing the classes first lets Spark see if they are few enough to send."""
+    return lookup(records, materialize(class_sizes(records, quasi_identifiers)), quasi_identifiers)
 
 
 def linkage_risk(class_size: Column, high_below: int = 5, medium_below: int = 20) -> Column:

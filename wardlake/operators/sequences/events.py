@@ -32,14 +32,14 @@ def visits(events: DataFrame) -> DataFrame:
     days = events.groupBy("patient_id", F.col("event_time").cast("date").alias("visit_date")).agg(
         F.sort_array(F.collect_set(F.struct("event_time", "code")))["code"].alias("codes")
     )
+    # Only the days' sizes are gathered by patient. The codes stay where their day was put together.
+    sizes = days.select("patient_id", "visit_date", F.size("codes").alias("size"))
     so_far = Window.partitionBy("patient_id").orderBy("visit_date").rowsBetween(Window.unboundedPreceding, 0)
-    return days.select(
-        "patient_id",
-        F.row_number().over(so_far).alias("visit_number"),
-        "visit_date",
-        (F.sum(F.size("codes")).over(so_far) - F.size("codes")).alias("first_position"),
-        "codes",
+    places = sizes.withColumns(
+        {"visit_number": F.row_number().over(so_far), "first_position": F.sum("size").over(so_far) - F.col("size")}
     )
+    numbered = days.join(places, ["patient_id", "visit_date"], "left")
+    return numbered.select("patient_id", "visit_number", "visit_date", "first_position", "codes")
 
 
 def transition_counts(events: DataFrame) -> DataFrame:

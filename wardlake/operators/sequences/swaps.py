@@ -82,34 +82,47 @@ def random_code_pair(seed: int) -> Column:
 
 def with_changing_pairs(trajectories: DataFrame, seed: int) -> DataFrame:
     """Add a random ``code_pair`` and ``visit_pair`` whose swaps change the codes; null where no such pair exists."""
-    codes, code_pair, visit_pair = F.col("codes"), F.col("code_pair"), F.col("visit_pair")
-    drawn = {"code_pair": random_code_pair(seed), "visit_pair": random_visit_pair(seed)}
-    drawn = trajectories.withColumns({name: F.when(can_be_reordered(), pair) for name, pair in drawn.items()})
+    return _with_changing_visit_pair(_with_changing_code_pair(trajectories, seed), seed)
 
-    def changes(pair: Column) -> Column:
-        return swapped(codes, visit_swap(pair)) != codes
-
-    # If the drawn codes are equal, any other code is in a different visit from at least one of them. And if no two
-    # neighbouring visits change the codes, all visits repeat one pattern and no two of them do.
-    code_a, code_b = F.get(codes, code_pair["a"]), F.get(codes, code_pair["b"])
-    other_codes = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: codes[i] != code_a)
-    neighbours = F.filter(F.sequence(F.lit(0), F.size("visits") - 2), lambda i: changes(_pair(i, i + 1)))
-    spares = {
-        "_position": F.when(code_a == code_b, other_codes),
-        "_visit": F.when(~changes(visit_pair), neighbours),
-    }
-    picked = {name: F.get(name, _draw_below(F.size(name), seed, f"spare{name}")) for name in spares}
+
+def _with_changing_code_pair(trajectories: DataFrame, seed: int) -> DataFrame:
+    """If the drawn codes are equal, any other code will do: its visit differs from that of at least one of them."""
+    codes, drawn, spare = F.col("codes"), F.col("code_pair"), F.col("_spare")
+    drawn_code = F.get(codes, drawn["a"])
+    other_codes = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda position: codes[position] != drawn_code)
 
     def visit_of(position: Column) -> Column:
         return F.size(F.filter("visits", lambda visit: visit["start"] <= position))
 
-    position, visit = F.col("_position"), F.col("_visit")
-    partner = F.when(visit_of(position) == visit_of(code_pair["a"]), code_pair["b"]).otherwise(code_pair["a"])
-    final = {
-        "code_pair": F.when(position.isNull(), code_pair).otherwise(_pair(position, partner)),
-        "visit_pair": F.when(changes(visit_pair), visit_pair).when(visit.isNotNull(), _pair(visit, visit + 1)),
-    }
-    return drawn.withColumns(spares).withColumns(picked).withColumns(final).drop(*spares)
+    partner = F.when(visit_of(spare) == visit_of(drawn["a"]), drawn["b"]).otherwise(drawn["a"])
+    return (
+        trajectories.withColumn("code_pair", F.when(can_be_reordered(), random_code_pair(seed)))
+        .transform(_with_spare, F.when(drawn_code == F.get(codes, drawn["b"]), other_codes), seed, "spare code")
+        .withColumn("code_pair", F.when(spare.isNull(), drawn).otherwise(_pair(spare, partner)))
+        .drop("_spare")
+    )
+
+
+def _with_changing_visit_pair(trajectories: DataFrame, seed: int) -> DataFrame:
+    """If the drawn visits change nothing, try neighbours. If no neighbours do, all visits repeat one pattern."""
+    drawn, spare = F.col("visit_pair"), F.col("_spare")
+
+    def changes(pair: Column) -> Column:
+        return swapped(F.col("codes"), visit_swap(pair)) != F.col("codes")
+
+    neighbours = F.filter(F.sequence(F.lit(0), F.size("visits") - 2), lambda visit: changes(_pair(visit, visit + 1)))
+    return (
+        trajectories.withColumn("visit_pair", F.when(can_be_reordered(), random_visit_pair(seed)))
+        .transform(_with_spare, F.when(~changes(drawn), neighbours), seed, "spare visit")
+        .withColumn("visit_pair", F.when(changes(drawn), drawn).when(spare.isNotNull(), _pair(spare, spare + 1)))
+        .drop("_spare")
+    )
+
+
+def _with_spare(trajectories: DataFrame, candidates: Column, seed: int, purpose: str) -> DataFrame:
+    """Add ``_spare``: one of the candidates at random, or null if there are none."""
+    chosen = F.get("_spare", _draw_below(F.size("_spare"), seed, purpose))
+    return trajectories.withColumn("_spare", candidates).withColumn("_spare", chosen)
 
 
 def order_pairs(trajectories: DataFrame, seed: int) -> DataFrame:
