@@ -1,4 +1,5 @@
 import os
+from random import Random
 
 import pytest
 
@@ -41,11 +42,6 @@ def sample():
     return sample_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_sample():
-    return sample_dir("sf0.1")
-
-
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("odd"), **odd_rows.datasets())
@@ -58,6 +54,13 @@ def reordered_odd_data(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("reordered"), files=3, **backwards)
 
 
+@pytest.fixture(scope="session")
+def more_odd_data(tmp_path_factory):
+    """Enough odd records and embeddings to measure an accuracy."""
+    records, embeddings = odd_rows.study_records(Random(8), 4_000), odd_rows.patient_embeddings(Random(9), 4_000)
+    return write_datasets(tmp_path_factory.mktemp("more"), study_records=records, patient_embeddings=embeddings)
+
+
 @pytest.fixture(scope="session")
 def no_data(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("empty"))

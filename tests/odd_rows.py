@@ -55,6 +55,11 @@ def datasets() -> dict[str, list[dict]]:
     rows["encounters"].append(orderly | {"period_start": TIMES[0]})
     rows["conditions"].append(orderly | {"code": "DX-C01.0"})
     rows["clinical_procedures"].append(orderly | {"code": "PR-2", "procedure_date": TIMES[4]})
+    # Two more have exactly as many events as a trajectory can hold, and one too many.
+    for length in (512, 513):
+        monitored = _drawn(random, length, patient_id=[f"{length} events"], code=TESTS[:6], file_source=SOURCES)
+        for number, row in enumerate(monitored):
+            rows["observations"].append(row | {"effective_date": _FIRST_DAY + timedelta(hours=number)})
     return rows
 
 
@@ -69,6 +74,10 @@ def _facts(random: Random, count: int, id_column: str, **choices: list) -> list[
     return rows + random.choices(rows, k=count // 5)
 
 
+def _label(random: Random, tendency: float) -> int | None:
+    return random.choice([*[int(random.gauss(tendency) > 0)] * 10, 2, None])
+
+
 def patients(random: Random) -> list[dict]:
     births = [date(1980, 2, 29), date(1986, 1, 1), date(1986, 1, 2), date(1920, 7, 31), date(2026, 1, 2), None]
     deaths = [date(2019, 2, 28), date(2020, 2, 28), date(1950, 1, 1), date(2030, 1, 1), None, None, None]
@@ -131,10 +140,11 @@ def retinal_images(random: Random) -> list[dict]:
     return rows + rows[:9]
 
 
-def study_records(random: Random) -> list[dict]:
+def study_records(random: Random, count: int = 600) -> list[dict]:
+    """The medication mostly follows from the diagnosis, and readmission from age. All else is independent."""
     rows = _drawn(
         random,
-        600,
+        count,
         subject_id=[*range(80), *[0] * 40, None],
         age=[*range(30, 50), 104, None],
         age_group=AGE_GROUPS,
@@ -145,8 +155,9 @@ def study_records(random: Random) -> list[dict]:
         billing_cost=[*range(0, 4000, 100), *[250.0] * 20, -50.0, 9e9, math.nan, -math.inf, None],
         primary_diagnosis_code=DIAGNOSES,
         procedure_code=PROCEDURES,
-        readmitted=[0, 0, 1, 1, 2, None],
     )
+    for row in rows:
+        row["readmitted"] = _label(random, ((row["age"] or 40) - 40) / 3)
     rows += _drawn(random, 9, age_group=["0-9", "10-19"], gender=GENDERS, primary_diagnosis_code=DIAGNOSES)
     for number, row in enumerate(rows):
         usual_drug = DRUGS[DIAGNOSES.index(row["primary_diagnosis_code"]) % len(DRUGS)]
@@ -154,20 +165,21 @@ def study_records(random: Random) -> list[dict]:
     return rows
 
 
-def patient_embeddings(random: Random) -> list[dict]:
+def patient_embeddings(random: Random, count: int = 400) -> list[dict]:
+    """Each outcome mostly follows from one of the three widest axes."""
     rows = _drawn(
         random,
-        400,
+        count,
         patient_id=[*PATIENTS, "", "unknown"],
         age_group=["30-39", "30-39", "30-39", "", None],
         diagnosis_category=["DX-A", "DX-A", "DX-B", 'odd/"=%', None],
         medication_class=["RX-A", "RX-A", "null", None],
-        progressed=[0, 1, None],
-        long_stay=[0, 1, 1, 2, None],
     )
     for number, row in enumerate(rows):
         vector = [random.gauss(1, 8 / (axis + 1)) for axis in range(32)]
-        row |= {"embedding_id": number - 10, "embedding": vector, "readmitted": int(random.gauss(vector[0], 3) > 1)}
+        row |= {"embedding_id": number - 10, "embedding": vector}
+        for axis, outcome in enumerate(("readmitted", "progressed", "long_stay")):
+            row[outcome] = _label(random, (vector[axis] - 1) / 2)
     sound = rows[-1]["embedding"]
     broken = [None, [], sound[1:], [*sound, 0.0], *([odd, *sound[1:]] for odd in (None, math.nan, math.inf, -math.inf))]
     for row, vector in zip(rows, [*broken, sound], strict=False):

@@ -2,10 +2,12 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
+from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.support import dataset_rows, rows_by, rows_of, values_of
+from tests import odd_rows
+from tests.support import dataset_rows, rows_by, rows_of, values_of, write_datasets
 from wardlake.frames import local_rows
 from wardlake.operators.analytics import cohorts, estimates, paging
 from wardlake.plans.analytics import jobs
@@ -59,12 +61,16 @@ def test_large_patient_counts_are_close_and_unmoved_by_repeats_or_layout(spark):
         assert abs(estimate / (patients / 2 if year else patients) - 1) < 0.1
 
 
-def test_quantiles_are_values_near_their_rank(spark, large_sample):
+def test_quantiles_are_values_near_their_rank(spark, tmp_path):
+    random = Random(4)
+    frequent = [{"code": "LB-X", "value_unit": "g", "value": f"{random.gauss(0, 50):.2f}"} for _ in range(40_000)]
+    observations = odd_rows.observations(random) + frequent
     groups = defaultdict(list)
-    for row in dataset_rows(large_sample, "observations"):
+    for row in observations:
         if row["code"] is not None and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", row["value"] or ""):
             groups[row["code"], row["value_unit"]].append(float(row["value"]))
-    found = rows_by(jobs.approx_lab_quantiles(spark, large_sample), "code", "value_unit")
+    data_dir = write_datasets(tmp_path, files=5, observations=observations)
+    found = rows_by(jobs.approx_lab_quantiles(spark, data_dir), "code", "value_unit")
 
     assert found.keys() == groups.keys()
     for key, row in found.items():

@@ -110,16 +110,18 @@ def test_a_group_of_many_lopsided_blocks_reaches_the_optimum_of_a_single_block(s
 
 
 @pytest.mark.parametrize("job, outcome", [(jobs.classify_logistic, "readmitted"), (jobs.classify_svm, "long_stay")])
-def test_held_out_accuracy_matches_a_textbook_fit(spark, large_sample, job, outcome):
-    rows = sound_rows(large_sample)
-    scored = rows_by(job(spark, large_sample), "embedding_id")
+def test_held_out_accuracy_matches_a_textbook_fit(spark, more_odd_data, job, outcome):
+    rows = sound_rows(more_odd_data)
+    scored = rows_by(job(spark, more_odd_data), "embedding_id")
     assert {key: row["actual"] for key, row in scored.items()} == {
         row["embedding_id"]: row[outcome] for row in rows if not trains(row, outcome)
     }
     test = [row for row in rows if row[outcome] in (0, 1) and not trains(row, outcome)]
     actual = np.array([row[outcome] for row in test])
     attainable = np.mean((textbook_model([row for row in rows if trains(row, outcome)], outcome)(test) > 0) == actual)
-    assert np.mean([scored[row["embedding_id"]]["predicted"] for row in test] == actual) > attainable - 0.01
+    assert attainable > 0.7
+    predicted = [scored[row["embedding_id"]]["predicted"] for row in test]
+    assert np.mean(predicted == actual) == pytest.approx(attainable, abs=0.01)
 
 
 def test_scored_rows_do_not_influence_the_model(spark, odd_data, tmp_path):
@@ -130,35 +132,35 @@ def test_scored_rows_do_not_influence_the_model(spark, odd_data, tmp_path):
     assert rows_by(after.where("embedding_id < 5000"), "embedding_id") == before
 
 
-def test_every_large_group_gets_two_models_that_pool_to_the_textbook_accuracy(spark, large_sample, tmp_path):
-    rows = sound_rows(large_sample)
+def test_every_large_group_gets_two_models_that_pool_to_the_textbook_accuracy(spark, more_odd_data, tmp_path):
+    rows = sound_rows(more_odd_data)
     training, models = textbook_models(rows, "readmitted")
     test = grouped(row for row in rows if row["readmitted"] in (0, 1) and not trains(row, "readmitted"))
     right = {
         key: np.sum((model(test[key]) > 0) == [row["readmitted"] for row in test[key]]) for key, model in models.items()
     }
 
-    report = jobs.multires_classification(spark, large_sample, tmp_path)
+    report = jobs.multires_classification(spark, more_odd_data, tmp_path)
     report = rows_by(report, "model", "level", *hierarchy.DIMENSIONS)
     assert {key: (row["train_rows"], row["test_rows"]) for key, row in report.items()} == {
         (model, *key): (len(training[key]), len(test[key])) for key in training for model in ("logistic", "svm")
     }
     assert Namespace(spark, tmp_path, EMBEDDINGS)["readmitted_classifiers"].row_count == len(report)
 
-    pooled = rows_by(jobs.level_accuracy(spark, large_sample, outcome="readmitted"), "level", "model")
+    pooled = rows_by(jobs.level_accuracy(spark, more_odd_data, outcome="readmitted"), "level", "model")
     assert len(pooled) == 8
     for (level, model), row in pooled.items():
         keys = [key for key in training if key[0] == level]
         assert (row["groups"], row["test_rows"]) == (len(keys), sum(len(test[key]) for key in keys))
         reported = sum((report[model, *key]["accuracy"] or 0) * len(test[key]) for key in keys)
         assert row["accuracy"] == pytest.approx(reported / row["test_rows"])
-        assert row["accuracy"] > sum(right[key] for key in keys) / row["test_rows"] - 0.03
+        assert row["accuracy"] == pytest.approx(sum(right[key] for key in keys) / row["test_rows"], abs=0.03)
 
 
-def test_prediction_descends_only_while_unsure(spark, large_sample):
-    rows = sound_rows(large_sample)
+def test_prediction_descends_only_while_unsure(spark, more_odd_data):
+    rows = sound_rows(more_odd_data)
     _, models = textbook_models(rows, "progressed")
-    found = rows_by(jobs.coarse_to_fine(spark, large_sample), "embedding_id")
+    found = rows_by(jobs.coarse_to_fine(spark, more_odd_data), "embedding_id")
     scored = [row for row in rows if row["embedding_id"] % 5 == 0]
     assert len(found) == len(scored)
 

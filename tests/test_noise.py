@@ -40,9 +40,11 @@ def test_gaussian_noise_is_calibrated_to_the_clipped_range(spark, request, data)
     assert_distributed_as(noises(released, data_dir, "systolic_bp", 70, 220).values(), NormalDist(0, sigma).cdf)
 
 
-def test_each_class_gets_the_noise_of_its_budget(spark, sample):
-    released = rows_by(jobs.class_budget_release(spark, sample), "record_id")
-    drawn = noises(released, sample, "billing_cost", 0, 5000)
+@pytest.mark.parametrize("data", ["odd_data", "sample"])
+def test_each_class_gets_the_noise_of_its_budget(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    released = rows_by(jobs.class_budget_release(spark, data_dir), "record_id")
+    drawn = noises(released, data_dir, "billing_cost", 0, 5000)
     for name, epsilon in noise.CLASS_BUDGETS.items():
         members = [key for key in drawn if released[key]["sensitivity_class"] == name]
         assert {released[key]["noise_scale"] for key in members} == {5000 / epsilon}
@@ -102,17 +104,17 @@ def test_private_totals_bound_each_subject_and_cover_empty_cells(spark, odd_data
         assert row["noisy_mean"] == (row["noisy_sum"] / row["noisy_count"] if row["noisy_count"] >= 1 else None)
 
 
-def test_noise_costs_accuracy_and_less_so_when_scaled_by_risk(spark, large_sample):
+def test_noise_costs_accuracy_and_less_so_when_scaled_by_risk(spark, more_odd_data):
     usable = [
         (row["age"], pressure, row["readmitted"], row["record_id"] % 5 == 0)
-        for row in dataset_rows(large_sample, "study_records")
+        for row in dataset_rows(more_odd_data, "study_records")
         if (pressure := clipped(row["systolic_bp"], 70, 220)) and row["age"] is not None and row["readmitted"] in (0, 1)
     ]
     table = np.array(usable)
     train, test = table[table[:, 3] == 0], table[table[:, 3] == 1]
     *weights, intercept = logistic_fit(train[:, :2], train[:, 2])
 
-    report = rows_of(jobs.privacy_utility(spark, large_sample))
+    report = rows_of(jobs.privacy_utility(spark, more_odd_data))
     accuracy = {row["variant"]: row["accuracy"] for row in report}
     assert {(row["train_rows"], row["test_rows"]) for row in report} == {(len(train), len(test))}
     assert accuracy["raw"] == pytest.approx(np.mean((test[:, :2] @ weights + intercept > 0) == test[:, 2]), abs=0.003)

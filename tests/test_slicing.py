@@ -44,7 +44,7 @@ def found_buckets(result):
     return {key: (row["bucket_id"], row["bucket_size"]) for key, row in rows_by(result, "record_id").items()}
 
 
-@pytest.mark.parametrize("data, task_rows", [("odd_data", None), ("odd_data", 25), ("large_sample", None)])
+@pytest.mark.parametrize("data, task_rows", [("odd_data", None), ("odd_data", 25), ("sample", 1_000)])
 def test_mondrian_cuts_alike_in_a_task_and_across_the_cluster(spark, request, data, task_rows):
     data_dir = request.getfixturevalue(data)
     result = mondrian(read_dataset(spark, data_dir, "study_records"), task_rows=task_rows)
@@ -59,8 +59,8 @@ def test_mondrian_leaves_a_large_group_of_copies_whole(spark):
     assert found_buckets(mondrian(frame(spark, "study_records", records), task_rows=20)) == recursive_buckets(records)
 
 
-def test_slicing_keeps_each_groups_values_within_their_bucket(spark, sample):
-    records = dataset_rows(sample, "study_records")
+def test_slicing_keeps_each_groups_values_within_their_bucket(spark, odd_data):
+    records = dataset_rows(odd_data, "study_records")
     buckets = defaultdict(list)
     for row in records:
         pressure = row["systolic_bp"]
@@ -74,7 +74,7 @@ def test_slicing_keeps_each_groups_values_within_their_bucket(spark, sample):
         attainable + 1: [row | {"bucket_id": slicing.FALLBACK_BUCKET} for row in records],
     }
 
-    result = jobs.slicing_release(spark, sample, list(expected))
+    result = jobs.slicing_release(spark, odd_data, list(expected))
     assert result.columns == ["l_value", "bucket_id", *slicing.FIXED_GROUPS[0], *slicing.FIXED_GROUPS[1]]
     released = rows_of(result)
     for l_value, original in expected.items():

@@ -18,6 +18,7 @@ from wardlake.sources.scratch import materialize_measuring
 
 logger = logging.getLogger(__name__)
 
+# The attribute that must be diverse, the bucket for records whose own is not, and the standard column groups.
 SENSITIVE = "primary_diagnosis_code"
 FALLBACK_BUCKET = "generic_fallback_bucket"
 FIXED_GROUPS = (("systolic_masked", "primary_diagnosis_code"), ("medication_code", "procedure_code"))

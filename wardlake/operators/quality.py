@@ -49,6 +49,7 @@ def _event_rules(id_column: str, detail: Rule) -> tuple[Rule, ...]:
     return not_null(id_column, "id"), not_null("patient_id", "subject"), detail
 
 
+# The rules that each table's rows must meet: sixteen for the five clinical tables, and three for prescriptions.
 SUITES = {
     "patients": (
         not_null("patient_id", "id"),
