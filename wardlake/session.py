@@ -32,7 +32,7 @@ def local_settings(cores: int, memory: str = "6g") -> dict[str, str]:
     java_options = [f"-Xms{memory}", "-XX:+UseParallelGC", "-XX:MetaspaceSize=512m", "-XX:ReservedCodeCacheSize=512m"]
     if sys.platform == "linux":
         # Without its native library, Hadoop starts a process for every local file it creates.
-        java_options += ["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=VFORK"]
+        java_options.append("-Djdk.lang.Process.launchMechanism=VFORK")
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
