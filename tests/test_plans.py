@@ -47,6 +47,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample, name, pushed,
     assert unread not in text
 
 
+def test_visits_are_put_together_once_although_they_are_used_twice(spark, sample):
+    visits = all_jobs()["patient_trajectories"](spark, sample)
+    visits.toArrow()
+    assert plan_of(visits).partition("== Initial Plan ==")[0].count("observations.parquet") == 1
+
+
 def test_image_bytes_are_not_read_for_a_split(spark, sample):
     assert "content" not in plan(spark, sample, "image_dataset_split")
 

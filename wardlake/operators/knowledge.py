@@ -121,7 +121,9 @@ def interacting_exposures(medications: DataFrame, edges: DataFrame, open_until:
         .agg(F.coalesce(F.max("ended_at"), F.lit(open_until).cast("timestamp_ntz")).alias("ended_at"))
         .where(F.col("started_at") < F.col("ended_at"))
     )
-    at_risk = materialize(lookup(exposures, _partners_taken(medications, links), ["patient_id", "code"], "inner"))
+    # With an inner join Spark could broadcast the exposures, which would gather each patient's in a single task.
+    at_risk = materialize(lookup(exposures, _partners_taken(medications, links), ["patient_id", "code"]))
+    at_risk = at_risk.where(F.col("partners").isNotNull())
 
     def moment(drug: Column, time: str, kind: Column | int) -> Column:
         return F.struct(drug.alias("target"), F.col(time).alias("time"), F.lit(kind).alias("kind"))

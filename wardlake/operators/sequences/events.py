@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.frames import local_rows, named, union_all
 from wardlake.operators.analytics.patients import dated_codes, dated_diagnoses
-from wardlake.operators.skew import with_row_number
+from wardlake.operators.skew import lookup, with_row_number
 
 PAD, MASK = "[PAD]", "[MASK]"
 
@@ -32,13 +32,13 @@ def visits(events: DataFrame) -> DataFrame:
     days = events.groupBy("patient_id", F.col("event_time").cast("date").alias("visit_date")).agg(
         F.sort_array(F.collect_set(F.struct("event_time", "code")))["code"].alias("codes")
     )
-    # Only the days' sizes are gathered by patient. The codes stay where their day was put together.
+    # Only the days' sizes are gathered by patient. The codes remain spread by day.
     sizes = days.select("patient_id", "visit_date", F.size("codes").alias("size"))
     so_far = Window.partitionBy("patient_id").orderBy("visit_date").rowsBetween(Window.unboundedPreceding, 0)
     places = sizes.withColumns(
         {"visit_number": F.row_number().over(so_far), "first_position": F.sum("size").over(so_far) - F.col("size")}
     )
-    numbered = days.join(places, ["patient_id", "visit_date"], "left")
+    numbered = lookup(days, places, ["patient_id", "visit_date"])
     return numbered.select("patient_id", "visit_number", "visit_date", "first_position", "codes")
 
 
