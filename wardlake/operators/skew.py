@@ -15,6 +15,10 @@ from wardlake.frames import local_rows, named, union_all
 from wardlake.sources.scratch import materialize
 
 MEDIAN_BUFFER_VALUES = 100_000
+NARROW_BROADCAST_ROWS = 200_000
+_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 100
+_MOST_SALTS = 10_000
 _GRID_STEPS = 500
 _SKETCH_ACCURACY = 2 * _GRID_STEPS
 # A bracket is up to four steps of the grid wide, and each of its ends may be off by half a step.
@@ -35,6 +39,35 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    load: str,
+    spread: Column | str,
+    how: str = "left",
+    broadcast_rows: int = 0,
+) -> DataFrame:
+    """``lookup`` that splits hot keys itself. ``per_key`` is read several times, so it should be a stored table.
+
+    Its column ``load`` tells how many of ``rows`` have each key. The busiest keys, a fixed number of them, are
+    broadcast; their rows are dealt over many tasks by the hash of ``spread``, and their ``per_key`` row is copied to
+    each. Any other key is no busier than all of those, and so owns at most a ten-thousandth of the rows.
+
+    A ``per_key`` that counts at most ``broadcast_rows`` rows is broadcast instead. Allow that only if they are narrow.
+    """
+    if broadcast_rows and per_key.count() <= broadcast_rows:
+        return lookup(rows, F.broadcast(per_key), keys, how)
+    busiest = per_key.where(F.col(load) > _ROWS_PER_SALT).orderBy(F.desc(load), *keys).limit(_HOT_KEYS)
+    hot = F.broadcast(
+        busiest.select(*keys, F.least(F.ceil(F.col(load) / _ROWS_PER_SALT), F.lit(_MOST_SALTS)).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = lookup(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
+    copied = lookup(per_key, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

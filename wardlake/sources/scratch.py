@@ -2,13 +2,20 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.sources.storage import FreshFolder
 
 logger = logging.getLogger(__name__)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, FreshFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
@@ -41,7 +48,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = FreshFolder(spark, shared_folder(spark), "scratch-")
     rows.write.parquet(folder.uri)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    stored = spark.read.schema(rows.schema).parquet(folder.uri)
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
@@ -49,3 +58,25 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_measuring(rows, F.count("*"))
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for rows in stored:
+        if folder := _folders.pop(rows, None):
+            folder.remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops an action's shuffle files when it ends rather than at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
