@@ -27,7 +27,7 @@ from wardlake.llm.columns import utf8
 from wardlake.sources.scratch import materialize, materialize_measuring, release, short_lived_shuffles
 
 BROADCAST_ENTRIES = 1_000_000
-_MIXING_WEIGHTS = (0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95, 0.99)
+MIXING_WEIGHTS = (0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95, 0.99)
 _COUNTING_BYTES = 12 * 2**20
 _SCORING_BYTES = 2**20
 # A word's key is its hash made negative. A succession's key is ``state * symbols + symbol``, the root being state 0.
@@ -228,7 +228,7 @@ def _tested(successions: DataFrame, candidates: pd.DataFrame, min_divergence: fl
     lift, share = F.zeroifnull(F.try_divide(own, parental)), F.col("count") / F.col("occurrences")
     trials = (
         F.struct(F.round(F.sum(share * F.ln(weight * lift + 1 - weight)), 9).alias("divergence"), F.lit(weight).alias("weight"))
-        for weight in _MIXING_WEIGHTS
+        for weight in MIXING_WEIGHTS
     )
     best = successions.groupBy("state").agg(F.greatest(*trials).alias("best")).select("state", "best.*")
     tested = candidates.merge(best.toArrow().to_pandas(), "left", "state")
