@@ -16,11 +16,11 @@ def hot_or(value: str, hot: str = "'hot'") -> str:
     return f"if(id % 2 = 0, {hot}, {value})"
 
 
-def drawn(purpose: str, choices: int) -> str:
+def drawn(purpose: str, choices: int | str) -> str:
     return f"pmod(xxhash64('{purpose}', id), {choices})"
 
 
-TIME = f"timestampadd(SECOND, {drawn('time', 100 * 86_400)}, timestamp_ntz'2020-01-01 00:00:00')"
+TIME = f"timestampadd(SECOND, {drawn('time', 'DAYS_COVERED * 86400')}, timestamp_ntz'2020-01-01 00:00:00')"
 COLUMNS = {
     **dict.fromkeys(["encounter_id", "condition_id", "observation_id", "procedure_id"], "md5(string(id))"),
     **dict.fromkeys(["period_start", "effective_date", "procedure_date", "started_at"], TIME),
@@ -40,12 +40,10 @@ COLUMNS = {
 }
 
 
-@pytest.fixture(scope="module")
-def hot_data(spark, tmp_path_factory):
-    data_dir = str(tmp_path_factory.mktemp("hot"))
-
+def write_hot_data(spark, data_dir, days):
     def write(spec):
-        columns = (f"CAST({COLUMNS.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in spec.columns.items())
+        values = {name: COLUMNS.get(name, "NULL").replace("DAYS_COVERED", str(days)) for name in spec.columns}
+        columns = (f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in spec.columns.items())
         rows = spark.range(0, 400 if spec.name == "knowledge_edges" else ROWS, 1, 2)
         rows.selectExpr(*columns).write.parquet(dataset_path(data_dir, spec.name))
 
@@ -53,6 +51,16 @@ def hot_data(spark, tmp_path_factory):
     return data_dir
 
 
+@pytest.fixture(scope="module")
+def hot_data(spark, tmp_path_factory):
+    return write_hot_data(spark, str(tmp_path_factory.mktemp("hot")), days=100)
+
+
+@pytest.fixture(scope="module")
+def hot_day(spark, tmp_path_factory):
+    return write_hot_data(spark, str(tmp_path_factory.mktemp("day")), days=1)
+
+
 def shuffles(plan) -> Iterator[list[int]]:
     """The bytes per partition of every shuffle in a plan that has run."""
     name = plan.nodeName()
@@ -81,10 +89,18 @@ def shuffles(plan) -> Iterator[list[int]]:
     ],
 )
 def test_no_task_is_left_alone_with_the_hot_key(spark, hot_data, name):
+    assert largest_share(spark, hot_data, name) < 0.2
+
+
+@pytest.mark.parametrize("name", ["transition_matrix", "readmission_labels", "drug_interactions"])
+def test_a_hot_patient_is_split_even_within_one_day(spark, hot_day, name):
+    assert largest_share(spark, hot_day, name) < 0.2
+
+
+def largest_share(spark, data_dir, name):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        result = all_jobs()[name](spark, hot_data)
+        result = all_jobs()[name](spark, data_dir)
         assert len(result.toArrow())
     sizes = list(shuffles(result._jdf.queryExecution().executedPlan()))
     # A shuffle of a few summary rows may be as lopsided as it likes.
-    shares = [max(each) / sum(each) for each in sizes if sum(each) > 0.05 * max(map(sum, sizes))]
-    assert max(shares) < 0.2
+    return max(max(each) / sum(each) for each in sizes if sum(each) > 0.05 * max(map(sum, sizes)))

@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 from statistics import median_high, median_low
 
@@ -88,3 +89,17 @@ def test_clamping_without_keys(spark):
 
 def middle(values):
     return median_low(values), median_high(values)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_a_salted_lookup_gives_every_row_its_match_once_and_spreads_the_hot_key(spark, broadcast_rows):
+    rows = spark.range(0, 6_000, 1, 6).selectExpr("id", "if(id % 2 = 0, NULL, id) AS key")
+    per_key = local_rows(
+        spark, [(None, 3_000, "hot"), (1, 1, "cold"), (-5, 500, "unused")], "key long, n long, v string"
+    )
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        joined = skew.salted_lookup(rows, per_key, ["key"], "n", "id", broadcast_rows=broadcast_rows)
+        found = joined.select("v", F.spark_partition_id()).collect()
+    assert Counter(value for value, _ in found) == {"hot": 3_000, "cold": 1, None: 2_999}
+    assert max(Counter(task for value, task in found if value == "hot").values()) < 1_000

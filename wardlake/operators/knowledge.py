@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.clinical import REPORT_DATE
-from wardlake.functions.times import day_number, hours_between
+from wardlake.functions.times import hour_number, hours_between
 from wardlake.operators.skew import lookup, with_preceding
-from wardlake.sources.scratch import materialize, materialize_measuring
+from wardlake.sources.scratch import materialize, materialize_measuring, release
 
 # The order of what happens at one instant on a drug's timeline. Periods that only touch do not overlap, and of two
 # that start together only the one with the smaller code sees the other.
@@ -47,8 +47,9 @@ def ancestors(edges: DataFrame) -> DataFrame:
             .groupBy("code", "ancestor")
             .agg(F.min("distance").alias("distance"))
         )
-        paths, longest = materialize_measuring(shortest, F.max("distance"))
-        covered *= 2
+        longer, longest = materialize_measuring(shortest, F.max("distance"))
+        release(paths)
+        paths, covered = longer, 2 * covered
         if longest != covered:
             return paths
 
@@ -138,7 +139,7 @@ def interacting_exposures(medications: DataFrame, edges: DataFrame, open_until:
     swept = with_preceding(
         timelines,
         ["patient_id", "target"],
-        day_number(F.col("time")),
+        hour_number(F.col("time")),
         ["time", "kind"],
         running=(F.sum, F.when(is_start, 1).when(is_end, -1)),
         running_until=(F.max, F.when(is_start, F.col("ended_at"))),

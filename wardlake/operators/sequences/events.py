@@ -1,13 +1,14 @@
 """Coded events, ``patient_id, event_time, code``, and what is derived from a patient's whole history.
 
 A patient's events are ordered by time, then code. One patient may own a large share of them, so they are first
-handled a day at a time, and only one row per day is ever ordered by patient.
+handled a day or an hour at a time, and only one row for each of those is ever ordered by patient.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.frames import local_rows, named, union_all
+from wardlake.functions.times import hour_number
 from wardlake.operators.analytics.patients import dated_codes, dated_diagnoses
 from wardlake.operators.skew import lookup, with_row_number
 
@@ -44,18 +45,18 @@ def visits(events: DataFrame) -> DataFrame:
 
 def transition_counts(events: DataFrame) -> DataFrame:
     """How many ``transitions`` lead from ``from_code`` to ``to_code``, over each event and the patient's next one."""
-    in_day = Window.partitionBy("patient_id", "day").orderBy("event_time", "code")
-    steps = events.withColumn("day", F.col("event_time").cast("date")).select(
+    in_hour = Window.partitionBy("patient_id", "hour").orderBy("event_time", "code")
+    steps = events.withColumn("hour", hour_number(F.col("event_time"))).select(
         "patient_id",
-        "day",
-        F.first("code").over(in_day.rowsBetween(Window.unboundedPreceding, 0)).alias("opening_code"),
+        "hour",
+        F.first("code").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)).alias("opening_code"),
         F.col("code").alias("from_code"),
-        F.lead("code").over(in_day).alias("to_code"),
+        F.lead("code").over(in_hour).alias("to_code"),
     )
-    next_opening = F.lead("opening_code").over(Window.partitionBy("patient_id").orderBy("day"))
-    between_days = steps.where(F.col("to_code").isNull()).withColumn("to_code", next_opening)
+    next_opening = F.lead("opening_code").over(Window.partitionBy("patient_id").orderBy("hour"))
+    between_hours = steps.where(F.col("to_code").isNull()).withColumn("to_code", next_opening)
     return (
-        steps.unionByName(between_days)
+        steps.unionByName(between_hours)
         .where(F.col("to_code").isNotNull())
         .groupBy("from_code", "to_code")
         .agg(F.count("*").alias("transitions"))
