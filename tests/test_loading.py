@@ -110,3 +110,38 @@ def test_merging_patients_in_any_order_leaves_the_same_table(spark, namespace):
     before = rows_by(table.read(), "patient_id")
     merging.merge_patients(table, files(spark, older, newer))
     assert rows_by(table.read(), "patient_id") == before
+
+
+@pytest.mark.parametrize(
+    "load", [loading.load_table_by_table, loading.load_atomically, loading.load_with_quarantine, loading.replay_mended]
+)
+def test_a_mended_resource_is_loaded_once_and_leaves_quarantine(spark, namespace, load):
+    broken = fhir.bundle(fhir.condition(1, code=None), fhir.condition(1), fhir.condition(2))
+    landed = files(spark, (9, "a", broken), (9, "cut", SOUND[:-9]), (9, "never", NAMELESS_CONDITION))
+    quarantine = loading.load_with_quarantine(namespace, landed, [CONDITION])
+
+    repaired = fhir.bundle(fhir.condition(1, code={"text": "Mended"}), fhir.condition(1), fhir.condition(2))
+    mended = files(spark, (9, "a", repaired), (9, "cut", SOUND))
+    with stopping_before_commit():
+        load(namespace, mended, [CONDITION])
+    assert (namespace["conditions"].row_count, quarantine.row_count) == (2, 3)
+    for _ in range(2):
+        load(namespace, mended, [CONDITION])
+        assert values_of(namespace["conditions"].read(), "condition_text") == ["Gout", "Gout", "Gout", "Mended"]
+        assert values_of(quarantine.read(), "file_path") == ["landing/2026-01-09/never.json"]
+
+
+def test_quarantine_keeps_current_reasons_and_forgets_nothing_when_a_file_breaks(spark, namespace):
+    def held_after(content):
+        quarantine = loading.load_with_quarantine(namespace, files(spark, (9, "a", content)), [PATIENT])
+        return values_of(quarantine.read(), "reasons")
+
+    assert held_after(fhir.bundle(fhir.patient(id="short", gender="F"))) == [["gender", "id_length"]]
+    assert held_after("{") == [["gender", "id_length"], ["json"]]
+    assert held_after(fhir.bundle(fhir.patient(id="short"))) == [["id_length"]]
+
+
+@pytest.mark.parametrize("tail", ['],"x":[1', "]}", ",{}", '],"complete":true}'])
+def test_a_document_followed_by_anything_is_unreadable(spark, namespace, tail):
+    quarantine = loading.load_with_quarantine(namespace, files(spark, (9, "a", SOUND + tail)), [CONDITION])
+    assert (namespace["conditions"].row_count, values_of(quarantine.read(), "reasons")) == (0, [["json"]])

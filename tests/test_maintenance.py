@@ -1,7 +1,9 @@
 from collections import Counter
 from datetime import date
 
-from tests.support import dataset_rows, frame, rows_by, rows_of
+import pytest
+
+from tests.support import dataset_rows, frame, rows_by, rows_of, write_datasets
 from wardlake import schemas
 from wardlake.operators import maintenance
 from wardlake.plans.quality.jobs import table_row_counts
@@ -65,8 +67,59 @@ def test_history_reports_a_missing_table_and_goes_on(spark, namespace, caplog):
 
 
 def test_deleting_a_load_again_removes_nothing(spark, odd_data, tmp_path):
-    first = rows_by(jobs.delete_batch(spark, odd_data, tmp_path), "load_date")
-    second = rows_by(jobs.delete_batch(spark, odd_data, tmp_path), "load_date")
+    first = rows_by(jobs.delete_batch(spark, odd_data, tmp_path, date(2026, 1, 3)), "load_date")
+    second = rows_by(jobs.delete_batch(spark, odd_data, tmp_path, date(2026, 1, 3)), "load_date")
     assert first.pop(date(2026, 1, 3))["rows_after"] == 0
     assert second == first
     assert [each.operation for each in Namespace(spark, tmp_path)["observations"].history()] == ["append", "delete"]
+
+
+@pytest.mark.parametrize("job", [jobs.delete_batch, jobs.snapshot_rollback])
+def test_a_warehouse_loses_nothing_by_default(spark, odd_data, tmp_path, job):
+    with pytest.raises(ValueError, match="say which"):
+        job(spark, odd_data, tmp_path)
+
+
+def test_a_second_import_takes_late_files_of_a_known_date(spark, namespace):
+    rows = [{"file_source": f"landing/2026-01-01/{name}.json"} for name in ("early", "late")]
+    for given in (rows[:1], rows, rows):
+        maintenance.import_loads(namespace, {"conditions": frame(spark, "conditions", given)})
+        namespace.adopt(schemas.PATIENTS, frame(spark, "patients", given))
+        assert namespace["conditions"].row_count == namespace["patients"].row_count == len(given)
+
+
+@pytest.mark.parametrize("entry, damaged", [(2, "encounters"), (4, "conditions")])
+@pytest.mark.parametrize("is_lost", [False, True])
+def test_a_damaged_log_entry_costs_only_its_own_table(spark, namespace, tmp_path, entry, damaged, is_lost):
+    for name in ("encounters", "conditions"):
+        maintenance.import_loads(namespace, {name: loaded_on(spark, name, 1)})
+    file = tmp_path / f"warehouse/raw_landing/_commits/{entry:010d}.json"
+    if is_lost:
+        file.unlink()
+    else:
+        file.write_text("deliberately corrupted for the test")
+
+    report = rows_by(maintenance.start_up(Namespace(spark, tmp_path / "warehouse")), "table_name")
+    expected = dict.fromkeys(NAMES, "created") | {
+        "encounters": "recovered",
+        "conditions": "recovered",
+        damaged: "failed",
+    }
+    assert {name: row["status"] for name, row in report.items()} == expected
+
+
+def test_time_travel_follows_deletes_and_rollbacks(spark, namespace, tmp_path):
+    def append(day, *patients):
+        table.append(frame(spark, "conditions", [{"patient_id": each} for each in patients]), [f"2026-01-0{day}"])
+
+    table = namespace.ensure(schemas.CONDITIONS.with_columns(code="string"))
+    append(1, "a", "a", None)
+    append(2, "a", "b")
+    table.overwrite(frame(spark, "conditions", [{"patient_id": "c"}]))
+    table.rollback(1)
+    append(4, "b")
+    report = rows_by(
+        jobs.time_travel_read(spark, write_datasets(tmp_path / "none"), tmp_path / "warehouse"), "as_of_date"
+    )
+    counts = {day and day.day: (row["row_count"], row["patients"]) for day, row in report.items()}
+    assert counts == {1: (3, 1), 2: (5, 2), None: (1, 1), 4: (4, 2)}

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -51,3 +52,24 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_files_whose_names_spark_hides_are_read_like_any_other(spark, tmp_path):
+    contents = {"plain": "1", "_under": "2", ".dot é%20": "3", "_empty": "", "_a=b": "4"}
+    root = fhir.write_landed(tmp_path, *(fhir.landed(9, name, content) for name, content in contents.items()))
+    found = {row["file_path"]: row["content"] for row in rows_of(files.read_landing(spark, root))}
+    assert found == {f"landing/2026-01-09/{name}.json": content for name, content in contents.items()}
+    assert values_of(files.read_landing(spark, root, multiline=False), "content") == ["1", "2", "3", "4"]
+
+    (tmp_path / "landing/_drafts").mkdir()
+    (tmp_path / "landing/_drafts/deep.json").write_text("5")
+    assert values_of(files.read_objects(spark, root), "content") == [b"", b"1", b"2", b"3", b"4", b"5"]
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    stored = scratch.materialize(given)
+    scratch.release(given, stored)
+    assert given.count() == 3
+    assert not any(Path(uri.removeprefix("file:")).exists() for uri in stored.inputFiles())

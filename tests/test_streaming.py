@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import fhir, odd_rows
-from tests.support import add_file, assert_same_rows, frame, rows_of, run_sql, write_datasets
+from tests.support import add_file, assert_same_rows, frame, rows_by, rows_of, run_sql, write_datasets
 from wardlake.operators.analytics.patients import numeric_results
 from wardlake.operators.ingestion.resources import PATIENT
 from wardlake.plans.streams import jobs
@@ -44,33 +44,37 @@ def test_a_stream_resumes_after_a_crash_between_its_commit_and_its_checkpoint(sp
     assert_same_rows(job(spark, data_dir, output_dir).toArrow(), run_sql(load_sql(jobs, job.__name__), data_dir))
 
 
-def test_a_landing_folder_is_caught_up_with_empty_files_included(spark, namespace, tmp_path):
+def test_a_landing_folder_is_caught_up_with_empty_and_hidden_files_included(spark, namespace, tmp_path):
     sound = fhir.bundle(fhir.patient())
     root = fhir.write_landed(tmp_path, fhir.landed(10, "sound", sound), fhir.landed(10, "empty", ""))
     bundles.catch_up_with_folder(namespace, root, [PATIENT])
     half_sound = fhir.bundle(fhir.patient(), fhir.patient(gender="F"))
-    fhir.write_landed(tmp_path, fhir.landed(9, "late", sound), fhir.landed(10, "half", half_sound))
+    fhir.write_landed(tmp_path, fhir.landed(9, "_late", sound), fhir.landed(10, "half", half_sound))
     bundles.catch_up_with_folder(namespace, root, [PATIENT])
 
     assert namespace["patients"].read().count() == 2
+    assert namespace["patients"].spec == PATIENT.table
     verdicts = rows_of(namespace[bundles.LANDED_FILES.name].read())
     assert sorted((row["file_path"].rpartition("/")[2], row["failed_rules"]) for row in verdicts) == [
+        ("_late.json", []),
         ("empty.json", ["json"]),
         ("half.json", ["Patient.gender"]),
-        ("late.json", []),
         ("sound.json", []),
     ]
 
 
-def test_lab_results_are_merged_only_once_the_appends_outgrow_the_table(spark, namespace):
+def test_sql_sees_one_result_per_key_after_each_batch_and_other_buckets_stay(spark, namespace):
     def upsert(day, value, patients):
         result = {"code": "LB-HR", "value": value, "effective_date": datetime(2025, 1, day), "file_source": "a"}
         rows = frame(spark, "observations", [result | {"patient_id": each} for each in patients])
         labs.upsert_results(table, numeric_results(rows))
-        latest = rows_of(labs.read_latest_labs(table))
-        return len(table.segments()), {row["patient_id"]: row["number"] for row in latest}
+        return {
+            key: row["number"]
+            for key, row in rows_by(spark.table(namespace.register(table.name)), "patient_id").items()
+        }
 
-    table = namespace.ensure(labs.LATEST_LABS)
-    assert upsert(5, "60", "ab") == (1, {"a": 60, "b": 60})
-    assert upsert(6, "70", "a") == (2, {"a": 70, "b": 60})
-    assert upsert(1, "80", "ac") == (1, {"a": 70, "b": 60, "c": 80})
+    table, first = namespace.ensure(labs.LATEST_LABS), dict.fromkeys("abcdefghijklmnop", 60)
+    assert upsert(5, "60", first) == first
+    assert upsert(6, "99", "a") == first | {"a": 99}
+    assert len(table.history()[-1].removed) == 1 < len(table.segments())
+    assert upsert(1, "80", "az") == first | {"a": 99, "z": 80}

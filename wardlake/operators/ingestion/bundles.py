@@ -4,6 +4,7 @@ Each document is parsed once, in the JVM, against a declared schema that holds o
 Nothing is shuffled, and what else a batch contains never changes how a resource is read.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from wardlake.operators.ingestion.resources import ResourceType
 from wardlake.operators.quality import broken_reasons
 
 UNREADABLE = "json"
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
@@ -61,10 +63,14 @@ def bundle_entries(files: DataFrame, types: Sequence[ResourceType] = ()) -> Data
 
 
 def _parse_bundle(document: Column, entry_type: str) -> Column:
-    """Spark stops reading after the first JSON value. A marker behind the document shows that nothing else followed."""
+    """Spark stops reading after the first JSON value. A marker behind the document shows that nothing else followed.
+
+    The two are the elements of one array. No document can close that array or forge the marker unnoticed, because both
+    go by a random name.
+    """
     return F.from_json(
-        F.concat(F.lit('{"bundles":['), document, F.lit('],"complete":true}')),
-        f"bundles array<struct<entry:array<{entry_type}>>>, complete boolean, misfit string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), document, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<entry:array<{entry_type}>,{_SEAL}:boolean>>, misfit string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"},
     )
 
@@ -75,11 +81,11 @@ def _parse_entry(text: Column, entry_type: str) -> Column:
 
 
 def _fits(parsed: str) -> Column:
-    return F.expr(f"{parsed}.misfit IS NULL AND {parsed}.complete <=> true AND array_size({parsed}.bundles) <=> 1")
+    return F.expr(f"{parsed}.misfit IS NULL AND get({parsed}.{_SEAL}, 1).{_SEAL} <=> true")
 
 
 def _entries(parsed: str) -> Column:
-    return F.get(f"{parsed}.bundles", 0)["entry"]
+    return F.get(f"{parsed}.{_SEAL}", 0)["entry"]
 
 
 def _numbers_as_text(content: Column, types: Sequence[ResourceType]) -> Column:
@@ -121,8 +127,9 @@ def checked_entries(files: DataFrame, types: Sequence[ResourceType]) -> DataFram
 
 
 def rows_of(entries: DataFrame, kind: ResourceType) -> DataFrame:
-    """One table's rows out of ``checked_entries``, with their ``landing_date``."""
-    return entries.where(F.col("resource_type") == kind.name).select(f"{kind.table.name}.*", "landing_date")
+    """One table's rows out of ``checked_entries``, with their ``landing_date`` and ``entry_index``."""
+    own = entries.where(F.col("resource_type") == kind.name)
+    return own.select(f"{kind.table.name}.*", "landing_date", "entry_index")
 
 
 def resource_counts(files: DataFrame) -> DataFrame:

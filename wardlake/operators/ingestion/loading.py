@@ -5,8 +5,8 @@
 * ``load_with_quarantine`` publishes the sound resources and sets the others aside.
 
 Each takes any number of landing dates, parses the files once and writes each table once, so a backfill runs as many
-Spark jobs as a single day. A table takes a file's rows only once: a retry adds nothing, and running a date again
-picks up the files that arrived late.
+Spark jobs as a single day. A table takes each resource of a file only once: a retry adds nothing, and running a date
+again picks up late files and mended resources, which then leave the quarantine.
 """
 
 import logging
@@ -14,17 +14,18 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.frames import cached, concurrently, local_rows
-from wardlake.operators.ingestion.bundles import checked_entries, rows_of
+from wardlake.frames import cached, concurrently, local_rows, union_all
+from wardlake.operators.ingestion.bundles import UNREADABLE, checked_entries, rows_of
 from wardlake.operators.ingestion.resources import CLINICAL_TYPES, ResourceType
 from wardlake.operators.skew import lookup
 from wardlake.schemas import TableSpec
-from wardlake.sources.commit_log import Segment
+from wardlake.sources.commit_log import Change, Segment
 from wardlake.sources.namespace import Namespace
-from wardlake.sources.versioned import VersionedTable, day_label, rows_per_day
+from wardlake.sources.scratch import materialize
+from wardlake.sources.versioned import VersionedTable, day_label, loads_of, rows_per_day
 
 logger = logging.getLogger(__name__)
 
@@ -104,7 +105,10 @@ def load_atomically(
 def load_with_quarantine(
     namespace: Namespace, files: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES
 ) -> VersionedTable:
-    """In one transaction, append sound resources to their tables and all else to the quarantine table, returned."""
+    """In one transaction, append sound resources to their tables and all else to the quarantine table, returned.
+
+    What the quarantine holds against a file that lands again is replaced by what is wrong with it now.
+    """
     types = prepare_tables(namespace, types, QUARANTINE)
     with cached(checked_entries(files, types)) as entries:
         is_sound = F.size("reasons") == 0
@@ -114,11 +118,54 @@ def load_with_quarantine(
                 "resource_id": F.coalesce(*(F.col(kind.table.name)[kind.table.id_column] for kind in types)),
             }
         )
-        rows = {kind.table.name: rows_of(entries.where(is_sound), kind) for kind in types}
-        append_together(namespace, {**rows, QUARANTINE.name: set_aside}, landing_days(entries))
+        rows, days = {kind.table.name: rows_of(entries.where(is_sound), kind) for kind in types}, landing_days(entries)
+        appends = _staged_appends(namespace, rows, days)
+        namespace.commit([*appends, _revised_quarantine(namespace, entries, types, days, set_aside)])
     return namespace[QUARANTINE.name]
 
 
+def replay_mended(
+    namespace: Namespace, files: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES
+) -> VersionedTable:
+    """Validate again those of ``files`` that have something in quarantine, and return the quarantine table.
+
+    Repaired resources move to their tables in the same transaction that releases them, so a replay that is stopped or
+    repeated loses and repeats nothing. The others stay, with their current reasons.
+    """
+    held = namespace.ensure(QUARANTINE).read().select("file_path").distinct()
+    return load_with_quarantine(namespace, files.join(materialize(held), "file_path", "left_semi"), types)
+
+
+def replay_report(
+    namespace: Namespace,
+    files: DataFrame,
+    first: Mapping[str, int | None],
+    types: Sequence[ResourceType] = CLINICAL_TYPES,
+) -> DataFrame:
+    """Per landing date of ``files`` and resource type: what the tables and the quarantine held at their snapshots
+    ``first``, what they hold now, and how many items were ``released``. Unreadable files have the type ``file``."""
+
+    def items(name: str, path: str, resource_type: Column, then: str, now: str) -> DataFrame:
+        table = namespace[name]
+        states = {then: table.scan(table.segments(first[name]) if first[name] else []), now: table.scan()}
+        described = F.col(path).alias("file_path"), resource_type.alias("resource_type")
+        return union_all(rows.select(*described, F.lit(state).alias("state")) for state, rows in states.items())
+
+    held_type = F.coalesce("resource_type", F.lit("file"))
+    held = items(QUARANTINE.name, "file_path", held_type, "quarantined_first", "still_quarantined")
+    stored = (items(kind.table.name, "file_source", F.lit(kind.name), "loaded_first", "table_rows") for kind in types)
+    per_file = union_all([held, *stored]).groupBy("file_path", "resource_type", "state").count()
+
+    def total(state: str) -> Column:
+        return F.sum(F.when(F.col("state") == state, F.col("count")).otherwise(0)).alias(state)
+
+    released = (total("quarantined_first") - total("still_quarantined")).alias("released")
+    dated = per_file.join(files.select("file_path", "landing_date"), "file_path")
+    return dated.groupBy("landing_date", "resource_type").agg(
+        total("loaded_first"), total("quarantined_first"), released, total("still_quarantined"), total("table_rows")
+    )
+
+
 def prepare_tables(namespace: Namespace, types: Sequence[ResourceType], *others: TableSpec) -> list[ResourceType]:
     """Create the missing tables, and return the types set to fill ``code`` wherever the stored table has it."""
     namespace.create_missing([*(kind.table for kind in types), *others])
@@ -150,13 +197,18 @@ def landing_days(entries: DataFrame) -> list[date]:
 
 
 def append_together(namespace: Namespace, rows: Mapping[str, DataFrame], days: Collection[date]) -> None:
-    """Append to several tables in one transaction, leaving out the files that a table has taken before."""
+    """Append to several tables in one transaction, leaving out the resources that a table has taken before."""
+    namespace.commit(_staged_appends(namespace, rows, days))
+
+
+def _staged_appends(namespace: Namespace, rows: Mapping[str, DataFrame], days: Collection[date]) -> list[list[Change]]:
     loads = list(map(day_label, days))
 
-    def stage(table: VersionedTable) -> list:
-        return table.change("append", table.stage(_from_new_files(table, rows[table.name], loads), loads))
+    def stage(name: str) -> list[Change]:
+        table = namespace[name]
+        return table.change("append", table.stage(_not_yet_stored(namespace, name, rows[name], loads), loads))
 
-    namespace.commit(concurrently(namespace.spark, stage, (namespace[name] for name in rows)))
+    return concurrently(namespace.spark, stage, rows)
 
 
 def _load_by_day(
@@ -171,15 +223,20 @@ def _load_by_day(
         batches = [batch for of_day in by_day.values() for batch in of_day]
 
         def stage(kind: ResourceType) -> tuple[str, dict[date, Segment]]:
-            return kind.table.name, _stage_batches(namespace[kind.table.name], rows_of(entries, kind), batches)
+            return kind.table.name, _stage_batches(namespace, kind.table.name, rows_of(entries, kind), batches)
 
         staged = dict(concurrently(namespace.spark, stage, types))
-    for of_day in by_day.values():
-        _commit_day(namespace, of_day, staged)
+        readable = entries.where(~F.array_contains("reasons", UNREADABLE))
+        for day, of_day in by_day.items():
+            released = []
+            if not any(batch.failed_rules for batch in of_day):
+                released = _revised_quarantine(namespace, readable.where(F.col("landing_date") == day), types, [day])
+            _commit_day(namespace, of_day, staged, released)
     return batches
 
 
-def _stage_batches(table: VersionedTable, rows: DataFrame, batches: Sequence[Batch]) -> dict[date, Segment]:
+def _stage_batches(namespace: Namespace, name: str, rows: DataFrame, batches: Sequence[Batch]) -> dict[date, Segment]:
+    table = namespace[name]
     sizes = {
         batch.landing_date: batch.batch_rows
         for batch in batches
@@ -188,13 +245,15 @@ def _stage_batches(table: VersionedTable, rows: DataFrame, batches: Sequence[Bat
     day, loads = F.col("landing_date"), list(map(day_label, sizes))
     rows = rows.where(day.isin(list(sizes)))
     if table.segments_with(loads):
-        rows = _from_new_files(table, rows, loads)
+        rows = _not_yet_stored(namespace, name, rows, loads)
         sizes = rows_per_day(rows, day)
     return table.stage_by_day(rows, day, sizes)
 
 
-def _commit_day(namespace: Namespace, batches: Sequence[Batch], staged: Mapping[str, Mapping[date, Segment]]) -> None:
-    changes = []
+def _commit_day(
+    namespace: Namespace, batches: Sequence[Batch], staged: Mapping[str, Mapping[date, Segment]], released: list[Change]
+) -> None:
+    changes = [released]
     for batch in batches:
         table = namespace[batch.table_name]
         if batch.failed_rules:
@@ -208,10 +267,50 @@ def _commit_day(namespace: Namespace, batches: Sequence[Batch], staged: Mapping[
         batch.table_rows = namespace[batch.table_name].row_count
 
 
-def _from_new_files(table: VersionedTable, rows: DataFrame, loads: Collection[str]) -> DataFrame:
-    """Those of ``rows`` whose file the table holds no row of. Only earlier commits of the same loads are read."""
+def _not_yet_stored(namespace: Namespace, name: str, rows: DataFrame, loads: Collection[str]) -> DataFrame:
+    """Of each file's rows with one id, those beyond as many as the table holds. Only these loads' commits are read.
+
+    Counting by id still works when mending has moved or edited a file's other entries. Where an id repeats, the entries
+    in quarantine are known not to be the stored ones.
+    """
+    table = namespace[name]
     earlier = table.segments_with(loads)
     if not earlier:
         return rows
-    path = "file_source" if "file_source" in table.spec.columns else "file_path"
-    return lookup(rows, table.scan(earlier).select(path).distinct(), [path], "left_anti")
+    if "file_source" not in table.spec.columns:
+        return rows.join(table.scan(earlier), table.spec.id_column, "left_anti")
+    resource, order = ["file_source", table.spec.id_column], ["entry_index"]
+    if held := _quarantined_segments(namespace, loads):
+        places = namespace[QUARANTINE.name].scan(held).selectExpr(
+            "file_path AS file_source", "entry_index", "1 AS _held"
+        )
+        rows, order = lookup(rows, places.distinct(), ["file_source", "entry_index"]), ["_held", *order]
+    stored = table.scan(earlier).groupBy(*resource).agg(F.count("*").alias("_stored"))
+    numbered = rows.withColumn("_turn", F.row_number().over(Window.partitionBy(*resource).orderBy(*order)))
+    return lookup(numbered, stored, resource).where(F.col("_turn") > F.zeroifnull("_stored"))
+
+
+def _quarantined_segments(namespace: Namespace, loads: Collection[str]) -> list[Segment]:
+    return namespace[QUARANTINE.name].segments_with(loads) if QUARANTINE.name in namespace else []
+
+
+def _revised_quarantine(
+    namespace: Namespace, entries: DataFrame, types: Sequence[ResourceType], days: Collection[date], *added: DataFrame
+) -> list[Change]:
+    """The change that lets go of what ``entries`` have been checked for again, and takes in ``added``.
+
+    A file that has become unreadable says nothing about its resources, so those stay.
+    """
+    loads = set(map(day_label, days))
+    earlier = _quarantined_segments(namespace, loads)
+    if not earlier and not added:
+        return []
+    table = namespace[QUARANTINE.name]
+    rows = [each.select(*QUARANTINE.columns) for each in added]
+    if earlier:
+        names = F.when(~F.array_contains("reasons", UNREADABLE), F.lit([kind.name for kind in types]))
+        checked = entries.select("file_path", F.array_append(F.coalesce(names, F.array()), None).alias("types"))
+        checked = checked.distinct().select("file_path", F.explode("types").alias("resource_type"))
+        rows.append(lookup(table.scan(earlier), checked, checked.columns, "left_anti"))
+        loads = loads_of(earlier, loads)
+    return table.change("overwrite" if earlier else "append", table.stage(union_all(rows), loads), earlier)

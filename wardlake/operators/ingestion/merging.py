@@ -12,7 +12,7 @@ from wardlake.operators.skew import lookup
 from wardlake.sources.scratch import materialize
 from wardlake.sources.versioned import VersionedTable
 
-# Patients are looked up by id here and a merge rewrites the table, so folders by birth month would only slow it down.
+# This table is merged by id, so it is laid out in buckets of ids rather than by month of birth.
 CURRENT_PATIENTS = replace(schemas.PATIENTS, name="current_patients", partitioning=())
 
 
@@ -20,27 +20,33 @@ def merge_patients(table: VersionedTable, files: DataFrame) -> DataFrame:
     """Merge the landed Patient resources into a table of one row per patient, in a single commit.
 
     The row from the greatest ``file_source`` wins whole; on a tie a landed one does, and the later entry of a file.
-    Merging again or in another order therefore leaves the same table. Returns the merged rows with their ``action``:
-    ``inserted``, ``updated`` or ``kept``.
+    Merging again or in another order therefore leaves the same table. Only the buckets of landed patients are
+    rewritten. Returns all rows with their ``action``: ``inserted``, ``updated`` or ``kept``.
     """
     resources = bundle_entries(files, [PATIENT]).where(F.col("resource.resourceType") == PATIENT.name)
     landed = resources.select(PATIENT.flatten(F.col("resource"), F.col("file_path")).alias("row"), "entry_index")
-    stored = table.read().select(F.struct(*PATIENT.table.columns).alias("row"), F.lit(-1).alias("entry_index"))
+    landed = materialize(_winners(landed).select("patient_id", "winner.row", "winner.entry_index"))
 
-    winners = (
-        stored.unionByName(landed)
-        .where(F.col("row.patient_id").isNotNull())
+    def merged(stored: DataFrame) -> DataFrame:
+        stored = stored.select(F.struct(*PATIENT.table.columns).alias("row"), F.lit(-1).alias("entry_index"))
+        has_landed = F.col("winner.entry_index") >= 0
+        action = F.when(~F.col("was_stored"), "inserted").when(has_landed, "updated").otherwise("kept")
+        return _winners(stored.unionByName(landed.drop("patient_id"))).select("winner.row.*", action.alias("action"))
+
+    report = merged(table.read())
+    table.merge(landed, ["patient_id"], merged)
+    return report
+
+
+def _winners(candidates: DataFrame) -> DataFrame:
+    return (
+        candidates.where(F.col("row.patient_id").isNotNull())
         .groupBy("row.patient_id")
         .agg(
             F.max(F.struct("row.file_source", "entry_index", "row")).alias("winner"),
             F.bool_or(F.col("entry_index") < 0).alias("was_stored"),
         )
     )
-    has_landed = F.col("winner.entry_index") >= 0
-    action = F.when(~F.col("was_stored"), "inserted").when(has_landed, "updated").otherwise("kept")
-    merged = materialize(winners.select("winner.row.*", action.alias("action")))
-    table.overwrite(merged)
-    return merged
 
 
 def without_reloaded_rows(rows: DataFrame, id_column: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from wardlake.frames import concurrently, local_rows
 from wardlake.functions.clinical import load_date
 from wardlake.schemas import CLINICAL_TABLES, TableSpec
-from wardlake.sources.commit_log import Segment, Snapshot
+from wardlake.sources.commit_log import DamagedTable, Segment, Snapshot
 from wardlake.sources.namespace import Namespace
-from wardlake.sources.versioned import VersionedTable, day_label, rows_per_day
+from wardlake.sources.versioned import VersionedTable, rows_per_day
 
 logger = logging.getLogger(__name__)
 
@@ -35,12 +35,13 @@ def start_up(namespace: Namespace, specs: Sequence[TableSpec] = CLINICAL_TABLES)
     """
 
     def restore(name: str, status: str) -> tuple:
-        snapshots = len(namespace[name].history())
+        snapshots = None
         try:
+            snapshots = len(namespace[name].history())
             rows = namespace.spark.table(namespace.register(name))
             last_load = F.max(load_date()) if "file_source" in rows.columns else F.lit(None)
             return name, status, snapshots, *rows.agg(F.count("*"), last_load).first()
-        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+        except (DamagedTable, FileNotFoundError, PySparkException, Py4JJavaError) as error:
             logger.error("could not recover %s.%s: %s", namespace.name, name, error)
             return name, "failed", snapshots, None, None
 
@@ -113,14 +114,11 @@ def loaded_day(snapshot: Snapshot) -> date | None:
 def stage_loads(table: VersionedTable, rows: DataFrame) -> list[Segment]:
     """Store rows that were loaded elsewhere as one segment per load date, in date order, with a single write.
 
-    A date that the table has ever been given is passed over, so an import never undoes a delete or a rollback.
+    A file that the table has ever been given is passed over, so an import never undoes a delete or a rollback. Late
+    files of a known date make another segment.
     """
-    known = {load for snapshot in table.history() for segment in snapshot.added for load in segment.loads or ()}
-    sizes = {day: size for day, size in rows_per_day(rows, load_date()).items() if day_label(day) not in known}
-    if known:
-        is_new_day = load_date().isin([day for day in sizes if day])
-        rows = rows.where(F.when(load_date().isNull(), None in sizes).otherwise(is_new_day))
-    return list(table.stage_by_day(rows, load_date(), sizes).values())
+    rows = table.never_given(rows)
+    return list(table.stage_by_day(rows, load_date(), rows_per_day(rows, load_date())).values())
 
 
 def import_loads(namespace: Namespace, tables: Mapping[str, DataFrame]) -> None:

@@ -6,22 +6,14 @@ from pyspark.sql import functions as F
 from wardlake.operators.ingestion import loading, resources
 from wardlake.operators.ingestion.bundles import flatten
 from wardlake.operators.ingestion.merging import CURRENT_PATIENTS, merge_patients
-from wardlake.schemas import UNPARTITIONED_TABLES
 from wardlake.sources.datasets import read_dataset
-from wardlake.sources.namespace import Namespace, open_namespace
+from wardlake.sources.namespace import open_namespace
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "landing_bundles")
 
 
-def _clinical_tables(spark: SparkSession, output_dir: str | None) -> Namespace:
-    """An initialised warehouse keeps its layout; tables that have to be created here are not partitioned."""
-    namespace = open_namespace(spark, output_dir)
-    namespace.create_missing(UNPARTITIONED_TABLES)
-    return namespace
-
-
 def flatten_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient resources as flat, typed rows."""
     return flatten(_files(spark, data_dir), resources.PATIENT)
@@ -56,7 +48,7 @@ def ingest_medications(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def atomic_batch_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each landing date to all five tables or to none, and report on every date and table."""
-    batches = loading.load_atomically(_clinical_tables(spark, output_dir), _files(spark, data_dir))
+    batches = loading.load_atomically(open_namespace(spark, output_dir), _files(spark, data_dir))
     published = (F.col("status") == loading.COMMITTED).alias("published")
     report = loading.batch_report(spark, batches)
     return report.select("landing_date", "table_name", "batch_rows", "failing_rows", published, "table_rows")
@@ -64,7 +56,7 @@ def atomic_batch_publish(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingest_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every sound resource, and return the quarantined resources and files with their reasons."""
-    return loading.load_with_quarantine(_clinical_tables(spark, output_dir), _files(spark, data_dir)).read()
+    return loading.load_with_quarantine(open_namespace(spark, output_dir), _files(spark, data_dir)).read()
 
 
 def patients_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,4 +25,4 @@ def stream_latest_labs(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep a table of each patient's latest result per test."""
     namespace = open_namespace(spark, output_dir, DERIVED)
     labs.start_latest_labs(namespace, stream_dataset(spark, data_dir, "observations")).awaitTermination()
-    return labs.read_latest_labs(namespace[labs.LATEST_LABS.name]).withColumnRenamed("number", "latest_value")
+    return namespace[labs.LATEST_LABS.name].read().withColumnRenamed("number", "latest_value")

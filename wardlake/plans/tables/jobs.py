@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake import schemas
@@ -14,8 +14,9 @@ from wardlake.operators.skew import lookup
 from wardlake.sources.datasets import DATASETS, read_clinical_datasets, read_dataset
 from wardlake.sources.namespace import open_namespace
 
-# Per commit number, the commits to go back to, one after the other, right after it.
-_ROLLBACKS = {5: (4, 2)}
+# What a rehearsal in scratch space undoes unless it is told otherwise. A warehouse is never changed by default.
+_REHEARSED_ROLLBACKS = {5: (4, 2)}
+_REHEARSED_DELETE = date(2026, 1, 3)
 
 
 def table_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,17 +32,22 @@ def time_travel_read(spark: SparkSession, data_dir: str, output_dir: str | None
     maintenance.import_loads(namespace, {"conditions": read_dataset(spark, data_dir, "conditions")})
     table = namespace["conditions"]
     dates = maintenance.snapshot_history(namespace, [table.name]).selectExpr("snapshot_id", "load_date AS as_of_date")
-    # A patient's rows meet before they are repeated for each snapshot, so no shuffle multiplies with the history.
-    per_patient = (
-        table.read_snapshots([snapshot.snapshot_id for snapshot in table.history()])
-        .groupBy("clinical_status", "patient_id", "snapshot_ids")
+    # A patient counts in a run of snapshots only from where their earlier runs end. After that, runs are just summed.
+    earlier = Window.partitionBy("clinical_status", "patient_id").orderBy("first_snapshot", "last_snapshot")
+    counted_until = F.max("last_snapshot").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
+        table.read_history()
+        .groupBy("clinical_status", "patient_id", "first_snapshot", "last_snapshot")
         .count()
-        .repartition("clinical_status", "patient_id")
+        .withColumn("new_from", F.greatest("first_snapshot", counted_until + 1))
+        .groupBy("clinical_status", "first_snapshot", "last_snapshot", "new_from")
+        .agg(F.sum("count").alias("rows"), F.count("patient_id").alias("patients"))
     )
+    patients = F.when(F.col("snapshot_id") >= F.col("new_from"), F.col("patients")).otherwise(0)
     return (
-        per_patient.withColumn("snapshot_id", F.explode("snapshot_ids"))
+        runs.withColumn("snapshot_id", F.explode(F.sequence("first_snapshot", "last_snapshot")))
         .groupBy("snapshot_id", "clinical_status")
-        .agg(F.sum("count").alias("row_count"), F.count_distinct("patient_id").alias("patients"))
+        .agg(F.sum("rows").alias("row_count"), F.sum(patients).alias("patients"))
         .join(dates, "snapshot_id")
         .select("as_of_date", "clinical_status", "row_count", "patients")
     )
@@ -51,9 +57,15 @@ def snapshot_rollback(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rollbacks: Mapping[int, Sequence[int]] = _ROLLBACKS,
+    rollbacks: Mapping[int, Sequence[int]] | None = None,
 ) -> DataFrame:
-    """Import encounters load by load, rolling back on the way, and show what became of each commit."""
+    """Import encounters load by load, rolling back on the way, and show what became of each commit.
+
+    ``rollbacks`` maps a commit's number to the commits to go back to right after it. ``output_dir`` requires it.
+    """
+    if rollbacks is None and output_dir:
+        raise ValueError("say which rollbacks to make in the warehouse")
+    rollbacks = _REHEARSED_ROLLBACKS if rollbacks is None else {int(after): to for after, to in rollbacks.items()}
     namespace = open_namespace(spark, output_dir)
     table = namespace.ensure(schemas.ENCOUNTERS)
     for segment in maintenance.stage_loads(table, read_dataset(spark, data_dir, "encounters")):
@@ -73,19 +85,22 @@ def snapshot_rollback(
 
 
 def delete_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = date(2026, 1, 3)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Withdraw one date's observations in one commit, and count each date's rows before and after.
 
     The import is one commit too, but it keeps the dates in separate files, so the delete rewrites nothing.
+    ``output_dir`` requires ``day``.
     """
+    if day is None and output_dir:
+        raise ValueError("say which day to delete from the warehouse")
     namespace = open_namespace(spark, output_dir)
     table = namespace.ensure(DATASETS["observations"])
     imported = maintenance.stage_loads(table, read_dataset(spark, data_dir, table.name))
     namespace.commit([table.change("append", imported)])
 
     before = table.read().withColumn("is_after", F.lit(False))
-    maintenance.delete_load(table, day)
+    maintenance.delete_load(table, day or _REHEARSED_DELETE)
     after = table.read().withColumn("is_after", F.lit(True))
     return (
         before.union(after)

@@ -117,8 +117,6 @@ PROCEDURES = TableSpec(
     },
 )
 CLINICAL_TABLES = (PATIENTS, ENCOUNTERS, CONDITIONS, OBSERVATIONS, PROCEDURES)
-# Every append to patients costs a file per birth month in it, which only pays off for large loads.
-UNPARTITIONED_TABLES = tuple(spec.unpartitioned() for spec in CLINICAL_TABLES)
 
 MEDICATIONS = TableSpec(
     "medications",
@@ -189,6 +187,7 @@ PATIENT_EMBEDDINGS = TableSpec(
         Partitioning("by_medication_class", "identity", "medication_class"),
     ),
 )
+IMAGE_FEATURES = TableSpec("embeddings", {"vec_id": "bigint", "embedding": "array<float>", "label": "int"})
 KNOWLEDGE_EDGES = TableSpec(
     "knowledge_edges",
     {"source_code": "string", "relation": "string", "target_code": "string", "weight": "double"},

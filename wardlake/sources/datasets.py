@@ -23,6 +23,7 @@ DATASETS = {
         schemas.RETINAL_IMAGES.with_columns(content="binary"),
         schemas.STUDY_RECORDS,
         schemas.PATIENT_EMBEDDINGS,
+        schemas.IMAGE_FEATURES,
         schemas.KNOWLEDGE_EDGES,
         schemas.MODULE_FILES,
     )

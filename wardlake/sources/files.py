@@ -1,27 +1,36 @@
 """Whole files as rows: landed bundles, image objects and module drafts."""
 
+from collections.abc import Callable, Iterator
 from datetime import date
+from fnmatch import fnmatchcase
+from posixpath import basename
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.frames import shuffle_width
+from wardlake.frames import local_rows, shuffle_width, union_all
 from wardlake.functions.clinical import load_date
 from wardlake.sources.scans import in_fewer_tasks, listed_files
-from wardlake.sources.storage import Folder
+from wardlake.sources.scratch import shared_folder
+from wardlake.sources.storage import Folder, FreshFolder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 
 def read_objects(
-    spark: SparkSession, folder: str, pattern: str = "*", missing_ok: bool = False, **options: object
+    spark: SparkSession, folder: str, pattern: str = "*", missing_ok: bool = False, recursive: bool = True
 ) -> DataFrame:
-    """``path`` and ``content`` of every file below ``folder`` whose name matches, empty files included."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, **options}
-    filled, empty = _filled_and_empty_files(spark, folder, missing_ok, **options)
-    return filled.unionByName(empty)
+    """``path`` and ``content`` of every file below ``folder`` whose name matches, empty and hidden ones included."""
+    options = {"recursiveFileLookup": recursive, "pathGlobFilter": pattern}
+    hidden = _hidden_files(spark, folder, pattern, recursive, _read_whole)
+    return union_all([*_filled_and_empty_files(spark, folder, missing_ok, **options), *hidden])
+
+
+def read_data_files(spark: SparkSession, folder: str, skip_corrupt: bool = False) -> DataFrame:
+    """``read_objects`` for a dataset that Spark wrote, leaving out its markers and checksums as any reader does."""
+    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": skip_corrupt}
+    return union_all(_filled_and_empty_files(spark, folder, missing_ok=True, **options))
 
 
 def read_landing(spark: SparkSession, root: str, day: date | None = None, multiline: bool = True) -> DataFrame:
@@ -32,13 +41,13 @@ def read_landing(spark: SparkSession, root: str, day: date | None = None, multil
     """
     folder = f"{root}/landing/{day or _ANY_DATE}"
     if multiline:
-        return _as_landed(read_objects(spark, folder, "*.json", missing_ok=day is None, recursiveFileLookup=False))
-    lines = spark.read.text(folder, pathGlobFilter="*.json").where(F.col("value").rlike(r"\S"))
-    return _as_landed(lines.select(_own_path(), F.col("value").alias("content")))
+        return _as_landed(read_objects(spark, folder, "*.json", missing_ok=day is None, recursive=False))
+    visible = _read_lines(spark.read.option("pathGlobFilter", "*.json"), folder)
+    return _as_landed(union_all([visible, *_hidden_files(spark, folder, "*.json", False, _read_lines)]))
 
 
 def stream_landing(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``read_landing`` as a stream of new files. Spark never delivers empty ones; see ``empty_landed_files``."""
+    """``read_landing`` as a stream of new files. Spark leaves some out; see ``unstreamed_files``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     # By default Spark ignores a file that is dated a week before the newest, as a late copy may well be.
     reader = reader.options(pathGlobFilter="*.json", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -46,10 +55,11 @@ def stream_landing(spark: SparkSession, root: str, files_per_batch: int = 100_00
     return _as_landed(objects).coalesce(shuffle_width(spark))
 
 
-def empty_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The landed files of length zero."""
-    _, empty = _filled_and_empty_files(spark, f"{root}/landing/{_ANY_DATE}", missing_ok=True, pathGlobFilter="*.json")
-    return _as_landed(empty)
+def unstreamed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The landed files that a stream never delivers: empty ones, and those whose names begin with ``.`` or ``_``."""
+    folder = f"{root}/landing/{_ANY_DATE}"
+    _, empty = _filled_and_empty_files(spark, folder, missing_ok=True, pathGlobFilter="*.json")
+    return _as_landed(union_all([empty, *_hidden_files(spark, folder, "*.json", False, _read_whole)]))
 
 
 def read_module_drafts(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,13 +82,36 @@ def _filled_and_empty_files(
     """Spark lists empty files but leaves them out of a scan, so they are the difference. That reads no content."""
     folders = Folder(spark, folder).matches() if missing_ok else [folder]
     scan = spark.read.format("binaryFile").schema(_BINARY_FILE).options(**options).load(folders)
-    uris = listed_files(scan)
-    filled = in_fewer_tasks(scan.select(_own_path(), "content"), len(uris))
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    listed, count = listed_files(scan)
+    filled = in_fewer_tasks(scan.select(_own_path(), "content"), count)
     listed = listed.select(_plain_path(F.col("uri")).alias("path"), F.lit(b"").alias("content"))
     return filled, listed.join(filled.select("path"), "path", "left_anti")
 
 
+def _hidden_files(
+    spark: SparkSession, folder: str, pattern: str, recursive: bool, read: Callable[[DataFrameReader, str], DataFrame]
+) -> Iterator[DataFrame]:
+    """``path`` and ``content`` of the hidden files, if there are any. Spark reads copies of them under other names."""
+    hidden = [uri for uri in Folder(spark, folder).hidden_files(recursive) if fnmatchcase(basename(uri), pattern)]
+    if hidden:
+        copies = FreshFolder(spark, shared_folder(spark), "scratch-")
+        for number, uri in enumerate(hidden):
+            copies.copy_in(uri, str(number))
+        copies.remove_at_exit()
+        contents = read(spark.read, copies.uri).selectExpr("int(substring_index(path, '/', -1)) AS number", "content")
+        named = local_rows(spark, enumerate(hidden), "number int, path string").join(contents, "number", "left")
+        yield named.select("path", F.coalesce("content", F.lit(b"")).alias("content"))
+
+
+def _read_whole(reader: DataFrameReader, folder: str) -> DataFrame:
+    return reader.format("binaryFile").load(folder).select(_own_path(), "content")
+
+
+def _read_lines(reader: DataFrameReader, folder: str) -> DataFrame:
+    lines = reader.text(folder).where(F.col("value").rlike(r"\S"))
+    return lines.select(_own_path(), F.col("value").cast("binary").alias("content"))
+
+
 def _own_path() -> Column:
     return _plain_path(F.col("_metadata.file_path")).alias("path")
 

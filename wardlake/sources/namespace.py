@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.schemas import TableSpec
-from wardlake.sources.commit_log import Change, CommitLog, definition
+from wardlake.sources.commit_log import Change, CommitLog, DamagedTable, definition
 from wardlake.sources.scratch import output_folder
 from wardlake.sources.storage import Folder
 from wardlake.sources.versioned import VersionedTable
@@ -15,6 +15,7 @@ from wardlake.sources.versioned import VersionedTable
 RAW = "raw_landing"
 PROTECTED = "privacy_preserved"
 EMBEDDINGS = "embeddings"
+STAYS = "stays"
 DERIVED = "derived"
 
 COMMITS = "_commits"
@@ -34,6 +35,8 @@ class Namespace:
     def __getitem__(self, table_name: str) -> VersionedTable:
         if table_name not in self:
             raise KeyError(f"there is no table {self.name}.{table_name}")
+        if damage := self._log.tables[table_name].damage:
+            raise DamagedTable(f"{self.name}.{table_name} cannot be trusted: {damage}")
         return VersionedTable(self.spark, self._log, table_name, f"{self.folder.uri}/{table_name}")
 
     def refresh(self) -> None:
@@ -59,10 +62,15 @@ class Namespace:
         return self[spec.name]
 
     def adopt(self, spec: TableSpec, rows: DataFrame) -> VersionedTable:
-        """The table, with ``rows`` as its first commit if it has never been written."""
+        """The table, brought up to date with a dataset that is kept elsewhere.
+
+        Rows that name their ``file_source`` are appended if that file is new to the table. Others replace its content.
+        """
         table = self.ensure(spec)
-        if not table.history():
-            table.append(rows)
+        if "file_source" in spec.columns:
+            table.append(table.never_given(rows))
+        else:
+            table.overwrite(rows)
         return table
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:

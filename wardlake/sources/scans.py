@@ -7,10 +7,12 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _OPENING_COST_BYTES = 64 * 2**10
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call to the JVM instead of one per file."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return [uri for uri in strings.join("\n", scan._jdf.inputFiles()).split("\n") if uri]
+def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The ``uri`` of every file that a scan has listed, and their number. The list never leaves the JVM."""
+    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray(uris).toSeq()
+    return DataFrame(spark._jsparkSession.createDataset(sequence, strings).toDF(), spark).toDF("uri"), len(uris)
 
 
 def listed_bytes(scan: DataFrame) -> int:

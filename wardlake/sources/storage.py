@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         root = self._hadoop_path(str(location))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(root).toString()
@@ -26,6 +27,29 @@ class Folder:
         """The URIs of what exists at this location, which may hold wildcards."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path("")) or ()]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in the folder that matches a pattern."""
+        found = self._files.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def hidden_files(self, recursive: bool) -> list[str]:
+        """The URIs of the files that Spark's readers pass over, as they or a folder above begin with ``.`` or ``_``."""
+        found, level = set(), ""
+        while True:
+            for status in self._files.globStatus(self._path(f"{level}[._]*")) or ():
+                name = status.getPath().getName()
+                if (name.startswith(".") or "=" not in name) and (recursive or status.isFile()):
+                    files = self._files.listFiles(status.getPath(), True)
+                    while files.hasNext():
+                        found.add(files.next().getPath().toString())
+            level += "*/"
+            if not recursive or not self._files.globStatus(self._path(f"{level}*")):
+                return sorted(found)
+
+    def copy_in(self, uri: str, name: str) -> None:
+        source, settings = self._hadoop_path(uri), self._files.getConf()
+        self._file_util.copy(source.getFileSystem(settings), source, self._files, self._path(name), False, settings)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -4,7 +4,7 @@ Spark writes each append to a new folder, ``<table>/_write=<id>/``. Readers see
 write that fails, is rejected or is never committed changes nothing.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import groupby
@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.frames import local_rows, shuffle_width, union_all
+from wardlake.operators.skew import lookup
 from wardlake.schemas import Partitioning, TableSpec
 from wardlake.sources.commit_log import Change, CommitLog, Segment, Snapshot, definition
 from wardlake.sources.storage import FreshFolder
 
 _WHOLE_WRITE, _UNDATED = "all", "undated"
+_FEWEST_BUCKETS, _BUCKET_ROWS = 8, 2**20
 _SEGMENT_ID = "concat('_write=', _write, '/', string(_batch))"
 
 
@@ -31,6 +33,13 @@ def day_label(day: date | None) -> str:
     return str(day or _UNDATED)
 
 
+def loads_of(segments: Collection[Segment], more: Collection[str] = ()) -> set[str] | None:
+    """The loads that rows from these segments and from ``more`` loads may belong to; None if that is not known."""
+    if any(segment.loads is None for segment in segments):
+        return None
+    return {*more, *(load for segment in segments for load in segment.loads)}
+
+
 class VersionedTable:
     """A table of a ``Namespace``. ``stage`` and ``change`` are the two halves of a write, for transactions."""
 
@@ -96,16 +105,28 @@ class VersionedTable:
             frames.append(rows)
         return union_all(frames).where(F.col(column).between(low, high)).select(*self.spec.columns)
 
-    def read_snapshots(self, snapshot_ids: Sequence[int]) -> DataFrame:
-        """Several snapshots in one scan: each row once, with the ids of those that show it in ``snapshot_ids``."""
-        segments, shown_by = {}, {}
-        for snapshot_id in snapshot_ids:
-            for segment in self.segments(snapshot_id):
-                segments[segment.id] = segment
-                shown_by.setdefault(segment.id, []).append(snapshot_id)
-        membership = local_rows(self.spark, shown_by.items(), "_segment string, snapshot_ids array<bigint>")
-        rows = self.scan(segments.values()).join(membership, "_segment", "left")
-        return rows.select(*self.spec.columns, "snapshot_ids")
+    def read_history(self) -> DataFrame:
+        """Every snapshot in one scan. A row comes once for each unbroken run of snapshot ids that show it, which is
+        from ``first_snapshot`` to ``last_snapshot``. Only a rollback can bring a row back for a second run."""
+        runs, since, previous = [], {}, None
+        for snapshot in self.history():
+            added, removed = ({segment.id for segment in side} for side in (snapshot.added, snapshot.removed))
+            if snapshot.parent_id != previous:
+                shown = {segment.id for segment in self.segments(snapshot.snapshot_id)}
+                added, removed = shown - since.keys(), since.keys() - shown
+            runs += [(segment_id, since.pop(segment_id), previous) for segment_id in removed]
+            since |= dict.fromkeys(added, snapshot.snapshot_id)
+            previous = snapshot.snapshot_id
+        runs += [(segment_id, first, previous) for segment_id, first in since.items()]
+        membership = local_rows(self.spark, runs, "_segment string, first_snapshot bigint, last_snapshot bigint")
+        rows = self.scan(self._ever_added()).join(membership, "_segment", "left")
+        return rows.select(*self.spec.columns, "first_snapshot", "last_snapshot")
+
+    def never_given(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose ``file_source`` no snapshot has held. Taking them undoes no delete or rollback."""
+        if not self.history():
+            return rows
+        return lookup(rows, self.scan(self._ever_added()).select("file_source").distinct(), ["file_source"], "anti")
 
     def scan(self, segments: Collection[Segment] | None = None) -> DataFrame:
         """Rows along with where they are stored: the partition columns, ``_segment`` and ``_schema_version``."""
@@ -163,6 +184,28 @@ class VersionedTable:
         """Replace all rows in one commit. ``rows`` may be computed from this very table."""
         self._log.commit(self.change("overwrite", self.stage(rows), self.segments()))
 
+    def merge(self, updates: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite, in one commit, only the buckets that hold a ``key`` of ``updates``, which is read twice.
+
+        ``combine`` gets the stored rows of those buckets and returns them with the updates worked in. Buckets come from
+        the key's hash. They double in number as the table grows, and only then is all of it rewritten.
+        """
+        count = max(_FEWEST_BUCKETS, 1 << (self.row_count // _BUCKET_ROWS).bit_length())
+        suffix = f"-of-{count}"
+        bucket = F.concat(F.pmod(F.xxhash64(*key), F.lit(count)).cast("string"), F.lit(suffix))
+        replaced = self.segments()
+        if replaced and all(segment.batch.endswith(suffix) for segment in replaced):
+            touched = {name for (name,) in updates.select(bucket).distinct().collect()}
+            replaced = [segment for segment in replaced if segment.batch in touched]
+        merged = combine(self.scan(replaced).select(*self.spec.columns)).withColumn("_bucket", bucket)
+        folder, written = self._write(merged.hint("rebalance", "_bucket"), F.col("_bucket"))
+        sizes = []
+        if written:
+            stored = self.spark.read.schema(self.spec.with_columns(_batch="string").ddl).parquet(f"{self.uri}/{folder}")
+            sizes = stored.groupBy("_batch").count().collect()
+        added = [Segment(folder, name, size, self.schema_version) for name, size in sizes]
+        self._log.commit(self.change("merge", added, replaced))
+
     def delete_where(self, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true, in one commit.
 
@@ -172,9 +215,7 @@ class VersionedTable:
         touched = [segment for segment in self.segments() if segment.id in matches]
         kept = []
         if mixed := [segment for segment in touched if matches[segment.id] < segment.rows]:
-            is_labelled = all(segment.loads is not None for segment in mixed)
-            loads = {load for segment in mixed for load in segment.loads} if is_labelled else None
-            kept = self.stage(self.scan(mixed).where(~condition.eqNullSafe(True)), loads)
+            kept = self.stage(self.scan(mixed).where(~condition.eqNullSafe(True)), loads_of(mixed))
         self._log.commit(self.change("delete", kept, touched))
 
     def rollback(self, snapshot_id: int | None) -> None:
@@ -208,6 +249,9 @@ class VersionedTable:
             raise ValueError(f"{self.name} would lack the columns {sorted(unknown)}")
         self._log.commit([definition(spec, {name: column_id for name, _, column_id in columns})])
 
+    def _ever_added(self) -> list[Segment]:
+        return [segment for snapshot in self.history() for segment in snapshot.added]
+
     def _by_version(self, segments: Collection[Segment]) -> list[tuple[int, list[Segment]]]:
         ordered = sorted(segments, key=lambda segment: segment.schema_version)
         groups = [(version, list(group)) for version, group in groupby(ordered, lambda each: each.schema_version)]

@@ -13,8 +13,9 @@ from wardlake.operators.ingestion.loading import append_together, landing_days,
 from wardlake.operators.ingestion.resources import CLINICAL_TYPES, ResourceType
 from wardlake.operators.skew import lookup
 from wardlake.schemas import TableSpec
-from wardlake.sources.files import empty_landed_files, stream_landing
+from wardlake.sources.files import stream_landing, unstreamed_files
 from wardlake.sources.namespace import Namespace
+from wardlake.sources.scratch import materialize_counting, release
 from wardlake.streaming.running import start_stream
 
 LANDED_FILES = TableSpec(
@@ -44,18 +45,19 @@ def load_whole_files(namespace: Namespace, files: DataFrame, types: Sequence[Res
 def start_bundle_stream(
     namespace: Namespace, files: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES, every: str | None = None
 ) -> StreamingQuery:
-    """Load a stream of ``file_path, landing_date, content``, each file exactly once.
-
-    Micro-batches are small, so tables that have to be created for them are not partitioned.
-    """
-    namespace.create_missing([*(kind.table.unpartitioned() for kind in types), LANDED_FILES])
+    """Load a stream of ``file_path, landing_date, content``, each file exactly once."""
+    prepare_tables(namespace, types, LANDED_FILES)
     return start_stream(files, namespace, "bundles", lambda batch: load_whole_files(namespace, batch, types), every)
 
 
 def catch_up_with_folder(namespace: Namespace, root: str, types: Sequence[ResourceType] = CLINICAL_TYPES) -> None:
-    """Load what has landed below ``root`` since the last call, and quarantine the empty files that a stream skips."""
+    """Load what has landed below ``root`` since the last call, the files that a stream skips included."""
     start_bundle_stream(namespace, stream_landing(namespace.spark, root), types).awaitTermination()
-    load_whole_files(namespace, empty_landed_files(namespace.spark, root), ())
+    skipped = unstreamed_files(namespace.spark, root).join(namespace[LANDED_FILES.name].read(), "file_path", "anti")
+    skipped, count = materialize_counting(skipped)
+    if count:
+        load_whole_files(namespace, skipped, types)
+    release(skipped)
 
 
 def landing_report(namespace: Namespace, types: Sequence[ResourceType] = CLINICAL_TYPES) -> DataFrame:

@@ -1,9 +1,7 @@
 """Keeping each patient's latest result per test while observations arrive.
 
-Rewriting the table for every micro-batch would cost its whole size each time. A micro-batch therefore appends only
-its own latest results, readers pick the latest per key, and the table is merged whenever the appended rows outnumber
-the merged ones. That writes each row a constant number of times on average. Taking a maximum ignores order and
-repeats, so late rows and repeated micro-batches need no further care.
+Every micro-batch is merged into the buckets that hold its patients, so each snapshot has one row per patient and test.
+Taking a maximum ignores order and repeats, so late rows and repeated micro-batches need no further care.
 """
 
 from functools import partial
@@ -15,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.operators.analytics.patients import numeric_results, result_recency
 from wardlake.schemas import TableSpec
 from wardlake.sources.namespace import Namespace
+from wardlake.sources.scratch import materialize, release
 from wardlake.sources.versioned import VersionedTable
 from wardlake.streaming.running import start_stream
 
@@ -31,20 +30,14 @@ LATEST_LABS = TableSpec(
 
 
 def upsert_results(table: VersionedTable, results: DataFrame) -> None:
-    """Take in a micro-batch of ``numeric_results``, and merge the table if that has become worthwhile."""
-    table.append(_latest_per_test(results))
-    merged, *appended = [segment.rows for segment in table.segments()] or [0]
-    if sum(appended) > merged:
-        table.overwrite(read_latest_labs(table))
-
-
-def read_latest_labs(table: VersionedTable) -> DataFrame:
-    """One row per ``patient_id`` and ``code``."""
-    return _latest_per_test(table.read()) if len(table.segments()) > 1 else table.read()
+    """Take in a micro-batch of ``numeric_results``."""
+    latest = materialize(_latest_per_test(results))
+    table.merge(latest, ["patient_id"], lambda stored: _latest_per_test(stored.unionByName(latest)))
+    release(latest)
 
 
 def start_latest_labs(namespace: Namespace, observations: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``latest_labs`` current. Read it with ``read_latest_labs``."""
+    """Keep the table ``latest_labs`` current."""
     table = namespace.ensure(LATEST_LABS)
     return start_stream(numeric_results(observations), namespace, table.name, partial(upsert_results, table), every)
 
