@@ -1,11 +1,13 @@
 """Checks that stored data is complete and unchanged: row counts, dangling keys and content fingerprints."""
 
 import hashlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ LINKS = {
     "clinical_procedures": {"patient_id": "patients"},
 }
 _PREFIX_LENGTH = 3
-_COPIES_PER_UPDATE = 65_536
+_HASH_LENGTH = 64
+_HASHES_PER_UPDATE = 65_536
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,10 +88,9 @@ def table_digest(rows: DataFrame) -> DataFrame:
     """
     row_hash = F.sha2(F.concat(*(_delimited(rows[name]) for name in rows.columns)), 256)
     prefixes = materialize(
-        rows.groupBy(row_hash.alias("hash"))
-        .count()
-        .select(F.substring("hash", 1, _PREFIX_LENGTH).alias("prefix"), "hash", "count")
-        .repartition("prefix")
+        rows.select(row_hash.alias("hash"))
+        .mapInArrow(_counted_copies, "hash string, count bigint")
+        .repartition(F.substring("hash", 1, _PREFIX_LENGTH))
         .sortWithinPartitions("hash")
         .mapInArrow(_digest_runs, "prefix string, row_count bigint, digest string")
     )
@@ -97,23 +99,39 @@ def table_digest(rows: DataFrame) -> DataFrame:
     return prefixes.union(prefixes.agg(F.lit("all"), total, F.sha2(F.array_join(in_order, ""), 256)))
 
 
+def content_fingerprint(rows: DataFrame) -> str:
+    """One text that changes whenever the rows do, but not with their order. Hashes are summed, so none is shuffled."""
+    hashed = rows.select(F.sha2(F.concat(*(_delimited(rows[name]) for name in rows.columns)), 256).alias("hash"))
+    parts = (F.conv(F.substring("hash", start, 14), 16, 10).cast("decimal(28,0)") for start in (1, 15, 29))
+    return hashlib.sha256(repr((rows.dtypes, *hashed.agg(*map(F.sum, parts)).first())).encode()).hexdigest()
+
+
 def _delimited(value: Column) -> Column:
     """A value as text that cannot be confused with its neighbours: its byte length, a colon and itself, or a dash."""
     text = value.cast("string")
     return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
+def _counted_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up the copies within each batch, so that a mass of equal rows is no burden to the one shuffle."""
+    for batch in batches:
+        yield pa.record_batch(batch["hash"].value_counts().flatten(), ["hash", "count"])
+
+
 def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest each prefix of a partition that is sorted by hash."""
-    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch] for batch in batches)
-    hashes = chain.from_iterable(zip(*each, strict=True) for each in columns)
-    digests = []
-    for prefix, run in groupby(hashes, itemgetter(0)):
-        digest, row_count = hashlib.sha256(), 0
-        for _, row_hash, copies in run:
-            row_count += copies
-            for left in range(copies, 0, -_COPIES_PER_UPDATE):
-                digest.update(row_hash.encode() * min(left, _COPIES_PER_UPDATE))
-        digests.append({"prefix": prefix, "row_count": row_count, "digest": digest.hexdigest()})
+    """Digest each prefix of a partition that is sorted by hash, many hashes at a time."""
+    digests, row_counts = defaultdict(hashlib.sha256), Counter()
+    for batch in batches:
+        packed = batch["hash"].cast(pa.binary(_HASH_LENGTH))
+        hashes = np.frombuffer(packed.buffers()[1], f"S{_HASH_LENGTH}", len(batch), packed.offset * _HASH_LENGTH)
+        runs = pc.run_end_encode(pc.utf8_slice_codeunits(batch["hash"], 0, _PREFIX_LENGTH))
+        rows_so_far = np.cumsum(batch["count"].to_numpy())
+        stretches = pairwise([0, *rows_so_far[runs.run_ends.to_numpy() - 1].tolist()])
+        for prefix, (start, end) in zip(runs.values.to_pylist(), stretches, strict=True):
+            row_counts[prefix] += end - start
+            for first in range(start, end, _HASHES_PER_UPDATE):
+                rows = np.arange(first, min(first + _HASHES_PER_UPDATE, end))
+                digests[prefix].update(hashes[np.searchsorted(rows_so_far, rows, "right")].tobytes())
     if digests:
-        yield pa.RecordBatch.from_pylist(digests)
+        hexadecimal = [digest.hexdigest() for digest in digests.values()]
+        yield pa.record_batch({"prefix": list(digests), "row_count": list(row_counts.values()), "digest": hexadecimal})
