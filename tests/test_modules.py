@@ -1,7 +1,7 @@
 import json
 
 from tests.support import frame, rows_by, rows_of
-from wardlake.operators.modules import feedback, structure
+from wardlake.operators.modules import feedback, fields, structure
 
 
 def drafts(spark, *modules, **columns):
@@ -43,4 +43,37 @@ def test_feedback_names_each_issue_once_in_a_fixed_order(spark):
         (7, "run_error", "ERROR stuck"),
         (8, "dead_state", "Lost"),
         (9, "missing_code", "home-made 1"),
+        (10, "run_never_ended", None),
+    ]
+
+
+def test_of_members_with_one_name_the_last_counts(spark):
+    states = '{"A": {"type": "Initial", "direct_transition": "B"}, "B": {"type": "Nap"}, "B": {"type": "Terminal"}}'
+    progression = '{"stages": [{"name": "a", "name": "b", "min_age": 1, "min_age": 300}]}'
+    files = drafts(spark, f'{{"name": "a", "name": "b", "states": {states}}}', progression_json=progression)
+    assert [row["decision"] for row in rows_of(structure.validate_modules(files))] == ["valid"]
+    assert [(row["field"], row["bad_number"]) for row in rows_of(fields.range_errors(files))] == [("min_age", 300)]
+
+
+def test_a_draft_is_accepted_only_after_a_clean_trial_run(spark):
+    sound = {"Initial": {"type": "Initial", "direct_transition": "Terminal"}, "Terminal": {"type": "Terminal"}}
+    complete = "STATE Initial\nSTATE Terminal\n"
+    runs = [(complete, "ERROR x\n", 0), (complete, None, 1), (None, None, 2), ("STATE Initial\n", "", 5)]
+    text = json.dumps({"name": "draft", "states": sound})
+    rows = [
+        {
+            "file_id": number,
+            "disease_name": "d",
+            "module_json": text,
+            "run_stdout": out,
+            "run_stderr": err,
+            "attempt": attempt,
+        }
+        for number, (out, err, attempt) in enumerate(runs)
+    ]
+    decided = feedback.verdicts(frame(spark, "module_files", rows))
+    outcomes = [(row["issues"], row["decision"]) for _, row in sorted(rows_by(decided, "file_id").items())]
+    assert outcomes == [(1, "refine"), (0, "valid"), (0, "untried"), (2, "abort")]
+    assert [tuple(row.values()) for row in rows_of(feedback.authoring_progress(decided))] == [
+        ("d", 4, 1, 1, 1, "abort")
     ]

@@ -1,6 +1,6 @@
 """Strict reading of JSON whose members may have any type. A member of the wrong type reads as null."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.mappings import mapped
@@ -23,7 +23,11 @@ def is_valid_json(text: Column) -> Column:
 
 
 def parse_strictly(text: Column) -> Column:
-    """Text as a variant; null unless it is exactly one JSON value in which no object has two members of one name."""
+    """Text as a variant; null unless it is exactly one JSON value. Of members with the same name, the last counts.
+
+    Spark has no option for such members other than a session setting, so this turns it on in the active session.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.when(_is_one_value(text), F.try_parse_json(text))
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.modules.structure import with_flaws
-from wardlake.operators.modules.trials import dead_states, error_lines, missing_codes
+from wardlake.operators.modules.structure import refine_or_abort, with_flaws
+from wardlake.operators.modules.trials import dead_states, error_lines, missing_codes, terminal_seen
 
 
 def issues(files: DataFrame) -> DataFrame:
@@ -12,6 +12,21 @@ def issues(files: DataFrame) -> DataFrame:
 
     ``subject`` names the state, target, code or error line. A draft is parsed once for all checks.
     """
+    numbered = with_flaws(files).select("file_id", F.posexplode(_issues()).alias("index", "issue"))
+    return numbered.select("file_id", (F.col("index") + 1).alias("issue_number"), "issue.*")
+
+
+def verdicts(files: DataFrame) -> DataFrame:
+    """Per draft, its number of ``issues`` and one ``decision`` from its structure and its trial run together.
+
+    A draft without issues is ``valid``, or ``untried`` until it has been run. Any other is to ``refine`` or ``abort``.
+    """
+    counted = with_flaws(files).withColumn("issues", F.size(_issues()))
+    decision = F.when(F.col("issues") > 0, refine_or_abort()).when(F.isnull("run_stdout"), "untried").otherwise("valid")
+    return counted.select("file_id", "disease_name", "attempt", "submitted_at", "issues", decision.alias("decision"))
+
+
+def _issues() -> Column:
     whole_draft = F.array(F.lit(None).cast("string"))
     subjects = {
         "unreadable": F.when(~F.col("readable"), whole_draft),
@@ -24,15 +39,14 @@ def issues(files: DataFrame) -> DataFrame:
         "run_error": error_lines(),
         "dead_state": dead_states(F.col("states.key")),
         "missing_code": missing_codes(F.col("states.value")),
+        "run_never_ended": F.when(~terminal_seen(), whole_draft),
     }
 
     def listed(problem: str, names: Column) -> Column:
         in_order = F.sort_array(F.array_distinct(F.coalesce(names, F.array())))
         return F.transform(in_order, lambda name: F.struct(F.lit(problem).alias("problem"), name.alias("subject")))
 
-    everything = F.concat(*(listed(problem, names) for problem, names in subjects.items()))
-    numbered = with_flaws(files).select("file_id", F.posexplode(everything).alias("index", "issue"))
-    return numbered.select("file_id", (F.col("index") + 1).alias("issue_number"), "issue.*")
+    return F.concat(*(listed(problem, names) for problem, names in subjects.items()))
 
 
 def authoring_progress(decided: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Structural checks of state machines. A module is one row, so every check runs where that row is read."""
 
-from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from wardlake.operators.modules.documents import (
     targets,
     targets_by_kind,
 )
+from wardlake.operators.modules.paths import steps_from
 
 # The state types and code systems that a module may use.
 STATE_TYPES = (
@@ -53,7 +53,7 @@ def with_flaws(files: DataFrame) -> DataFrame:
     def bad_probabilities(state: Column) -> Column:
         return _count(probabilities(F.flatten(branch_lists(state))), _is_out_of_range)
 
-    graph, steps = F.col("graph"), F.col("steps.from_initial")
+    graph, steps = F.col("graph"), F.col("steps")
     reached = F.filter(graph, lambda _, index: steps[index].isNotNull())
     return _with_graph(files.withColumn("states", module_states(F.col("module_json")))).withColumns(
         {
@@ -68,23 +68,28 @@ def with_flaws(files: DataFrame) -> DataFrame:
     )
 
 
-def validate_modules(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+def validate_modules(files: DataFrame) -> DataFrame:
     """Per draft, its counts of flaws and the ``decision``: ``valid``, ``refine``, or ``abort`` after the last try."""
     counted = with_flaws(files).withColumns({flaw: F.array_size(flaw) for flaw in FLAWS})
     is_valid = F.col("terminal_reachable") & (F.greatest(*FLAWS) == 0)
-    decision = F.when(is_valid, "valid").when(F.col("attempt") >= LAST_ATTEMPT, "abort").otherwise("refine")
+    decision = F.when(is_valid, "valid").otherwise(refine_or_abort())
     findings = [name for name in counted.columns if name in ("readable", "terminal_reachable", *FLAWS)]
-    return counted.select(*keep, *findings, decision.alias("decision"))
+    return counted.select("file_id", *findings, decision.alias("decision"))
+
+
+def refine_or_abort() -> Column:
+    return F.when(F.col("attempt") >= LAST_ATTEMPT, "abort").otherwise("refine")
 
 
 def state_distances(files: DataFrame) -> DataFrame:
     """Per state, the fewest transitions from an Initial state and to a Terminal one; null where there is no path."""
     walked = _with_graph(files.select("file_id", module_states(F.col("module_json")).alias("states")))
+    walked = walked.withColumn("steps_back", steps_from("graph", "Terminal", backwards=True))
     columns = {
         "state_name": "graph.name",
         "state_type": "graph.type",
-        "steps_from_initial": "steps.from_initial",
-        "steps_to_terminal": "steps.to_terminal",
+        "steps_from_initial": "steps",
+        "steps_to_terminal": "steps_back",
     }
     return walked.select("file_id", F.inline(F.arrays_zip(*columns.values())).alias(*columns))
 
@@ -125,42 +130,13 @@ def branch_sums(files: DataFrame, tolerance: float = 1e-6) -> DataFrame:
 
 
 def _with_graph(modules: DataFrame) -> DataFrame:
-    """Add the ``graph`` of a module's ``states``, and the ``steps`` from an Initial and to a Terminal state for each.
-
-    A search by joins would take one shuffle per step of the longest path, and one by array functions is quadratic.
-    """
+    """Add the ``graph`` of a module's ``states``, and for each state its ``steps`` from an Initial one."""
 
     def node(entry: Column) -> Column:
         state = entry["value"]
         return F.struct(entry["key"].alias("name"), state_type(state).alias("type"), targets(state).alias("targets"))
 
-    search = F.udf(_search_both_ways, "from_initial array<int>, to_terminal array<int>", useArrow=True)
-    graphs = modules.withColumn("graph", F.transform("states", node))
-    return graphs.withColumn("steps", search("graph.name", "graph.type", "graph.targets"))
-
-
-def _search_both_ways(names: Sequence[str] | None, kinds: Sequence[str], linked: Sequence[Sequence[str]]) -> tuple:
-    if names is None:
-        return None, None
-    index = {name: i for i, name in enumerate(names)}
-    forward = [[index[target] for target in own if target in index] for own in linked]
-    backward = [[] for _ in names]
-    for source, own in enumerate(forward):
-        for target in own:
-            backward[target].append(source)
-    return _breadth_first(forward, kinds, "Initial"), _breadth_first(backward, kinds, "Terminal")
-
-
-def _breadth_first(neighbours: list[list[int]], kinds: Sequence[str], start: str) -> list[int | None]:
-    steps = [0 if kind == start else None for kind in kinds]
-    frontier = deque(state for state, distance in enumerate(steps) if distance == 0)
-    while frontier:
-        state = frontier.popleft()
-        for neighbour in neighbours[state]:
-            if steps[neighbour] is None:
-                steps[neighbour] = steps[state] + 1
-                frontier.append(neighbour)
-    return steps
+    return modules.withColumn("graph", F.transform("states", node)).withColumn("steps", steps_from("graph", "Initial"))
 
 
 def _count(items: Column, test: Callable[[Column], Column]) -> Column:

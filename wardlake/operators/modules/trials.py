@@ -26,6 +26,11 @@ def missing_codes(states: Column) -> Column:
     return F.array_except(declared, _reported("CODE"))
 
 
+def terminal_seen() -> Column:
+    """Whether any patient of the run reached a Terminal state; null without a run."""
+    return F.col("run_stdout").contains("Terminal")
+
+
 def run_reports(files: DataFrame, requested: int = TRIAL_PATIENTS) -> DataFrame:
     """Per trial run: its error lines, the patients it made, and the states it never entered."""
     generated = F.array_size(_reported("PATIENT"))
@@ -34,7 +39,7 @@ def run_reports(files: DataFrame, requested: int = TRIAL_PATIENTS) -> DataFrame:
         error_lines().alias("error_lines"),
         generated.alias("patients_generated"),
         (generated / requested).alias("success_rate"),
-        F.col("run_stdout").contains("Terminal").alias("terminal_seen"),
+        terminal_seen().alias("terminal_seen"),
         dead_states(module_states(F.col("module_json"))["key"]).alias("dead_states"),
     )
 

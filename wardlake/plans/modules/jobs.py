@@ -23,10 +23,14 @@ def module_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.issues(_drafts(spark, data_dir))
 
 
+def module_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One decision per draft, from its structure and its trial run together."""
+    return feedback.verdicts(_drafts(spark, data_dir))
+
+
 def module_authoring_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per disease: how many drafts it took, which one to accept, and whether the latest needs more work."""
-    keep = ("file_id", "disease_name", "attempt", "submitted_at")
-    return feedback.authoring_progress(structure.validate_modules(_drafts(spark, data_dir), keep))
+    return feedback.authoring_progress(module_verdicts(spark, data_dir))
 
 
 def module_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:

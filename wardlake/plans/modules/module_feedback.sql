@@ -15,6 +15,7 @@ issues (file_id, place, problem, subject) AS (
         string_split(run_stderr, chr(10)), lambda line: contains(line, 'ERROR'))) FROM module_files
     UNION SELECT file_id, 9, 'dead_state', unnest(dead_states) FROM runs
     UNION SELECT file_id, 10, 'missing_code', code_system || ' ' || code FROM coverage WHERE times_seen = 0
+    UNION SELECT file_id, 11, 'run_never_ended', NULL FROM runs WHERE NOT terminal_seen
 )
 SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY place, subject))::INT AS issue_number,
        problem, subject
