@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -155,6 +156,8 @@ def test_every_large_group_gets_two_models_that_pool_to_the_textbook_accuracy(sp
         reported = sum((report[model, *key]["accuracy"] or 0) * len(test[key]) for key in keys)
         assert row["accuracy"] == pytest.approx(reported / row["test_rows"])
         assert row["accuracy"] == pytest.approx(sum(right[key] for key in keys) / row["test_rows"], abs=0.03)
+        assert row["common_rows"] == pooled[3, model]["test_rows"]
+    assert pooled[3, "svm"]["common_accuracy"] == pooled[3, "svm"]["accuracy"]
 
 
 def test_prediction_descends_only_while_unsure(spark, more_odd_data):
@@ -195,3 +198,50 @@ def test_attributions_match_the_exact_penalised_optimum(spark, odd_data):
             result = found[row["record_id"], rank]
             assert result["attribution"] == pytest.approx(by_group[groups.index(result["feature_group"])], abs=0.005)
             assert abs(result["attribution"]) == pytest.approx(magnitude, abs=0.005)
+
+
+def test_covariance_keeps_its_digits_far_from_zero(spark):
+    vectors = np.random.default_rng(4).normal(size=(1_000, 3)) + 100_000
+    rows = local_rows(
+        spark, [("g", vector, 0) for vector in vectors.tolist()], "group string, v array<double>, tag int"
+    )
+    cells = rows_by(components.covariances(components.moments(blocks.pack(rows, "v", "tag", 70))), "dim_a", "dim_b")
+    expected = np.cov((vectors - 100_000).T)
+    assert len(cells) == 6 and all(abs(row["covariance"] - expected[cell]) < 1e-10 for cell, row in cells.items())
+
+
+def test_a_model_that_has_not_converged_is_not_returned(spark):
+    rows = [("g", [float(number)], int(number > 50)) for number in range(100)]
+    packed = blocks.pack(local_rows(spark, rows, "group string, v array<double>, label int").coalesce(1), "v", "label")
+    with pytest.raises(linear.NotConverged):
+        linear.fit_classifiers(packed, [linear.LOGISTIC], 1, max_passes=1)
+
+
+def test_new_embeddings_are_scored_by_the_deepest_stored_model(spark, more_odd_data, tmp_path):
+    rows = dataset_rows(more_odd_data, "patient_embeddings")
+    for row in rows:
+        is_new = row["embedding_id"] % 5 == 0
+        row["history_until"] = (
+            None, datetime(2025, 1, 1)
+        )[row["embedding_id"] % 2] if is_new else datetime(2024, 12, 31)
+    data_dir, output_dir = write_datasets(tmp_path / "data", patient_embeddings=rows), tmp_path / "out"
+    scored = rows_by(jobs.score_new_embeddings(spark, data_dir, output_dir), "embedding_id", "endpoint", "model")
+    assert len(scored) == 6 * sum(row["embedding_id"] % 5 == 0 for row in rows)
+
+    usable = [row for row in sound_rows(data_dir) if row["embedding_id"] % 5 == 0]
+    assert sum(row["score"] is not None for row in scored.values()) == 6 * len(usable)
+    _, models = textbook_models(sound_rows(data_dir), "progressed")
+    agreeing = 0
+    for row in usable:
+        level = max(level for level in range(4) if group_of(row, level) in models)
+        answer = scored[row["embedding_id"], "progressed", "logistic"]
+        assert (answer["level"], answer["predicted"]) == (level, answer["score"] > 0)
+        agreeing += answer["predicted"] == (models[group_of(row, level)]([row])[0] > 0)
+    assert agreeing / len(usable) > 0.95
+
+    only_new = write_datasets(
+        tmp_path / "new", patient_embeddings=[row for row in rows if row["embedding_id"] % 5 == 0]
+    )
+    again = jobs.score_new_embeddings(spark, only_new, output_dir, version=1)
+    assert rows_by(again, "embedding_id", "endpoint", "model") == scored
+    assert Namespace(spark, output_dir, EMBEDDINGS)["predictions"].read().first().model_version == 1

@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardlake.frames import local_rows, named
+from wardlake.frames import named
 from wardlake.operators.embeddings.classification import is_labelled
-from wardlake.operators.skew import lookup
-from wardlake.sources.scratch import materialize_measuring
+from wardlake.operators.embeddings.linear import NotConverged
+from wardlake.operators.skew import lookup, with_row_number
+from wardlake.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 FEATURE_GROUPS = ("age_group", "gender", "medication_code", "primary_diagnosis_code", "procedure_code")
-# MLlib keeps one weight per feature in memory and broadcasts them in every iteration.
-MAX_FEATURES = 5_000_000
+_MAX_ITERATIONS = 1_000
 
 
 def leading_groups(
@@ -53,24 +56,36 @@ def _feature(group: int, column: str) -> Column:
 
 def _fit_weights(training: DataFrame, outcome: str, groups: Sequence[str], penalty: float) -> DataFrame:
     """Per ``feature``: its ``group``, its ``weight``, and the ``share`` of training records that have it."""
-    features = F.array_compact(F.array(*(_feature(i, name) for i, name in enumerate(groups))))
+    features = {f"feature_{i}": _feature(i, name) for i, name in enumerate(groups)}
     # Records that look alike to the model are trained on once, with their number as weight.
-    patterns = training.groupBy(features.alias("names"), F.col(outcome).alias("label")).count()
+    patterns = training.groupBy(*named(features), F.col(outcome).alias("label")).count()
     patterns, total = materialize_measuring(patterns, F.sum("count"))
-    seen = patterns.select(F.explode("names").alias("feature"), "count").groupBy("feature").sum("count")
-    counts = dict(sorted(seen.limit(MAX_FEATURES + 1).collect()))
-    if len(counts) > MAX_FEATURES:
-        raise ValueError(f"the groups {list(groups)} have more than {MAX_FEATURES} distinct values")
+    seen = patterns.select(F.posexplode(F.array(*features)).alias("group", "feature"), "count").dropna()
+    shares = seen.groupBy("group", "feature").agg((F.sum("count") / (total or 1)).alias("share"))
+    vocabulary, size = materialize_counting(with_row_number(shares, ["group", "feature"], "number"))
+    if not size:
+        return vocabulary.withColumn("weight", F.lit(0.0))
 
-    weights = []
-    if counts:
-        encoder = CountVectorizerModel.from_vocabulary(list(counts), "names", "features")
-        trainer = LogisticRegression(
-            regParam=2 * penalty, standardization=False, weightCol="count", family="binomial", maxIter=500
-        )
-        weights = trainer.fit(encoder.transform(patterns)).coefficients.toArray()
-    fitted = [
-        (feature, int(feature.partition("=")[0]), weight, count / total)
-        for (feature, count), weight in zip(counts.items(), weights, strict=True)
-    ]
-    return local_rows(training.sparkSession, fitted, "feature string, group int, weight double, share double")
+    for name in features:
+        patterns = lookup(patterns, vocabulary.selectExpr(f"feature AS {name}", f"number - 1 AS {name}_index"), [name])
+    indices = F.array_compact(F.array(*(f"{name}_index" for name in features)))
+    trainer = LogisticRegression(
+        regParam=2 * penalty, standardization=False, weightCol="count", family="binomial", maxIter=_MAX_ITERATIONS
+    )
+    model = trainer.fit(patterns.select(_indicator_vector(indices, size).alias("features"), "label", "count"))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise NotConverged(f"the model had not converged after {_MAX_ITERATIONS} iterations")
+    weights = pa.table({"number": np.arange(1, size + 1), "weight": model.coefficients.toArray()})
+    return materialize(vocabulary.join(training.sparkSession.createDataFrame(weights), "number"))
+
+
+def _indicator_vector(indices: Column, size: int) -> Column:
+    """A sparse MLlib vector with ones at ascending ``indices``. JSON is the only way to one that stays in the JVM."""
+    sparse = {
+        "type": F.lit(0),
+        "size": F.lit(size),
+        "indices": indices,
+        "values": F.array_repeat(F.lit(1), F.size(indices)),
+    }
+    text = F.to_json(F.struct(F.struct(*named(sparse)).alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

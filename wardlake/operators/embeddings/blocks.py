@@ -4,7 +4,7 @@ A group is any number of blocks on any number of tasks, so one group may hold ev
 group's parameters and adds up the blocks' results; numpy only ever multiplies one block.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -63,6 +63,13 @@ def tags_of(block: dict) -> np.ndarray:
     return np.frombuffer(block["tags"], np.int64)
 
 
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each block or group as a dictionary in which arrays are numpy arrays."""
+    for batch in batches:
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        yield from (dict(zip(batch.schema.names, values, strict=True)) for values in zip(*columns, strict=True))
+
+
 def map_rows(rows: DataFrame, compute: Callable[[dict], dict], ddl: str) -> DataFrame:
     """Apply a numpy function to each block or group. Arrays arrive as numpy arrays; unchanged columns pass through."""
     schema = StructType.fromDDL(ddl)
@@ -70,9 +77,7 @@ def map_rows(rows: DataFrame, compute: Callable[[dict], dict], ddl: str) -> Data
 
     def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            inputs = (dict(zip(batch.schema.names, values, strict=True)) for values in zip(*columns, strict=True))
-            yield pa.RecordBatch.from_pylist([row | compute(row) for row in inputs], arrow_schema)
+            yield pa.RecordBatch.from_pylist([row | compute(row) for row in rows_in([batch])], arrow_schema)
 
     return rows.mapInArrow(map_partition, schema)
 

@@ -64,19 +64,29 @@ def accuracy(
     return fitted.join(scores, ["group", "model"], "left").fillna({"test_rows": 0})
 
 
-def accuracy_by_level(scores: DataFrame) -> DataFrame:
-    """Pool the result of ``accuracy`` over each level: what finer models gain, and how many rows they still cover."""
-    right = F.sum(F.rint(F.col("accuracy") * F.col("test_rows")))
-    return (
-        scores.select(*group_columns(), "*")
+def accuracy_by_level(test: DataFrame, classifiers: DataFrame, outcome: str) -> DataFrame:
+    """Per level and model: its ``groups``, their ``train_rows``, the ``test_rows`` they cover and their ``accuracy``.
+
+    Finer levels cover fewer rows, and not a fair sample. To choose among levels, compare ``common_accuracy``, which is
+    taken on the ``common_rows`` that every level covers.
+    """
+    fitted = classifiers.groupBy(group_columns()[0], "model")
+    fitted = fitted.agg(F.count("*").alias("groups"), F.sum("train_rows").alias("train_rows"))
+    is_right = ((F.col("margin") > 0) == (F.col(outcome) == 1)).cast("int")
+    answers = with_margin(at_levels(test), classifiers).where("model IS NOT NULL").groupBy("embedding_id", "model")
+    answers = answers.agg(F.collect_list(F.struct("level", is_right.alias("is_right"))).alias("answers"))
+    is_common = F.size("answers") == fitted.select("level").distinct().count()
+    scores = (
+        answers.select("model", is_common.alias("is_common"), F.inline("answers"))
         .groupBy("level", "model")
         .agg(
-            F.count("*").alias("groups"),
-            F.sum("train_rows").alias("train_rows"),
-            F.sum("test_rows").alias("test_rows"),
-            F.try_divide(right, F.sum("test_rows")).alias("accuracy"),
+            F.count("*").alias("test_rows"),
+            F.avg("is_right").alias("accuracy"),
+            F.count_if("is_common").alias("common_rows"),
+            F.avg(F.when(F.col("is_common"), F.col("is_right"))).alias("common_accuracy"),
         )
     )
+    return fitted.join(scores, ["level", "model"], "left").fillna({"test_rows": 0, "common_rows": 0})
 
 
 def descend_until_confident(

@@ -1,43 +1,79 @@
 """Covariance matrices and principal components of any number of groups, from one pass over their blocks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.embeddings.blocks import map_rows, matrix_of, sum_arrays, tags_of
+from wardlake.operators.embeddings.blocks import map_rows, matrix_of, rows_in, tags_of
 from wardlake.operators.skew import lookup
 
-# Variance below this share of a vector's squared length is the error of summing in floating point.
+_MOMENTS = "group string, rows bigint, tag_sum double, mean array<double>, scatter array<double>"
+_GROUPS_AT_ONCE = 2_000
+# A share of a number that is no more than the error of summing in floating point.
 _NEGLIGIBLE = 1e-13
 
 
 def moments(blocks: DataFrame) -> DataFrame:
-    """Per group: its ``rows``, the sum of its tags, and the ``sums`` and ``products`` of its vectors."""
+    """Per group: its ``rows``, the sum of its tags, its ``mean``, and the ``scatter`` matrix around that mean.
+
+    Blocks are centred on their own means and merged by the formula of Chan, Golub and LeVeque, first within each task
+    and then across tasks. Unlike sums of raw products, this loses no digits to a mean far from zero.
+    """
 
     def of_block(block: dict) -> dict:
         matrix = matrix_of(block)
-        products = (matrix.T @ matrix).ravel()
-        return {"tag_sum": tags_of(block).sum(dtype=float), "sums": matrix.sum(axis=0), "products": products}
-
-    ddl = "group string, rows bigint, tag_sum double, sums array<double>, products array<double>"
-    return (
-        map_rows(blocks, of_block, ddl)
-        .groupBy("group")
-        .agg(F.sum("rows").alias("rows"), F.sum("tag_sum").alias("tag_sum"), sum_arrays("sums"), sum_arrays("products"))
-    )
+        mean = matrix[0] + (matrix - matrix[0]).mean(axis=0)
+        centred, counts = matrix - mean, {"rows": block["rows"], "tag_sum": tags_of(block).sum(dtype=float)}
+        return {"group": block["group"], **counts, "mean": mean, "scatter": (centred.T @ centred).ravel()}
+
+    per_task = blocks.mapInArrow(lambda batches: _merged(map(of_block, rows_in(batches))), _MOMENTS)
+    by_group = per_task.repartition("group").sortWithinPartitions("group")
+    return by_group.mapInArrow(lambda batches: _merged(rows_in(batches)), _MOMENTS)
+
+
+def _merged(parts: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """Merge moments by group, holding a bounded number of groups. A run of one group always comes out as one row."""
+    held = {}
+    for part in parts:
+        if earlier := held.get(part["group"]):
+            rows, shift = earlier["rows"] + part["rows"], part["mean"] - earlier["mean"]
+            between = np.outer(shift, shift).ravel() * (earlier["rows"] / rows * part["rows"])
+            part |= {
+                "rows": rows,
+                "tag_sum": earlier["tag_sum"] + part["tag_sum"],
+                "mean": earlier["mean"] + shift * (part["rows"] / rows),
+                "scatter": earlier["scatter"] + part["scatter"] + between,
+            }
+        elif len(held) == _GROUPS_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(list(held.values()))
+            held = {}
+        held[part["group"]] = part
+    if held:
+        yield pa.RecordBatch.from_pylist(list(held.values()))
 
 
 def covariances(group_moments: DataFrame) -> DataFrame:
     """The sample ``covariance`` of each group and pair of positions ``dim_a <= dim_b``; null for a single row."""
+    cells = F.posexplode("scatter").alias("cell", "product")
     return (
-        group_moments.select("group", "rows", "sums", F.posexplode("products").alias("cell", "product"))
-        .selectExpr("*", "int(cell div size(sums)) AS dim_a", "cell % size(sums) AS dim_b")
+        group_moments.select("group", "rows", F.size("mean").alias("width"), cells)
+        .selectExpr("*", "int(cell div width) AS dim_a", "cell % width AS dim_b")
         .where("dim_a <= dim_b")
-        .withColumn("covariance", F.expr("try_divide(product - sums[dim_a] * sums[dim_b] / rows, rows - 1)"))
-        .select("group", "dim_a", "dim_b", "rows", "covariance")
+        .selectExpr("group", "dim_a", "dim_b", "rows", "try_divide(product, rows - 1) AS covariance")
     )
 
 
+def principal_axes(group: dict) -> tuple[np.ndarray, np.ndarray]:
+    """From one row of ``moments``: the variances along the principal axes, largest first, and those axes as rows."""
+    mean = np.asarray(group["mean"])
+    variances, axes = np.linalg.eigh(np.reshape(group["scatter"], (len(mean), -1)) / group["rows"])
+    error = _NEGLIGIBLE * variances.sum() + _NEGLIGIBLE**2 * (mean @ mean)
+    return np.where(variances > error, variances, 0.0)[::-1], axes.T[::-1]
+
+
 def principal_components(group_moments: DataFrame, count: int) -> DataFrame:
     """Per group: its ``mean``, top ``components``, their ``variances`` and the ``explained_share`` of all variance.
 
@@ -45,14 +81,11 @@ def principal_components(group_moments: DataFrame, count: int) -> DataFrame:
     """
 
     def decompose(group: dict) -> dict:
-        mean = group["sums"] / group["rows"]
-        second_moment = group["products"].reshape(len(mean), -1) / group["rows"]
-        variances, vectors = np.linalg.eigh(second_moment - np.outer(mean, mean))
-        variances = np.where(variances > _NEGLIGIBLE * second_moment.trace(), variances, 0.0)[::-1]
-        top = vectors.T[::-1][:count]
+        variances, axes = principal_axes(group)
+        top = axes[:count]
         top = top * np.sign(np.take_along_axis(top, np.abs(top).argmax(axis=1, keepdims=True), axis=1))
         share = variances[:count].sum() / variances.sum() if variances.any() else None
-        return {"mean": mean, "components": list(top), "variances": variances[:count], "explained_share": share}
+        return {"components": list(top), "variances": variances[:count], "explained_share": share}
 
     return map_rows(
         group_moments,

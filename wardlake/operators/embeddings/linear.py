@@ -6,8 +6,8 @@ gradient and curvature, Spark sums them per model, and each sum is solved for th
 block answers at its own optimum, which finishes a group of one block and starts the others close to theirs.
 """
 
-import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,16 +20,14 @@ from wardlake.operators.embeddings.blocks import map_rows, matrix_of, sum_arrays
 from wardlake.operators.embeddings.components import moments, principal_components
 from wardlake.operators.embeddings.hierarchy import WIDTH
 from wardlake.operators.skew import lookup
-from wardlake.sources.scratch import materialize, materialize_measuring
-
-logger = logging.getLogger(__name__)
+from wardlake.sources.scratch import materialize, materialize_measuring, release
 
 LOGISTIC, SVM = "logistic", "svm"
 # The penalty is on weights of standardised components and is not scaled by the rows: it only tames separable groups.
 _RIDGE = 0.1
 # A Newton step that promises less than this per row is the last one.
 _TOLERANCE = 1e-4
-_MAX_PASSES = 40
+_MAX_PASSES = 200
 _STATE = (
     "group string, model string, train_rows bigint, mean array<double>, components array<array<double>>, "
     "variances array<double>, weights array<double>, best_weights array<double>, best_loss double, "
@@ -37,7 +35,13 @@ _STATE = (
 )
 
 
-def fit_classifiers(blocks: DataFrame, models: Sequence[str], components: int) -> DataFrame:
+class NotConverged(RuntimeError):
+    """Some model was still moving after the last pass allowed. None is returned, so none can be used by mistake."""
+
+
+def fit_classifiers(
+    blocks: DataFrame, models: Sequence[str], components: int, max_passes: int = _MAX_PASSES
+) -> DataFrame:
     """Fit each of ``models`` for every group that has both labels. The blocks' tags are the labels, 0 or 1.
 
     ``logistic`` minimises the log loss and ``svm`` the squared hinge loss. Besides a model's ``components`` and its
@@ -56,16 +60,15 @@ def fit_classifiers(blocks: DataFrame, models: Sequence[str], components: int) -
         "variances",
     )
     finished = []
-    for _ in range(_MAX_PASSES):
-        state, remaining = materialize_measuring(_newton_pass(blocks, unfinished), F.count_if(~F.col("converged")))
+    for _ in range(max_passes):
+        stepped = _newton_pass(blocks, unfinished, max_passes)
+        state, remaining = materialize_measuring(stepped, F.count_if(~F.col("converged")))
         finished.append(state.where("converged"))
         unfinished = state.where("NOT converged")
         if not remaining:
-            break
-    else:
-        logger.warning("%d models had not converged after %d passes", remaining, _MAX_PASSES)
-        finished.append(unfinished)
-    return union_all(finished).drop("best_weights", "best_loss")
+            release(blocks)
+            return union_all(finished).drop("best_weights", "best_loss")
+    raise NotConverged(f"{unfinished.count()} models had not converged after {max_passes} passes")
 
 
 def with_margin(rows: DataFrame, classifiers: DataFrame, vector: str = "embedding", width: int = WIDTH) -> DataFrame:
@@ -75,15 +78,16 @@ def with_margin(rows: DataFrame, classifiers: DataFrame, vector: str = "embeddin
     return lookup(rows, scorers, ["group"]).withColumn("margin", margin).drop("direction", "intercept")
 
 
-def _newton_pass(blocks: DataFrame, models: DataFrame) -> DataFrame:
+def _newton_pass(blocks: DataFrame, models: DataFrame, max_steps: int) -> DataFrame:
     """Move every model one step, with one scan of the blocks. Models that have no ``weights`` yet get their first."""
     terms = map_rows(
         lookup(blocks, models, ["group"], "inner"),
-        _block_terms,
-        "group string, model string, loss double, curvature array<double>, pull array<double>",
+        partial(_block_terms, max_steps=max_steps),
+        "group string, model string, is_optimal boolean, loss double, curvature array<double>, pull array<double>",
     )
+    is_solved = (F.count("*") == 1) & F.bool_and("is_optimal")
     totals = terms.groupBy("group", "model").agg(
-        F.count("*").alias("blocks"), F.sum("loss").alias("loss"), sum_arrays("curvature"), sum_arrays("pull")
+        is_solved.alias("is_solved"), F.sum("loss").alias("loss"), sum_arrays("curvature"), sum_arrays("pull")
     )
     return map_rows(totals.join(models, ["group", "model"]), _next_weights, _STATE)
 
@@ -139,18 +143,18 @@ def _step(search: _Search, terms: _Terms, rows: int) -> _Search:
     return _Search(target, weights, loss, converged=gain < _TOLERANCE * rows)
 
 
-def _block_terms(block: dict) -> dict:
+def _block_terms(block: dict, max_steps: int) -> dict:
     """A block's terms at its model's weights, or at its own optimum while the model has none."""
     reduced = (matrix_of(block) - block["mean"]) @ _standardiser(block)
     features = np.column_stack([reduced, np.ones(len(reduced))]) * (2.0 * tags_of(block) - 1)[:, None]
     if "weights" in block:
         return _terms(features, block["weights"], block["model"])._asdict()
     search = _Search(np.zeros(features.shape[1]))
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_steps):
         search = _step(search, _terms(features, search.weights, block["model"]), len(features))
         if search.converged:
             break
-    return _terms(features, search.weights, block["model"])._asdict()
+    return _terms(features, search.weights, block["model"])._asdict() | {"is_optimal": search.converged}
 
 
 def _next_weights(model: dict) -> dict:
@@ -161,6 +165,6 @@ def _next_weights(model: dict) -> dict:
     else:
         # The blocks answered at weights of their own, so their summed loss is not one that the model has reached.
         pooled = _step(_Search(np.zeros(len(terms.pull))), terms, model["train_rows"])
-        search = pooled._replace(best_loss=np.inf, converged=model["blocks"] == 1)
+        search = pooled._replace(best_loss=np.inf, converged=model["is_solved"])
     direction = _standardiser(model) @ search.weights[:-1]
     return search._asdict() | {"direction": direction, "intercept": search.weights[-1] - model["mean"] @ direction}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake import schemas
 from wardlake.functions.clinical import REPORT_DATE
 from wardlake.functions.numbers import sigmoid
-from wardlake.operators.embeddings import classification, components, hierarchy
+from wardlake.operators.embeddings import classification, components, hierarchy, registry
 from wardlake.operators.embeddings.attribution import leading_groups
 from wardlake.operators.embeddings.blocks import pack
 from wardlake.operators.embeddings.classification import is_held_out, is_labelled
@@ -92,7 +92,8 @@ def multires_classification(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, outcome: str = "readmitted"
 ) -> DataFrame:
     """Fit and store two classifiers for every group at every level, and compare their held-out accuracy."""
-    scores = _held_out_accuracy(spark, data_dir, output_dir, outcome)
+    test, fitted = _held_out_rows_and_models(spark, data_dir, output_dir, outcome)
+    scores = classification.accuracy(hierarchy.at_levels(test), fitted, outcome)
     return scores.select(*hierarchy.group_columns(), "model", "train_rows", "test_rows", "accuracy")
 
 
@@ -100,14 +101,34 @@ def level_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, outcome: str = "long_stay"
 ) -> DataFrame:
     """How well each level as a whole predicts a prolonged stay, with how many models, for choosing a resolution."""
-    return classification.accuracy_by_level(_held_out_accuracy(spark, data_dir, output_dir, outcome))
+    return classification.accuracy_by_level(*_held_out_rows_and_models(spark, data_dir, output_dir, outcome), outcome)
 
 
-def _held_out_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None, outcome: str) -> DataFrame:
+def _held_out_rows_and_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None, outcome: str
+) -> tuple[DataFrame, DataFrame]:
     labelled = _vectors(spark, data_dir).where(is_labelled(outcome))
     fitted = classification.fit_levels(labelled.where(~is_held_out()), outcome, [LOGISTIC, SVM])
     fitted = open_namespace(spark, output_dir, EMBEDDINGS).save(f"{outcome}_classifiers", fitted)
-    return classification.accuracy(hierarchy.at_levels(labelled.where(is_held_out())), fitted, outcome)
+    return labelled.where(is_held_out()), fitted
+
+
+def score_new_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    new_from: date = date(2025, 1, 1),
+    version: int | None = None,
+) -> DataFrame:
+    """Score, for all endpoints, the embeddings that are undated or from ``new_from`` on, and store the predictions.
+
+    The models are trained on the earlier embeddings and stored as a new version, unless a stored ``version`` is named.
+    """
+    namespace, rows = open_namespace(spark, output_dir, EMBEDDINGS), read_dataset(spark, data_dir, "patient_embeddings")
+    is_old = (F.col("history_until").cast("date") < new_from).eqNullSafe(True)
+    version = version or registry.train_version(namespace, rows.where(is_old))
+    predictions = registry.score_with_version(namespace, rows.where(~is_old), version)
+    return namespace.save("predictions", predictions).drop("model_version")
 
 
 def coarse_to_fine(spark: SparkSession, data_dir: str, outcome: str = "progressed") -> DataFrame:
