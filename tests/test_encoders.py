@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.support import rows_by, write_datasets
+from tests.support import rows_by, settings, write_datasets
 from wardlake.plans.sequences import jobs
 
 
@@ -53,8 +53,10 @@ def test_an_exported_network_gets_the_padded_ids_of_the_stored_vocabulary(spark,
     embedded = rows_by(jobs.embed_trajectories(spark, data_dir, tmp_path / "out", str(model)), "patient_id")
     token_a, token_b, mask_token = 1, 2, 3
     assert embedded["short"]["embedding"] == [token_b + 0, mask_token + 1, token_a + 2, *[0] * 509]
-    assert embedded["long"]["embedding"] == [token_b + position for position in range(512)]
-    assert (embedded["short"]["truncated"], embedded["long"]["truncated"]) == (False, True)
+    # The long history is a full window and one of 88 events, averaged by length.
+    by_length = [(token_b + position) * (1 if position < 88 else 512 / 600) for position in range(512)]
+    assert embedded["long"]["embedding"] == pytest.approx(by_length)
+    assert (embedded["short"]["length"], embedded["long"]["length"]) == (3, 600)
 
 
 def test_the_baseline_encoder_separates_kinds_of_patients_and_is_kept_for_later_runs(spark, tmp_path):
@@ -72,3 +74,16 @@ def test_the_baseline_encoder_separates_kinds_of_patients_and_is_kept_for_later_
     embedded_later = rows_by(jobs.embed_trajectories(spark, later, tmp_path / "out"), "patient_id")
     assert embedded_later["again"]["embedding"] == embedded["abcd0"]["embedding"]
     assert embedded_later["new"]["embedding"] == [0] * 32
+
+
+def test_every_event_counts_and_neither_row_order_nor_shuffle_width_does(spark, tmp_path):
+    codes = Random(6).choices("abcdef", k=700)
+    rows = observations({"one": codes, "equal": codes, "changed": [*codes[:599], "z", *codes[600:]]})
+    first = rows_by(jobs.embed_trajectories(spark, write_datasets(tmp_path / "a", observations=rows)), "patient_id")
+    assert first["one"]["embedding"] == first["equal"]["embedding"] != first["changed"]["embedding"]
+    assert first["one"]["history_until"] == rows[699]["effective_date"]
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
+        reordered = write_datasets(tmp_path / "b", files=3, observations=rows[::-1])
+        assert rows_by(jobs.embed_trajectories(spark, reordered), "patient_id") == first

@@ -25,7 +25,7 @@ def linked_id(link: Column) -> Column:
     return F.regexp_extract(link, "(?s)urn:uuid:(.*)", 1)
 
 
-def age_in_years(birth: Column, death: Column, on: date = REPORT_DATE) -> Column:
+def age_in_years(birth: Column, death: Column, on: date | Column = REPORT_DATE) -> Column:
     """Completed years on a day or at an earlier death; null before birth. 29 February counts as the 28th if need be."""
     end = F.least(death, F.lit(on))
     years = F.year(end) - F.year(birth)

@@ -1,141 +1,129 @@
-"""Turning trajectories into vectors by batch inference, with a network trained elsewhere or a baseline fitted here.
+"""Turning whole histories into vectors, with a network trained elsewhere or a baseline fitted here.
 
-An encoder is sent to every executor, so its model and its vocabulary are checked against fixed limits first.
+Every event counts, and codes meet their token ids or vectors in joins, so a vocabulary may be of any size. The baseline
+sums in whole numbers, which gives the same bits for any order of rows and any number of tasks.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.frames import local_rows, shuffle_width
+from wardlake.functions.draws import seeded_bits
+from wardlake.functions.times import hour_number
+from wardlake.operators.embeddings.blocks import sum_arrays
+from wardlake.operators.sequences.events import mask_token, transition_counts
 from wardlake.operators.sequences.trajectories import MAX_LENGTH
+from wardlake.operators.skew import NARROW_BROADCAST_ROWS, lookup, salted_lookup, with_preceding
+from wardlake.sources.scratch import materialize, materialize_measuring
 
-MAX_CODES = 1_000_000
 MAX_MODEL_BYTES = 256 * 2**20
 DIMENSIONS = 32
+# The whole number that stands for 1 in a sum.
+UNIT = 2**20
 _SEQUENCES_PER_CALL = 128
-# Word2Vec averages the vectors of its tasks, so each task needs enough trajectories to learn from.
-_TRAJECTORIES_PER_TRAINER = 1_000
+_HOURS_PER_YEAR = 8_766
 
-# From token ids and position ids, both (sequences, positions) and padded with 0, to (sequences, dimensions).
-Network = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+def signature(code: Column | str, seed: int) -> list[Column]:
+    """A code's own random direction: ``DIMENSIONS`` whole numbers between ``-UNIT`` and ``UNIT``."""
+    return [seeded_bits(seed, f"axis {axis}", code) % UNIT for axis in range(DIMENSIONS)]
 
-class Encoder(Protocol):
-    """``codes`` have the token ids from 1 on. Any other code is given the id after theirs, which is the mask's."""
 
-    codes: Sequence[str]
-
-    def load(self) -> Network:
-        """Called once in each task."""
+def fit_code_vectors(events: DataFrame, seed: int) -> DataFrame:
+    """A ``vector`` of length 1 per ``code``, alike for codes that come before and after the same others.
 
+    It is a random projection of the code's row of positive pointwise mutual information: the sum of its neighbours'
+    signatures, weighted by how much more often than by chance they are its neighbours, and of its own.
+    """
+    steps = transition_counts(events).selectExpr("stack(2, from_code, to_code, to_code, from_code)", "transitions")
+    pairs = steps.toDF("code", "neighbour", "together").groupBy("code", "neighbour")
+    pairs, total = materialize_measuring(pairs.agg(F.sum("together").alias("together")), F.sum("together"))
+    seen = materialize(pairs.groupBy("code").agg(F.sum("together").alias("seen")))
+    both = lookup(lookup(pairs, seen, ["code"]), seen.toDF("neighbour", "neighbour_seen"), ["neighbour"])
+    information = F.ln(F.col("together") / F.col("seen") * (total or 0) / F.col("neighbour_seen"))
 
-@dataclass(frozen=True)
-class OnnxEncoder:
-    """An exported network whose inputs are the token ids and the position ids, in that order.
+    weights = both.select("code", "neighbour", F.floor(information * 1024).alias("weight")).where("weight > 0")
+    own = events.select("code", F.col("code").alias("neighbour"), F.lit(1024).alias("weight")).distinct()
+    sums = F.array(*(F.sum(F.col("weight") * part).cast("double") for part in signature("neighbour", seed)))
+    summed = weights.union(own).groupBy("code").agg(sums.alias("sums"))
+    summed = summed.withColumn("norm", F.expr("sqrt(aggregate(sums, 0D, (total, each) -> total + each * each))"))
+    return summed.selectExpr("code", "transform(sums, each -> float(each / norm)) AS vector")
 
-    Its first output is one vector per sequence, or one per position, of which the first stands for the sequence.
-    ``model`` is the file's content, or a path that exists on every executor.
-    """
 
-    codes: Sequence[str]
-    model: bytes | str
+def pooled_embeddings(events: DataFrame, code_vectors: DataFrame) -> DataFrame:
+    """Per patient: ``history_until``, the ``length`` of their history, and the weighted mean of its codes' vectors.
 
-    @classmethod
-    def from_file(cls, path: str, vocabulary: DataFrame) -> "OnnxEncoder":
-        """Read a model that was trained with ``vocabulary``. A very large one must be put on the executors instead."""
-        file = vocabulary.sparkSession.read.format("binaryFile").load(path)
-        if file.select("length").first().length > MAX_MODEL_BYTES:
-            raise ValueError(f"{path} is too large to broadcast; use OnnxEncoder(codes, <path on the executors>)")
-        tokens = _within_limit(vocabulary.where(F.col("events") > 0).select("token_id", "code"))
-        return cls([code for _, code in sorted(tokens.collect())], bytes(file.first().content))
+    An event that lies n years before the last one weighs 1 / (1 + n). A code without a vector counts as zeros.
+    """
+    ends = events.groupBy("patient_id").agg(F.max("event_time").alias("history_until"), F.count("*").alias("length"))
+    placed = salted_lookup(
+        events, materialize(ends), ["patient_id"], "length", "event_time", "inner", NARROW_BROADCAST_ROWS
+    )
+    years = (hour_number(F.col("history_until")) - hour_number(F.col("event_time"))) / _HOURS_PER_YEAR
+    means = (
+        f"float(zeroifnull(sum(bigint(rint(weight * vector[{axis}])))) / sum(weight))" for axis in range(DIMENSIONS)
+    )
+    return (
+        lookup(placed.withColumn("weight", F.ceil(UNIT / (1 + years))), code_vectors, ["code"])
+        .withColumn("weight", F.col("weight").cast("double"))
+        .groupBy("patient_id", "history_until", "length")
+        .agg(F.expr(f"array({', '.join(means)})").alias("embedding"))
+    )
+
+
+def read_network(spark: SparkSession, path: str) -> bytes:
+    """An ONNX file's content. A very large one must be put on the executors instead, and passed on by its path."""
+    file = spark.read.format("binaryFile").load(path)
+    if file.select("length").first().length > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} is too large to broadcast; give network_embeddings a path on the executors")
+    return bytes(file.first().content)
+
+
+def network_embeddings(events: DataFrame, vocabulary: DataFrame, model: bytes | str) -> DataFrame:
+    """The columns of ``pooled_embeddings``, from an ONNX network that was trained with ``vocabulary``.
+
+    A history is cut into windows of as many events as the network has positions, and their vectors are averaged by
+    length. The network takes token ids and position ids, both padded with 0; an unknown code has the mask's id. Its
+    first output is one vector per sequence, or one per position, of which the first stands for the sequence.
+    """
 
-    def load(self) -> Network:
+    @F.arrow_udf("array<double>")
+    def weighted_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(self.model, options, providers=["CPUExecutionProvider"])
-        inputs, output = [each.name for each in session.get_inputs()], session.get_outputs()[0].name
-
-        def network(tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
-            (vectors,) = session.run([output], dict(zip(inputs, (tokens, positions), strict=True)))
-            return vectors[:, 0] if vectors.ndim == 3 else vectors
-
-        return network
-
-
-@dataclass(frozen=True)
-class PooledCodeVectors:
-    """The weighted mean of a vector per token. An event's weight halves with every ``half_life`` later events."""
-
-    codes: Sequence[str]
-    token_vectors: np.ndarray
-    half_life: float = 32.0
-
-    @classmethod
-    def from_table(cls, code_vectors: DataFrame) -> "PooledCodeVectors":
-        """Read the result of ``fit_code_vectors``. Padding and unknown codes get vectors of zeros."""
-        table = _within_limit(code_vectors).toArrow()
-        learned = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
-        return cls(table["code"].to_pylist(), np.pad(learned, ((1, 1), (0, 0))))
+        session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+        names, positions = [each.name for each in session.get_inputs()], np.arange(MAX_LENGTH, dtype=np.int64)
 
-    def load(self) -> Network:
-        def network(tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
-            sequence, position = tokens.nonzero()
-            weights = np.exp2((position - positions.max(axis=1)[sequence]) / self.half_life)[:, None]
-            starts = np.flatnonzero(position == 0)
-            weighted = self.token_vectors[tokens[sequence, position]] * weights
-            return np.add.reduceat(weighted, starts) / np.add.reduceat(weights, starts)
+        def run(windows: pa.ListArray) -> np.ndarray:
+            lengths = windows.value_lengths().to_numpy()[:, None]
+            tokens = np.zeros((len(windows), MAX_LENGTH), np.int64)
+            tokens[positions < lengths] = windows.flatten().to_numpy()
+            vectors = session.run(None, dict(zip(names, (tokens, positions * (positions < lengths)), strict=True)))[0]
+            return (vectors[:, 0] if vectors.ndim == 3 else vectors).astype(np.float64) * lengths
 
-        return network
-
-
-def fit_code_vectors(trajectories: DataFrame, seed: int) -> DataFrame:
-    """A ``vector`` per ``code``, trained over all trajectories to predict the code's neighbours."""
-    spark, size = trajectories.sparkSession, trajectories.count()
-    if not size:
-        return local_rows(spark, [], "code string, vector array<float>")
-    _within_limit(trajectories.select(F.explode("codes")).distinct())
-    tasks = min(max(size // _TRAJECTORIES_PER_TRAINER, 1), shuffle_width(spark))
-    trainer = Word2Vec(vectorSize=DIMENSIONS, minCount=1, numPartitions=tasks, stepSize=0.05, seed=seed)
-    learned = trainer.setInputCol("codes").fit(trajectories).getVectors()
-    return learned.select(F.col("word").alias("code"), vector_to_array("vector", "float32").alias("vector"))
-
-
-def with_embedding(trajectories: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add the ``embedding`` of each row's ``codes``. Token ids and padding arise in the task and are never shuffled."""
-
-    @F.pandas_udf("array<float>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        network, known = encoder.load(), pd.Index(encoder.codes)
         for batch in batches:
-            vectors = []
-            for start in range(0, len(batch), _SEQUENCES_PER_CALL):
-                inputs = _padded_inputs(batch.iloc[start : start + _SEQUENCES_PER_CALL], known)
-                vectors.extend(network(*inputs).astype(np.float32))
-            yield pd.Series(vectors)
-
-    return trajectories.withColumn("embedding", encode("codes"))
-
-
-def _padded_inputs(sequences: pd.Series, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    positions = np.arange(MAX_LENGTH, dtype=np.int64)
-    is_filled = positions < sequences.map(len).to_numpy()[:, None]
-    found = known.get_indexer(np.concatenate(sequences.to_list()))
-    tokens = np.zeros(is_filled.shape, np.int64)
-    tokens[is_filled] = np.where(found >= 0, found, len(known)) + 1
-    return tokens, positions * is_filled
-
-
-def _within_limit(per_code: DataFrame) -> DataFrame:
-    if per_code.count() > MAX_CODES:
-        raise ValueError(f"an encoder can know at most {MAX_CODES} codes")
-    return per_code
+            starts = range(0, len(batch), _SEQUENCES_PER_CALL)
+            yield pa.array([vector for start in starts for vector in run(batch.slice(start, _SEQUENCES_PER_CALL))])
+
+    hour = hour_number(F.col("event_time"))
+    placed = with_preceding(events, ["patient_id"], hour, ["event_time", "code"], position=(F.sum, F.lit(1)))
+    tokens = lookup(placed, vocabulary.where(F.col("events") > 0).select("code", "token_id"), ["code"])
+    windows = (
+        tokens.fillna({"position": 0, "token_id": mask_token(vocabulary)})
+        .groupBy("patient_id", F.expr(f"position div {MAX_LENGTH}"))
+        .agg(
+            F.max("event_time").alias("until"),
+            F.sort_array(F.collect_list(F.struct("position", "token_id")))["token_id"].alias("token_ids"),
+        )
+    )
+    return (
+        windows.withColumn("weighted", weighted_vector("token_ids"))
+        .groupBy("patient_id")
+        .agg(F.max("until").alias("history_until"), F.sum(F.size("token_ids")).alias("length"), sum_arrays("weighted"))
+        .selectExpr("* EXCEPT (weighted)", "transform(weighted, total -> float(total / length)) AS embedding")
+    )

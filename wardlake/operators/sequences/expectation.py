@@ -4,34 +4,46 @@ Candidate pairs never become rows. Spark counts successions over all trajectorie
 matrix of weights between its own codes, and one masked ``argmax`` picks its pair.
 """
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wardlake.frames import shuffle_width
 from wardlake.operators.sequences.events import with_probability
 from wardlake.operators.sequences.trajectories import succession_counts
-from wardlake.operators.skew import lookup
-from wardlake.sources.scratch import materialize_measuring
+from wardlake.sources.scratch import materialize_counting
 
 MAX_BROADCAST_SUCCESSIONS = 2_000_000
+SLAB_ROWS = 1_000_000
+_BLOCK_TRAJECTORIES = 5_000
 _PAIR = "a int, b int, score double"
 
 # Scores for all pairs, from the index of each position's code, the index of its visit, and the weights between codes.
 Scorer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# The codes that successions leave and reach, the numbers of the filled cells between them, and their weights.
+Sparse = tuple[pd.Index, pd.Index, pd.Index, np.ndarray]
+# The filled cells of the matrix between a trajectory's distinct codes, in order of first appearance, and their weights.
+Cells = tuple[np.ndarray, np.ndarray]
 
 
 class Successions:
     """How often each code directly follows another in a set of trajectories.
 
-    Up to ``broadcast_limit`` distinct successions are sent to every executor. More are joined to the trajectories.
+    Up to ``broadcast_limit`` distinct successions are sent to every executor. More are cut into slabs of about
+    ``slab_rows``, each of which meets every block of trajectories once and gives them the cells that it has.
     """
 
-    def __init__(self, trajectories: DataFrame, broadcast_limit: int = MAX_BROADCAST_SUCCESSIONS):
-        self._counts, size = materialize_measuring(succession_counts(trajectories), F.count("*"))
-        self._with_best = _with_best_by_broadcast if size <= broadcast_limit else _with_best_by_join
+    def __init__(
+        self, trajectories: DataFrame, broadcast_limit: int = MAX_BROADCAST_SUCCESSIONS, slab_rows: int = SLAB_ROWS
+    ):
+        self._counts, size = materialize_counting(succession_counts(trajectories))
+        by_slabs = partial(_with_best_by_slabs, side=math.isqrt(size // slab_rows) + 1)
+        self._with_best = _with_best_by_broadcast if size <= broadcast_limit else by_slabs
 
     def with_code_pair(self, trajectories: DataFrame, name: str) -> DataFrame:
         """Add the positions ``a < b``, in different visits and with different codes, with the highest ``score``: the
@@ -60,60 +72,68 @@ def _visit_scores(code_at: np.ndarray, visit_at: np.ndarray, weights: np.ndarray
     return np.where(numbers[:, None] < numbers, holds @ weights @ holds.T, -1.0)
 
 
-def _best_pairs(
-    codes: pd.Series, visit_lengths: pd.Series, matrices: Iterable[np.ndarray], scorer: Scorer
-) -> pd.DataFrame:
-    """Each matrix lists a trajectory's distinct codes in the order of their first appearance."""
+def _best_pairs(codes: pd.Series, visit_lengths: pd.Series, filled: Iterable[Cells], scorer: Scorer) -> pd.DataFrame:
     pairs = []
-    for own_codes, lengths, weights in zip(codes, visit_lengths, matrices, strict=True):
-        seen = {}
-        code_at = np.array([seen.setdefault(code, len(seen)) for code in own_codes])
-        scores = scorer(code_at, np.arange(len(lengths)).repeat(lengths), weights.reshape(len(seen), -1))
+    for own_codes, lengths, (cells, weights) in zip(codes, visit_lengths, filled, strict=True):
+        code_at, distinct = pd.factorize(own_codes)
+        matrix = np.zeros((len(distinct), len(distinct)))
+        matrix.flat[cells] = weights
+        scores = scorer(code_at, np.arange(len(lengths)).repeat(lengths), matrix)
         a, b = divmod(scores.argmax(), len(scores))
         pairs.append((a, b, scores[a, b]) if scores[a, b] >= 0 else (None, None, None))
     return pd.DataFrame(pairs, columns=["a", "b", "score"]).astype({"a": "Int32", "b": "Int32", "score": "Float64"})
 
 
+def _sparse(weights: pd.DataFrame) -> Sparse:
+    (rows, leaving), (columns, reached) = pd.factorize(weights["from_code"]), pd.factorize(weights["to_code"])
+    return leaving, reached, pd.Index(rows * len(reached) + columns), weights["weight"].to_numpy()
+
+
+def _filled_cells(codes: pd.Series, sparse: Sparse) -> Iterator[Cells]:
+    leaving, reached, filled, weights = sparse
+    for own in map(pd.unique, codes):
+        rows, columns = leaving.get_indexer(own), reached.get_indexer(own)
+        down, across = np.flatnonzero(rows >= 0)[:, None], np.flatnonzero(columns >= 0)
+        found = filled.get_indexer((rows[down] * len(reached) + columns[across]).ravel())
+        yield (down * len(own) + across).ravel()[found >= 0].astype(np.int32), weights[found[found >= 0]]
+
+
 def _with_best_by_broadcast(trajectories: DataFrame, name: str, weights: DataFrame, scorer: Scorer) -> DataFrame:
-    table = weights.toArrow().to_pandas()
-    ids, known = pd.factorize(pd.concat([table["from_code"], table["to_code"]]))
-    # Codes without successions share one further id, and a last cell above all others ends every search.
-    width = len(known) + 1
-    cells = np.append(ids[: len(table)] * width + ids[len(table) :], width * width)
-    order = np.argsort(cells)
-    sparse = ({code: i for i, code in enumerate(known)}, cells[order], np.append(table["weight"], 0.0)[order])
-    shared = trajectories.sparkSession.sparkContext.broadcast(sparse)
-
-    def own_weights(codes: np.ndarray) -> np.ndarray:
-        id_of, filled, values = shared.value
-        own = np.array([id_of.get(code, width - 1) for code in dict.fromkeys(codes)])
-        wanted = own[:, None] * width + own
-        nearest = filled.searchsorted(wanted)
-        return values[nearest] * (filled[nearest] == wanted)
+    shared = trajectories.sparkSession.sparkContext.broadcast(_sparse(weights.toArrow().to_pandas()))
 
     @F.pandas_udf(_PAIR)
     def best_pair(codes: pd.Series, visit_lengths: pd.Series) -> pd.DataFrame:
-        return _best_pairs(codes, visit_lengths, map(own_weights, codes), scorer)
+        return _best_pairs(codes, visit_lengths, _filled_cells(codes, shared.value), scorer)
 
     return trajectories.withColumn(name, best_pair("codes", "visits.length"))
 
 
-def _with_best_by_join(trajectories: DataFrame, name: str, weights: DataFrame, scorer: Scorer) -> DataFrame:
-    successors = weights.groupBy("from_code").agg(
-        F.map_from_entries(F.collect_list(F.struct("to_code", "weight"))).alias("successors")
-    )
-    own_codes = trajectories.select("patient_id", F.array_distinct("codes").alias("own"))
-    own_codes = own_codes.select("*", F.posexplode("own").alias("index", "from_code"))
-    row = F.transform("own", lambda code: F.coalesce(F.try_element_at("successors", code), F.lit(0.0)))
-    matrices = (
-        lookup(own_codes, successors, ["from_code"])
+def _with_best_by_slabs(trajectories: DataFrame, name: str, weights: DataFrame, scorer: Scorer, side: int) -> DataFrame:
+    """Slabs form a square grid by the hashes of both codes, so even a code that all others follow is split."""
+    width = shuffle_width(trajectories.sparkSession)
+    blocks = max(trajectories.count() // _BLOCK_TRAJECTORIES + 1, width // side**2)
+    slab = F.pmod(F.hash("from_code"), side) * side + F.pmod(F.hash("to_code"), side)
+    own = trajectories.select("patient_id", F.array_distinct("codes").alias("codes"))
+
+    def tiles(rows: DataFrame, known: dict[str, Column], other: str, count: int) -> GroupedData:
+        copies = rows.withColumns(known).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        return copies.repartition(width, "slab", "block").groupBy("slab", "block")
+
+    def cells_in_slab(block: pd.DataFrame, successions: pd.DataFrame) -> pd.DataFrame:
+        filled = pd.DataFrame(_filled_cells(block["codes"], _sparse(successions)), columns=["_cells", "_weights"])
+        return filled.assign(patient_id=block["patient_id"])
+
+    filled = (
+        tiles(own, {"block": F.pmod(F.hash("patient_id"), blocks)}, "slab", side**2)
+        .cogroup(tiles(weights, {"slab": slab}, "block", blocks))
+        .applyInPandas(cells_in_slab, "patient_id string, _cells array<int>, _weights array<double>")
         .groupBy("patient_id")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("index", row.alias("row"))))["row"]).alias("_weights"))
+        .agg(F.collect_list(F.struct("_cells", "_weights")).alias("_filled"))
     )
 
     @F.pandas_udf(_PAIR)
-    def best_pair(codes: pd.Series, visit_lengths: pd.Series, own_weights: pd.Series) -> pd.DataFrame:
-        return _best_pairs(codes, visit_lengths, own_weights, scorer)
+    def best_pair(codes: pd.Series, visit_lengths: pd.Series, cells: pd.Series, values: pd.Series) -> pd.DataFrame:
+        return _best_pairs(codes, visit_lengths, zip(cells, values, strict=True), scorer)
 
-    joined = trajectories.join(matrices, "patient_id")
-    return joined.withColumn(name, best_pair("codes", "visits.length", "_weights")).drop("_weights")
+    pair = best_pair("codes", "visits.length", F.flatten("_filled._cells"), F.flatten("_filled._weights"))
+    return trajectories.join(filled, "patient_id").withColumn(name, pair).drop("_filled")

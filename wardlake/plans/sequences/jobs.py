@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.operators.embeddings.hierarchy import DIMENSIONS
 from wardlake.operators.knowledge import requirements
 from wardlake.operators.sequences import encoders, events, swaps
+from wardlake.operators.sequences.admissions import STAY_EMBEDDINGS, stay_embeddings
 from wardlake.operators.sequences.corpus import training_examples
 from wardlake.operators.sequences.expectation import Successions
 from wardlake.operators.sequences.rules import rule_breaches, with_rule_verdict
 from wardlake.operators.sequences.trajectories import build_trajectories, mask, padded, position_ids
 from wardlake.sources.datasets import read_dataset, read_datasets
-from wardlake.sources.namespace import EMBEDDINGS, open_namespace
-from wardlake.sources.scratch import materialize
+from wardlake.sources.namespace import EMBEDDINGS, STAYS, open_namespace
+from wardlake.sources.scratch import materialize, release
 
 VOCABULARY = "code_vocabulary"
 CODE_VECTORS = "code_vectors"
@@ -134,20 +136,33 @@ def pretraining_corpus(spark: SparkSession, data_dir: str, output_dir: str | Non
 def embed_trajectories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Encode every patient's trajectory as a vector, and store the embeddings.
+    """Encode every patient's whole history as a vector, and store the embeddings.
 
     ``model`` is an ONNX export of a network that was trained on the corpus in ``output_dir``, whose vocabulary is then
     used. Without one, a baseline encoder is trained on the trajectories themselves. It is stored and used again by
     later runs, so that their embeddings stay comparable.
     """
-    namespace = open_namespace(spark, output_dir, EMBEDDINGS)
-    trajectories = build_trajectories(_events(spark, data_dir))
-    trajectories = trajectories.select("patient_id", "history_until", "length", "truncated", "codes")
+    namespace, coded = open_namespace(spark, output_dir, EMBEDDINGS), materialize(_events(spark, data_dir))
     if model:
-        encoder = encoders.OnnxEncoder.from_file(model, namespace[VOCABULARY].read())
+        embedded = encoders.network_embeddings(coded, namespace[VOCABULARY].read(), encoders.read_network(spark, model))
     else:
         if namespace.current_snapshot_id(CODE_VECTORS) is None:
-            trajectories = materialize(trajectories)
-            namespace.save(CODE_VECTORS, encoders.fit_code_vectors(trajectories, seed))
-        encoder = encoders.PooledCodeVectors.from_table(namespace[CODE_VECTORS].read())
-    return namespace.save("trajectory_embeddings", encoders.with_embedding(trajectories, encoder).drop("codes"))
+            namespace.save(CODE_VECTORS, encoders.fit_code_vectors(coded, seed))
+        embedded = encoders.pooled_embeddings(coded, namespace[CODE_VECTORS].read())
+    stored = namespace.save("trajectory_embeddings", embedded)
+    release(coded)
+    return stored
+
+
+def labelled_stay_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """For each inpatient stay: an embedding of the history before admission, its dimensions and its outcomes.
+
+    They are stored as ``patient_embeddings`` of the namespace ``stays``, whose folder the classifier jobs take as data.
+    """
+    names = ("encounters", "patients", "observations", "clinical_procedures", "medications", "conditions")
+    stays = materialize(stay_embeddings(*read_datasets(spark, data_dir, *names), seed))
+    open_namespace(spark, output_dir, STAYS).ensure(STAY_EMBEDDINGS).overwrite(stays)
+    identity = ("embedding_id", "patient_id", "encounter_id", "history_until", "events")
+    return stays.select(*identity, *DIMENSIONS, "embedding", "readmitted", "long_stay")
