@@ -32,9 +32,9 @@ def test_images_too_many_to_broadcast_are_linked_to_the_same_visits(spark, odd_d
 
 
 def test_prompts_can_be_chosen_by_code(spark):
-    by_code = partial(imaging.image_prompt, prompts=imaging.PROMPTS_BY_CODE)
-    prompts = evaluate(spark, by_code, "string", ["E11.3391", "I10"])
-    assert prompts == ["CFP, proliferative DR, NVD", imaging.DEFAULT_PROMPT]
+    by_code = partial(imaging.image_prompt, prompts={"DX-E11.3": "a prompt made up for the test"})
+    prompts = evaluate(spark, by_code, "string", ["DX-E11.3", "I10"])
+    assert prompts == ["a prompt made up for the test", imaging.DEFAULT_PROMPT]
 
 
 def test_splits_have_their_shares_and_survive_the_removal_of_other_rows(spark):

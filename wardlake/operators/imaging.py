@@ -15,7 +15,7 @@ from wardlake.sources.namespace import Namespace
 from wardlake.sources.scratch import materialize, materialize_measuring
 from wardlake.sources.versioned import VersionedTable
 
-# The wording that the imaging service is prompted with, by diagnosis text and by ICD-10-CM code.
+# The wording that the imaging service is prompted with, by diagnosis text.
 PROMPTS_BY_TEXT = {
     "Background diabetic retinopathy": "Retinal photograph, mild NPDR, few microaneurysms, hard exudates",
     "Moderate non-proliferative diabetic retinopathy": (
@@ -24,11 +24,6 @@ PROMPTS_BY_TEXT = {
     "Severe non-proliferative diabetic retinopathy": "Retinal photograph, severe NPDR, venous beading, IRMA",
     "Proliferative diabetic retinopathy with new vessels": "CFP, proliferative DR, neovascularization of the disc",
 }
-PROMPTS_BY_CODE = {
-    "E11.3299": "OCT B-scan, mild NPDR, few MA",
-    "E11.3319": "CFP, moderate NPDR, IRF, CW",
-    "E11.3391": "CFP, proliferative DR, NVD",
-}
 DEFAULT_PROMPT = "Retinal fundus photograph"
 
 SPLIT_SHARES = {"train": 0.8, "val": 0.1, "test": 0.1}

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators import imaging
+from wardlake.operators import imaging, pixels
 from wardlake.operators.integrity import object_digests
+from wardlake.schemas import Partitioning, TableSpec
 from wardlake.sources.datasets import read_dataset, read_datasets
+from wardlake.sources.namespace import DERIVED, open_namespace
+from wardlake.sources.scratch import materialize, release
 
 
 def retinopathy_conditions(spark: SparkSession, data_dir: str, ignore_case: bool = False) -> DataFrame:
@@ -33,3 +36,23 @@ def image_dataset_split(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
 def image_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and hash of each image object, which reveal empty and identical files."""
     return object_digests(read_dataset(spark, data_dir, "retinal_images").select("image_id", "minio_path", "content"))
+
+
+def retinal_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+    """Decode, resize, scale and caption every image, store them in a folder per split, and describe each.
+
+    The splits are those of ``image_dataset_split``. An image that is missing or damaged is reported and has none.
+    """
+    images = read_dataset(spark, data_dir, "retinal_images")
+    prepared = imaging.assign_splits(pixels.prepare_images(images), "image_id", seed)
+    prepared = materialize(prepared.selectExpr("* EXCEPT (split)", "if(status = 'ready', split, NULL) AS split"))
+    spec = TableSpec("retinal_training_set", dict(prepared.dtypes), (Partitioning("by_split", "identity", "split"),))
+    table = open_namespace(spark, output_dir, DERIVED).ensure(spec)
+    table.overwrite(prepared)
+    release(prepared)
+    return table.read().drop("channels", "pixels", "split")
+
+
+def image_set_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each generator version's images are from the real ones, by their feature vectors in ``embeddings``."""
+    return pixels.frechet_distances(read_dataset(spark, data_dir, "embeddings"))
