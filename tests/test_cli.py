@@ -92,3 +92,17 @@ def test_a_folder_of_modules_passes_only_if_every_one_is_valid(wardlake, tmp_pat
     assert wardlake("check-modules", folder) == 0
     (folder / "empty.json").touch()
     assert wardlake("check-modules", folder) == 1
+
+
+def test_an_extract_that_is_not_diverse_is_not_written(wardlake, odd_data, tmp_path):
+    assert wardlake("slice-extract", dataset_path(odd_data, "study_records"), "-l", 999, "--save", tmp_path / "x") == 1
+    assert not (tmp_path / "x").exists()
+
+
+def test_a_mended_file_is_replayed_from_its_folder(spark, wardlake, tmp_path):
+    root = fhir.write_landed(tmp_path, fhir.landed(9, "a", fhir.bundle(fhir.condition(), fhir.condition(7, code=None))))
+    assert wardlake("ingest", "--root", root, "--date", "2026-01-09", "--policy", "quarantine") == 0
+    fhir.write_landed(tmp_path, fhir.landed(9, "a", fhir.bundle(fhir.condition(), fhir.condition(7))))
+    assert wardlake("replay", "--root", root, "--date", "2026-01-09") == 0
+    namespace = Namespace(spark, tmp_path / "warehouse")
+    assert (namespace["conditions"].row_count, namespace["quarantine"].row_count) == (2, 0)

@@ -13,6 +13,7 @@ from wardlake.sql_text import load_sql
 JOBS = all_jobs()
 STATED_IN_SQL = [name for name, job in JOBS.items() if Path(inspect.getfile(job)).with_name(f"{name}.sql").exists()]
 ROWS_WITHOUT_INPUT = {
+    "budgeted_releases": 1,
     "code_vocabulary": 2,
     "cohort_sizes": 3,
     "column_groups": 6,

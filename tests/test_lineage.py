@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import dataset_rows, frame, rows_by, rows_of, values_of
 from wardlake import schemas
 from wardlake.frames import local_rows
-from wardlake.operators.privacy import lineage, noise, releases
+from wardlake.operators.privacy import budget, lineage, noise, releases
 from wardlake.plans.privacy import jobs
 from wardlake.sources.namespace import PROTECTED, Namespace
 
@@ -18,7 +18,7 @@ def protected(spark, tmp_path):
     return Namespace(spark, tmp_path / "warehouse", PROTECTED)
 
 
-def test_a_release_by_age_group_withholds_poor_groups_and_draws_afresh_per_snapshot(spark, namespace, protected):
+def test_a_release_by_age_group_withholds_poor_groups_and_draws_afresh_for_new_data(spark, namespace, protected):
     diagnoses = {"40-49": "abcc", None: "abc", "50-59": ["a", "b", None]}
     rows = [{"age_group": group, "primary_diagnosis_code": code} for group in diagnoses for code in diagnoses[group]]
     rows = [row | {"record_id": i, "billing_cost": 10.0, "medication_code": str(i)} for i, row in enumerate(rows)]
@@ -36,13 +36,19 @@ def test_a_release_by_age_group_withholds_poor_groups_and_draws_afresh_per_snaps
     assert "record_id" not in stored.columns
     assert values_of(stored.where(F.col("age_group").isNull()), "medication_code") == ["4", "5", "6"]
 
-    source.overwrite(source.read())
+    source.overwrite(source.read().orderBy(F.desc("record_id")))
+    assert releases.release_by_age_group(source, protected, "made-up secret") == release_id
+    source.overwrite(source.read().withColumn("age", F.lit(40)))
     later_id = releases.release_by_age_group(source, protected, "made-up secret")
     later_costs = values_of(spark.read.parquet(lineage.release_path(protected, later_id)), "billing_cost")
     assert {10.0, *values_of(stored, "billing_cost")}.isdisjoint(later_costs)
     spent = {row["release_id"]: row["epsilon_spent"] for row in rows_of(lineage.list_releases(protected))}
     assert spent == {release_id: 0.5, later_id: 1.0}
 
+    with pytest.raises(budget.BudgetExceeded):
+        releases.release_by_age_group(source, protected, "made-up secret", epsilon=0.1)
+    assert lineage.list_releases(protected).count() == 2
+
 
 def test_verification_finds_every_kind_of_tampering(spark, protected, tmp_path):
     untouched, altered = ["odd /=%+", "", None], ["changed", "emptied", "extended"]
@@ -75,5 +81,6 @@ def test_a_governed_release_holds_no_raw_measure_and_is_recorded(spark, odd_data
     for bucket in {row["bucket_id"] for row in released}:
         assert len({row["primary_diagnosis_code"] for row in released if row["bucket_id"] == bucket} - {None}) >= 5
 
+    assert Counter(map(str, rows_of(jobs.governed_release(spark, odd_data, tmp_path)))) == Counter(map(str, released))
     (event,) = rows_of(Namespace(spark, tmp_path, PROTECTED)[lineage.LINEAGE.name].read())
     assert (event["row_count"], dict(event["class_budgets"])) == (len(records), noise.CLASS_BUDGETS)

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 import secrets
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -11,12 +12,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.functions.clinical import load_date
 from wardlake.operators import imaging, integrity, maintenance, quality
 from wardlake.operators.ingestion import loading
 from wardlake.operators.ingestion.bundles import resource_counts
 from wardlake.operators.ingestion.resources import CLINICAL_TYPES, MEDICATION_REQUEST, ResourceType
 from wardlake.operators.modules.structure import validate_modules
-from wardlake.operators.privacy import lineage, noise, slicing
+from wardlake.operators.privacy import budget, lineage, noise, slicing
 from wardlake.plans import all_jobs
 from wardlake.schemas import CLINICAL_TABLES
 from wardlake.session import create_session, local_settings
@@ -66,6 +68,13 @@ def ingest(spark: SparkSession, arguments: Arguments) -> bool:
     return _show(loading.batch_report(spark, batches), failure="size(failed_rules) > 0")
 
 
+def replay(spark: SparkSession, arguments: Arguments) -> None:
+    """Check the mended files of a date again, load their repaired resources, and show what stays in quarantine."""
+    landed = files.read_landing(spark, arguments.root, arguments.date)
+    table = loading.replay_mended(_namespace(spark, arguments), landed, _types(arguments))
+    _show(table.read().where(load_date("file_path") == arguments.date))
+
+
 def catch_up(spark: SparkSession, arguments: Arguments) -> None:
     """Load every bundle that has landed since the last call, whatever its date."""
     namespace = _namespace(spark, arguments)
@@ -124,7 +133,7 @@ def sql(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def slice_extract(spark: SparkSession, arguments: Arguments) -> None:
-    """Release a Parquet extract by l-diverse slicing."""
+    """Release a Parquet extract by l-diverse slicing, unless it lacks diversity even as a whole."""
     records, secret = spark.read.parquet(arguments.input), noise.release_secret(spark)
     _deliver(slicing.slice_by_demographics(records, arguments.l, secret, arguments.key), arguments)
 
@@ -194,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
         argument("--policy", choices=[*_POLICIES, "quarantine"], default="table-by-table"),
         argument("--json-lines", action="store_true", help="each line of a file is a bundle"),
     )
+    command(replay, root, day, medications)
     command(catch_up, root, medications)
     command(import_dataset, argument("table", choices=sorted(DATASETS)), argument("input"))
     command(register_images, argument("input"))
@@ -229,10 +239,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     settings = local_settings(arguments.local) if arguments.local else {}
     spark = SparkSession.getActiveSession() or create_session(settings=settings)
-    if not spark.conf.get(noise.SECRET_SETTING, None):
-        # A release from here may well be passed on, so it never gets the public secret of trial runs.
+    if not spark.conf.get(noise.SECRET_SETTING, os.environ.get(noise.SECRET_VARIABLE)):
         spark.conf.set(noise.SECRET_SETTING, secrets.token_hex())
-    return 1 if arguments.action(spark, arguments) else 0
+    try:
+        return 1 if arguments.action(spark, arguments) else 0
+    except (budget.BudgetExceeded, slicing.NotDiverse) as refusal:
+        logger.error("nothing was released: %s", refusal)
+        return 1
 
 
 def _calendar_date(text: str) -> date:

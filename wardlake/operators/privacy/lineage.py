@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.schemas import TableSpec
-from wardlake.sources.files import read_objects, unescaped
+from wardlake.sources.files import read_data_files, unescaped
 from wardlake.sources.namespace import Namespace
 from wardlake.sources.storage import FreshFolder
 from wardlake.sources.versioned import VersionedTable
@@ -67,7 +67,15 @@ def release_path(namespace: Namespace, release_id: str) -> str:
     return f"{namespace.folder.uri}/releases/{release_id}"
 
 
-def publish_release(namespace: Namespace, rows: DataFrame, provenance: Provenance, by: str | None = None) -> str:
+def release_of(namespace: Namespace, request: str) -> str | None:
+    """The id of the release that was published for a request, if any was."""
+    segments = namespace.ensure(LINEAGE).segments_with([request])
+    return next((load for segment in segments for load in segment.loads or () if load != request), None)
+
+
+def publish_release(
+    namespace: Namespace, rows: DataFrame, provenance: Provenance, by: str | None = None, request: str | None = None
+) -> str:
     """Write ``rows`` as Parquet, one folder per value of ``by``, and append one lineage event per folder.
 
     The events hold the row count and the SHA-256 of each file, both taken from what was stored. Returns the release id.
@@ -87,7 +95,7 @@ def publish_release(namespace: Namespace, rows: DataFrame, provenance: Provenanc
         .join(_file_hashes(namespace, release.name), "folder")
         .withColumns({"release_id": F.lit(release.name), **provenance.columns()})
     )
-    namespace.ensure(LINEAGE).append(events, [release.name])
+    namespace.ensure(LINEAGE).append(events, [release.name, request] if request else [release.name])
     return release.name
 
 
@@ -98,7 +106,8 @@ def verify_release(namespace: Namespace, release_id: str) -> DataFrame:
     """
     lineage = namespace[LINEAGE.name]
     events = lineage.scan(lineage.segments_with([release_id])).where(F.col("release_id") == release_id)
-    found = _file_hashes(namespace, release_id).withColumnRenamed("file_hashes", "found")
+    # A file that fails the file system's own checksum is left out, and so shows as a missing hash.
+    found = _file_hashes(namespace, release_id, skip_corrupt=True).withColumnRenamed("file_hashes", "found")
     verified = F.col("found").eqNullSafe(F.col("file_hashes"))
     return events.join(found, "folder", "full").select(*LINEAGE.columns, verified.alias("verified"))
 
@@ -119,13 +128,12 @@ def list_releases(namespace: Namespace) -> DataFrame:
     )
 
 
-def release_files(namespace: Namespace, release_id: str) -> DataFrame:
+def release_files(namespace: Namespace, release_id: str, skip_corrupt: bool = False) -> DataFrame:
     """``folder``, ``path`` and ``content`` of the files that a release holds now."""
-    # A file that fails the file system's own checksum is left out, and so shows as a missing hash.
-    files = read_objects(namespace.spark, release_path(namespace, release_id), missing_ok=True, ignoreCorruptFiles=True)
+    files = read_data_files(namespace.spark, release_path(namespace, release_id), skip_corrupt)
     return files.withColumn("folder", unescaped(F.regexp_extract("path", "/folder=([^/]*)/", 1)))
 
 
-def _file_hashes(namespace: Namespace, release_id: str) -> DataFrame:
-    hashes = release_files(namespace, release_id).select("folder", F.sha2("content", 256).alias("hash"))
+def _file_hashes(namespace: Namespace, release_id: str, skip_corrupt: bool = False) -> DataFrame:
+    hashes = release_files(namespace, release_id, skip_corrupt).select("folder", F.sha2("content", 256).alias("hash"))
     return hashes.groupBy("folder").agg(F.sort_array(F.collect_list("hash")).alias("file_hashes"))

@@ -19,7 +19,7 @@ from wardlake.frames import named, shuffle_width, union_all
 from wardlake.functions.numbers import is_finite
 from wardlake.operators.privacy.slicing import SENSITIVE
 from wardlake.operators.skew import clamped_to_middle, lookup
-from wardlake.sources.scratch import materialize, materialize_measuring
+from wardlake.sources.scratch import materialize, materialize_measuring, release
 
 DIMENSIONS = ("age", "systolic_bp", "billing_cost")
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 20_000, 500_000
@@ -32,6 +32,7 @@ class _Criteria:
 
     k: int
     l_value: int
+    attributes: int
     spans: Mapping[str, float]
 
 
@@ -40,34 +41,40 @@ def mondrian(
     dimensions: Sequence[str] = DIMENSIONS,
     k: int = 5,
     l_value: int = 4,
-    sensitive: str = SENSITIVE,
+    sensitive: Sequence[str] = (SENSITIVE,),
     key: str = "record_id",
     task_rows: int | None = None,
 ) -> DataFrame:
     """``key``, ``bucket_id`` and ``bucket_size`` per record; null for one with a dimension that is not finite.
 
     A bucket's id is ``r`` followed by a 0 or 1 for the side of each cut. Both halves of a cut have at least ``k``
-    records and ``l_value`` distinct sensitive values. ``task_rows`` is the largest bucket handed to a single task.
+    records and ``l_value`` distinct values of each ``sensitive`` column. ``task_rows`` is the largest bucket handed to
+    a single task.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = records.sparkSession
     coordinates = [F.col(name).cast("double") for name in dimensions]
     is_placed = reduce(operator.and_, map(is_finite, coordinates))
-    points = records.where(is_placed).select(key, *coordinates, F.col(sensitive).alias("sensitive"))
+    values = F.array(*(F.col(name).cast("string") for name in sensitive))
+    points = records.where(is_placed).select(key, *coordinates, values.alias("sensitive"))
     largest, *spans = points.agg(F.count("*"), *(F.max(name) - F.min(name) for name in dimensions)).first()
-    criteria = _Criteria(k, l_value, {name: span or np.inf for name, span in zip(dimensions, spans, strict=True)})
+    spans = {name: span or np.inf for name, span in zip(dimensions, spans, strict=True)}
+    criteria = _Criteria(k, l_value, len(sensitive), spans)
     if task_rows is None:
         task_rows = min(max(2 * largest // spark.sparkContext.defaultParallelism, _FEWEST_TASK_ROWS), _MOST_TASK_ROWS)
 
     is_large = F.col("bucket_size") > task_rows
     root = {"bucket_id": F.lit("r"), "bucket_size": F.lit(largest).cast("bigint"), "is_new": F.lit(True)}
-    points, level = points.withColumns(root), 0
+    points, level, stored = points.withColumns(root), 0, []
     while largest is not None and largest > task_rows:
         if level and level % _LEVELS_PER_WRITE == 0:
             points = materialize(points)
+            release(*stored)
+            stored = [points]
         cuts = _best_cuts(points.where(is_large & F.col("is_new")), largest, criteria)
         cuts, largest = materialize_measuring(cuts, F.max(F.greatest("cut.below", "cut.above")))
+        stored.append(cuts)
         points, level = _cut(points, cuts, dimensions), level + 1
 
     uncuttable = points.where(is_large).select(key, "bucket_id", "bucket_size")
@@ -93,16 +100,21 @@ def _best_cuts(points: DataFrame, largest: int, criteria: _Criteria) -> DataFram
         extent = {"least": F.min(value), "greatest": F.max(value), "span": F.lit(criteria.spans[name])}
         return F.struct(*named({"axis": F.lit(axis), "median": F.min(median), **sides, **extent}))
 
+    def size(side: str) -> Column:
+        return F.sum(F.when(F.col("attribute") == 0, F.col(side)))
+
     def is_sound(side: str) -> Column:
-        diversity = F.count(F.when(F.col(side) > 0, F.col("sensitive")))
-        return (F.sum(side) >= criteria.k) & (diversity >= criteria.l_value)
+        is_present = (F.col(side) > 0) & F.col("sensitive").isNotNull()
+        diversities = (F.count_if(is_present & (F.col("attribute") == each)) for each in range(criteria.attributes))
+        return (size(side) >= criteria.k) & (F.array_min(F.array(*diversities)) >= criteria.l_value)
 
     per_sensitive_value = (
         lookup(points, medians, ["bucket_id"])
-        .groupBy("bucket_id", "sensitive")
+        .select("bucket_id", "medians", *dimensions, F.posexplode("sensitive").alias("attribute", "sensitive"))
+        .groupBy("bucket_id", "attribute", "sensitive")
         .agg(F.array(*(tally(axis, name) for axis, name in enumerate(dimensions))).alias("tallies"))
         .repartition("bucket_id")
-        .select("bucket_id", "sensitive", F.inline("tallies"))
+        .select("bucket_id", "attribute", "sensitive", F.inline("tallies"))
     )
     return (
         per_sensitive_value.groupBy("bucket_id", "axis")
@@ -110,8 +122,8 @@ def _best_cuts(points: DataFrame, largest: int, criteria: _Criteria) -> DataFram
             ((F.min("least") - F.max("greatest")) / F.min("span")).alias("narrowness"),
             F.min("median").alias("median"),
             (is_sound("below") & is_sound("above")).alias("is_allowed"),
-            F.sum("below").alias("below"),
-            F.sum("above").alias("above"),
+            size("below").alias("below"),
+            size("above").alias("above"),
         )
         .where("is_allowed")
         .groupBy("bucket_id")
@@ -132,7 +144,8 @@ def _cut(points: DataFrame, cuts: DataFrame, dimensions: Sequence[str]) -> DataF
 
 def _finish_bucket(bucket: pa.Table, key: str, criteria: _Criteria) -> pa.Table:
     points = np.column_stack([bucket[name].to_numpy() for name in criteria.spans])
-    sensitive = bucket["sensitive"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    codes = bucket["sensitive"].combine_chunks().flatten().dictionary_encode().indices
+    sensitive = codes.fill_null(-1).to_numpy().reshape(len(bucket), -1)
     leaves, pending = {}, [(bucket["bucket_id"][0].as_py(), np.arange(len(bucket)))]
     while pending:
         name, members = pending.pop()
@@ -156,7 +169,7 @@ def _best_cut(points: np.ndarray, sensitive: np.ndarray, criteria: _Criteria) ->
     ordered = np.sort(points, axis=0)
     for axis in np.argsort((ordered[0] - ordered[-1]) / list(criteria.spans.values()), kind="stable"):
         goes_up = points[:, axis] > ordered[(len(points) - 1) // 2, axis]
-        halves = sensitive[goes_up].tolist(), sensitive[~goes_up].tolist()
+        halves = *sensitive[goes_up].T.tolist(), *sensitive[~goes_up].T.tolist()
         if all(len(half) >= criteria.k and len(set(half) - {-1}) >= criteria.l_value for half in halves):
             return goes_up
     return None

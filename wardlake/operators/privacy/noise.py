@@ -6,8 +6,8 @@ Value and noise are added on a grid, since the last bits of floating-point noise
 (Mironov, "On significance of the least significant bits for differential privacy", 2012).
 """
 
-import logging
 import math
+import os
 from collections.abc import Mapping, Sequence
 from itertools import product
 
@@ -19,20 +19,18 @@ from wardlake.functions.draws import laplace, normal, secret_bits, secret_digest
 from wardlake.functions.mappings import mapped
 from wardlake.functions.numbers import clip, finite, is_finite
 
-logger = logging.getLogger(__name__)
-
 SECRET_SETTING = "spark.wardlake.privacy.secret"
+SECRET_VARIABLE = "WARDLAKE_PRIVACY_SECRET"
 CLASS_BUDGETS = {"high": 0.1, "medium": 0.3, "low": 0.6}
-_TRIAL_SECRET = "for trial runs only"
 _GRID_BITS = 24
 
 
 def release_secret(spark: SparkSession) -> str:
-    """The session's secret. Without one, a public stand-in makes trial runs repeatable but protects nothing."""
-    secret = spark.conf.get(SECRET_SETTING, None)
+    """The secret in the session's settings, or else in the environment. There is no default."""
+    secret = spark.conf.get(SECRET_SETTING, os.environ.get(SECRET_VARIABLE))
     if not secret:
-        logger.warning("%s is not set: anyone can undo this run's noise, so do not release it", SECRET_SETTING)
-    return secret or _TRIAL_SECRET
+        raise ValueError(f"noise and shuffling need a secret: set {SECRET_SETTING} or {SECRET_VARIABLE}")
+    return secret
 
 
 def with_laplace(value: Column, scale: Column | float, secret: str, purpose: str, key: Column) -> Column:

@@ -1,13 +1,16 @@
 """Whole privacy runs, composed of bucketing, noise, slicing and lineage."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.frames import named
 from wardlake.functions.numbers import clip, interval_label
+from wardlake.operators.privacy.budget import REFUSED, BudgetExceeded, charge, request_id, request_secret
 from wardlake.operators.privacy.correlation import ATTRIBUTES, correlated_groups, correlation_graph
-from wardlake.operators.privacy.lineage import Provenance, publish_release, release_path
+from wardlake.operators.privacy.lineage import Provenance, publish_release, release_of, release_path
 from wardlake.operators.privacy.mondrian import mondrian
 from wardlake.operators.privacy.noise import CLASS_BUDGETS, laplace_mechanism, noise_by_class
 from wardlake.operators.privacy.risk import with_sensitivity
@@ -20,12 +23,14 @@ from wardlake.operators.privacy.slicing import (
 )
 from wardlake.operators.skew import lookup
 from wardlake.sources.namespace import Namespace
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize, materialize_measuring
 from wardlake.sources.versioned import VersionedTable
 
 COST_BOUNDS = (0.0, 5000.0)
 PRESSURE_BOUNDS = (70.0, 220.0)
 UNPLACED_BUCKET = "unplaced"
+ALL_SENSITIVE = (SENSITIVE, "medication_code", "procedure_code")
+_EXTREMES = {"age": "age", "bp": "systolic_bp"}
 
 
 def slice_by_mondrian(
@@ -48,20 +53,23 @@ def release_by_age_group(
     epsilon: float = 0.5,
     sensitivity: float = 5000.0,
     l_value: int = 3,
+    global_budget: float = 1.0,
 ) -> str:
     """Publish diagnoses with noised costs and shuffled medications, one folder per diverse age group.
 
-    Returns the release id.
+    Returns the release id. The budget is kept as for ``release_governed``.
     """
     groups = (("primary_diagnosis_code", "billing_cost"), ("medication_code",))
-    records, secret = source.read().withColumnRenamed("age_group", "bucket_id"), _secret_of_snapshot(secret, source)
+    request = request_id(source.read(), source.name, "by age group", float(epsilon), float(sensitivity), l_value)
+    records, secret = source.read().withColumnRenamed("age_group", "bucket_id"), request_secret(secret, request)
     diverse = bucket_diversity(records, l_value).where("diverse").selectExpr("bucket_id", "records AS bucket_size")
     released = lookup(records, materialize(diverse), ["bucket_id"], "inner")
     noised = laplace_mechanism(released, "billing_cost", epsilon, sensitivity, secret)
     sliced = shuffle_groups(noised.withColumn("billing_cost", F.col("billing_cost_dp")), groups, secret)
 
+    rows = sliced.withColumnRenamed("bucket_id", "age_group")
     provenance = Provenance.of(source, {"all": epsilon}, l_value, groups)
-    return publish_release(namespace, sliced.withColumnRenamed("bucket_id", "age_group"), provenance, by="age_group")
+    return _publish_within_budget(source, namespace, request, global_budget, rows, provenance, by="age_group")
 
 
 def release_governed(
@@ -77,8 +85,12 @@ def release_governed(
     Costs get the noise of their record's sensitivity class, and pressures are clipped and masked by intervals. Buckets
     come from age group and gender alone, since cuts on raw costs would give away what the noise hides. Correlated
     attributes stay together, while the pressure and the cost each form a group of their own.
+
+    All releases of the table share ``global_budget``. The same data and parameters give the earlier release again for
+    free; anything else is charged, and raises ``BudgetExceeded`` if too little is left.
     """
-    records, secret = source.read(), _secret_of_snapshot(secret, source)
+    request = request_id(source.read(), source.name, "governed", sorted(budgets.items()), l_value)
+    records, secret = source.read(), request_secret(secret, request)
     attributes = [name for name in ATTRIBUTES if name not in ("age_group", "gender")]
     groups = correlated_groups(correlation_graph(records, attributes), attributes)
     groups += [["systolic_masked"], ["billing_cost_dp"]]
@@ -89,11 +101,60 @@ def release_governed(
     protected = protected.select("record_id", "bucket_id", *(name for group in groups for name in group))
     sliced = slice_repaired(materialize(protected), groups, l_value, secret)
 
-    release_id = publish_release(namespace, sliced, Provenance.of(source, budgets, l_value, groups))
+    provenance = Provenance.of(source, budgets, l_value, groups)
+    release_id = _publish_within_budget(source, namespace, request, global_budget, sliced, provenance)
     stored = namespace.spark.read.schema(sliced.schema).parquet(release_path(namespace, release_id))
     return release_id, stored.select(*sliced.columns)
 
 
-def _secret_of_snapshot(secret: str, source: VersionedTable) -> str:
-    """Each snapshot draws afresh: the same noise on two versions of a value would reveal their difference."""
-    return f"{secret}/{source.name}@{source.current_snapshot_id}" if secret else secret
+def release_diverse_in_all(
+    records: DataFrame,
+    namespace: Namespace,
+    secret: str,
+    sensitive: Sequence[str] = ALL_SENSITIVE,
+    l_value: int = 3,
+    key: str = "record_id",
+) -> tuple[DataFrame, int]:
+    """Store a sliced extract whose every bucket is l-diverse in each ``sensitive`` attribute at once.
+
+    Buckets come from Mondrian cuts on age and blood pressure and are described by their extremes; records that lack
+    either share one more, whose extremes are null. The first attribute is shuffled against the others. A bucket that
+    is not diverse in all is withheld. Returns the stored rows and the number of records withheld.
+    """
+    buckets = mondrian(records, list(_EXTREMES.values()), 1, l_value, sensitive, key).drop("bucket_size")
+    placed = materialize(records.select(key, *_EXTREMES.values(), *sensitive).join(buckets, key))
+    ends = {"low": F.min, "high": F.max}
+    extremes = {
+        f"{prefix}_{end}": extreme(F.when(F.col("bucket_id").isNotNull(), F.col(name)))
+        for prefix, name in _EXTREMES.items()
+        for end, extreme in ends.items()
+    }
+    is_diverse = F.array_min(F.array(*map(F.count_distinct, sensitive))) >= l_value
+    verdicts = placed.groupBy("bucket_id").agg(
+        *named(extremes), F.count("*").alias("bucket_size"), is_diverse.alias("diverse")
+    )
+    verdicts, withheld = materialize_measuring(verdicts, F.sum(F.when(~F.col("diverse"), F.col("bucket_size"))))
+    verified = verdicts.where("diverse")
+
+    released = lookup(placed, verified.select("bucket_id", "bucket_size"), ["bucket_id"], "inner")
+    sliced = lookup(shuffle_groups(released, [sensitive[:1], sensitive[1:]], secret, key), verified, ["bucket_id"])
+    return namespace.save("multi_sensitive_release", sliced.select(*extremes, "bucket_size", *sensitive)), withheld or 0
+
+
+def _publish_within_budget(
+    source: VersionedTable,
+    namespace: Namespace,
+    request: str,
+    global_budget: float,
+    rows: DataFrame,
+    provenance: Provenance,
+    by: str | None = None,
+) -> str:
+    """Charge a request and publish its rows, or find the release that it already has. Returns the release id."""
+    epsilon = math.fsum(provenance.class_budgets.values())
+    receipt = charge(namespace, source.name, request, epsilon, global_budget)
+    if receipt.status == REFUSED:
+        raise BudgetExceeded(
+            f"{source.name} has spent {receipt.spent} of {global_budget}, and {epsilon} more is needed"
+        )
+    return release_of(namespace, request) or publish_release(namespace, rows, provenance, by, request)

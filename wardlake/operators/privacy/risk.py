@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import finite
-from wardlake.operators.skew import clamped_to_middle, lookup
-from wardlake.sources.scratch import materialize
+from wardlake.operators.skew import MEDIAN_BUFFER_VALUES, clamped_to_middle, lookup
+from wardlake.sources.scratch import materialize, materialize_counting, release
 
 QUASI_IDENTIFIERS = ("age_group", "gender", "address_zip")
 
@@ -59,14 +59,20 @@ def with_sensitivity(
     deviations: float = OUTLIER_DEVIATIONS,
 ) -> DataFrame:
     """Add ``class_size``, whether ``measure`` is an ``outlier``, and the ``sensitivity_class`` that follows."""
-    size, value = records.count(), finite(F.col(measure))
-    distance = F.abs(value - _median(records, value, size))
-    outlier = (distance > deviations * _median(records, distance, size)).eqNullSafe(True)
+    value = finite(F.col(measure))
+    counts, distinct = materialize_counting(records.groupBy(measure).agg(F.count("*").alias("_copies")))
+
+    def median(number: Column) -> Column:
+        """The exact median as a literal, from the counts of the values if those fit in memory; null without values."""
+        if distinct <= MEDIAN_BUFFER_VALUES:
+            middle = counts.agg(F.percentile(number, 0.5, F.col("_copies")))
+        else:
+            numbers = records.select(number.alias("number"))
+            middle = clamped_to_middle(numbers, [], ["number"], records.count()).agg(F.median("number"))
+        return F.lit(middle.first()[0]).cast("double")
+
+    distance = F.abs(value - median(value))
+    outlier = (distance > deviations * median(distance)).eqNullSafe(True)
+    release(counts)
     risk = F.when(outlier, "high").otherwise(linkage_risk(F.col("class_size")))
     return with_class_size(records, quasi_identifiers).withColumns({"outlier": outlier, "sensitivity_class": risk})
-
-
-def _median(records: DataFrame, number: Column, size: int) -> Column:
-    """The exact median as a literal; null if there are no values."""
-    numbers = clamped_to_middle(records.select(number.alias("number")), [], ["number"], size)
-    return F.lit(numbers.agg(F.median("number")).first()[0]).cast("double")

@@ -24,6 +24,10 @@ FALLBACK_BUCKET = "generic_fallback_bucket"
 FIXED_GROUPS = (("systolic_masked", "primary_diagnosis_code"), ("medication_code", "procedure_code"))
 
 
+class NotDiverse(ValueError):
+    """No bucketing can make the records diverse enough to be released."""
+
+
 def demographic_bucket() -> Column:
     """A bucket id like ``40-49_female``, which leaves out whichever part is null."""
     return F.concat_ws("_", "age_group", "gender")
@@ -95,10 +99,13 @@ def slice_repaired(
     return shuffle_groups(repair_buckets(records, l_value).where(F.col("bucket_id").isNotNull()), groups, secret, key)
 
 
-def slice_by_demographics(records: DataFrame, l_value: int, secret: str, key: str = "record_id") -> DataFrame:
+def slice_by_demographics(
+    records: DataFrame, l_value: int, secret: str, key: str = "record_id", strict: bool = True
+) -> DataFrame:
     """Slice with blood pressure masked, fixed column groups, and buckets by age group and gender.
 
-    If any bucket has fewer than ``l_value`` distinct diagnoses, all records share the fallback bucket.
+    If any bucket has fewer than ``l_value`` distinct diagnoses, all records share the fallback bucket. If that has
+    too few as well, this raises ``NotDiverse``, or only warns unless ``strict``.
     """
     records = with_masked_pressure(records).withColumn("bucket_id", demographic_bucket())
     verdicts = F.count_if("diverse"), F.count_if(~F.col("diverse")), F.max("records"), F.sum("records")
@@ -107,5 +114,7 @@ def slice_by_demographics(records: DataFrame, l_value: int, secret: str, key: st
         logger.info("%d buckets are not %d-diverse, so all records fall back to one bucket", lacking, l_value)
         records, largest = records.withColumn("bucket_id", F.lit(FALLBACK_BUCKET)), total
         if not diverse and not bucket_diversity(records, l_value).first().diverse:
+            if strict:
+                raise NotDiverse(f"even all records together have fewer than {l_value} distinct diagnoses")
             logger.warning("even all records together are not %d-diverse, so do not release them", l_value)
     return shuffle_groups(records.withColumn("bucket_size", F.lit(largest or 0)), FIXED_GROUPS, secret, key)

@@ -1,23 +1,28 @@
 """Risk measures and protected releases of the dataset ``study_records``.
 
-Noise and shuffling are keyed by the session setting ``spark.wardlake.privacy.secret``.
+Noise and shuffling are keyed by the session setting ``spark.wardlake.privacy.secret``, without which they fail.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake import schemas
-from wardlake.frames import local_rows, union_all
+from wardlake.frames import local_rows, named, union_all
 from wardlake.functions.clinical import GENDERS
-from wardlake.operators.privacy import correlation, lineage, noise, releases, risk, slicing, utility
+from wardlake.operators.privacy import budget, correlation, lineage, noise, releases, risk, slicing, utility
 from wardlake.operators.privacy.mondrian import mondrian
 from wardlake.operators.privacy.noise import release_secret
 from wardlake.sources.datasets import read_dataset
 from wardlake.sources.namespace import PROTECTED, Namespace
-from wardlake.sources.scratch import output_folder
+from wardlake.sources.scratch import materialize, output_folder, release
 
+logger = logging.getLogger(__name__)
+
+BOUNDS = {"age": (0.0, 120.0), "systolic_bp": releases.PRESSURE_BOUNDS, "billing_cost": releases.COST_BOUNDS}
+REQUESTS = (("age", 0.25), ("systolic_bp", 0.5), ("age", 0.25), ("billing_cost", 0.5), ("billing_cost", 0.25))
 PUBLISHED_CELLS = {"age_group": [f"{start}-{start + 9}" for start in range(0, 110, 10)], "gender": GENDERS}
 
 
@@ -76,16 +81,14 @@ def mondrian_buckets(spark: SparkSession, data_dir: str, k: int = 5, l_value: in
 def slicing_release(spark: SparkSession, data_dir: str, l_values: Sequence[int] = (3, 5)) -> DataFrame:
     """The extract released by slicing within age group and gender, once for each ``l_value``."""
     records, secret = _records(spark, data_dir), release_secret(spark)
-    return union_all(
-        slicing.slice_by_demographics(records, l_value, secret).select(F.lit(l_value).alias("l_value"), "*")
-        for l_value in l_values
-    )
+    runs = {l_value: slicing.slice_by_demographics(records, l_value, secret, strict=False) for l_value in l_values}
+    return union_all(rows.select(F.lit(l_value).alias("l_value"), "*") for l_value, rows in runs.items())
 
 
 def slicing_utility(spark: SparkSession, data_dir: str, l_value: int = 3) -> DataFrame:
     """How much of the dependence between every two released columns survives slicing within age group and gender."""
     records = _records(spark, data_dir)
-    released = slicing.slice_by_demographics(records, l_value, release_secret(spark))
+    released = slicing.slice_by_demographics(records, l_value, release_secret(spark), strict=False)
     return utility.dependence_kept(slicing.with_masked_pressure(records), released, slicing.FIXED_GROUPS)
 
 
@@ -129,13 +132,59 @@ def privacy_utility(spark: SparkSession, data_dir: str) -> DataFrame:
     return utility.accuracy_under_noise(_records(spark, data_dir), release_secret(spark))
 
 
-def governed_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Snapshot the extract, protect it by noise and slicing, record its lineage, and return the verified release."""
+def multi_sensitive_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sensitive: Sequence[str] = releases.ALL_SENSITIVE,
+    l_value: int = 3,
+) -> DataFrame:
+    """Store a sliced extract that is l-diverse in every sensitive attribute, and a count of the records withheld."""
+    protected, records = Namespace(spark, output_folder(spark, output_dir), PROTECTED), _records(spark, data_dir)
+    released, withheld = releases.release_diverse_in_all(records, protected, release_secret(spark), sensitive, l_value)
+    logger.info("%d records could not be protected and are withheld", withheld)
+    protected.save("multi_sensitive_withheld", local_rows(spark, [(withheld,)], "withheld_records bigint"))
+    return released
+
+
+def budgeted_releases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: Sequence[tuple[str, float]] = REQUESTS,
+    global_budget: float = 1.0,
+) -> DataFrame:
+    """Serve requests for a column and an epsilon in turn, from the budget whose ledger is kept in ``output_dir``.
+
+    A request gives a row per record, or a single one without values if it is refused.
+    """
+    protected, secret = Namespace(spark, output_folder(spark, output_dir), PROTECTED), release_secret(spark)
+    classed, answers = materialize(risk.with_sensitivity(_records(spark, data_dir))), []
+    for number, (column, epsilon) in enumerate(requests, 1):
+        receipt, rows = budget.release_column(
+            protected, classed, column, BOUNDS[column], epsilon, secret, global_budget=global_budget
+        )
+        if receipt.status == budget.REFUSED:
+            rows = local_rows(spark, [[None] * len(rows.columns)], budget.COLUMN_RELEASES.ddl)
+        outcome = {"request": F.lit(number), "status": F.lit(receipt.status), "spent": F.lit(receipt.spent)}
+        answers.append(rows.drop("request_id").select(*named(outcome), "*"))
+    release(classed)
+    return union_all(answers)
+
+
+def governed_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, global_budget: float = 1.0
+) -> DataFrame:
+    """Snapshot the extract, protect it by noise and slicing, record its lineage, and return the verified release.
+
+    Unchanged data gives the earlier release again. Changed data is refused once ``global_budget`` is spent.
+    """
     warehouse = output_folder(spark, output_dir)
     source = Namespace(spark, warehouse).ensure(schemas.STUDY_RECORDS)
     source.overwrite(_records(spark, data_dir))
     protected = Namespace(spark, warehouse, PROTECTED)
-    release_id, released = releases.release_governed(source, protected, release_secret(spark))
+    secret = release_secret(spark)
+    release_id, released = releases.release_governed(source, protected, secret, global_budget=global_budget)
     if not lineage.verify_release(protected, release_id).where("NOT verified").isEmpty():
         raise RuntimeError(f"the files of {release_id} do not match their recorded hashes")
     return released
