@@ -1,8 +1,7 @@
 """Small helpers for building DataFrames and running their actions."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -36,16 +35,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run one Spark action per item side by side, so that small tables do not wait behind large ones."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

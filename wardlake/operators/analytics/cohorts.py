@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.frames import named, union_all
 from wardlake.operators.knowledge import relation
-from wardlake.operators.skew import lookup
+from wardlake.operators.skew import lookup, with_row_number
 from wardlake.sources.scratch import materialize, materialize_measuring
 
 # The number of records that each study cohort is meant to reach.
@@ -126,11 +126,11 @@ def domain_correlations(patients: DataFrame, conditions: DataFrame, edges: DataF
     diagonal = counts.where(F.col("item_a") == F.col("item_b")).select(F.col("item_a").alias("target"), "baskets")
     domains = domain_codes.select("target").distinct().join(diagonal, "target", "left").fillna(0)
 
-    # The matrix also has a cell for domains that no patient shares, so it is laid out along its axis of domains.
+    # The matrix also has a cell for domains that no patient shares, so each row looks up every column by its number.
+    axis = with_row_number(domains, ["target"], "number").select("number", F.struct("target", "baskets").alias("b"))
     cells = (
-        domains.agg(F.collect_list(F.struct("target", "baskets")).alias("axis"))
-        .withColumn("a", F.explode("axis"))
-        .select("a", F.explode("axis").alias("b"))
+        axis.select(F.col("b").alias("a"), F.explode(F.sequence(F.lit(1), F.lit(axis.count()))).alias("number"))
+        .join(axis, "number")
         .withColumns({"item_a": F.least("a.target", "b.target"), "item_b": F.greatest("a.target", "b.target")})
         .join(counts, ["item_a", "item_b"], "left")
     )

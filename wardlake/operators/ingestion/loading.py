@@ -17,14 +17,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.frames import cached, concurrently, local_rows, union_all
+from wardlake.frames import concurrently, local_rows, union_all
 from wardlake.operators.ingestion.bundles import UNREADABLE, checked_entries, rows_of
 from wardlake.operators.ingestion.resources import CLINICAL_TYPES, ResourceType
 from wardlake.operators.skew import lookup
 from wardlake.schemas import TableSpec
 from wardlake.sources.commit_log import Change, Segment
 from wardlake.sources.namespace import Namespace
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize, materialized
 from wardlake.sources.versioned import VersionedTable, day_label, loads_of, rows_per_day
 
 logger = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ def load_with_quarantine(
     What the quarantine holds against a file that lands again is replaced by what is wrong with it now.
     """
     types = prepare_tables(namespace, types, QUARANTINE)
-    with cached(checked_entries(files, types)) as entries:
+    with materialized(checked_entries(files, types)) as entries:
         is_sound = F.size("reasons") == 0
         set_aside = entries.where(~is_sound).withColumns(
             {
@@ -216,7 +216,7 @@ def _load_by_day(
 ) -> list[Batch]:
     """Audit all batches, let ``decide`` set the status of each date's, and commit the dates one after the other."""
     types = prepare_tables(namespace, types)
-    with cached(checked_entries(files, types)) as entries:
+    with materialized(checked_entries(files, types)) as entries:
         by_day = audit(entries, types)
         for of_day in by_day.values():
             decide(of_day)

@@ -43,7 +43,8 @@ def read_landing(spark: SparkSession, root: str, day: date | None = None, multil
     if multiline:
         return _as_landed(read_objects(spark, folder, "*.json", missing_ok=day is None, recursive=False))
     visible = _read_lines(spark.read.option("pathGlobFilter", "*.json"), folder)
-    return _as_landed(union_all([visible, *_hidden_files(spark, folder, "*.json", False, _read_lines)]))
+    lines = _as_landed(union_all([visible, *_hidden_files(spark, folder, "*.json", False, _read_lines)]))
+    return lines.where(F.col("content").rlike(r"\S"))
 
 
 def stream_landing(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -108,8 +109,7 @@ def _read_whole(reader: DataFrameReader, folder: str) -> DataFrame:
 
 
 def _read_lines(reader: DataFrameReader, folder: str) -> DataFrame:
-    lines = reader.text(folder).where(F.col("value").rlike(r"\S"))
-    return lines.select(_own_path(), F.col("value").cast("binary").alias("content"))
+    return reader.text(folder).select(_own_path(), F.col("value").cast("binary").alias("content"))
 
 
 def _own_path() -> Column:

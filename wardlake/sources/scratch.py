@@ -71,6 +71,16 @@ def release(*stored: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark drops an action's shuffle files when it ends rather than at some garbage collection."""

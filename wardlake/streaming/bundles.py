@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.frames import cached, union_all
+from wardlake.frames import union_all
 from wardlake.functions.clinical import load_date
 from wardlake.operators.ingestion.bundles import checked_entries, rows_of
 from wardlake.operators.ingestion.loading import append_together, landing_days, prepare_tables
@@ -15,7 +15,7 @@ from wardlake.operators.skew import lookup
 from wardlake.schemas import TableSpec
 from wardlake.sources.files import stream_landing, unstreamed_files
 from wardlake.sources.namespace import Namespace
-from wardlake.sources.scratch import materialize_counting, release
+from wardlake.sources.scratch import materialize_counting, materialized, release
 from wardlake.streaming.running import start_stream
 
 LANDED_FILES = TableSpec(
@@ -27,7 +27,7 @@ LANDED_FILES = TableSpec(
 def load_whole_files(namespace: Namespace, files: DataFrame, types: Sequence[ResourceType] = CLINICAL_TYPES) -> None:
     """In one transaction, append the resources of sound files and record every file's verdict in ``landed_files``."""
     types = prepare_tables(namespace, types, LANDED_FILES)
-    with cached(checked_entries(files, types)) as entries:
+    with materialized(checked_entries(files, types)) as entries:
         failed_rule = F.when(F.col("reason").isNotNull(), F.concat_ws(".", "resource_type", "reason"))
         verdicts = (
             entries.withColumn("reason", F.explode_outer("reasons"))
@@ -35,9 +35,9 @@ def load_whole_files(namespace: Namespace, files: DataFrame, types: Sequence[Res
             .agg(F.sort_array(F.collect_set(failed_rule)).alias("failed_rules"))
             .withColumn("quarantined", F.size("failed_rules") > 0)
         )
-        with cached(entries.where(F.size("reasons") > 0).select("file_path").distinct()) as quarantined:
-            # Counting fills both caches and shows Spark how few these files are, so no table's rows are shuffled.
-            accepted = lookup(entries, quarantined, ["file_path"], "left_anti") if quarantined.count() else entries
+        with materialized(entries.where(F.size("reasons") > 0).select("file_path").distinct()) as quarantined:
+            # Storing these files shows Spark how few they are, so no table's rows are shuffled.
+            accepted = lookup(entries, quarantined, ["file_path"], "left_anti")
             rows = {kind.table.name: rows_of(accepted, kind) for kind in types}
             append_together(namespace, {**rows, LANDED_FILES.name: verdicts}, landing_days(entries))
 
