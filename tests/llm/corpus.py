@@ -32,8 +32,8 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r ",
     "one",
-    "It's 12345 NAÏVE İstanbul ΟΔΟΣ é 😀😀 你好，世界 a\x00b",
-    "no\xa0break line 　wide\x85next\x1cfile  \xa0  x",
+    "It's 12345 NAÏVE İstanbul ΟΔΟΣ e\u0301 😀😀 你好，世界 a\x00b",
+    "no\xa0break\u2028line \u3000wide\x85next\x1cfile  \xa0  x",
     "spaces   and \n\n\n lines \r\n\t tabs.  ",
     "<|endoftext|>  <|endoftext|>a<|startoftext|> <|ENDOFTEXT|> don't 'll x's.",
     "x" * 30_000,

@@ -74,8 +74,14 @@ def test_a_long_conversation_is_cut_into_bounded_segments_that_join_up(spark):
 
 
 def test_turns_without_a_number_come_last(spark):
-    rows = [(1, None, "user", [text("unnumbered")]), (1, 5_000, "user", [text("late")]), (1, -1, "user", [text("early")])]
-    read = chat.format_conversations(turns_of(spark, rows)).orderBy("segment").select(F.inline(chat.parsed_turns("text")))
+    rows = [
+        (1, None, "user", [text("unnumbered")]),
+        (1, 5_000, "user", [text("late")]),
+        (1, -1, "user", [text("early")]),
+    ]
+    read = chat.format_conversations(turns_of(spark, rows)).orderBy("segment").select(
+        F.inline(chat.parsed_turns("text"))
+    )
     assert [row["parts"] for row in rows_of(read)] == [parts for *_, parts in rows[::-1]]
 
 

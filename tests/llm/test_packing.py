@@ -40,7 +40,9 @@ def test_every_document_can_be_put_together_from_the_sequences(spark):
         assert piece["offset"] in sequences[piece["sequence_id"]]["piece_offsets"]
         rebuilt[piece["doc_id"]] += ids[piece["sequence_id"]][piece["offset"] : piece["offset"] + piece["length"]]
     library = Tokenizer.from_file(path.removeprefix("file://"))
-    assert rebuilt == {n: [*library.encode(text or "", add_special_tokens=False).ids, 2] for n, text in enumerate(texts)}
+    assert rebuilt == {
+        n: [*library.encode(text or "", add_special_tokens=False).ids, 2] for n, text in enumerate(texts)
+    }
     assert sum(row["tokens"] for row in sequences.values()) == sum(map(len, rebuilt.values()))
     assert all(ids[number][row["tokens"] :] == [7] * (512 - row["tokens"]) for number, row in sequences.items())
 

@@ -50,7 +50,9 @@ class PlainTree:
             return 0
 
         def divergence(weight):
-            lifts = {each: (own[each] - 1) / (seen - 1) * (parent.total() - 1) / max(parent[each] - 1, 1) for each in own}
+            lifts = {
+                each: (own[each] - 1) / (seen - 1) * (parent.total() - 1) / max(parent[each] - 1, 1) for each in own
+            }
             return round(sum(own[each] / seen * math.log(weight * lifts[each] + 1 - weight) for each in own), 9)
 
         best, weight = max((divergence(weight), weight) for weight in MIXING_WEIGHTS)

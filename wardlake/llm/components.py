@@ -26,7 +26,9 @@ def connected_components(links: DataFrame, broadcast_rows: int = NARROW_BROADCAS
             release(unsettled)
             return edges
         spread = F.xxhash64("node", "root")
-        met = salted_lookup(edges.withColumn("at", F.col(end)), unsettled, ["at"], "degree", spread, "left", broadcast_rows)
+        met = salted_lookup(
+            edges.withColumn("at", F.col(end)), unsettled, ["at"], "degree", spread, "left", broadcast_rows
+        )
         # At its higher end an edge hands its lower end over to the lowest neighbour; at its lower end, the higher.
         moved = F.when(F.col("lowest") < F.col("root"), F.col("root" if end == "node" else "node"))
         relinked = met.select(F.coalesce(moved, "node").alias("node"), F.coalesce("lowest", "root").alias("root"))

@@ -86,7 +86,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``packed_pieces`` for any documents."""
-    pieces = packing.tokenize_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_ID, SEQUENCE_TOKENS)
+    pieces = packing.tokenize_into_pieces(
+        docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_ID, SEQUENCE_TOKENS
+    )
     described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(described, SEQUENCE_TOKENS)
 

@@ -166,7 +166,9 @@ class NearDuplicates:
         """Per group, into how many blocks its bulk and its other members must be cut to fit in tiles."""
 
         def blocks(chosen: Column) -> Column:
-            return F.ceil(F.sum(F.when(chosen, F.col("bytes") + _ROW_BYTES)) / self.tile_bytes)
+            # A text cannot be cut, so however long it is, it needs only one block.
+            share = F.least((F.col("bytes") + _ROW_BYTES) / self.tile_bytes, F.lit(1.0))
+            return F.ceil(F.sum(F.when(chosen, share)))
 
         counts = blocks(F.col("is_bulk")).alias("bulk_blocks"), blocks(~F.col("is_bulk")).alias("other_blocks")
         return materialize(members.groupBy("group").agg(*counts, F.count("*").alias("members")))

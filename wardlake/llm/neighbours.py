@@ -89,7 +89,9 @@ def tune_ratio(index: PostingIndex, k: int, recall: float = 0.96, trial_queries:
     """
     trials = _sample(index.vectors, trial_queries, seed=1).dropDuplicates(["vec_id"]).toArrow().sort_by("vec_id")
     truth = F.broadcast(exact_neighbours(index.vectors, trials, k).select("query_id", "vec_id"))
-    homes = index.vectors.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(F.min("lists").alias("lists")).toArrow()
+    homes = index.vectors.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(
+        F.min("lists").alias("lists")
+    ).toArrow()
     if not len(homes):
         return 1.0, 1.0
     points = _unit(_matrix(trials["vector"], index.centroids.shape[1]))
@@ -98,7 +100,9 @@ def tune_ratio(index: PostingIndex, k: int, recall: float = 0.96, trial_queries:
     sought = list(zip(np.searchsorted(trials["vec_id"], homes["query_id"]), homes["lists"].to_pylist(), strict=True))
     ratio = float(np.quantile([ratios[query, lists].min() for query, lists in sought], recall))
     while True:
-        probed = [set(each.tolist()) for each in probed_lists(points, index.centroids, index.graph, index.sizes, ratio, k + 1)]
+        probed = [
+            set(each.tolist()) for each in probed_lists(points, index.centroids, index.graph, index.sizes, ratio, k + 1)
+        ]
         measured = float(np.mean([not probed[query].isdisjoint(lists) for query, lists in sought]))
         if measured >= recall or np.isinf(ratio):
             logger.info("pruning at ratio %.4f finds %.3f of the %d nearest", ratio, measured, k)
@@ -130,7 +134,9 @@ def search(
     # before it shuffles.
     among_equals = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     eligible = materialize(index.vectors.withColumn("place", among_equals).where(F.col("place") <= k + 1))
-    probes, postings = (each.select("vec_id", "vector", F.explode("lists").alias("list")) for each in (routed, eligible))
+    probes, postings = (
+        each.select("vec_id", "vector", F.explode("lists").alias("list")) for each in (routed, eligible)
+    )
 
     def parts_of(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / _TILE_ROWS).alias(name))
@@ -185,10 +191,14 @@ def _ranked(hits: DataFrame, k: int, queries: int) -> DataFrame:
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, vec_ids, scores = _best(map(_from_rows, batches), k)
         ranks = np.arange(len(query_ids)) - np.searchsorted(query_ids, query_ids) + 1
-        yield pa.record_batch({"query_id": query_ids, "rank": ranks.astype(np.int32), "vec_id": vec_ids, "score": scores})
+        yield pa.record_batch(
+            {"query_id": query_ids, "rank": ranks.astype(np.int32), "vec_id": vec_ids, "score": scores}
+        )
 
     blocks = hits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(queries // _MERGED_QUERIES + 1)))
-    return blocks.repartition(shuffle_width(hits.sparkSession), "block").groupBy("block").applyInArrow(merged, _NEIGHBOURS)
+    return blocks.repartition(
+        shuffle_width(hits.sparkSession), "block"
+    ).groupBy("block").applyInArrow(merged, _NEIGHBOURS)
 
 
 def _scored(asking: pa.Table, stored: pa.Table | pa.RecordBatch, k: int) -> Iterator[Hits]:
@@ -230,7 +240,9 @@ def _best(parts: Iterable[Hits], k: int) -> Hits:
 
 def _as_rows(hits: Hits) -> pa.RecordBatch:
     queries, counts = np.unique(hits[0], return_counts=True)
-    return pa.record_batch({"query_id": queries, "vec_ids": as_lists(hits[1], counts), "scores": as_lists(hits[2], counts)})
+    return pa.record_batch(
+        {"query_id": queries, "vec_ids": as_lists(hits[1], counts), "scores": as_lists(hits[2], counts)}
+    )
 
 
 def _from_rows(rows: pa.RecordBatch) -> Hits:

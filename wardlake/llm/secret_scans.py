@@ -40,13 +40,17 @@ class Rule:
 
 
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Publicly documented credential formats.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule(
+        "private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    ),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
@@ -144,7 +148,9 @@ def redacted(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Colum
     clean = F.filter(gaps, lambda gap, place: (gap["length"] > 0) | (place == 0) | (place == F.size(secrets)))
 
     def rebuilt(characters: Column) -> Column:
-        stretches = F.transform(clean, lambda gap: F.array_join(F.slice(characters, gap["start"] + 1, gap["length"]), ""))
+        stretches = F.transform(
+            clean, lambda gap: F.array_join(F.slice(characters, gap["start"] + 1, gap["length"]), "")
+        )
         return F.array_join(stretches, marker)
 
     # Cutting a string at a code point walks it from its beginning, so it is split into characters once instead.

@@ -163,7 +163,11 @@ def _root(words: DataFrame, least: int, tokens: int, distinct: int) -> tuple[np.
     by_symbol = np.concatenate([[counts.sum() - frequent.sum(), tokens - counts.sum()], frequent])
     added = np.ones(len(by_symbol))
     added[_RARE] += distinct - len(counts)
-    root = {"key": np.arange(len(added)), "count": by_symbol, "probability": (by_symbol + added) / (tokens + distinct + 1)}
+    root = {
+        "key": np.arange(len(added)),
+        "count": by_symbol,
+        "probability": (by_symbol + added) / (tokens + distinct + 1),
+    }
     return frequent.index.to_numpy(), words.sparkSession.createDataFrame(pa.table(root))
 
 
@@ -227,7 +231,10 @@ def _tested(successions: DataFrame, candidates: pd.DataFrame, min_divergence: fl
     parental = F.try_divide(F.col("parent_count") - 1, F.col("parent_occurrences") - 1)
     lift, share = F.zeroifnull(F.try_divide(own, parental)), F.col("count") / F.col("occurrences")
     trials = (
-        F.struct(F.round(F.sum(share * F.ln(weight * lift + 1 - weight)), 9).alias("divergence"), F.lit(weight).alias("weight"))
+        F.struct(
+            F.round(F.sum(share * F.ln(weight * lift + 1 - weight)), 9).alias("divergence"),
+            F.lit(weight).alias("weight"),
+        )
         for weight in MIXING_WEIGHTS
     )
     best = successions.groupBy("state").agg(F.greatest(*trials).alias("best")).select("state", "best.*")
@@ -272,7 +279,12 @@ def _suffix_states(text: np.ndarray, contexts: pd.Index, symbols: int) -> Iterat
 
 
 def _partly_scored(
-    texts: list[bytes], alphabet: pd.Index, contexts: pd.Index, backoffs: np.ndarray, common: pd.Index, gains: np.ndarray
+    texts: list[bytes],
+    alphabet: pd.Index,
+    contexts: pd.Index,
+    backoffs: np.ndarray,
+    common: pd.Index,
+    gains: np.ndarray,
 ) -> pa.StructArray:
     """Per text, the sums that the broadcast entries give, and the keys that are still to be looked up.
 
