@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import each_value
+from wardlake.llm.arrays import each_value, in_blocks
 from wardlake.llm.columns import or_empty, utf8
-from wardlake.llm.tokenizing import ID_TYPE, worker_cache
+from wardlake.llm.tokenizing import BLOCK_BYTES, ID_TYPE, worker_cache
 
 PART_FIELDS = {
     "type": "string",
@@ -45,7 +45,9 @@ def unescaped(text: Column) -> Column:
 def text_parts(text: Column | str) -> Column:
     """The content of a turn that has only text."""
     given = {"type": F.lit("text"), "text": or_empty(text)}
-    return F.array(F.struct(*(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())))
+    return F.array(
+        F.struct(*(given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in PART_FIELDS.items()))
+    )
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,9 @@ def format_conversations(
     before = F.zeroifnull(F.sum(F.length(rendered)).over(in_segment.rowsBetween(Window.unboundedPreceding, -1)))
     span = F.struct((before + F.length(header)).cast("int").alias("start"), F.length("content").alias("length"))
     loss_span = F.when(F.col("role").isin(list(trained_roles)), span)
-    rows = rows.withColumn("piece", F.struct("place", rendered.alias("text"), "attachments", loss_span.alias("loss_span")))
+    rows = rows.withColumn(
+        "piece", F.struct("place", rendered.alias("text"), "attachments", loss_span.alias("loss_span"))
+    )
 
     pieces = F.col("pieces")
     segments = rows.groupBy("conv_id", "stretch", "overflow").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
@@ -148,7 +152,8 @@ def with_expanded_tokens(formatted: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(cache().encode(text)) // ID_TYPE.itemsize for text in each_value(texts)], pa.int64())
+        blocks = map(cache().encode, in_blocks(each_value(texts), BLOCK_BYTES))
+        return pa.array([len(ids) // ID_TYPE.itemsize for block in blocks for ids in block], pa.int64())
 
     growth = F.aggregate("attachments.tokens", F.lit(0).cast("long"), lambda total, tokens: total + tokens - 1)
     return formatted.withColumn("expanded_tokens", token_count(utf8("text")) + growth)
@@ -164,10 +169,14 @@ def parsed_turns(text: Column | str) -> Column:
     def part_of(found: Column) -> Column:
         kind = F.regexp_extract(found, rf"^<\|({placeholders})\|>", 1)
         is_text = kind == ""
-        return F.struct(F.when(is_text, "text").otherwise(kind).alias("type"), F.when(is_text, unescaped(found)).alias("text"))
+        return F.struct(
+            F.when(is_text, "text").otherwise(kind).alias("type"), F.when(is_text, unescaped(found)).alias("text")
+        )
 
     def turn_of(role: Column, content: Column) -> Column:
-        stretches = F.split(content, rf"\Q{TEXT_BREAK}\E|(?=<\|(?:{placeholders})\|>)|(?<=>)(?<=<\|(?:{placeholders})\|>)")
+        stretches = F.split(
+            content, rf"\Q{TEXT_BREAK}\E|(?=<\|(?:{placeholders})\|>)|(?<=>)(?<=<\|(?:{placeholders})\|>)"
+        )
         parts = F.transform(F.array_remove(stretches, ""), part_of)
         return F.struct(F.url_decode(role).alias("role"), parts.alias("parts"))
 
@@ -177,7 +186,9 @@ def parsed_turns(text: Column | str) -> Column:
 
 def loss_text(text: Column, loss_spans: Column) -> Column:
     """Everything under the loss mask, unescaped and joined."""
-    return F.array_join(F.transform(loss_spans, lambda span: unescaped(text.substr(span["start"] + 1, span["length"]))), "")
+    return F.array_join(
+        F.transform(loss_spans, lambda span: unescaped(text.substr(span["start"] + 1, span["length"]))), ""
+    )
 
 
 def _content(visited: Column) -> Column:

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from wardlake.frames import shuffle_width
 from wardlake.llm.arrays import each_value, in_blocks, starts_of
 from wardlake.llm.columns import unwrapped, utf8, wrapped
-from wardlake.llm.tokenizing import ID_TYPE, worker_cache
+from wardlake.llm.tokenizing import BLOCK_BYTES, ID_TYPE, worker_cache
 from wardlake.sources.scratch import materialize_measuring
 
 BLOCK_PIECES = 1024
-_BLOCK_BYTES = 2**20
 _WINDOW_BITS = 24
 
 
@@ -36,8 +35,8 @@ def tokenize_into_pieces(
     end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(texts: list[bytes], first_row: int) -> Iterator[tuple]:
-        for row, each in enumerate(texts, first_row):
-            ids = cache().encode(each) + end
+        for row, encoded in enumerate(cache().encode(texts), first_row):
+            ids = encoded + end
             tokens = len(ids) // width
             for start in range(0, tokens, capacity):
                 yield row, start, min(capacity, tokens - start), tokens, ids[start * width : (start + capacity) * width]
@@ -45,9 +44,11 @@ def tokenize_into_pieces(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for block in in_blocks(each_value(batch["text"]), _BLOCK_BYTES):
+            for block in in_blocks(each_value(batch["text"]), BLOCK_BYTES):
                 rows, *columns = map(pa.array, zip(*cut(block, done), strict=True))
-                yield pa.record_batch([batch["key"].take(rows), *columns], ["key", "start", "length", "doc_tokens", "ids"])
+                yield pa.record_batch(
+                    [batch["key"].take(rows), *columns], ["key", "start", "length", "doc_tokens", "ids"]
+                )
                 done += len(block)
 
     texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"))

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import each_value, hashes_of, in_blocks
 from wardlake.llm.columns import utf8
-from wardlake.llm.tokenizing import ID_TYPE, PretokenCache, worker_cache
+from wardlake.llm.tokenizing import BLOCK_BYTES, ID_TYPE, PretokenCache, split_pretokens, worker_cache
 
 TABLE_SLOTS = 2**20
 SAMPLED_DOCS = 8_000
 _SAMPLING_TASKS = 8
-_BLOCK_BYTES = 2**18
-# A slot is one 64-bit number: the top 56 bits of a pre-token's hash, then its token count. The low bits choose the slot.
+# A slot is one 64-bit number: the top 56 bits of a pre-token's hash, then its token count.
 _COUNT_MASK = np.uint64(0xFF)
 
 
@@ -44,7 +43,7 @@ def with_token_counts(
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
-        counts = (_counts(block, table.value, cache()) for block in in_blocks(each_value(texts), _BLOCK_BYTES))
+        counts = (_counts(block, table.value, cache()) for block in in_blocks(each_value(texts), BLOCK_BYTES))
         return pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
 
     return docs.withColumn("n_tokens", token_count(utf8(text)))
@@ -54,12 +53,12 @@ def frequent_lengths(texts: DataFrame, cache: Callable[[], PretokenCache], slots
     """The first tier. A few tasks each propose their commonest pre-tokens, and the commoner one wins a shared slot."""
 
     def proposals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = cache(), Counter()
-        for text in chain.from_iterable(each_value(batch.column(0)) for batch in batches):
-            seen.update(encoder.pretokens(text))
+        seen = Counter()
+        for block in in_blocks(chain.from_iterable(each_value(batch.column(0)) for batch in batches), BLOCK_BYTES):
+            pretokens, places, _ = split_pretokens(block)
+            seen.update(dict(zip(pretokens, np.bincount(places).tolist(), strict=True)))
         common = {pretoken: times for pretoken, times in seen.most_common(slots // _SAMPLING_TASKS) if times > 1}
-        hashes = hashes_of(list(common))
-        lengths = np.array([len(encoder[pretoken]) // ID_TYPE.itemsize for pretoken in common], np.uint64)
+        hashes, lengths = hashes_of(list(common)), _lengths(list(common), cache())
         columns = {
             "slot": (hashes % slots).view(np.int64),
             "entry": (hashes & ~_COUNT_MASK | lengths).view(np.int64),
@@ -77,11 +76,14 @@ def frequent_lengths(texts: DataFrame, cache: Callable[[], PretokenCache], slots
 
 
 def _counts(texts: list[bytes], table: np.ndarray, cache: PretokenCache) -> np.ndarray:
-    per_text = [cache.pretokens(text) for text in texts]
-    pretokens = list(chain.from_iterable(per_text))
+    pretokens, places, edges = split_pretokens(texts)
     hashes = hashes_of(pretokens)
     entries = table[hashes % len(table)]
     lengths = (entries & _COUNT_MASK).view(np.int64)
     missed = np.flatnonzero(entries ^ hashes > _COUNT_MASK)
-    lengths[missed] = np.array([len(cache[pretokens[at]]) for at in missed.tolist()], np.int64) // ID_TYPE.itemsize
-    return np.diff(np.append(0, np.cumsum(lengths))[np.cumsum([0, *map(len, per_text)])])
+    lengths[missed] = _lengths([pretokens[at] for at in missed.tolist()], cache)
+    return np.diff(np.append(0, np.cumsum(lengths[places]))[edges])
+
+
+def _lengths(pretokens: list[bytes], cache: PretokenCache) -> np.ndarray:
+    return np.fromiter(map(len, cache.ids_of(pretokens)), np.uint64) // ID_TYPE.itemsize

@@ -6,65 +6,118 @@ a corpus are repeats, the ``tokenizers`` library is asked about each only once p
 
 import os
 import re
-from collections.abc import Callable
-from itertools import chain
+import struct
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardlake.sources.storage import Folder
 
 ID_TYPE = np.dtype("<u4")
-CACHED_PRETOKENS = 680_000
+BLOCK_BYTES = 2**21
+CACHED_PRETOKENS = 1_300_000
 _LONGEST_CACHED = 48
 
-# Unicode's White_Space characters, and the letters of Latin-1.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
-# Cuts only where the tokenizer would under any version of Unicode. What is left joined, the library cuts itself.
-_PRETOKEN = re.compile(rf" ?(?:[{_LETTER}]++(?=[ .,;:!?])|[^{_SPACE}]++)|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_TRIAL_TEXT = "It's  12345 naïve words, (cut)...\n\n  and\tjoined: 你好 again!\r\n x.y   End.\n"
+_SPACES, _STOPS = b" \t\n\x0b\x0c\r", b".,;:!?"
+_MAY_BEGIN = bytes(byte in _SPACES + _STOPS for byte in range(256))
+# In UTF-8, the second last byte of every white-space character beyond ASCII.
+_WIDE_SPACE_MARKS = list(b"\x80\x81\x9a\xc2")
+# In UTF-8, the first byte of the accented Latin-1 letters, and the second bytes of the two signs among them.
+_LATIN_MARK, _LATIN_SIGNS = 0xC3, list(b"\x97\xb7")
+_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_TRIAL_TEXT = "It's  12345 naïve café, (cut)...\n\n  and\tjoined: 你好 again!\r\n x.y   End.\n"
 
 
-class PretokenCache(dict):
-    """Maps a pre-token to its ids, as little-endian unsigned 32-bit numbers, and encodes those it lacks.
+def split_pretokens(texts: Sequence[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct pre-tokens of some texts, which of them comes at each place, and where each text's places begin.
+
+    Cuts are made only where the tokenizer would make them under any version of Unicode: where white space begins,
+    between a Latin letter and punctuation, and between a lone line feed and a letter. What is left joined, the library
+    cuts itself.
+    """
+    joined, edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    data = np.frombuffer(joined, np.uint8)
+    at = np.flatnonzero(np.frombuffer(joined.translate(_MAY_BEGIN), bool))
+    last, second_last = data.take(at - 1, mode="clip"), data.take(at - 2, mode="clip")
+    ends_word = np.where(last < 0x80, last > 0x20, ~np.isin(second_last, _WIDE_SPACE_MARKS))
+    ends_accent = (second_last == _LATIN_MARK) & (last >> 6 == 2) & ~np.isin(last, _LATIN_SIGNS)
+    ends_letter = ((last | 0x20) - ord("a") < 26) | ends_accent
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[at] = np.where(data[at] <= 0x20, ends_word, ends_letter)
+    after_line = at[(data[at] == ord("\n")) & ends_word] + 1
+    is_cut[after_line] |= (data.take(after_line, mode="clip") | 0x20) - ord("a") < 26
+    is_cut[edges] = True
+    cuts = np.flatnonzero(is_cut)
+    pretokens = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, joined))])
+    coded = pretokens.dictionary_encode()
+    return coded.dictionary.to_numpy(False).tolist(), coded.indices.to_numpy(), np.searchsorted(cuts, edges)
+
+
+class PretokenCache:
+    """Gives ids, as little-endian unsigned 32-bit numbers, and remembers those of up to ``capacity`` pre-tokens.
 
     When full it forgets the half that came last, since frequent pre-tokens tend to come first.
     """
 
     def __init__(self, definition: str, capacity: int = CACHED_PRETOKENS):
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merged, self._spelling = self._tokenizer.model.tokenize, _spelling(self._tokenizer)
         self._capacity = capacity
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self._added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
-
-    def __missing__(self, pretoken: str) -> bytes:
-        ids = self.encode_whole(pretoken)
-        if len(self) >= self._capacity:
-            for _ in range(len(self) - self._capacity // 2):
-                self.popitem()
-        if len(pretoken) <= _LONGEST_CACHED:
-            self[pretoken] = ids
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        distinct, places, edges = split_pretokens(texts)
+        ids = pa.array(self.ids_of(distinct), pa.binary()).take(places)
+        return pc.binary_join(pa.ListArray.from_arrays(edges, ids), b"").to_pylist()
+
+    def ids_of(self, pretokens: Sequence[bytes]) -> list[bytes]:
+        ids = list(map(self.known.get, pretokens))
+        for at in [at for at, found in enumerate(ids) if found is None]:
+            ids[at] = self._encode_one(pretokens[at])
+            if len(pretokens[at]) <= _LONGEST_CACHED:
+                self.known[pretokens[at]] = ids[at]
+        if len(self.known) > self._capacity:
+            for _ in range(len(self.known) - self._capacity // 2):
+                self.known.popitem()
         return ids
 
-    def pretokens(self, text: bytes) -> list[str]:
-        """Consecutive stretches that can be encoded apart. A special token's string is one of its own."""
-        parts = self._added.split(text.decode(errors="replace"))
-        if len(parts) == 1:
-            return _PRETOKEN.findall(parts[0])
-        return list(chain.from_iterable([part] if at % 2 else _PRETOKEN.findall(part) for at, part in enumerate(parts)))
+    def encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The library's own answer."""
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+
+    def _encode_one(self, pretoken: bytes) -> bytes:
+        """A plain word goes straight to the library's merging, which is a fifth of the cost of its whole pipeline."""
+        word = pretoken.decode(errors="replace")
+        if not (self._spelling and _PLAIN_WORD.fullmatch(word)):
+            return self.encode_whole([pretoken])[0]
+        ids = [token.id for token in self._merged(word.translate(self._spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What each character of a plain word has become when it reaches the merging; None unless that is all there is."""
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, self.pretokens(text)))
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def encode_whole(self, text: str) -> bytes:
-        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+        return None
+    spelling = {ord(character): "".join(prepared(character)) for character in f" {_LETTERS}"}
+    is_complete = all(prepared(word) == [word.translate(spelling)] for word in (_LETTERS, f" {_LETTERS[::-1]}"))
+    return spelling if is_complete else None
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -81,9 +134,9 @@ def worker_cache(spark: SparkSession, path: str, special_tokens: tuple[str, ...]
     folder, _, name = str(path).rpartition("/")
     tokenizer = Tokenizer.from_str(Folder(spark, folder or ".").read_text(name))
     tokenizer.add_special_tokens(list(special_tokens))
-    definition = tokenizer.to_str()
-    trial = PretokenCache(definition)
-    if trial.encode(_TRIAL_TEXT.encode()) != trial.encode_whole(_TRIAL_TEXT):
+    definition, added = tokenizer.to_str(), tokenizer.get_added_tokens_decoder().values()
+    trial, texts = PretokenCache(definition), [_TRIAL_TEXT.encode(), *(f"a  {each}  b".encode() for each in added)]
+    if trial.encode(texts) != trial.encode_whole(texts):
         raise ValueError(f"{path} does not encode each pre-token on its own")
     shared = spark.sparkContext.broadcast({"definition": definition})
 
