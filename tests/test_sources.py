@@ -73,3 +73,12 @@ def test_only_scratch_tables_can_be_released(spark, tmp_path):
     scratch.release(given, stored)
     assert given.count() == 3
     assert not any(Path(uri.removeprefix("file:")).exists() for uri in stored.inputFiles())
+
+
+def test_overlapping_blocks_leave_shuffle_cleanup_as_it_was(spark):
+    before, first, second = spark.conf.getAll, scratch.short_lived_shuffles(spark), scratch.short_lived_shuffles(spark)
+    with first:
+        second.__enter__()
+        (setting,) = dict(spark.conf.getAll.items() - before.items())
+    second.__exit__(None, None, None)
+    assert spark.conf.get(setting) == "false"

@@ -85,6 +85,10 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark drops an action's shuffle files when it ends rather than at some garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
+    # Only a block that turns the setting on turns it off, so blocks in several threads cannot leave it on.
+    if before == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
