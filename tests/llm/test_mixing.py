@@ -66,3 +66,20 @@ def test_the_seed_alone_chooses_among_documents_of_one_length(spark):
     first = chosen(rows, seed=1)
     assert len(first) == 50
     assert first == chosen(rows[::-1], seed=1) != chosen(rows, seed=2)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+@pytest.mark.parametrize("budget", [0, 70, 130, 470])
+def test_a_quota_that_runs_out_among_repeated_rows_takes_just_enough_of_them(spark, budget, broadcast_rows):
+    rows = [(key, "a", 10) for key in (1, 2, None) for _ in range(10)]
+    copies = values_of(mixed(spark, rows, {"a": 1}, budget=budget, broadcast_rows=broadcast_rows), "copies")
+    assert (len(copies), 10 * sum(copies)) == (30, budget)
+    assert max(copies) - min(copies) <= 1
+
+
+def test_documents_are_shuffled_only_when_the_cutoffs_are_too_many_to_broadcast(spark):
+    rows = [(number, "ab"[number % 3 == 0], 1 + number % 4) for number in range(3_000)]
+    broadcast, shuffled = (mixed(spark, rows, {"a": 1, "b": 2}, broadcast_rows=limit) for limit in (8, 7))
+    plans = [each._jdf.queryExecution().executedPlan().toString() for each in (broadcast, shuffled)]
+    assert "hashpartitioning" not in plans[0] and "_salt" in plans[1]
+    assert rows_by(broadcast, "doc_id") == rows_by(shuffled, "doc_id")

@@ -5,7 +5,8 @@ is solved on the source's histogram of exact lengths rather than on its document
 of each length to take once more, and a seeded order says which.
 
 A histogram has no more rows than the longest document has tokens, however large its source. Documents of one source
-and length are ranked in many hash ranges, so neither a hot source nor a mass of copies meets in one task.
+and length are ranked in many hash ranges, so neither a hot source nor a mass of copies meets in one task. Only
+their draws are ranked: that gives each length a cutoff, against which a document is judged wherever it lies.
 """
 
 from collections.abc import Sequence
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.columns import unwrapped, wrapped
-from wardlake.operators.skew import lookup, with_row_number
-from wardlake.sources.scratch import materialize
+from wardlake.operators.skew import NARROW_BROADCAST_ROWS, lookup, salted_lookup, with_preceding, with_row_number
+from wardlake.sources.scratch import materialize, materialize_measuring, release
 
 FITTED_TOKENS = 2**16
 _RANGE_BITS = 12
+_BIN = ("source", "size")
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
@@ -40,6 +42,7 @@ def with_copies(
     seed: int = 0,
     key: str = "doc_id",
     source: str = "source",
+    broadcast_rows: int = NARROW_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add how many ``copies`` of each document the mix takes, and its source's ``source_size`` and ``target``.
 
@@ -49,6 +52,9 @@ def with_copies(
 
     A document whose size is null or not positive adds nothing and gets no copies. Repeated rows are documents of their
     own. The same seed gives the same mix in any order of the input; ties go to the smaller key.
+
+    ``docs`` is read at least twice. Its rows stay in the tasks that read them while the histograms have at most
+    ``broadcast_rows`` bins, and are shuffled once beyond that. The result is the same.
     """
     rows = wrapped(
         docs,
@@ -56,18 +62,21 @@ def with_copies(
         source=F.col(source),
         size=F.greatest(F.col(size).cast("long"), F.lit(0)),
         draw=F.xxhash64(F.lit(seed), key),
-    ).withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS))
-    cell = ["source", "size", "range"]
-    cells = materialize(rows.groupBy(*cell).agg(F.count("*").alias("documents")))
-    histograms = cells.groupBy("source", "size").agg(F.sum("documents").alias("documents"))
-    quotas = _quotas(lookup(histograms, _targets(cells, weights, budget, max_copies), ["source"]), seed)
-
-    earlier = Window.partitionBy("source", "size").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn("before", F.coalesce(F.sum("documents").over(earlier), F.lit(0)))
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("draw", "key")))
-    is_chosen = F.col("before") + F.col("rank") <= F.col("quota")
+    )
+    draws = materialize(rows.groupBy(*_BIN, "draw").agg(F.count("*").alias("tied")))
+    histograms = draws.groupBy(*_BIN).agg(F.sum("tied").alias("documents"))
+    quotas = _quotas(lookup(histograms, _targets(draws, weights, budget, max_copies), ["source"]), seed)
+    splits_tie = (F.col("places") > 0) & (F.col("places") < F.col("tied"))
+    cutoffs, split_ties = materialize_measuring(_cutoffs(draws, quotas), F.count_if(splits_tie))
+    release(draws)
+
+    planned = salted_lookup(rows, cutoffs, _BIN, "documents", "draw", "left", broadcast_rows)
+    planned, is_at_cutoff = planned.withColumn("rank", F.lit(1)), F.col("draw") == F.col("cutoff")
+    if split_ties:
+        competes, rank = is_at_cutoff & splits_tie, F.row_number().over(Window.partitionBy(*_BIN).orderBy("key"))
+        planned = planned.where(~competes).union(planned.where(competes).withColumn("rank", rank))
+    is_chosen = (F.col("draw") < F.col("cutoff")) | (is_at_cutoff & (F.col("rank") <= F.col("places")))
     copies = F.when(F.col("size") > 0, F.col("epochs") + is_chosen.cast("int")).otherwise(0).cast("int")
-    planned = lookup(ranked, lookup(cells, quotas, ["source", "size"]), cell)
     return unwrapped(planned, {"source_size": F.col("source_size"), "target": F.col("target"), "copies": copies})
 
 
@@ -77,9 +86,9 @@ def repeated(docs: DataFrame, copies: str = "copies") -> DataFrame:
     return unwrapped(rows).drop(copies)
 
 
-def _targets(cells: DataFrame, weights: DataFrame, budget: float | None, max_copies: int) -> DataFrame:
+def _targets(draws: DataFrame, weights: DataFrame, budget: float | None, max_copies: int) -> DataFrame:
     """Raise the tokens per unit of weight until the sources that are not yet full take up the rest of the budget."""
-    sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
+    sizes = draws.groupBy("source").agg(F.sum(F.col("size") * F.col("tied")).alias("source_size"))
     weighed = lookup(sizes, weights.groupBy("source").agg(F.max("weight").alias("weight")), ["source"])
     sources = materialize(weighed.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
     most, level = F.col("source_size") * float(max_copies), 0.0
@@ -96,18 +105,30 @@ def _targets(cells: DataFrame, weights: DataFrame, budget: float | None, max_cop
 
 def _quotas(histograms: DataFrame, seed: int) -> DataFrame:
     """Per source and length: the source's whole ``epochs``, and the ``quota`` of documents to take once more."""
+    columns = [*_BIN, "documents", "source_size", "target"]
 
     def fitted(histogram: pa.Table) -> pa.Table:
         histogram = histogram.sort_by([("size", "descending")])
         epochs, rest = divmod(round(histogram["target"][0].as_py()), histogram["source_size"][0].as_py() or 1)
         quota = fit_budget(histogram["size"].to_numpy(), histogram["documents"].to_numpy(), rest, seed)
-        described = histogram.select(["source", "size", "source_size", "target"])
+        described = histogram.select(columns)
         return described.append_column("epochs", [np.full(len(quota), epochs)]).append_column("quota", [quota])
 
-    schema = histograms.select("source", "size", "source_size", "target").schema
+    schema = histograms.select(columns).schema
     return histograms.groupBy("source").applyInArrow(fitted, schema.add("epochs", "long").add("quota", "long"))
 
 
+def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per source and length: the draw at which the quota runs out, and the ``places`` left for the rows tied there."""
+    hash_range = F.shiftright("draw", 64 - _RANGE_BITS)
+    counted = with_preceding(draws, _BIN, hash_range, ["draw"], before=(F.sum, F.col("tied")))
+    before = F.zeroifnull("before")
+    # A quota of none runs out at the first draw.
+    runs_out = (F.greatest("quota", F.lit(1)) - before).between(1, F.col("tied"))
+    last = lookup(counted, quotas, _BIN, "inner").where(runs_out).withColumn("places", F.col("quota") - before)
+    return last.drop("before", "quota").withColumnRenamed("draw", "cutoff")
+
+
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
     """How many documents of each length, longest first, add up to ``budget``.
 
