@@ -88,28 +88,35 @@ def _prepared(content: bytes | None) -> dict:
         return {"status": "unreadable" if content else "missing"}
     height, width, channels = image.shape
     # Sums of whole numbers are exact, so an image that is constant stays so to the last bit.
-    sums, across = _window_sums(image.transpose(1, 0, 2))
-    sums, down = _window_sums(sums.transpose(1, 2, 0))
-    resized = sums / (down[:, None, None] * across)
-    resized -= resized.min()
-    resized /= resized.max() or 1.0
+    sums, across, columns = _window_sums(image.transpose(1, 0, 2))
+    sums, down, rows = _window_sums(sums.transpose(1, 2, 0))
+    scaled = sums / (down[:, None, None] * across)
+    scaled -= scaled.min()
+    scaled /= scaled.max() or 1.0
+    widened = scaled.take(columns, axis=2)
+    resized = widened.transpose(1, 0, 2).astype("<f4").take(rows, axis=1)
     return {
         "status": "ready",
         "width": width,
         "height": height,
-        "mean_intensity": resized.mean(),
-        "middle_row": resized[SIDE // 2].mean(axis=0),
+        "mean_intensity": widened.mean(axis=(1, 2))[rows].mean(),
+        "middle_row": widened[rows[SIDE // 2]].mean(axis=0),
         "channels": channels,
-        "pixels": pa.compress(resized.transpose(1, 0, 2).astype("<f4", order="C").tobytes(), "zstd", asbytes=True),
+        "pixels": pa.compress(resized.ravel().view(np.uint8), "zstd", asbytes=True),
     }
 
 
-def _window_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Along the first axis: the sum of the positions that each of ``SIDE`` outputs covers, and their number."""
+def _window_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Along the first axis: the sum and length of each distinct window, and which of them each of ``SIDE`` outputs has.
+
+    Neighbouring outputs of a small image share their window, so all arithmetic can be done before it is enlarged.
+    """
     edges = np.arange(SIDE + 1) * len(values)
     first, end = edges[:-1] // SIDE, -(-edges[1:] // SIDE)
+    is_new = np.diff(first + end, prepend=0) > 0
+    first, end = first[is_new], end[is_new]
     running = np.cumsum(np.insert(values, 0, 0, axis=0), axis=0, dtype=np.int64).copy()
-    return running[end] - running[first], end - first
+    return running[end] - running[first], end - first, np.cumsum(is_new) - 1
 
 
 def _frechet_distance(one: dict, other: dict) -> float:
