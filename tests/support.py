@@ -97,6 +97,14 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle_share(result: DataFrame) -> float:
+    """Run ``result``, and return the largest share of a shuffle's bytes that went to one partition."""
+    assert len(result.toArrow())
+    sizes = list(_shuffles(result._jdf.queryExecution().executedPlan()))
+    # A shuffle of a few summary rows may be as lopsided as it likes.
+    return max(max(each) / sum(each) for each in sizes if sum(each) > 0.05 * max(map(sum, sizes)))
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}
@@ -170,6 +178,19 @@ def logistic_fit(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-9)
     return weights
 
 
+def _shuffles(plan) -> Iterator[list[int]]:
+    """The bytes per partition of every shuffle in a plan that has run."""
+    name = plan.nodeName()
+    if name == "ShuffleQueryStage" and plan.mapStats().isDefined():
+        yield list(plan.mapStats().get().bytesByPartitionId())
+    if name == "AdaptiveSparkPlan":
+        yield from _shuffles(plan.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _shuffles(plan.plan())
+    for index in range(plan.children().size()):
+        yield from _shuffles(plan.children().apply(index))
+
+
 def _in_order(table: pa.Table) -> list[list]:
     def key(row: list) -> tuple[str, str]:
         is_exact = [not isinstance(value[0] if isinstance(value, list) and value else value, float) for value in row]

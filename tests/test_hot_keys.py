@@ -1,10 +1,8 @@
 """One patient, subject or bucket owns half of all rows, and yet no shuffle partition may get a large share of them."""
 
-from collections.abc import Iterator
-
 import pytest
 
-from tests.support import settings
+from tests.support import largest_shuffle_share, settings
 from wardlake.frames import concurrently
 from wardlake.plans import all_jobs
 from wardlake.sources.datasets import DATASETS, dataset_path
@@ -61,19 +59,6 @@ def hot_day(spark, tmp_path_factory):
     return write_hot_data(spark, str(tmp_path_factory.mktemp("day")), days=1)
 
 
-def shuffles(plan) -> Iterator[list[int]]:
-    """The bytes per partition of every shuffle in a plan that has run."""
-    name = plan.nodeName()
-    if name == "ShuffleQueryStage" and plan.mapStats().isDefined():
-        yield list(plan.mapStats().get().bytesByPartitionId())
-    if name == "AdaptiveSparkPlan":
-        yield from shuffles(plan.executedPlan())
-    elif name.endswith("QueryStage"):
-        yield from shuffles(plan.plan())
-    for index in range(plan.children().size()):
-        yield from shuffles(plan.children().apply(index))
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -99,8 +84,4 @@ def test_a_hot_patient_is_split_even_within_one_day(spark, hot_day, name):
 
 def largest_share(spark, data_dir, name):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        result = all_jobs()[name](spark, data_dir)
-        assert len(result.toArrow())
-    sizes = list(shuffles(result._jdf.queryExecution().executedPlan()))
-    # A shuffle of a few summary rows may be as lopsided as it likes.
-    return max(max(each) / sum(each) for each in sizes if sum(each) > 0.05 * max(map(sum, sizes)))
+        return largest_shuffle_share(all_jobs()[name](spark, data_dir))

@@ -5,7 +5,7 @@ from statistics import median_high, median_low
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_by, rows_of, settings
+from tests.support import failing_at_first_attempt, largest_shuffle_share, plan_of, rows_by, rows_of, settings
 from wardlake.frames import local_rows
 from wardlake.operators import skew
 
@@ -52,6 +52,27 @@ def test_running_aggregates_equal_a_plain_scan(spark):
         assert (found[time]["total"], found[time]["least"], found[time]["greatest"]) == expected
 
 
+def test_turns_follow_the_order_and_leave_no_gaps_when_tasks_are_lost(spark):
+    rows = spark.range(0, 600, 1, 4).selectExpr("nullif(id % 2, 1) AS key", "id % 3 AS place")
+    turns = rows_by(skew.with_turn(failing_at_first_attempt(rows), ["key"], "turn", ["place"]), "key", "turn")
+    expected = {(key, turn): turn // 100 for key in (0, None) for turn in range(300)}
+    assert {at: row["place"] for at, row in turns.items()} == expected
+
+
+def test_turns_of_a_single_key_are_counted_by_many_tasks(spark):
+    rows = spark.range(0, 20_000, 1, 32).selectExpr("'hot' AS key", "md5(string(id)) AS payload")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_shuffle_share(skew.with_turn(rows, ["key"], "turn")) < 0.2
+
+
+@pytest.mark.parametrize("part_rows", [3, 7])
+def test_parts_are_full_but_for_the_last_of_each_key(spark, part_rows):
+    sizes = {None: 7, "a": 3, "b": 1}
+    rows = local_rows(spark, zip(Counter(sizes).elements()), "key string")
+    parts = Counter(map(tuple, skew.with_part(rows, ["key"], "part", part_rows).collect()))
+    assert parts == Counter((key, turn // part_rows) for key, size in sizes.items() for turn in range(size))
+
+
 def test_row_numbers_follow_the_order_across_ranges(spark):
     numbered = skew.with_row_number(spark.range(300_000), [F.desc("id")], "number")
     assert numbered.where("id + number = 300000").count() == 300_000

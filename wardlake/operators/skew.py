@@ -98,6 +98,26 @@ def with_preceding(
     )
 
 
+def with_turn(rows: DataFrame, keys: Sequence[str], name: str, order: Sequence[str] = ()) -> DataFrame:
+    """Number each key's rows from 0 along ``order``, ties in any order, without gathering even exact copies.
+
+    The rows are stored with the number of the task that wrote them. That gives blocks which no retry can change.
+    """
+    stored = materialize(rows.withColumn("_task", F.spark_partition_id()))
+    counted = with_preceding(stored, keys, F.struct(*order, "_task"), [], **{name: (F.sum, F.lit(1))})
+    return counted.withColumn(name, F.zeroifnull(name)).drop("_task")
+
+
+def with_part(rows: DataFrame, keys: Sequence[str], name: str, part_rows: int) -> DataFrame:
+    """Cut each key's rows into parts of at most ``part_rows``, numbered from 0.
+
+    The keys are counted first. If none has more rows than that, all parts are 0 and the rows stay where they are.
+    """
+    if rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > part_rows).isEmpty():
+        return rows.withColumn(name, F.lit(0).cast("long"))
+    return with_turn(rows, keys, name).withColumn(name, F.floor(F.col(name) / part_rows))
+
+
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 along ``order``: a range-partitioned sort, then each range's offset added to its rows."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
