@@ -13,11 +13,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.columns import unwrapped, wrapped
-from wardlake.operators.skew import NARROW_BROADCAST_ROWS, lookup, salted_lookup, with_preceding, with_row_number
+from wardlake.operators.skew import (
+    NARROW_BROADCAST_ROWS,
+    lookup,
+    salted_lookup,
+    with_preceding,
+    with_row_number,
+    with_turn,
+)
 from wardlake.sources.scratch import materialize, materialize_measuring, release
 
 FITTED_TOKENS = 2**16
@@ -71,11 +78,11 @@ def with_copies(
     release(draws)
 
     planned = salted_lookup(rows, cutoffs, _BIN, "documents", "draw", "left", broadcast_rows)
-    planned, is_at_cutoff = planned.withColumn("rank", F.lit(1)), F.col("draw") == F.col("cutoff")
+    planned, is_at_cutoff = planned.withColumn("turn", F.lit(0)), F.col("draw") == F.col("cutoff")
     if split_ties:
-        competes, rank = is_at_cutoff & splits_tie, F.row_number().over(Window.partitionBy(*_BIN).orderBy("key"))
-        planned = planned.where(~competes).union(planned.where(competes).withColumn("rank", rank))
-    is_chosen = (F.col("draw") < F.col("cutoff")) | (is_at_cutoff & (F.col("rank") <= F.col("places")))
+        competes = is_at_cutoff & splits_tie
+        planned = planned.where(~competes).unionByName(with_turn(planned.where(competes), _BIN, "turn", ["key"]))
+    is_chosen = (F.col("draw") < F.col("cutoff")) | (is_at_cutoff & (F.col("turn") < F.col("places")))
     copies = F.when(F.col("size") > 0, F.col("epochs") + is_chosen.cast("int")).otherwise(0).cast("int")
     return unwrapped(planned, {"source_size": F.col("source_size"), "target": F.col("target"), "copies": copies})
 

@@ -89,9 +89,8 @@ def tune_ratio(index: PostingIndex, k: int, recall: float = 0.96, trial_queries:
     """
     trials = _sample(index.vectors, trial_queries, seed=1).dropDuplicates(["vec_id"]).toArrow().sort_by("vec_id")
     truth = F.broadcast(exact_neighbours(index.vectors, trials, k).select("query_id", "vec_id"))
-    homes = index.vectors.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(
-        F.min("lists").alias("lists")
-    ).toArrow()
+    true_pairs = index.vectors.join(truth, "vec_id").groupBy("query_id", "vec_id")
+    homes = true_pairs.agg(F.min("lists").alias("lists")).toArrow()
     if not len(homes):
         return 1.0, 1.0
     points = _unit(_matrix(trials["vector"], index.centroids.shape[1]))
@@ -196,9 +195,8 @@ def _ranked(hits: DataFrame, k: int, queries: int) -> DataFrame:
         )
 
     blocks = hits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(queries // _MERGED_QUERIES + 1)))
-    return blocks.repartition(
-        shuffle_width(hits.sparkSession), "block"
-    ).groupBy("block").applyInArrow(merged, _NEIGHBOURS)
+    grouped = blocks.repartition(shuffle_width(hits.sparkSession), "block").groupBy("block")
+    return grouped.applyInArrow(merged, _NEIGHBOURS)
 
 
 def _scored(asking: pa.Table, stored: pa.Table | pa.RecordBatch, k: int) -> Iterator[Hits]:

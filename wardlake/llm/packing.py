@@ -17,9 +17,11 @@ from wardlake.frames import shuffle_width
 from wardlake.llm.arrays import each_value, in_blocks, starts_of
 from wardlake.llm.columns import unwrapped, utf8, wrapped
 from wardlake.llm.tokenizing import BLOCK_BYTES, ID_TYPE, worker_cache
+from wardlake.operators.skew import with_part
 from wardlake.sources.scratch import materialize_measuring
 
 BLOCK_PIECES = 1024
+_REPEATS_TOGETHER = 8
 _WINDOW_BITS = 24
 
 
@@ -61,7 +63,7 @@ def pack(pieces: DataFrame, capacity: int, key: str = "doc_id", block_pieces: in
 
     A sequence's pieces lie gapless from offset 0 and total at most ``capacity``. Sequence ids are distinct but not
     consecutive. Ties are settled by key and start, so any order of the input gives the same result. Repeated pieces
-    are all placed. A null or impossible length is an error.
+    are all placed, and many of them are dealt over many blocks. A null or impossible length is an error.
     """
     rows = wrapped(pieces, key=F.col(key), start=F.col("start"), length=F.col("length").cast("long"))
     totals = F.struct(F.count("*").alias("all"), F.count_if(F.col("length").between(1, capacity)).alias("fitting"))
@@ -83,7 +85,11 @@ def pack(pieces: DataFrame, capacity: int, key: str = "doc_id", block_pieces: in
             }
         )
 
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("key", "start", "length"), F.lit(count // block_pieces + 1)))
+    identity = ["key", "start", "length"]
+    parted = with_part(rows, identity, "part", _REPEATS_TOGETHER)
+    # The hash skips a null, so only a piece's further parts leave the block that its identity gives it.
+    draw = F.xxhash64(*identity, F.nullifzero("part"))
+    blocks = parted.withColumn("block", F.pmod(draw, F.lit(count // block_pieces + 1)))
     schema = rows.select("row").schema.add("sequence_id", "long").add("offset", "long")
     grouped = blocks.repartition(shuffle_width(pieces.sparkSession), "block").groupBy("block")
     return unwrapped(grouped.applyInArrow(placed, schema), {name: F.col(name) for name in ("sequence_id", "offset")})

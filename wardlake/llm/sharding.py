@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.columns import unwrapped, wrapped
-from wardlake.operators.skew import with_preceding
+from wardlake.operators.skew import with_part, with_preceding
 from wardlake.sources.scratch import materialize, release
 
 # The multiplier of the paper's linear congruential generator.
@@ -18,6 +18,7 @@ _LOW_HALF = 2**32 - 1
 # jumps than this is below 1e-30.
 _MOST_JUMPS = 128
 _BLOCK_BITS = 12
+PART_ROWS = 2**16
 
 
 def jump_hash(key: Column, shards: int) -> Column:
@@ -42,15 +43,17 @@ def shard_of(key: Column | str, shards: int) -> Column:
     return jump_hash(F.xxhash64(key), shards)
 
 
-def with_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def with_shards(rows: DataFrame, shards: int, key: str = "doc_id", part_rows: int = PART_ROWS) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in the order of the keys' hashes.
 
     Slots are counted in thousands of hash ranges per shard, so no task sees a whole shard. Rows with equal keys, null
-    or not, share a shard and take consecutive slots in no particular order.
+    or not, share a shard and take consecutive slots in no particular order. A key's rows beyond ``part_rows`` are
+    counted in further parts of that size, by other tasks, and take the last slots of their hash range.
     """
     placed = wrapped(rows, key=F.col(key), hash=F.xxhash64(key), shard=shard_of(key, shards))
-    block = F.shiftright("hash", 64 - _BLOCK_BITS)
-    counted = with_preceding(placed, ["shard"], block, ["hash", "key"], slot=(F.sum, F.lit(1)))
+    parted = with_part(placed, ["hash"], "part", part_rows)
+    block = F.col("hash").bitwiseAND(-(2 ** (64 - _BLOCK_BITS))) + F.col("part")
+    counted = with_preceding(parted, ["shard"], block, ["hash", "key"], slot=(F.sum, F.lit(1)))
     return unwrapped(counted, {"shard": F.col("shard"), "slot": F.coalesce("slot", F.lit(0))})
 
 
