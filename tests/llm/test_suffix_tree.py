@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_by
+from wardlake.llm import hashed_keys
 from wardlake.llm.suffix_tree import MIXING_WEIGHTS, fit_suffix_tree, score_texts
 
 END, RARE, LEAST = None, b"", 8
@@ -89,9 +90,28 @@ def test_scores_equal_those_of_a_plain_tree_whatever_is_broadcast(spark, model,
         assert tuple(scored[number].values())[1:] == pytest.approx(plain.scores(text), rel=1e-9)
 
 
+def test_a_tree_too_large_to_broadcast_or_filter_gives_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(hashed_keys, "_MAX_BITS", 64)
+    training = TRAINING + [prose(seed, 40) for seed in range(4) for _ in range(LEAST - 1 + seed)]
+    model = fit_suffix_tree(documents(spark, training), min_count=LEAST, broadcast_entries=50)
+    assert 0 < len(model.alphabet.listed) <= 50 < model.alphabet.others.count()
+    texts, plain = [generated(100), *(prose(seed, 60) for seed in range(5)), *ODD_TEXTS[:-1]], PlainTree(training)
+    scored = rows_by(score_texts(model, documents(spark, texts), broadcast_entries=50), "doc_id")
+    for number, text in enumerate(texts):
+        assert tuple(scored[number].values())[1:] == pytest.approx(plain.scores(text), rel=1e-9)
+
+
+def test_a_telling_context_is_retained_however_much_other_text_there_is(spark):
+    phrase = "one two three four"
+    model = fit_suffix_tree(documents(spark, [phrase] * LEAST + ["filler " * 10_000] * 100))
+    (row,) = score_texts(model, documents(spark, [phrase])).collect()
+    assert row["score"] > row["base_score"] + 15
+
+
 def test_only_contexts_that_tell_something_new_are_retained(model):
-    tested = model.contexts.groupby("depth").size()
-    retained = model.contexts.query("weight > 0").groupby("depth").size()
+    contexts = model.contexts.toPandas()
+    tested = contexts.groupby("depth").size()
+    retained = contexts.query("weight > 0").groupby("depth").size()
     assert tested[3] > 50 and retained.get(3, 0) <= 2
     assert 1 <= retained[2] < tested[2] / 2
 

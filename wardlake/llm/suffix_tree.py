@@ -1,92 +1,122 @@
 """A word-level language model as a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 The root holds the add-one probability of every word of the corpus. The tree then grows a level at a time: each run of
-words that makes up ``min_share`` of the corpus is a candidate context, and is retained if what follows it diverges
+words that occurs ``min_count`` times is a candidate context, and is retained if what follows it diverges
 enough from what follows its parent, the same run without its oldest word. A retained context is smoothed by mixing its
 own frequencies with its parent's distribution. A token is scored by the longest retained suffix of its history.
 
-Words below ``min_share`` are one symbol, "rare", to the contexts, and divide its probability by their own counts. So
-there are at most ``1 / min_share`` symbols and as many contexts per level, and the tree's shape can be broadcast. The
-counts of words and of successions grow with the corpus and stay in tables. Words are told apart by 63-bit hashes.
+Words below ``min_count`` are one symbol, "rare", to the contexts, and divide its probability by their own counts.
+Symbols, contexts and successions all grow with the corpus, so they stay in tables and are told apart by 63-bit hashes.
+A bounded part of each table is broadcast and the rest is joined; where that bound lies changes no score.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.frames import union_all
+from wardlake.frames import local_rows, union_all
 from wardlake.llm.arrays import as_lists, each_value, hashes_of, in_blocks
 from wardlake.llm.columns import utf8
-from wardlake.sources.scratch import materialize, materialize_measuring, release, short_lived_shuffles
+from wardlake.llm.hashed_keys import KeyFilter, pair_key, pair_keys
+from wardlake.sources.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    release,
+    short_lived_shuffles,
+)
 
 BROADCAST_ENTRIES = 1_000_000
 MIXING_WEIGHTS = (0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95, 0.99)
 _COUNTING_BYTES = 12 * 2**20
 _SCORING_BYTES = 2**20
-# A word's key is its hash made negative. A succession's key is ``state * symbols + symbol``, the root being state 0.
-_END_WORD = np.array([-1], np.int64)
-_END, _RARE, _FIRST_WORD = 0, 1, 2
+# A row in a broadcast join takes the memory of about so many entries of an array.
+_ENTRIES_PER_ROW = 5
+# A word's key is its hash made negative, and is its symbol too unless the word is rare. A succession's key is the
+# ``pair_key`` of its context and its symbol, and names the longer context that the two form.
+_END, _RARE, _BACKOFF = -1, 0, 1
+_END_WORD = np.array([_END], np.int64)
+_ROOT = 0
+
+
+@dataclass(frozen=True)
+class Alphabet:
+    """The keys of the words that are not rare: the commonest ``listed``, and any ``others`` in a table."""
+
+    listed: np.ndarray
+    others: DataFrame | None
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model.
 
-    ``alphabet`` lists the keys of the frequent words. Row ``state - 1`` of ``contexts`` has the ``key`` of the
-    succession that forms the context, its ``depth``, ``parent``, ``occurrences``, ``divergence``, and its mixing
-    ``weight``, which is 0 unless it is retained. ``gains`` has, for the ``key`` of each word and each succession of a
-    retained context, its ``count`` and its ``gain``: the log10 probability that it has over one never seen.
+    ``contexts`` has the key of every tested ``context``, its ``depth``, ``parent``, ``occurrences``, ``divergence``,
+    and its mixing ``weight``, which is 0 unless it is retained. ``gains`` has, for the ``key`` of each word and each
+    succession of a retained context, its ``count`` and its ``gain``: the log10 probability that it has over one never
+    seen. It also has each retained context's backoff: the log10 share that the context leaves to its parent.
     """
 
     tokens: int
     distinct_tokens: int
-    alphabet: np.ndarray
-    contexts: pd.DataFrame
+    max_depth: int
+    alphabet: Alphabet
+    contexts: DataFrame
     gains: DataFrame
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 1e-5,
     min_count: int = 8,
     min_divergence: float = 0.01,
     text: str = "text",
+    broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> SuffixTree:
     """Learn from every token of every row, repeated rows counting each time.
 
     Tokens are the words, with A to Z in lower case, and one end per text; a null or empty text is just its end.
-    A context needs ``min_share`` of the tokens and ``min_count`` occurrences to be tested; see ``_tested``.
+    Every context with ``min_count`` occurrences is tested, however large the corpus is; see ``_tested``.
     """
     spark, texts = docs.sparkSession, docs.select(utf8(text).alias("text"))
     with short_lived_shuffles(spark):
         totals = F.struct(F.coalesce(F.sum("count"), F.lit(0)).alias("all"), F.count("*").alias("distinct"))
-        words, (tokens, distinct) = materialize_measuring(_counted(texts, lambda block: _word_keys(block)[0]), totals)
-        least = max(min_count, math.ceil(min_share * tokens))
-        alphabet, level = _root(words, least, tokens, distinct)
-        symbols, spelled = _FIRST_WORD + len(alphabet), materialize(_spelled(texts, alphabet))
-
-        contexts = pd.DataFrame({name: np.empty(0, np.int64) for name in ("key", "depth", "parent", "occurrences")})
-        contexts = contexts.assign(divergence=0.0, weight=0.0)
-        gains = [words.withColumn("gain", F.log10(F.col("count") + 1))]
+        words, (tokens, distinct) = materialize_measuring(_word_counts(texts), totals)
+        level = root = materialize(_root(words, min_count, tokens, distinct))
+        is_frequent = (F.col("count") >= min_count) & (F.col("symbol") < _END)
+        alphabet = _alphabet(root.where(is_frequent).select(F.col("symbol").alias("key"), "count"), broadcast_entries)
+        texts, lookup = _with_unlisted_words(texts, alphabet), _Lookup(tokens, broadcast_entries // _ENTRIES_PER_ROW)
+
+        columns = "context long, parent long, ancestor long, occurrences long, divergence double, weight double"
+        tested = local_rows(spark, [(_ROOT, None, _ROOT, tokens, 0.0, 0.0)], columns)
+        levels = [tested.withColumn("depth", F.lit(0))]
+        smoothed = [root.select(pair_key("context", "symbol").alias("key"), "count", "probability")]
         for depth in range(1, max_depth + 1):
-            frequent = level.where((F.col("count") >= least) & (F.col("key") % symbols >= _FIRST_WORD))
-            candidates = _candidates(frequent, contexts, symbols, tokens).assign(depth=depth)
-            if candidates.empty:
+            candidates, count = materialize_counting(_candidates(level.where(is_frequent), tested, lookup))
+            if not count:
                 break
-            successions = _successions(spelled, contexts, candidates, level, symbols)
-            tested, level = _tested(successions, candidates, min_divergence)
-            contexts = pd.concat([contexts, tested[contexts.columns]], ignore_index=True)
-            gains.append(level.where("weight > 0").select("key", "count", "gain"))
-        release(spelled)
-    return SuffixTree(tokens, distinct, alphabet, contexts, union_all(gains))
+            level, earlier = materialize(_successions(texts, alphabet, candidates, depth)), level
+            tested = materialize(_tested(candidates, level, earlier, min_divergence, lookup))
+            levels.append(tested.withColumn("depth", F.lit(depth)))
+            release(candidates, *([] if earlier is root else [earlier]))
+            smoothed.append(materialize(_smoothed(level, tested, union_all(smoothed), lookup)))
+        release(texts, root, level)
+
+    contexts = union_all(levels).where("depth > 0").drop("ancestor")
+    backoffs = contexts.where("weight > 0").select(
+        pair_key("context", F.lit(_BACKOFF)).alias("key"),
+        F.col("occurrences").alias("count"),
+        F.log10(1 - F.col("weight")).alias("gain"),
+    )
+    gains = union_all([words.withColumn("gain", F.log10(F.col("count") + 1)), backoffs, *smoothed[1:]])
+    return SuffixTree(tokens, distinct, max_depth, alphabet, contexts, gains.select("key", "count", "gain"))
 
 
 def score_texts(
@@ -99,29 +129,32 @@ def score_texts(
     """One row per input row: ``key``, ``n_tokens``, ``n_known``, and the log10 probability of the whole text under
     the root alone (``base_score``) and under the tree (``score``).
 
-    Entries that each cover ``1 / broadcast_entries`` of the training tokens, at most that many per level, are looked up
-    where the text is read. The others are joined, and being rare they are no hot keys. Unknown words share one
-    add-one count. A model that has seen nothing scores 0. Null and repeated keys are carried as they are.
+    Entries that each cover ``1 / broadcast_entries`` of the training tokens, at most that many successions and backoffs
+    per level, are looked up where the text is read. The others are joined, and being rare they are no hot keys. Unknown
+    words share one add-one count. A model that has seen nothing scores 0. Null and repeated keys are carried as they
+    are.
     """
     is_common = F.col("count") * float(broadcast_entries) >= model.tokens
     common = model.gains.where(is_common).select("key", "gain").toArrow()
+    listed = docs.sparkSession.sparkContext.broadcast(pd.Index(model.alphabet.listed))
     shared = docs.sparkSession.sparkContext.broadcast(
         {
-            "alphabet": _symbol_index(model.alphabet),
-            "contexts": pd.Index(model.contexts["key"]),
-            "backoffs": np.log10(1 - np.append(0.0, model.contexts["weight"])),
+            "max_depth": model.max_depth,
+            "retained": KeyFilter.of(model.contexts.where("weight > 0"), "context"),
             "common": pd.Index(common["key"].to_numpy()),
             "gains": np.append(common["gain"].to_numpy(), 0.0),
         }
     )
 
     @F.arrow_udf("n_tokens long, n_known long, word_gain double, context_gain double, rest array<long>")
-    def partly_scored(texts: pa.Array) -> pa.Array:
-        blocks = in_blocks(each_value(texts), _SCORING_BYTES)
-        return pa.concat_arrays([_partly_scored(block, **shared.value) for block in blocks])
+    def partly_scored(texts: pa.Array, unlisted: pa.Array) -> pa.Array:
+        blocks = _spelled(texts, listed.value, unlisted)
+        return pa.concat_arrays([_partly_scored(*block, **shared.value) for block in blocks])
 
-    scored = docs.select(F.col(key).alias("id"), partly_scored(utf8(text)).alias("part"))
+    texts = _with_unlisted_words(docs.select(F.col(key).alias("id"), utf8(text).alias("text")), model.alphabet)
+    scored = texts.select("id", partly_scored("text", "unlisted").alias("part"))
     scored = materialize(scored.select("id", "part.*", F.monotonically_increasing_id().alias("row")))
+    release(texts)
     is_word = F.col("key") < 0
     rest = (
         scored.select("row", F.explode("rest").alias("key"))
@@ -144,109 +177,173 @@ def score_texts(
     )
 
 
-def _counted(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """How often each key occurs. Keys are summed per block of texts first, so a common one is not hot."""
+@dataclass(frozen=True)
+class _Lookup:
+    """Inner joins onto the model's tables that broadcast at most ``max_rows`` rows per level and shuffle no hot key."""
+
+    tokens: int
+    max_rows: int
+
+    def join(self, rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+        """No more of ``rows`` have a key than its ``count`` in the corpus, which ``table`` gives."""
+        if table.count() <= self.max_rows:
+            return rows.join(F.broadcast(table), key)
+        is_common = F.col(count) * float(self.max_rows) >= self.tokens
+        common = table.where(is_common)
+        rest = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+        return rows.join(F.broadcast(common), key).unionByName(rest.join(table.where(~is_common), key))
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs. Words are summed per block of texts first, so a common one is not hot."""
 
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(chain.from_iterable(each_value(batch["text"]) for batch in batches), _COUNTING_BYTES):
-            yield pa.record_batch(list(np.unique(keys_of(block), return_counts=True)), ["key", "count"])
-
-    partial = texts.mapInArrow(per_block, "key long, count long")
-    return partial.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _root(words: DataFrame, least: int, tokens: int, distinct: int) -> tuple[np.ndarray, DataFrame]:
-    """The alphabet, and the root's ``count`` and add-one ``probability`` for the ``key`` of each symbol."""
-    listed = words.where((F.col("count") >= least) | (F.col("key") == _END_WORD.item())).toArrow().to_pandas()
-    counts = listed.set_index("key")["count"].sort_index()
-    frequent = counts.drop(_END_WORD, errors="ignore")
-    by_symbol = np.concatenate([[counts.sum() - frequent.sum(), tokens - counts.sum()], frequent])
-    added = np.ones(len(by_symbol))
-    added[_RARE] += distinct - len(counts)
-    root = {
-        "key": np.arange(len(added)),
-        "count": by_symbol,
-        "probability": (by_symbol + added) / (tokens + distinct + 1),
-    }
-    return frequent.index.to_numpy(), words.sparkSession.createDataFrame(pa.table(root))
+            yield pa.record_batch(list(np.unique(_word_keys(block)[0], return_counts=True)), ["key", "count"])
 
+    return _summed(texts.mapInArrow(per_block, "key long, count long"), "key")
 
-def _spelled(texts: DataFrame, alphabet: np.ndarray) -> DataFrame:
-    """Each text as 32-bit symbols, so that the passes for the levels need not split and hash it again."""
-    index = texts.sparkSession.sparkContext.broadcast(_symbol_index(alphabet))
 
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(chain.from_iterable(each_value(batch["text"]) for batch in batches), _SCORING_BYTES):
-            words, lengths = _word_keys(block)
-            per_text = np.split(_symbols(words, index.value), np.cumsum(lengths)[:-1])
-            yield pa.record_batch({"text": [symbols.tobytes() for symbols in per_text]})
-
-    return texts.mapInArrow(spelled, "text binary")
-
-
-def _candidates(frequent: DataFrame, contexts: pd.DataFrame, symbols: int, tokens: int) -> pd.DataFrame:
-    """The next level's contexts: the frequent successions of this one. Their suffixes are frequent too, so exist."""
-    found = frequent.select("key", F.col("count").alias("occurrences")).toArrow().sort_by("key").to_pandas()
-    earlier, newest = np.divmod(found["key"].to_numpy(), symbols)
-    suffixes = np.append(0, contexts["parent"])[earlier] * symbols + newest
-    parents = pd.Index(contexts["key"]).get_indexer(suffixes) + 1
-    return found.assign(
-        state=len(contexts) + 1 + np.arange(len(found)),
-        parent=parents,
-        parent_occurrences=np.append(tokens, contexts["occurrences"])[parents],
+def _summed(partial: DataFrame, *keys: str) -> DataFrame:
+    return partial.repartition(*keys).groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
+def _root(words: DataFrame, min_count: int, tokens: int, distinct: int) -> DataFrame:
+    """The root's ``count`` and add-one ``probability`` for each ``symbol``. Unknown words are rare ones too."""
+    is_rare = (F.col("count") < min_count) & (F.col("key") != _END)
+    frequent = words.where(~is_rare).select(F.col("key").alias("symbol"), "count", F.lit(1).alias("added"))
+    rare = words.where(is_rare).agg(F.zeroifnull(F.sum("count")).alias("count"), (F.count("*") + 1).alias("added"))
+    return frequent.unionByName(rare.withColumn("symbol", F.lit(_RARE))).select(
+        F.lit(_ROOT).cast("long").alias("context"),
+        "symbol",
+        "count",
+        ((F.col("count") + F.col("added")) / (tokens + distinct + 1)).alias("probability"),
     )
 
 
-def _successions(
-    spelled: DataFrame, contexts: pd.DataFrame, candidates: pd.DataFrame, level: DataFrame, symbols: int
-) -> DataFrame:
-    """How often each symbol follows each candidate, beside its count and probability after the candidate's parent."""
-    spark, depth = spelled.sparkSession, int(candidates["depth"].max())
-    index = spark.sparkContext.broadcast(pd.Index(np.append(contexts["key"], candidates["key"])))
-
-    def keys_at_depth(block: list[bytes]) -> np.ndarray:
-        levels = _suffix_states(np.frombuffer(b"".join(block), np.int32), index.value, symbols)
-        return next((keys for _, _, keys in islice(levels, depth, None)), np.empty(0, np.int64))
-
-    states = spark.createDataFrame(pa.table(candidates[["state", "parent", "occurrences", "parent_occurrences"]]))
-    parents = level.select("key", "count", "probability").toDF("parent_key", "parent_count", "parent_probability")
-    counted = _counted(spelled, keys_at_depth).withColumn("state", F.expr(f"key div {symbols}"))
-    return materialize(
-        counted.join(F.broadcast(states), "state")
-        .withColumn("parent_key", F.col("parent") * symbols + F.col("key") % symbols)
-        .join(F.broadcast(parents) if depth == 1 else parents, "parent_key")
-        .drop("parent", "parent_key")
+def _alphabet(frequent: DataFrame, broadcast_entries: int) -> Alphabet:
+    """List the commonest words, ``broadcast_entries`` at most. Words of equal count stay together."""
+    histogram = frequent.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    beyond = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > broadcast_entries]
+    is_listed = F.col("count") > int(beyond.max(initial=0))
+    listed = frequent.where(is_listed).select("key").toArrow()["key"].to_numpy()
+    return Alphabet(listed, materialize(frequent.where(~is_listed).select("key")) if len(beyond) else None)
+
+
+def _with_unlisted_words(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
+    """Add ``unlisted``: the keys of each text's words that are in the alphabet but not in its broadcast part."""
+    if alphabet.others is None:
+        return texts.withColumn("unlisted", F.array().cast("array<long>"))
+    others = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(alphabet.others, "key"))
+
+    @F.arrow_udf("array<long>")
+    def suspects(column: pa.Array) -> pa.Array:
+        found = []
+        for block in in_blocks(each_value(column), _SCORING_BYTES):
+            words, lengths = _word_keys(block)
+            passes, owner = others.value.may_hold(words), np.repeat(np.arange(len(block)), lengths)
+            found.append(as_lists(words[passes], np.bincount(owner[passes], minlength=len(block))))
+        return pa.concat_arrays(found)
+
+    with short_lived_shuffles(texts.sparkSession):
+        numbered = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+        asked = numbered.select("row", F.explode(F.array_distinct(suspects("text"))).alias("key"))
+        unlisted = asked.join(alphabet.others, "key").groupBy("row").agg(F.collect_list("key").alias("unlisted"))
+        completed = materialize(numbered.join(unlisted, "row", "left").drop("row"))
+    release(numbered)
+    return completed
+
+
+def _candidates(frequent: DataFrame, contexts: DataFrame, lookup: _Lookup) -> DataFrame:
+    """The next level's contexts: the frequent successions of this one. Their suffixes are frequent too, so exist.
+
+    A candidate's ``ancestor`` is the longest retained suffix of its parent, and so has the parent's distribution.
+    """
+    extended = lookup.join(frequent, contexts.select("context", "parent", "occurrences"), "context", "occurrences")
+    found = extended.select(
+        pair_key("context", "symbol").alias("context"),
+        F.when(F.col("parent").isNull(), _ROOT).otherwise(pair_key("parent", "symbol")).alias("parent"),
+        F.col("count").alias("occurrences"),
+    )
+    parents = contexts.select(
+        F.col("context").alias("parent"),
+        F.col("occurrences").alias("parent_occurrences"),
+        F.when(F.col("weight") > 0, F.col("context")).otherwise(F.col("ancestor")).alias("ancestor"),
     )
+    return lookup.join(found, parents, "parent", "parent_occurrences")
+
 
+def _successions(texts: DataFrame, alphabet: Alphabet, candidates: DataFrame, depth: int) -> DataFrame:
+    """How often each symbol follows each candidate, and the few other contexts that the filter lets through."""
+    listed = texts.sparkSession.sparkContext.broadcast(pd.Index(alphabet.listed))
+    wanted = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(candidates, "context"))
 
-def _tested(successions: DataFrame, candidates: pd.DataFrame, min_divergence: float) -> tuple[pd.DataFrame, DataFrame]:
-    """The candidates with their ``divergence`` and ``weight``, and their successions smoothed by that weight.
+    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        for batch in batches:
+            for _, symbols, _ in _spelled(batch["text"], listed.value, batch["unlisted"]):
+                positions, contexts = next(islice(_histories(symbols), depth - 1, None))
+                yield np.column_stack([contexts, symbols[positions]])[wanted.value.may_hold(contexts)].tobytes()
+
+    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(pairs_of(batches), 2 * _COUNTING_BYTES):
+            pairs = np.frombuffer(b"".join(block), np.int64).reshape(-1, 2)
+            (rows, contexts), (columns, symbols) = map(pd.factorize, pairs.T)
+            cells, counts = np.unique(rows * len(symbols) + columns, return_counts=True)
+            rows, columns = np.divmod(cells, len(symbols))
+            yield pa.record_batch({"context": contexts[rows], "symbol": symbols[columns], "count": counts})
+
+    return _summed(texts.mapInArrow(per_block, "context long, symbol long, count long"), "context", "symbol")
+
+
+def _tested(
+    candidates: DataFrame, successions: DataFrame, earlier: DataFrame, min_divergence: float, lookup: _Lookup
+) -> DataFrame:
+    """The candidates with their ``divergence`` and ``weight``. ``earlier`` has the successions of their parents.
 
     The Kullback-Leibler divergence of a context from its parent is estimated with each occurrence left out of the
     counts that predict it; otherwise every sparse context would seem to diverge. The mixing weight with the highest
     estimate is chosen. The context is retained if that estimate reaches ``min_divergence`` nats, and if over all
     occurrences it outweighs the logarithm of their number, as in the Bayesian information criterion.
+
+    A succession seen once has nothing left to predict it and gives ``ln(1 - weight)`` whatever its parent says. So
+    the estimate starts from that, and only the repeated successions are joined, for what they give beyond it.
     """
-    own = F.try_divide(F.col("count") - 1, F.col("occurrences") - 1)
-    parental = F.try_divide(F.col("parent_count") - 1, F.col("parent_occurrences") - 1)
-    lift, share = F.zeroifnull(F.try_divide(own, parental)), F.col("count") / F.col("occurrences")
-    trials = (
-        F.struct(
-            F.round(F.sum(share * F.ln(weight * lift + 1 - weight)), 9).alias("divergence"),
-            F.lit(weight).alias("weight"),
-        )
-        for weight in MIXING_WEIGHTS
+    sizes = candidates.select("context", "parent", "occurrences", "parent_occurrences")
+    repeated = lookup.join(successions.where("count > 1"), sizes, "context", "occurrences")
+    parents = earlier.where("count > 1").select(pair_key("context", "symbol"), "count").toDF("key", "parent_count")
+    repeated = lookup.join(repeated.withColumn("key", pair_key("parent", "symbol")), parents, "key", "parent_count")
+
+    own = (F.col("count") - 1) / (F.col("occurrences") - 1)
+    parental = (F.col("parent_count") - 1) / (F.col("parent_occurrences") - 1)
+    lift, share = own / parental, F.col("count") / F.col("occurrences")
+    sums = (F.sum(share * F.log1p(lift * weight / (1 - weight))) for weight in MIXING_WEIGHTS)
+    beyond = repeated.groupBy("context").agg(F.array(*sums).alias("beyond"))
+
+    def trial(number: int, weight: float) -> Column:
+        divergence = F.round(math.log(1 - weight) + F.zeroifnull(F.col("beyond")[number]), 9)
+        return F.struct(divergence.alias("divergence"), F.lit(weight).alias("weight"))
+
+    best = F.greatest(*(trial(number, weight) for number, weight in enumerate(MIXING_WEIGHTS)))
+    tested = candidates.join(beyond, "context", "left").withColumn("best", best)
+    needed = F.greatest(F.lit(min_divergence), F.ln("occurrences") / F.col("occurrences"))
+    weight = F.when(F.col("best.divergence") >= needed, F.col("best.weight")).otherwise(0.0)
+    return tested.select("context", "parent", "ancestor", "occurrences", "best.divergence", weight.alias("weight"))
+
+
+def _smoothed(successions: DataFrame, tested: DataFrame, shorter: DataFrame, lookup: _Lookup) -> DataFrame:
+    """The ``probability`` and ``gain`` of each succession of a retained context, given those of ``shorter`` ones."""
+    retained = tested.where("weight > 0").select("context", "ancestor", "occurrences", "weight")
+    rows = lookup.join(successions, retained, "context", "occurrences")
+    ancestors = shorter.select("key", "count", "probability").toDF("key", "ancestor_count", "ancestor_probability")
+    rows = lookup.join(rows.withColumn("key", pair_key("ancestor", "symbol")), ancestors, "key", "ancestor_count")
+    inherited = (1 - F.col("weight")) * F.col("ancestor_probability")
+    probability = F.col("weight") * F.col("count") / F.col("occurrences") + inherited
+    return rows.select(
+        pair_key("context", "symbol").alias("key"),
+        "count",
+        probability.alias("probability"),
+        F.log10(probability / inherited).alias("gain"),
     )
-    best = successions.groupBy("state").agg(F.greatest(*trials).alias("best")).select("state", "best.*")
-    tested = candidates.merge(best.toArrow().to_pandas(), "left", "state")
-    needed = np.maximum(min_divergence, np.log(tested["occurrences"]) / tested["occurrences"])
-    tested["weight"] *= tested["divergence"] >= needed
-
-    weights = successions.sparkSession.createDataFrame(pa.table(tested[["state", "weight"]]))
-    inherited = (1 - F.col("weight")) * F.col("parent_probability")
-    probability = F.col("weight") * share + inherited
-    smoothed = {"probability": probability, "gain": F.log10(probability / inherited)}
-    return tested, successions.join(F.broadcast(weights), "state").withColumns(smoothed)
 
 
 def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -257,48 +354,49 @@ def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.array([len(words) + 1 for words in hashes])
 
 
-def _symbol_index(alphabet: np.ndarray) -> pd.Index:
-    """Word keys by symbol. The rare symbol's place is held by 0, which is the key of no word."""
-    return pd.Index(np.concatenate([_END_WORD, [0], alphabet]))
-
-
-def _symbols(words: np.ndarray, alphabet: pd.Index) -> np.ndarray:
-    found = alphabet.get_indexer(words).astype(np.int32)
-    return np.where(found < 0, _RARE, found)
+def _spelled(texts: pa.Array, listed: pd.Index, unlisted: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block of texts: the keys of their tokens, the symbols of those, and how many each text has."""
+    others = pd.Index(unlisted.flatten().unique().to_numpy())
+    for block in in_blocks(each_value(texts), _SCORING_BYTES):
+        words, lengths = _word_keys(block)
+        is_symbol = (words == _END) | (listed.get_indexer(words) >= 0) | (others.get_indexer(words) >= 0)
+        yield words, np.where(is_symbol, words, _RARE), lengths
 
 
-def _suffix_states(text: np.ndarray, contexts: pd.Index, symbols: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """From the root down: the positions whose history ends in a context of that depth, its state, and the key of
-    the succession there. No context holds an end, so none reaches from one text into the next."""
-    positions, states = np.arange(len(text)), np.zeros(len(text), np.int64)
-    while len(positions):
-        keys = states * symbols + text[positions]
-        yield positions, states, keys
-        states = contexts.get_indexer(keys) + 1
-        positions, states = positions[states > 0] + 1, states[states > 0]
+def _histories(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From depth 1 down: the positions that follow so many words of the alphabet, and the key of that context.
+    No context holds an end, so none reaches from one text into the next."""
+    positions, contexts = np.arange(len(symbols)), np.full(len(symbols), _ROOT, np.int64)
+    while True:
+        newest = symbols[positions]
+        goes_on = newest < _END
+        positions, contexts = positions[goes_on] + 1, pair_keys(contexts[goes_on], newest[goes_on])
+        yield positions, contexts
 
 
 def _partly_scored(
-    texts: list[bytes],
-    alphabet: pd.Index,
-    contexts: pd.Index,
-    backoffs: np.ndarray,
+    words: np.ndarray,
+    symbols: np.ndarray,
+    lengths: np.ndarray,
+    max_depth: int,
+    retained: KeyFilter,
     common: pd.Index,
     gains: np.ndarray,
 ) -> pa.StructArray:
     """Per text, the sums that the broadcast entries give, and the keys that are still to be looked up.
 
     A token's log probability in its longest suffix state is that at the root, plus a backoff and a gain for each
-    retained state on the way down to it.
+    retained state on the way down to it. A context that passes the filter by chance has neither, and adds nothing.
     """
-    words, lengths = _word_keys(texts)
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    owners, keys, backed_off = [owner], [words], np.zeros(len(texts))
-    for positions, states, successions in _suffix_states(_symbols(words, alphabet), contexts, len(alphabet)):
-        is_retained = backoffs[states] < 0
-        owners.append(owner[positions[is_retained]])
-        keys.append(successions[is_retained])
-        backed_off += np.bincount(owners[-1], backoffs[states[is_retained]], len(texts))
+    texts = len(lengths)
+    owner = np.repeat(np.arange(texts), lengths)
+    owners, keys = [owner], [words]
+    for positions, contexts in islice(_histories(symbols), max_depth):
+        passes = retained.may_hold(contexts)
+        positions, contexts = positions[passes], contexts[passes]
+        for following in (np.full_like(contexts, _BACKOFF), symbols[positions]):
+            owners.append(owner[positions])
+            keys.append(pair_keys(contexts, following))
 
     owners, keys = np.concatenate(owners), np.concatenate(keys)
     found = common.get_indexer(keys)
@@ -306,9 +404,9 @@ def _partly_scored(
     rest = rest[np.argsort(owners[rest], kind="stable")]
     columns = {
         "n_tokens": lengths,
-        "n_known": np.bincount(owner[found[: len(words)] >= 0], minlength=len(texts)),
+        "n_known": np.bincount(owner[found[: len(words)] >= 0], minlength=texts),
         "word_gain": np.bincount(owner, gain[: len(words)]),
-        "context_gain": backed_off + np.bincount(owners[len(words) :], gain[len(words) :], len(texts)),
-        "rest": as_lists(keys[rest], np.bincount(owners[rest], minlength=len(texts))),
+        "context_gain": np.bincount(owners[len(words) :], gain[len(words) :], texts).astype(float),
+        "rest": as_lists(keys[rest], np.bincount(owners[rest], minlength=texts)),
     }
     return pa.record_batch(columns).to_struct_array()
