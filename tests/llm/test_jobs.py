@@ -42,6 +42,15 @@ def test_the_bands_reject_no_document_that_is_labelled_good(spark, sample):
     assert good and all(judged[doc_id]["kept"] or judged[doc_id]["base_failed"] for doc_id in good)
 
 
+def test_the_job_and_the_pipeline_drop_most_junk_that_passes_the_base_rules(spark, sample):
+    judged = rows_by(jobs.compression_quality(spark, sample).where("NOT base_failed"), "doc_id")
+    junk = {row["doc_id"] for row in dataset_rows(sample, "labels") if not row["quality"]} & judged.keys()
+    docs = jobs.read_table(spark, sample, "documents")
+    kept = set(rows_by(corpus_pipeline.drop_low_quality(spark, docs, sample), "doc_id"))
+    assert kept == {doc_id for doc_id, row in judged.items() if row["kept"]}
+    assert len(junk & kept) < len(junk) / 2
+
+
 def test_the_suffix_tree_beats_word_counts_on_held_out_documents(spark, sample):
     rows = rows_of(jobs.suffix_tree_scores(spark, sample))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 7 == 2) for row in rows)

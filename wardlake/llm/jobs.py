@@ -15,6 +15,7 @@ from wardlake.llm.tokenizing import tokenizer_path
 from wardlake.sources.datasets import dataset_path
 from wardlake.sources.scans import on_every_core
 from wardlake.sources.scratch import materialize, output_folder
+from wardlake.sources.storage import Folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -28,9 +29,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return on_every_core(spark.read.parquet(dataset_path(data_dir, name))).select(*columns or "*")
 
 
+def quality_rules(spark: SparkSession, data_dir: str, docs: DataFrame) -> compression.QualityRules:
+    """Rules fitted to the folder's documents that its dataset ``labels`` calls good, or without labels to ``docs``."""
+    labels = dataset_path(data_dir, "labels")
+    if not Folder(spark, labels).exists():
+        return compression.fit_rules(docs)
+    good = spark.read.parquet(labels).where(F.col("quality") == 1)
+    return compression.fit_rules(read_table(spark, data_dir, "documents", "doc_id", "text"), good)
+
+
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word counts and compression ratios, and whether the quality rules keep it."""
-    return compression.with_quality(read_table(spark, data_dir, "documents", "doc_id", "text")).drop("text")
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return compression.with_quality(docs, quality_rules(spark, data_dir, docs)).drop("text")
 
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
