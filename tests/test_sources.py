@@ -10,6 +10,7 @@ from tests import fhir
 from tests.support import failing_at_first_attempt, rows_by, rows_of, values_of
 from wardlake.sources import files, scratch
 from wardlake.sources.datasets import stream_dataset
+from wardlake.sources.storage import Folder
 
 
 def test_landed_files_are_read_whole_with_the_date_of_their_folder(spark, tmp_path):
@@ -66,6 +67,19 @@ def test_files_whose_names_spark_hides_are_read_like_any_other(spark, tmp_path):
     assert values_of(files.read_objects(spark, root), "content") == [b"", b"1", b"2", b"3", b"4", b"5"]
 
 
+@pytest.mark.parametrize("is_reachable", [True, False])
+def test_hidden_files_are_copied_only_from_a_store_that_arrow_cannot_open(spark, tmp_path, monkeypatch, is_reachable):
+    if is_reachable:
+        monkeypatch.setattr(Folder, "copy_in", lambda *_: pytest.fail("a hidden file was copied"))
+    else:
+        assert not files._arrow_reaches("viewfs://store/_a.json")
+        monkeypatch.setattr(files, "_arrow_reaches", lambda uri: False)
+    root = fhir.write_landed(tmp_path, *(fhir.landed(9, name, "\ufeff1\r\né\r3\n\n4") for name in ("a", "_a #?")))
+    for multiline in (True, False):
+        landed, is_hidden = files.read_landing(spark, root, multiline=multiline), F.col("file_path").contains("/_")
+        assert values_of(landed.where(is_hidden), "content") == values_of(landed.where(~is_hidden), "content") != []
+
+
 def test_only_scratch_tables_can_be_released(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "given"))
     given = spark.read.parquet(str(tmp_path / "given"))

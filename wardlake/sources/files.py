@@ -1,10 +1,15 @@
 """Whole files as rows: landed bundles, image objects and module drafts."""
 
-from collections.abc import Callable, Iterator
+import codecs
+import io
+from collections.abc import Iterator
 from datetime import date
 from fnmatch import fnmatchcase
 from posixpath import basename
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +21,7 @@ from wardlake.sources.storage import Folder, FreshFolder
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_BATCH_BYTES = 8 * 2**20
 
 
 def read_objects(
@@ -23,7 +29,7 @@ def read_objects(
 ) -> DataFrame:
     """``path`` and ``content`` of every file below ``folder`` whose name matches, empty and hidden ones included."""
     options = {"recursiveFileLookup": recursive, "pathGlobFilter": pattern}
-    hidden = _hidden_files(spark, folder, pattern, recursive, _read_whole)
+    hidden = _hidden_files(spark, folder, pattern, recursive)
     return union_all([*_filled_and_empty_files(spark, folder, missing_ok, **options), *hidden])
 
 
@@ -43,7 +49,7 @@ def read_landing(spark: SparkSession, root: str, day: date | None = None, multil
     if multiline:
         return _as_landed(read_objects(spark, folder, "*.json", missing_ok=day is None, recursive=False))
     visible = _read_lines(spark.read.option("pathGlobFilter", "*.json"), folder)
-    lines = _as_landed(union_all([visible, *_hidden_files(spark, folder, "*.json", False, _read_lines)]))
+    lines = _as_landed(union_all([visible, *_hidden_files(spark, folder, "*.json", False, by_line=True)]))
     return lines.where(F.col("content").rlike(r"\S"))
 
 
@@ -60,7 +66,7 @@ def unstreamed_files(spark: SparkSession, root: str) -> DataFrame:
     """The landed files that a stream never delivers: empty ones, and those whose names begin with ``.`` or ``_``."""
     folder = f"{root}/landing/{_ANY_DATE}"
     _, empty = _filled_and_empty_files(spark, folder, missing_ok=True, pathGlobFilter="*.json")
-    return _as_landed(union_all([empty, *_hidden_files(spark, folder, "*.json", False, _read_whole)]))
+    return _as_landed(union_all([empty, *_hidden_files(spark, folder, "*.json", False)]))
 
 
 def read_module_drafts(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,18 +96,65 @@ def _filled_and_empty_files(
 
 
 def _hidden_files(
-    spark: SparkSession, folder: str, pattern: str, recursive: bool, read: Callable[[DataFrameReader, str], DataFrame]
+    spark: SparkSession, folder: str, pattern: str, recursive: bool, by_line: bool = False
 ) -> Iterator[DataFrame]:
-    """``path`` and ``content`` of the hidden files, if there are any. Spark reads copies of them under other names."""
+    """``path`` and ``content`` of the hidden files, if there are any. The executors read them through Arrow."""
     hidden = [uri for uri in Folder(spark, folder).hidden_files(recursive) if fnmatchcase(basename(uri), pattern)]
-    if hidden:
-        copies = FreshFolder(spark, shared_folder(spark), "scratch-")
-        for number, uri in enumerate(hidden):
-            copies.copy_in(uri, str(number))
-        copies.remove_at_exit()
-        contents = read(spark.read, copies.uri).selectExpr("int(substring_index(path, '/', -1)) AS number", "content")
-        named = local_rows(spark, enumerate(hidden), "number int, path string").join(contents, "number", "left")
-        yield named.select("path", F.coalesce("content", F.lit(b"")).alias("content"))
+    if not hidden:
+        return
+    if not _arrow_reaches(hidden[0]):
+        yield _read_copies(spark, hidden, by_line)
+        return
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+            for content in _contents(uri, by_line):
+                rows.append({"path": uri, "content": content})
+                size += len(uri) + len(content)
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    paths = local_rows(spark, zip(hidden), "path string").repartition(min(len(hidden), shuffle_width(spark)))
+    yield paths.mapInArrow(read, "path string, content binary")
+
+
+def _arrow_file(uri: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop spells a URI without percent escapes, whereas Arrow expects them."""
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
+def _arrow_reaches(uri: str) -> bool:
+    try:
+        files, path = _arrow_file(uri)
+        return files.get_file_info(path).is_file
+    except (pa.ArrowException, OSError, ValueError, ImportError):
+        return False
+
+
+def _contents(uri: str, by_line: bool) -> Iterator[bytes]:
+    """A file whole, or cut into lines as Spark's text reader cuts it. Latin-1 gives every byte back as it was."""
+    files, path = _arrow_file(uri)
+    with files.open_input_stream(path, compression=None) as stream:
+        if not by_line:
+            yield stream.read()
+            return
+        for number, line in enumerate(io.TextIOWrapper(stream, "latin-1")):
+            yield line.removesuffix("\n").encode("latin-1").removeprefix(b"" if number else codecs.BOM_UTF8)
+
+
+def _read_copies(spark: SparkSession, hidden: list[str], by_line: bool) -> DataFrame:
+    """For a store that only Hadoop can open: Spark reads copies under other names, which are made one by one."""
+    copies, read = FreshFolder(spark, shared_folder(spark), "scratch-"), _read_lines if by_line else _read_whole
+    for number, uri in enumerate(hidden):
+        copies.copy_in(uri, str(number))
+    copies.remove_at_exit()
+    contents = read(spark.read, copies.uri).selectExpr("int(substring_index(path, '/', -1)) AS number", "content")
+    named = local_rows(spark, enumerate(hidden), "number int, path string").join(contents, "number", "left")
+    return named.select("path", F.coalesce("content", F.lit(b"")).alias("content"))
 
 
 def _read_whole(reader: DataFrameReader, folder: str) -> DataFrame:
