@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import failing_at_first_attempt, plan_of, rows_by, rows_of, values_of
 from wardlake.frames import concurrently, local_rows
 from wardlake.schemas import Partitioning, TableSpec
-from wardlake.sources.commit_log import CommitConflict, Segment
+from wardlake.sources.commit_log import CommitConflict, DamagedTable, Segment
 from wardlake.sources.namespace import Namespace
 from wardlake.sources.storage import Folder
 from wardlake.sources.versioned import rows_per_day
@@ -131,7 +131,21 @@ def test_writers_of_different_tables_lose_no_commit_and_a_long_log_opens_with_fe
     monkeypatch.setattr(Folder, "read_text", lambda folder, name: files_read.append(name) or read_text(folder, name))
     fresh = reopened(namespace)
     assert [fresh[name].row_count for name in "abcd"] == [50] * 4
-    assert len(files_read) == 2 + 4
+    assert not files_read
+
+
+def test_a_long_log_holds_each_commit_once_and_reports_a_damaged_one(namespace, tmp_path):
+    tables = [namespace.ensure(TableSpec(name, NOTES.columns)) for name in "ab"]
+    for number in range(100):
+        namespace.commit([tables[number % 2].change("append", [Segment(f"_write={number}", "all", 1, 1)])])
+    log = tmp_path / "warehouse/raw_landing/_commits"
+    assert {file.suffix for file in log.glob("0*")} == {".json", ".tables"}
+
+    (log / "0000000003.json").write_text("deliberately corrupted for the test")
+    fresh = reopened(namespace)
+    assert fresh["b"].row_count == 50
+    with pytest.raises(DamagedTable, match="0000000003.json"):
+        fresh["a"].read()
 
 
 def test_schema_changes_rewrite_nothing_and_never_revive_a_dropped_column(spark, namespace, tmp_path):

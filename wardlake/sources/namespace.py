@@ -27,7 +27,7 @@ class Namespace:
     def __init__(self, spark: SparkSession, warehouse: str, name: str = RAW):
         self.spark, self.name = spark, name
         self.folder = Folder(spark, f"{warehouse}/{name}")
-        self._log = CommitLog(Folder(spark, f"{self.folder.uri}/{COMMITS}"))
+        self._log = CommitLog(spark, Folder(spark, f"{self.folder.uri}/{COMMITS}"))
 
     def __contains__(self, table_name: str) -> bool:
         return table_name in self._log.tables
