@@ -1,13 +1,16 @@
 import math
 from collections import Counter, defaultdict
+from itertools import accumulate
 from random import Random
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_by
-from wardlake.llm import hashed_keys
+from wardlake.llm import hashed_keys, suffix_tree
 from wardlake.llm.suffix_tree import MIXING_WEIGHTS, fit_suffix_tree, score_texts
+from wardlake.sources.scans import listed_bytes
+from wardlake.sources.scratch import materialize
 
 END, RARE, LEAST = None, b"", 8
 
@@ -101,6 +104,33 @@ def test_a_tree_too_large_to_broadcast_or_filter_gives_the_same_scores(spark, mo
         assert tuple(scored[number].values())[1:] == pytest.approx(plain.scores(text), rel=1e-9)
 
 
+def test_crowded_shards_scored_in_lanes_and_waves_give_the_same_scores(spark, model, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_SHARD_TOKENS", 20)
+    monkeypatch.setattr(suffix_tree, "_WAVE_GRAMS", 100)
+    texts, plain = [*map(generated, range(100, 110)), *["a b c " * 50] * 10], PlainTree(TRAINING)
+    scored = rows_by(score_texts(model, documents(spark, texts).repartition(4)), "doc_id")
+    assert 0 < len(model.layout.trunk) < model.contexts.count()
+    for number, text in enumerate(texts):
+        assert tuple(scored[number].values())[1:] == pytest.approx(plain.scores(text), rel=1e-9)
+
+
+def test_fitting_and_scoring_store_few_bytes_per_token(spark, monkeypatch):
+    def wandering(seed):
+        steps = Random(seed).choices(range(40), k=10_000)
+        return " ".join(f"w{place % 1_000}" for place in accumulate(steps))
+
+    def measured(rows):
+        stored = materialize(rows)
+        sizes.append(listed_bytes(stored))
+        return stored
+
+    sizes, docs = [], documents(spark, [*map(wandering, range(40))]).coalesce(2)
+    monkeypatch.setattr(suffix_tree, "materialize", measured)
+    model = fit_suffix_tree(docs)
+    assert all(row["score"] > row["base_score"] for row in score_texts(model, docs, broadcast_entries=2_000).collect())
+    assert sum(sizes) < 12 * model.tokens
+
+
 def test_a_telling_context_is_retained_however_much_other_text_there_is(spark):
     phrase = "one two three four"
     model = fit_suffix_tree(documents(spark, [phrase] * LEAST + ["filler " * 10_000] * 100))

@@ -10,6 +10,7 @@ import xxhash
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -26,6 +27,26 @@ def hashes_of(words: Sequence[bytes | str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word that ``bytes.split`` finds in the texts, laid end to end, and how many each text has.
+
+    Words of up to 16 bytes are read as one or two numbers, which spares making an object of each.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8])
+    octets = np.frombuffer(joined, np.uint8)
+    is_space = (octets == 0x20) | ((octets >= 0x09) & (octets <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    hashes = scrambled(eights[starts] & _LOW_BYTES.take(sizes, mode="clip"))
+    hashes += sizes.view(np.uint64) * GOLDEN_GAMMA
+    long = np.flatnonzero(sizes > 8)
+    hashes[long] = scrambled(hashes[long] ^ (eights[starts[long] + 8] & _LOW_BYTES.take(sizes[long] - 8, mode="clip")))
+    long = long[sizes[long] > 16]
+    hashes[long] = hashes_of([joined[at : at + size] for at, size in zip(starts[long], sizes[long], strict=True)])
+    return hashes, np.diff(np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])), prepend=0)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every run of ``width`` consecutive words."""
     windows = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)

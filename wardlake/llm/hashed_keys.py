@@ -1,41 +1,26 @@
-"""Hashed keys that mean the same in a table and inside a task."""
+"""Hashed keys, and a filter that tells a task which of them a table may hold."""
 
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The five primes of XXH64, and the seed that Spark gives it.
-_PRIMES = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
-)
-_SEED = 42
+from wardlake.llm.arrays import GOLDEN_GAMMA, scrambled
+
 _LOW_63_BITS = 2**63 - 1
 _BITS_PER_KEY = 16
 _MAX_BITS = 2**27
 _PROBE_SHIFTS = (0, 32)
 
 
-def pair_key(first: Column | str, second: Column | str) -> Column:
-    """A non-negative hash of two whole numbers."""
-    longs = ((F.col(each) if isinstance(each, str) else each).cast("long") for each in (first, second))
-    return F.xxhash64(*longs).bitwiseAND(_LOW_63_BITS)
-
-
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """``pair_key`` for arrays of 64-bit numbers."""
-    hashes = np.full(len(first), _SEED, np.uint64)
-    for values in (first, second):
-        hashes += _PRIMES[4] + 8
-        hashes ^= _rotated(values.view(np.uint64) * _PRIMES[1], 31) * _PRIMES[0]
-        hashes = _rotated(hashes, 27) * _PRIMES[0] + _PRIMES[3]
-        for shift, prime in ((33, _PRIMES[1]), (29, _PRIMES[2])):
-            hashes ^= hashes >> shift
-            hashes *= prime
-        hashes ^= hashes >> 32
-    return hashes.view(np.int64) & _LOW_63_BITS
+    """A non-negative hash of each two whole numbers."""
+    mixed = np.add(first, 1, dtype=np.int64)
+    mixed *= GOLDEN_GAMMA.view(np.int64)
+    mixed += second
+    return np.bitwise_and(scrambled(mixed.view(np.uint64)).view(np.int64), _LOW_63_BITS, out=mixed)
 
 
 @dataclass(frozen=True)
@@ -58,9 +43,6 @@ class KeyFilter:
         return cls(words)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        probes = ((keys >> shift) & (64 * len(self.words) - 1) for shift in _PROBE_SHIFTS)
-        return np.all([(self.words[bits >> 6] >> (bits & 63)) & 1 for bits in probes], axis=0)
-
-
-def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
-    return (values << bits) | (values >> (64 - bits))
+        probes = ((keys >> shift).astype(np.int32) & (64 * len(self.words) - 1) for shift in _PROBE_SHIFTS)
+        octets = self.words.view(np.uint8)
+        return np.all([(octets.take(bits >> 3) >> (bits.astype(np.uint8) & 7)) & 1 for bits in probes], axis=0)

@@ -7,51 +7,82 @@ own frequencies with its parent's distribution. A token is scored by the longest
 
 Words below ``min_count`` are one symbol, "rare", to the contexts, and divide its probability by their own counts.
 Symbols, contexts and successions all grow with the corpus, so they stay in tables and are told apart by 63-bit hashes.
-A bounded part of each table is broadcast and the rest is joined; where that bound lies changes no score.
+
+All contexts that end in the same word form a branch of the tree. So each token travels with its history, as a gram, to
+the shard of its branch, where all depths are counted or scored at once. Contexts too common for one shard, the trunk,
+are spread over several by their older words, and their counts are summed by a join. Neither the number of shards nor
+the bound on what is broadcast changes a score.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.frames import local_rows, union_all
-from wardlake.llm.arrays import as_lists, each_value, hashes_of, in_blocks
+from wardlake.frames import shuffle_width, union_all
+from wardlake.llm.arrays import as_lists, each_value, in_blocks, starts_of, word_hashes
 from wardlake.llm.columns import utf8
-from wardlake.llm.hashed_keys import KeyFilter, pair_key, pair_keys
-from wardlake.sources.scratch import (
-    materialize,
-    materialize_counting,
-    materialize_measuring,
-    release,
-    short_lived_shuffles,
-)
+from wardlake.llm.hashed_keys import KeyFilter, pair_keys
+from wardlake.llm.parcels import PARCEL, parcels_of, unpacked
+from wardlake.sources.scratch import materialize, materialize_measuring, release, short_lived_shuffles
 
 BROADCAST_ENTRIES = 1_000_000
 MIXING_WEIGHTS = (0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95, 0.99)
-_COUNTING_BYTES = 12 * 2**20
-_SCORING_BYTES = 2**20
-# A row in a broadcast join takes the memory of about so many entries of an array.
-_ENTRIES_PER_ROW = 5
-# A word's key is its hash made negative, and is its symbol too unless the word is rare. A succession's key is the
-# ``pair_key`` of its context and its symbol, and names the longer context that the two form.
-_END, _RARE, _BACKOFF = -1, 0, 1
-_END_WORD = np.array([_END], np.int64)
+_COUNTING_BYTES = 24 * 2**20
+_BLOCK_BYTES = 4 * 2**20
+_HASHING_BYTES = 2**17
+_SHARD_TOKENS = 600_000
+_LEAST_SHARDS_PER_TASK = 4
+# Many grams are scored in several waves of shards, so that only a part of their shuffle is on disk at a time.
+_WAVE_GRAMS, _MAX_WAVES = 8_000_000, 4
+# A word's key is its hash made negative. Its symbol is a small number if it is listed, and otherwise that key.
+_END_KEY = -1
+_RARE, _END = 0, 1
 _ROOT = 0
 
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The keys of the words that are not rare: the commonest ``listed``, and any ``others`` in a table."""
+    """The keys of the words that are not rare: the commonest ``listed``, and any ``others`` with their ``count``.
+
+    ``counts`` has those of the symbols from 0: all ``rare_words`` together, the end, then each listed word.
+    """
 
     listed: np.ndarray
     others: DataFrame | None
+    counts: np.ndarray
+    rare_words: int
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The number of ``shards``, the keys of the ``trunk``, and over how many shards each of those is ``spread``."""
+
+    shards: int
+    trunk: np.ndarray
+    spread: np.ndarray
+
+    def in_trunk(self, contexts: np.ndarray) -> np.ndarray:
+        return pd.Index(self.trunk).get_indexer(contexts) >= 0
+
+    def shards_of(self, grams: np.ndarray) -> np.ndarray:
+        """Grams that share a context outside the trunk get the same shard."""
+        newest = pair_keys(np.full_like(grams[0], _ROOT), grams[0])
+        shards, found = newest % self.shards, pd.Index(self.trunk).get_indexer(newest)
+        split = np.flatnonzero(found >= 0)
+        branches, symbols = newest[split], grams[-1, split]
+        for older in grams[1:, split]:
+            longer = pair_keys(branches, np.where(older == _RARE, symbols, older))
+            branches = np.where(self.in_trunk(branches), longer, branches)
+        shards[split] = (shards[split] + branches % self.spread[found[split]]) % self.shards
+        return shards
 
 
 @dataclass(frozen=True)
@@ -59,17 +90,20 @@ class SuffixTree:
     """A fitted model.
 
     ``contexts`` has the key of every tested ``context``, its ``depth``, ``parent``, ``occurrences``, ``divergence``,
-    and its mixing ``weight``, which is 0 unless it is retained. ``gains`` has, for the ``key`` of each word and each
-    succession of a retained context, its ``count`` and its ``gain``: the log10 probability that it has over one never
-    seen. It also has each retained context's backoff: the log10 share that the context leaves to its parent.
+    its mixing ``weight``, which is 0 unless it is retained, and its ``shard``, which is null in the trunk. ``words``
+    has the ``count`` of each word's ``key``, and ``grams`` one parcel of counted grams per shard. ``shared`` has the
+    ``count`` of each ``key`` that no one shard can count: the trunk, its successions and the unlisted symbols.
     """
 
     tokens: int
     distinct_tokens: int
     max_depth: int
     alphabet: Alphabet
+    layout: Layout
     contexts: DataFrame
-    gains: DataFrame
+    words: DataFrame
+    grams: DataFrame
+    shared: DataFrame
 
 
 def fit_suffix_tree(
@@ -89,34 +123,20 @@ def fit_suffix_tree(
     with short_lived_shuffles(spark):
         totals = F.struct(F.coalesce(F.sum("count"), F.lit(0)).alias("all"), F.count("*").alias("distinct"))
         words, (tokens, distinct) = materialize_measuring(_word_counts(texts), totals)
-        level = root = materialize(_root(words, min_count, tokens, distinct))
-        is_frequent = (F.col("count") >= min_count) & (F.col("symbol") < _END)
-        alphabet = _alphabet(root.where(is_frequent).select(F.col("symbol").alias("key"), "count"), broadcast_entries)
-        texts, lookup = _with_unlisted_words(texts, alphabet), _Lookup(tokens, broadcast_entries // _ENTRIES_PER_ROW)
-
-        columns = "context long, parent long, ancestor long, occurrences long, divergence double, weight double"
-        tested = local_rows(spark, [(_ROOT, None, _ROOT, tokens, 0.0, 0.0)], columns)
-        levels = [tested.withColumn("depth", F.lit(0))]
-        smoothed = [root.select(pair_key("context", "symbol").alias("key"), "count", "probability")]
-        for depth in range(1, max_depth + 1):
-            candidates, count = materialize_counting(_candidates(level.where(is_frequent), tested, lookup))
-            if not count:
-                break
-            level, earlier = materialize(_successions(texts, alphabet, candidates, depth)), level
-            tested = materialize(_tested(candidates, level, earlier, min_divergence, lookup))
-            levels.append(tested.withColumn("depth", F.lit(depth)))
-            release(candidates, *([] if earlier is root else [earlier]))
-            smoothed.append(materialize(_smoothed(level, tested, union_all(smoothed), lookup)))
-        release(texts, root, level)
-
-    contexts = union_all(levels).where("depth > 0").drop("ancestor")
-    backoffs = contexts.where("weight > 0").select(
-        pair_key("context", F.lit(_BACKOFF)).alias("key"),
-        F.col("occurrences").alias("count"),
-        F.log10(1 - F.col("weight")).alias("gain"),
-    )
-    gains = union_all([words.withColumn("gain", F.log10(F.col("count") + 1)), backoffs, *smoothed[1:]])
-    return SuffixTree(tokens, distinct, max_depth, alphabet, contexts, gains.select("key", "count", "gain"))
+        alphabet = _alphabet(words, min_count, broadcast_entries)
+        texts, listed = _with_unlisted_words(texts, alphabet), _broadcast_symbols(texts, alphabet)
+        layout = _layout(texts, listed, tokens, max_depth)
+        grams = materialize(_counted_grams(texts, listed, layout, max_depth, min_count))
+        release(texts)
+
+        partial = materialize(_shared_keys(grams, ["shard"], layout, max_depth))
+        shared = _summed(partial.where("key >= 0"), "key")
+        shared = materialize(shared if alphabet.others is None else shared.unionByName(alphabet.others))
+        known = partial.drop("count").join(shared, "key")
+        evidence = _evidence(grams, known, alphabet, layout, tokens, max_depth)
+        contexts = materialize(_tested(evidence.where(F.col("occurrences") >= min_count), min_divergence))
+        release(partial)
+    return SuffixTree(tokens, distinct, max_depth, alphabet, layout, contexts, words, grams, shared)
 
 
 def score_texts(
@@ -129,71 +149,33 @@ def score_texts(
     """One row per input row: ``key``, ``n_tokens``, ``n_known``, and the log10 probability of the whole text under
     the root alone (``base_score``) and under the tree (``score``).
 
-    Entries that each cover ``1 / broadcast_entries`` of the training tokens, at most that many successions and backoffs
-    per level, are looked up where the text is read. The others are joined, and being rare they are no hot keys. Unknown
-    words share one add-one count. A model that has seen nothing scores 0. Null and repeated keys are carried as they
-    are.
+    The commonest ``broadcast_entries`` listed words are looked up where the text is read, and the others are joined.
+    Unknown words share one add-one count. A model that has seen nothing scores 0. Null and repeated keys are carried
+    as they are.
     """
-    is_common = F.col("count") * float(broadcast_entries) >= model.tokens
-    common = model.gains.where(is_common).select("key", "gain").toArrow()
-    listed = docs.sparkSession.sparkContext.broadcast(pd.Index(model.alphabet.listed))
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {
-            "max_depth": model.max_depth,
-            "retained": KeyFilter.of(model.contexts.where("weight > 0"), "context"),
-            "common": pd.Index(common["key"].to_numpy()),
-            "gains": np.append(common["gain"].to_numpy(), 0.0),
-        }
-    )
-
-    @F.arrow_udf("n_tokens long, n_known long, word_gain double, context_gain double, rest array<long>")
-    def partly_scored(texts: pa.Array, unlisted: pa.Array) -> pa.Array:
-        blocks = _spelled(texts, listed.value, unlisted)
-        return pa.concat_arrays([_partly_scored(*block, **shared.value) for block in blocks])
-
-    texts = _with_unlisted_words(docs.select(F.col(key).alias("id"), utf8(text).alias("text")), model.alphabet)
-    scored = texts.select("id", partly_scored("text", "unlisted").alias("part"))
-    scored = materialize(scored.select("id", "part.*", F.monotonically_increasing_id().alias("row")))
-    release(texts)
-    is_word = F.col("key") < 0
-    rest = (
-        scored.select("row", F.explode("rest").alias("key"))
-        .join(model.gains.where(~is_common), "key")
-        .groupBy("row")
-        .agg(
-            F.count_if(is_word).alias("more_known"),
-            F.sum(F.when(is_word, F.col("gain"))).alias("more_word_gain"),
-            F.sum(F.when(~is_word, F.col("gain"))).alias("more_context_gain"),
-        )
-    )
-    unseen = -math.log10(model.tokens + model.distinct_tokens + 1)
-    base_score = F.col("n_tokens") * unseen + F.col("word_gain") + F.zeroifnull("more_word_gain")
-    return scored.join(rest, "row", "left").select(
+    with short_lived_shuffles(docs.sparkSession):
+        texts = _with_unlisted_words(docs.select(F.col(key).alias("id"), utf8(text).alias("text")), model.alphabet)
+        scored = _partly_scored(model, texts, broadcast_entries)
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        release(texts)
+        gains = _context_gains(model, scored.select("row", F.inline("parcels")))
+        rest = scored.select("row", F.explode("rest").alias("key")).join(model.words, "key")
+        rest = rest.select("row", F.lit(1).alias("n_known"), F.log10(F.col("count") + 1).alias("word_gain"))
+        own = scored.select("row", "n_known", "word_gain", F.lit(0.0).alias("context_gain"))
+        sums = (F.sum(name).alias(name) for name in ("n_known", "word_gain", "context_gain"))
+        summed = union_all([own, rest, *gains]).groupBy("row").agg(*sums)
+        summed = materialize(scored.select("row", "id", "n_tokens").join(summed, "row"))
+        release(scored, *gains)
+    base_score = F.col("word_gain") - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1)
+    return summed.select(
         F.col("id").alias(key),
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
+        "n_known",
         base_score.alias("base_score"),
-        (base_score + F.col("context_gain") + F.zeroifnull("more_context_gain")).alias("score"),
+        (base_score + F.col("context_gain")).alias("score"),
     )
 
 
-@dataclass(frozen=True)
-class _Lookup:
-    """Inner joins onto the model's tables that broadcast at most ``max_rows`` rows per level and shuffle no hot key."""
-
-    tokens: int
-    max_rows: int
-
-    def join(self, rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
-        """No more of ``rows`` have a key than its ``count`` in the corpus, which ``table`` gives."""
-        if table.count() <= self.max_rows:
-            return rows.join(F.broadcast(table), key)
-        is_common = F.col(count) * float(self.max_rows) >= self.tokens
-        common = table.where(is_common)
-        rest = rows.join(F.broadcast(common.select(key)), key, "left_anti")
-        return rows.join(F.broadcast(common), key).unionByName(rest.join(table.where(~is_common), key))
-
-
 def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs. Words are summed per block of texts first, so a common one is not hot."""
 
@@ -208,26 +190,27 @@ def _summed(partial: DataFrame, *keys: str) -> DataFrame:
     return partial.repartition(*keys).groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
-def _root(words: DataFrame, min_count: int, tokens: int, distinct: int) -> DataFrame:
-    """The root's ``count`` and add-one ``probability`` for each ``symbol``. Unknown words are rare ones too."""
-    is_rare = (F.col("count") < min_count) & (F.col("key") != _END)
-    frequent = words.where(~is_rare).select(F.col("key").alias("symbol"), "count", F.lit(1).alias("added"))
-    rare = words.where(is_rare).agg(F.zeroifnull(F.sum("count")).alias("count"), (F.count("*") + 1).alias("added"))
-    return frequent.unionByName(rare.withColumn("symbol", F.lit(_RARE))).select(
-        F.lit(_ROOT).cast("long").alias("context"),
-        "symbol",
-        "count",
-        ((F.col("count") + F.col("added")) / (tokens + distinct + 1)).alias("probability"),
+def _alphabet(words: DataFrame, min_count: int, broadcast_entries: int) -> Alphabet:
+    """List the commonest words, ``broadcast_entries`` at most. Words of equal count stay together."""
+    is_end = F.col("key") == _END_KEY
+    histogram = words.groupBy(is_end, "count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
+    ends, counts, sizes = (column.to_numpy() for column in histogram.columns)
+    rare, frequent = ~ends & (counts < min_count), ~ends & (counts >= min_count)
+    beyond = counts[frequent][np.cumsum(sizes[frequent]) > broadcast_entries]
+    symbols = words.where(~is_end & (F.col("count") >= min_count))
+    is_listed = F.col("count") > int(beyond.max(initial=0))
+    listed = symbols.where(is_listed).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+    return Alphabet(
+        listed["key"].to_numpy(),
+        materialize(symbols.where(~is_listed)) if len(beyond) else None,
+        np.append([counts[rare] @ sizes[rare], counts[ends].sum()], listed["count"].to_numpy()),
+        int(sizes[rare].sum()),
     )
 
 
-def _alphabet(frequent: DataFrame, broadcast_entries: int) -> Alphabet:
-    """List the commonest words, ``broadcast_entries`` at most. Words of equal count stay together."""
-    histogram = frequent.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-    beyond = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > broadcast_entries]
-    is_listed = F.col("count") > int(beyond.max(initial=0))
-    listed = frequent.where(is_listed).select("key").toArrow()["key"].to_numpy()
-    return Alphabet(listed, materialize(frequent.where(~is_listed).select("key")) if len(beyond) else None)
+def _broadcast_symbols(texts: DataFrame, alphabet: Alphabet) -> Broadcast:
+    """The keys of the symbols from 1."""
+    return texts.sparkSession.sparkContext.broadcast(pd.Index(np.append(_END_KEY, alphabet.listed)))
 
 
 def _with_unlisted_words(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
@@ -239,7 +222,7 @@ def _with_unlisted_words(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
     @F.arrow_udf("array<long>")
     def suspects(column: pa.Array) -> pa.Array:
         found = []
-        for block in in_blocks(each_value(column), _SCORING_BYTES):
+        for block in in_blocks(each_value(column), _BLOCK_BYTES):
             words, lengths = _word_keys(block)
             passes, owner = others.value.may_hold(words), np.repeat(np.arange(len(block)), lengths)
             found.append(as_lists(words[passes], np.bincount(owner[passes], minlength=len(block))))
@@ -254,51 +237,118 @@ def _with_unlisted_words(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
     return completed
 
 
-def _candidates(frequent: DataFrame, contexts: DataFrame, lookup: _Lookup) -> DataFrame:
-    """The next level's contexts: the frequent successions of this one. Their suffixes are frequent too, so exist.
+def _layout(texts: DataFrame, listed: Broadcast, tokens: int, max_depth: int) -> Layout:
+    """Shards of bounded size, and a trunk that has every context which would fill more than half of one.
 
-    A candidate's ``ancestor`` is the longest retained suffix of its parent, and so has the parent's distribution.
+    A block reports only the contexts that would fill a quarter of a shard if all blocks were like it. So less than a
+    quarter of a shard goes unreported for any context.
     """
-    extended = lookup.join(frequent, contexts.select("context", "parent", "occurrences"), "context", "occurrences")
-    found = extended.select(
-        pair_key("context", "symbol").alias("context"),
-        F.when(F.col("parent").isNull(), _ROOT).otherwise(pair_key("parent", "symbol")).alias("parent"),
-        F.col("count").alias("occurrences"),
-    )
-    parents = contexts.select(
-        F.col("context").alias("parent"),
-        F.col("occurrences").alias("parent_occurrences"),
-        F.when(F.col("weight") > 0, F.col("context")).otherwise(F.col("ancestor")).alias("ancestor"),
-    )
-    return lookup.join(found, parents, "parent", "parent_occurrences")
-
-
-def _successions(texts: DataFrame, alphabet: Alphabet, candidates: DataFrame, depth: int) -> DataFrame:
-    """How often each symbol follows each candidate, and the few other contexts that the filter lets through."""
-    listed = texts.sparkSession.sparkContext.broadcast(pd.Index(alphabet.listed))
-    wanted = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(candidates, "context"))
-
-    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-        for batch in batches:
-            for _, symbols, _ in _spelled(batch["text"], listed.value, batch["unlisted"]):
-                positions, contexts = next(islice(_histories(symbols), depth - 1, None))
-                yield np.column_stack([contexts, symbols[positions]])[wanted.value.may_hold(contexts)].tobytes()
+    shards = max(math.ceil(tokens / _SHARD_TOKENS), _LEAST_SHARDS_PER_TASK * shuffle_width(texts.sparkSession))
+    quarters = 4 * shards
 
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(pairs_of(batches), 2 * _COUNTING_BYTES):
-            pairs = np.frombuffer(b"".join(block), np.int64).reshape(-1, 2)
-            (rows, contexts), (columns, symbols) = map(pd.factorize, pairs.T)
-            cells, counts = np.unique(rows * len(symbols) + columns, return_counts=True)
-            rows, columns = np.divmod(cells, len(symbols))
-            yield pa.record_batch({"context": contexts[rows], "symbol": symbols[columns], "count": counts})
+        for symbols in _symbol_blocks(batches, listed.value):
+            may_be_common = np.bincount(symbols.clip(_RARE)) * quarters >= len(symbols)
+            _, grams = _grams(symbols * may_be_common.take(symbols, mode="clip"), max_depth)
+            at, contexts = np.arange(grams.shape[1]), np.full_like(grams[0], _ROOT)
+            for words in grams[:-1]:
+                goes_on = words[at] != _RARE
+                at, contexts = at[goes_on], pair_keys(contexts[goes_on], words[at[goes_on]])
+                which, keys, counts = _tally(contexts)
+                is_common = counts * quarters >= len(symbols)
+                yield pa.record_batch({"key": keys[is_common], "count": counts[is_common]})
+                at, contexts = at[is_common[which]], contexts[is_common[which]]
+
+    reported = _summed(texts.mapInArrow(per_block, "key long, count long"), "key")
+    trunk = reported.select("key", F.ceil(F.col("count") / max(tokens, 1) * quarters).alias("spread"))
+    return Layout(shards, *(column.to_numpy() for column in trunk.where("spread > 1").toArrow().columns))
+
+
+def _counted_grams(texts: DataFrame, listed: Broadcast, layout: Layout, max_depth: int, min_count: int) -> DataFrame:
+    """Per shard, a parcel of its grams and their counts, without the older words that belong to no candidate."""
 
-    return _summed(texts.mapInArrow(per_block, "context long, symbol long, count long"), "context", "symbol")
-
-
-def _tested(
-    candidates: DataFrame, successions: DataFrame, earlier: DataFrame, min_divergence: float, lookup: _Lookup
+    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols in _symbol_blocks(batches, listed.value):
+            _, grams = _grams(symbols, max_depth)
+            yield parcels_of(np.vstack([grams, np.ones_like(grams[0])]), layout.shards_of(grams), summed=True)
+
+    def per_shard(parcels: pa.Table) -> pa.Table:
+        grams, counts = _opened(parcels, max_depth)
+        for words, (at, contexts) in zip(grams, _histories(grams), strict=False):
+            which, keys, occurrences = _tally(contexts, counts[at])
+            words[at[((occurrences < min_count) & ~layout.in_trunk(keys))[which]]] = _RARE
+        _end_at_rare(grams)
+        shards = np.full(len(counts), parcels["shard"][0].as_py())
+        return pa.table(parcels_of(np.vstack([grams, counts]), shards, summed=True))
+
+    return _spread(texts.mapInArrow(per_block, PARCEL), "shard").groupBy("shard").applyInArrow(per_shard, PARCEL)
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Parcels cost more than their bytes suggest, so their partitions must not be coalesced."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+
+
+def _shared_keys(parcels: DataFrame, groups: list[str], layout: Layout, max_depth: int) -> DataFrame:
+    """Each ``key`` of ``SuffixTree.shared`` that a group's grams touch. For counted grams, ``count`` is their part."""
+
+    def per_group(group: pa.Table) -> pa.Table:
+        grams, counts = _opened(group, max_depth)
+        symbols, at, contexts = grams[-1], np.arange(len(counts)), np.full_like(counts, _ROOT)
+        keys, parts = [symbols[symbols < 0]], [counts[symbols < 0]]
+        for words in grams[:-1]:
+            contexts = pair_keys(contexts, words[at])
+            in_trunk = layout.in_trunk(contexts)
+            at, contexts = at[in_trunk], contexts[in_trunk]
+            keys += [contexts, _successions(contexts, symbols[at])]
+            parts += [counts[at]] * 2
+        _, keys, parts = _tally(np.concatenate(keys), np.concatenate(parts))
+        names = {name: np.full_like(keys, group[name][0].as_py()) for name in groups}
+        return pa.table({**names, "key": keys, "count": parts})
+
+    columns = ", ".join(f"{name} long" for name in [*groups, "key", "count"])
+    return _spread(parcels, *groups).groupBy(*groups).applyInArrow(per_group, columns)
+
+
+def _evidence(
+    grams: DataFrame, known: DataFrame, alphabet: Alphabet, layout: Layout, tokens: int, max_depth: int
 ) -> DataFrame:
-    """The candidates with their ``divergence`` and ``weight``. ``earlier`` has the successions of their parents.
+    """Each shard's contexts, with what its grams give ``beyond`` successions seen once, per mixing weight."""
+    symbol_counts = grams.sparkSession.sparkContext.broadcast(alphabet.counts)
+
+    def per_shard(parcels: pa.Table, facts: pa.Table) -> pa.Table:
+        (grams, counts), totals, levels = _opened(parcels, max_depth), _Facts(facts), []
+        symbols, shard = grams[-1], parcels["shard"][0].as_py()
+        parents = np.full(len(symbols), _ROOT)
+        parental = (totals.of_symbols(symbols, symbol_counts.value) - 1) / (tokens - 1)
+        for depth, (at, contexts) in enumerate(_histories(grams), 1):
+            which, keys, occurrences = _tally(contexts, counts[at])
+            cells, successions, seen = _tally(_successions(contexts, symbols[at]), counts[at])
+            occurrences, seen = totals.counts(keys, occurrences), totals.counts(successions, seen)[cells]
+            parent = np.empty_like(keys)
+            parent[which], parents[at] = parents[at], contexts
+            at, which, seen = (each[seen > 1] for each in (at, which, seen))
+            own, share = (seen - 1) / (occurrences[which] - 1), counts[at] / occurrences[which]
+            lift, parental[at] = own / parental[at], own
+            sums = [np.bincount(which, share * np.log1p(lift * w / (1 - w)), len(keys)) for w in MIXING_WEIGHTS]
+            level = {
+                "context": keys,
+                "parent": parent,
+                "depth": np.full(len(keys), depth, np.int32),
+                "occurrences": occurrences,
+                "shard": pa.array(np.full_like(keys, shard), mask=layout.in_trunk(keys)),
+                "beyond": as_lists(np.column_stack(sums).ravel().astype(float), np.full(len(keys), len(sums))),
+            }
+            levels.append(pa.table(level))
+        return pa.concat_tables(levels)
+
+    columns = "context long, parent long, depth int, occurrences long, shard long, beyond array<double>"
+    learnt, totals = (_spread(rows, "shard").groupBy("shard") for rows in (grams, known))
+    return learnt.cogroup(totals).applyInArrow(per_shard, columns)
+
+
+def _tested(evidence: DataFrame, min_divergence: float) -> DataFrame:
+    """The candidates with their ``divergence`` and ``weight``.
 
     The Kullback-Leibler divergence of a context from its parent is estimated with each occurrence left out of the
     counts that predict it; otherwise every sparse context would seem to diverge. The mixing weight with the highest
@@ -306,107 +356,201 @@ def _tested(
     occurrences it outweighs the logarithm of their number, as in the Bayesian information criterion.
 
     A succession seen once has nothing left to predict it and gives ``ln(1 - weight)`` whatever its parent says. So
-    the estimate starts from that, and only the repeated successions are joined, for what they give beyond it.
+    the estimate starts from that, and only the repeated successions are summed, for what they give beyond it.
     """
-    sizes = candidates.select("context", "parent", "occurrences", "parent_occurrences")
-    repeated = lookup.join(successions.where("count > 1"), sizes, "context", "occurrences")
-    parents = earlier.where("count > 1").select(pair_key("context", "symbol"), "count").toDF("key", "parent_count")
-    repeated = lookup.join(repeated.withColumn("key", pair_key("parent", "symbol")), parents, "key", "parent_count")
-
-    own = (F.col("count") - 1) / (F.col("occurrences") - 1)
-    parental = (F.col("parent_count") - 1) / (F.col("parent_occurrences") - 1)
-    lift, share = own / parental, F.col("count") / F.col("occurrences")
-    sums = (F.sum(share * F.log1p(lift * weight / (1 - weight))) for weight in MIXING_WEIGHTS)
-    beyond = repeated.groupBy("context").agg(F.array(*sums).alias("beyond"))
 
     def trial(number: int, weight: float) -> Column:
-        divergence = F.round(math.log(1 - weight) + F.zeroifnull(F.col("beyond")[number]), 9)
+        divergence = F.round(math.log(1 - weight) + F.sum(F.col("beyond")[number]), 9)
         return F.struct(divergence.alias("divergence"), F.lit(weight).alias("weight"))
 
     best = F.greatest(*(trial(number, weight) for number, weight in enumerate(MIXING_WEIGHTS)))
-    tested = candidates.join(beyond, "context", "left").withColumn("best", best)
+    described = ["context", "parent", "depth", "occurrences", "shard"]
+    tested = evidence.groupBy(*described).agg(best.alias("best"))
     needed = F.greatest(F.lit(min_divergence), F.ln("occurrences") / F.col("occurrences"))
     weight = F.when(F.col("best.divergence") >= needed, F.col("best.weight")).otherwise(0.0)
-    return tested.select("context", "parent", "ancestor", "occurrences", "best.divergence", weight.alias("weight"))
-
-
-def _smoothed(successions: DataFrame, tested: DataFrame, shorter: DataFrame, lookup: _Lookup) -> DataFrame:
-    """The ``probability`` and ``gain`` of each succession of a retained context, given those of ``shorter`` ones."""
-    retained = tested.where("weight > 0").select("context", "ancestor", "occurrences", "weight")
-    rows = lookup.join(successions, retained, "context", "occurrences")
-    ancestors = shorter.select("key", "count", "probability").toDF("key", "ancestor_count", "ancestor_probability")
-    rows = lookup.join(rows.withColumn("key", pair_key("ancestor", "symbol")), ancestors, "key", "ancestor_count")
-    inherited = (1 - F.col("weight")) * F.col("ancestor_probability")
-    probability = F.col("weight") * F.col("count") / F.col("occurrences") + inherited
-    return rows.select(
-        pair_key("context", "symbol").alias("key"),
-        "count",
-        probability.alias("probability"),
-        F.log10(probability / inherited).alias("gain"),
-    )
+    return tested.select(*described, "best.divergence", weight.alias("weight"))
+
+
+def _partly_scored(model: SuffixTree, texts: DataFrame, broadcast_entries: int) -> DataFrame:
+    """Per text, what the broadcast words give, and the ``rest`` of its words, which are still to be looked up.
+
+    The first text of each block carries the ``parcels`` of the block's grams, each gram with how many rows further on
+    its text is. A gram ends at its longest context that may be retained, and stays behind if it has none.
+    """
+    context, layout, max_depth = texts.sparkSession.sparkContext, model.layout, model.max_depth
+    listed = _broadcast_symbols(texts, model.alphabet)
+    symbol_gains = context.broadcast(np.log10(model.alphabet.counts + 1))
+    retained = context.broadcast(KeyFilter.of(model.contexts.where("weight > 0"), "context"))
+
+    def per_block(words: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
+        owner, starts = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), starts_of(lengths)
+        is_near = (symbols >= _END) & (symbols <= _END + broadcast_entries)
+        gains = symbol_gains.value.take(symbols, mode="clip") * is_near
+        positions, grams = _grams(symbols, max_depth)
+        depths = np.zeros(len(positions), np.int32)
+        for depth, (at, contexts) in enumerate(_histories(grams), 1):
+            depths[at[retained.value.may_hold(contexts)]] = depth
+        grams[:-1] *= np.arange(max_depth)[:, None] < depths
+        asked = np.vstack([grams, owner[positions]]).compress(depths > 0, axis=1)
+        parcels = parcels_of(asked, layout.shards_of(asked[:-1])).to_struct_array()
+        columns = {
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat(gains > 0, starts),
+            "word_gain": np.add.reduceat(gains, starts),
+            "rest": as_lists(words[~is_near], np.add.reduceat(~is_near, starts)),
+            "parcels": as_lists(parcels, [len(parcels)] + [0] * (len(lengths) - 1)),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    @F.arrow_udf(f"n_tokens long, n_known long, word_gain double, rest array<long>, parcels array<struct<{PARCEL}>>")
+    def partly_scored(column: pa.Array, unlisted: pa.Array) -> pa.Array:
+        return pa.concat_arrays([per_block(*block) for block in _spelled(column, listed.value, unlisted)])
+
+    return texts.select("id", partly_scored("text", "unlisted").alias("part")).select("id", "part.*")
+
+
+def _context_gains(model: SuffixTree, parcels: DataFrame) -> list[DataFrame]:
+    """Stored parts of each ``row``'s ``context_gain``: the log10 probability that the tree gives it over the root.
+
+    A shard that is asked about many grams is copied into several lanes, which divide its parcels between them.
+    Each parcel is answered by one sum for each of its texts, so there are never more sums than grams.
+    """
+    symbol_counts = parcels.sparkSession.sparkContext.broadcast(model.alphabet.counts)
+    max_depth, rare_words, mass = model.max_depth, model.alphabet.rare_words, model.tokens + model.distinct_tokens + 1
+
+    def per_lane(both: pa.Table, facts: pa.Table) -> pa.Table:
+        asked, known = both.filter(both["row"].is_valid()), _Facts(facts)
+        grams, offsets = _opened(asked, max_depth)
+        learnt, counts = _opened(both.filter(both["row"].is_null()), max_depth)
+        symbols = grams[-1]
+        at_root = (known.of_symbols(symbols, symbol_counts.value) + 1 + rare_words * (symbols == _RARE)) / mass
+        probability = at_root.copy()
+        for (at, contexts), (own, own_contexts) in zip(_histories(grams), _histories(learnt), strict=True):
+            keys = _successions(contexts, symbols[at])
+            cells, distinct = pd.factorize(np.append(keys, _successions(own_contexts, learnt[-1, own])))
+            seen = np.bincount(cells[len(keys) :], counts[own], len(distinct))[cells[: len(keys)]]
+            found = known.keys.get_indexer(contexts)
+            weight, occurrences = known.column("weight", 0)[found], known.column("count", 1)[found]
+            probability[at] = weight * known.counts(keys, seen) / occurrences + (1 - weight) * probability[at]
+        records = asked["records"].to_numpy()
+        which, rows = pd.factorize(np.repeat(asked["row"].to_numpy(), records) + offsets)
+        gains = np.bincount(which, np.log10(probability / at_root)).astype(float)
+        texts = np.diff(which[starts_of(records)], append=len(rows))
+        return pa.table({"block": asked["row"], "rows": as_lists(rows, texts), "gains": as_lists(gains, texts)})
+
+    def per_block(answers: pa.Table) -> pa.Table:
+        rows, gains = (answers[name].combine_chunks().flatten().to_numpy() for name in ("rows", "gains"))
+        sums = np.bincount(rows - rows.min(), gains)
+        return pa.table({"row": rows.min() + np.arange(len(sums)), "context_gain": sums})
+
+    sizes = parcels.groupBy("shard").agg(F.sum("records").alias("grams"))
+    sizes, total = materialize_measuring(sizes, F.zeroifnull(F.sum("grams")))
+    waves, stored = min(math.ceil(total / _WAVE_GRAMS), _MAX_WAVES), []
+    retained = model.contexts.where("weight > 0").selectExpr("shard", "context key", "occurrences count", "weight")
+    trunk = F.broadcast(retained.where("shard IS NULL").select("key", "weight"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    for wave in range(waves):
+        lanes = sizes.select("shard", F.ceil(F.col("grams") / (2 * _SHARD_TOKENS)).alias("lanes"))
+        lanes = F.broadcast(lanes.where(F.col("shard") % waves == wave))
+        asked = parcels.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("row"), "lanes")).drop("lanes")
+        learnt, branches = (
+            rows.join(lanes, "shard").withColumn("lane", every_lane).drop("lanes") for rows in (model.grams, retained)
+        )
+        shared = _shared_keys(asked, ["shard", "lane"], model.layout, max_depth).drop("count").join(model.shared, "key")
+        facts = branches.unionByName(shared.join(trunk, "key", "left").withColumn("weight", F.zeroifnull("weight")))
+        both, facts = (
+            _spread(rows.toDF(*rows.columns), "shard", "lane").groupBy("shard", "lane")
+            for rows in (union_all([asked, learnt]), facts)
+        )
+        answers = both.cogroup(facts).applyInArrow(per_lane, "block long, rows array<long>, gains array<double>")
+        stored.append(materialize(answers.groupBy("block").applyInArrow(per_block, "row long, context_gain double")))
+    release(sizes)
+    return stored
+
+
+class _Facts:
+    """The rows of the model's tables that were joined to one shard, by ``key``."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows, self.keys = rows, pd.Index(rows["key"].to_numpy())
+
+    def column(self, name: str, missing: int) -> np.ndarray:
+        """The values of the rows, followed by that of a key which is not found."""
+        return np.append(self.rows[name].to_numpy(), missing)
+
+    def counts(self, keys: np.ndarray, otherwise: np.ndarray | int) -> np.ndarray:
+        found = self.keys.get_indexer(keys)
+        return np.where(found >= 0, self.column("count", 0)[found], otherwise)
+
+    def of_symbols(self, symbols: np.ndarray, listed_counts: np.ndarray) -> np.ndarray:
+        counts, is_unlisted = listed_counts.take(symbols, mode="clip"), symbols < 0
+        counts[is_unlisted] = self.counts(symbols[is_unlisted], 0)
+        return counts
 
 
 def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the texts' tokens, laid end to end, and how many each text has."""
-    hashes = [hashes_of(text.lower().split()).view(np.int64) for text in texts]
-    keys = np.concatenate([part for words in hashes for part in (words, _END_WORD)])
-    keys |= np.iinfo(np.int64).min
-    return keys, np.array([len(words) + 1 for words in hashes])
+    keys, lengths = [], []
+    for block in in_blocks(map(bytes.lower, texts), _HASHING_BYTES):
+        hashes, words = word_hashes(block)
+        keys.append(np.insert(hashes.view(np.int64) | np.iinfo(np.int64).min, np.cumsum(words), _END_KEY))
+        lengths.append(words + 1)
+    return np.concatenate(keys), np.concatenate(lengths)
 
 
 def _spelled(texts: pa.Array, listed: pd.Index, unlisted: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """Per block of texts: the keys of their tokens, the symbols of those, and how many each text has."""
     others = pd.Index(unlisted.flatten().unique().to_numpy())
-    for block in in_blocks(each_value(texts), _SCORING_BYTES):
+    for block in in_blocks(each_value(texts), _BLOCK_BYTES):
         words, lengths = _word_keys(block)
-        is_symbol = (words == _END) | (listed.get_indexer(words) >= 0) | (others.get_indexer(words) >= 0)
-        yield words, np.where(is_symbol, words, _RARE), lengths
+        symbols = np.add(listed.get_indexer(words), _END, dtype=np.int32)
+        yield words, np.where(others.get_indexer(words) >= 0, words, symbols) if len(others) else symbols, lengths
 
 
-def _histories(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From depth 1 down: the positions that follow so many words of the alphabet, and the key of that context.
+def _grams(symbols: np.ndarray, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that have a context, and a column for each: its history, newest word first, then its symbol.
     No context holds an end, so none reaches from one text into the next."""
-    positions, contexts = np.arange(len(symbols)), np.full(len(symbols), _ROOT, np.int64)
-    while True:
-        newest = symbols[positions]
-        goes_on = newest < _END
-        positions, contexts = positions[goes_on] + 1, pair_keys(contexts[goes_on], newest[goes_on])
-        yield positions, contexts
-
-
-def _partly_scored(
-    words: np.ndarray,
-    symbols: np.ndarray,
-    lengths: np.ndarray,
-    max_depth: int,
-    retained: KeyFilter,
-    common: pd.Index,
-    gains: np.ndarray,
-) -> pa.StructArray:
-    """Per text, the sums that the broadcast entries give, and the keys that are still to be looked up.
-
-    A token's log probability in its longest suffix state is that at the root, plus a backoff and a gain for each
-    retained state on the way down to it. A context that passes the filter by chance has neither, and adds nothing.
-    """
-    texts = len(lengths)
-    owner = np.repeat(np.arange(texts), lengths)
-    owners, keys = [owner], [words]
-    for positions, contexts in islice(_histories(symbols), max_depth):
-        passes = retained.may_hold(contexts)
-        positions, contexts = positions[passes], contexts[passes]
-        for following in (np.full_like(contexts, _BACKOFF), symbols[positions]):
-            owners.append(owner[positions])
-            keys.append(pair_keys(contexts, following))
-
-    owners, keys = np.concatenate(owners), np.concatenate(keys)
-    found = common.get_indexer(keys)
-    gain, rest = gains[found], np.flatnonzero(found < 0)
-    rest = rest[np.argsort(owners[rest], kind="stable")]
-    columns = {
-        "n_tokens": lengths,
-        "n_known": np.bincount(owner[found[: len(words)] >= 0], minlength=texts),
-        "word_gain": np.bincount(owner, gain[: len(words)]),
-        "context_gain": np.bincount(owners[len(words) :], gain[len(words) :], texts).astype(float),
-        "rest": as_lists(keys[rest], np.bincount(owners[rest], minlength=texts)),
-    }
-    return pa.record_batch(columns).to_struct_array()
+    grams = np.zeros((max_depth + 1, len(symbols)), symbols.dtype)
+    grams[-1], words = symbols, symbols * (symbols != _END)
+    for back, history in enumerate(grams[:-1], 1):
+        history[back:] = words[:-back]
+    positions = np.flatnonzero(grams[:-1][:1] != _RARE)
+    grams = grams.take(positions, axis=1)
+    _end_at_rare(grams)
+    return positions, grams
+
+
+def _end_at_rare(grams: np.ndarray) -> None:
+    for newer, older in zip(grams[:-2], grams[1:-1], strict=True):
+        older *= newer != _RARE
+
+
+def _symbol_blocks(batches: Iterator[pa.RecordBatch], listed: pd.Index) -> Iterator[np.ndarray]:
+    return (symbols for batch in batches for _, symbols, _ in _spelled(batch["text"], listed, batch["unlisted"]))
+
+
+def _opened(parcels: pa.Table, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The grams in the parcels, and the number that came with each."""
+    records = unpacked(each_value(parcels["packed"]), max_depth + 2)
+    return records[:-1], records[-1]
+
+
+def _histories(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From depth 1 down: the grams that have a context of so many words, and its key."""
+    at, contexts = np.arange(grams.shape[1]), np.full_like(grams[0], _ROOT)
+    for words in grams[:-1]:
+        older = words[at]
+        goes_on = np.flatnonzero(older != _RARE)
+        at, contexts = at[goes_on], pair_keys(contexts[goes_on], older[goes_on])
+        yield at, contexts
+
+
+def _successions(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Keys for each symbol after its context, which differ from those of the longer contexts."""
+    return pair_keys(~contexts, symbols)
+
+
+def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the distinct keys each one is, those keys, and the sum of the counts of each."""
+    which, distinct = pd.factorize(keys)
+    return which, distinct, np.bincount(which, counts).astype(np.int64)
