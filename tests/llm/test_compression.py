@@ -6,6 +6,7 @@ import zstandard
 
 from tests.llm.corpus import documents, prose
 from tests.support import dataset_rows, rows_by, values_of
+from wardlake.llm import compression
 from wardlake.llm.compression import QualityRules, drop_low_quality, fit_rules, with_quality
 
 
@@ -72,10 +73,33 @@ def test_fitted_bands_reject_held_out_junk_that_passes_the_base_rules(spark, sam
 
 def test_the_sample_does_not_depend_on_the_order_of_rows_and_too_few_fit_nothing(spark):
     docs = documents(spark, [prose(seed, 100 + seed) for seed in range(200)])
-    rules = fit_rules(docs, sample_texts=80)
-    assert QualityRules() != rules == fit_rules(docs.repartition(5), sample_texts=80)
+    rules = fit_rules(docs)
+    assert QualityRules() != rules == fit_rules(docs.repartition(5))
     assert judged(spark, [prose(0, 50_000)], rules)[0]["kept"]
-    assert fit_rules(docs, sample_texts=10) == QualityRules()
+    assert fit_rules(docs.where("doc_id < 10")) == QualityRules()
+
+
+@pytest.mark.parametrize("is_labelled", [True, False])
+def test_a_few_long_texts_among_very_many_get_a_band_of_their_own(spark, is_labelled):
+    long = [prose(seed, 3_000).encode()[:10_000].decode(errors="ignore") for seed in range(16)]
+    docs = documents(spark, [*(f"{prose(seed % 50, 60)} {seed}" for seed in range(30_000)), *long])
+    rules = fit_rules(docs, docs.select("doc_id") if is_labelled else None)
+    assert 10_000 in [length for length, _, _ in rules.bands]
+
+
+def test_every_chunk_of_a_long_text_counts(spark):
+    # Deliberately corrupted texts, made up for the test: the second of about a hundred chunks is one character.
+    docs = documents(spark, [f"{prose(seed, 50)} {'=' * 2_000} {prose(seed, 20_000)}" for seed in range(32)])
+    rules = fit_rules(docs, docs.select("doc_id"))
+    assert {length: least for length, least, _ in rules.chunk_bands}[rules.chunk_bytes] < 0.05
+
+
+def test_labels_too_many_to_broadcast_give_the_same_bands(spark, monkeypatch):
+    docs = documents(spark, [prose(seed, 100 + seed) for seed in range(200)])
+    good = spark.range(0, 200, 2).toDF("doc_id")
+    rules = fit_rules(docs, good)
+    monkeypatch.setattr(compression, "NARROW_BROADCAST_ROWS", 0)
+    assert fit_rules(docs) != rules == fit_rules(docs.union(docs), good.union(good))
 
 
 def test_filtering_keeps_the_columns(spark):

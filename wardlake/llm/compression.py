@@ -4,28 +4,31 @@ Prose compresses to a predictable share of its size. Text far below that share r
 encoded data or noise. The share falls as a text grows, so the band depends on length. Each document is measured whole,
 which shows repeats at any distance, and in fixed chunks, which shows junk that the whole would average away.
 
-How well prose compresses depends on the corpus, so ``fit_rules`` takes the bands from a bounded sample of it.
+How well prose compresses depends on the corpus, so ``fit_rules`` takes the bands from a histogram of all of it.
 Judging then happens in the task that reads the document: there is no shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wardlake.llm.arrays import each_value, hashes_of, window_hashes
 from wardlake.llm.columns import unwrapped, utf8, wrapped
+from wardlake.operators.skew import NARROW_BROADCAST_ROWS
+from wardlake.sources.scratch import short_lived_shuffles
 
 # Length in bytes, then the least and the greatest ratio of compressed to raw size that prose of that length has.
 Bands = tuple[tuple[int, float, float], ...]
 
-SAMPLE_TEXTS = 20_000
-# Wide enough for any prose, so they catch only gross junk. They serve for lengths of which there is no sample.
+# Wide enough for any prose, so they catch only gross junk. They serve for lengths of which there are too few texts.
 UNFITTED_BANDS = (
     (1, 0.00, 20.0),
     (64, 0.40, 1.25),
@@ -47,7 +50,9 @@ _SYMBOLS = b"#*$%&|<>"
 # White space and the bytes that continue a UTF-8 sequence: what is left is one byte per code point of a word.
 _NOT_WORD_STARTS = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 3
-_SAMPLE_CHUNKS = 16
+# The histogram has so many cells per bin of lengths, and per unit of ratio, however many texts there are.
+_LENGTH_STEPS = 32
+_RATIO_STEPS = 2048
 _LEAST_PER_BIN = 16
 # Below this, a ratio tells more about the frame's header than about the text.
 _LEAST_FITTED_BYTES = 128
@@ -79,25 +84,25 @@ def fit_rules(
     rules: QualityRules = QualityRules(),
     key: str = "doc_id",
     text: str = "text",
-    sample_texts: int = SAMPLE_TEXTS,
 ) -> QualityRules:
     """``rules`` with the bands for whole texts and for chunks fitted to the documents whose ``key`` is in ``good``.
 
-    The sample is at most ``sample_texts`` distinct texts that pass the base rules, chosen by hash, and at most 16
-    evenly spaced chunks of each. Only their sizes are collected. Without enough good texts to fill a bin of lengths, it
-    is drawn from all documents, of which three quarters should then be prose. If those are too few, ``rules`` stay.
+    Every distinct text that passes the base rules counts, and so does every chunk of it. Only a histogram of their
+    lengths and ratios is collected. Without enough good texts to fill a bin of lengths, all documents are used, of
+    which three quarters should then be prose. If those are too few, ``rules`` stay.
     """
     sources = [(docs, _UNLABELLED_FENCE)]
     if good is not None:
-        chosen = good.select(key).distinct().orderBy(F.xxhash64(key), key).limit(sample_texts)
-        sources.insert(0, (docs.join(F.broadcast(chosen), key, "left_semi"), _GOOD_FENCE))
+        keys = good.select(key)
+        keys = F.broadcast(keys) if keys.count() <= NARROW_BROADCAST_ROWS else keys
+        sources.insert(0, (docs.join(keys, key, "left_semi"), _GOOD_FENCE))
     for source, (tail, margin) in sources:
-        wholes, chunks = _sampled_sizes(source.select(utf8(text).alias("text")), rules, sample_texts)
-        if (bands := _fitted_bands(wholes, rules.bands, rules.chunk_bytes, tail, margin)) != rules.bands:
+        wholes, chunks = _histograms(source.select(utf8(text).alias("text")), rules)
+        if (bands := _fitted_bands(wholes, rules.bands, tail, margin)) != rules.bands:
             if source is not docs:
                 # Any one chunk may reject a short text, so the chunks share the tail of good texts that is given up.
-                tail *= len(wholes) / len(chunks)
-            chunk_bands = _fitted_bands(chunks, rules.chunk_bands or rules.bands, rules.chunk_bytes, tail, margin)
+                tail *= wholes["count"].sum() / chunks["count"].sum()
+            chunk_bands = _fitted_bands(chunks, rules.chunk_bands or rules.bands, tail, margin)
             return replace(rules, bands=bands, chunk_bands=chunk_bands)
     return rules
 
@@ -183,63 +188,82 @@ def _band_at(bands: Bands, lengths: np.ndarray | int) -> tuple[np.ndarray, np.nd
     return np.interp(np.log(lengths), np.log(knots), least), np.interp(np.log(lengths), np.log(knots), greatest)
 
 
-def _sampled_sizes(texts: DataFrame, rules: QualityRules, sample_texts: int) -> list[np.ndarray]:
-    """For the sampled texts, and for their chunks: one row each of the raw and the compressed size."""
-    schema = StructType.fromDDL("whole array<long>, chunks array<long>")
+def _histograms(texts: DataFrame, rules: QualityRules) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """For the distinct texts, and for their chunks: each cell's ``bin``, ``count``, mean ``length`` and ``ratio``."""
+    schema = ArrayType(StructType.fromDDL("length long, compressed long"))
     arrow_type = to_arrow_type(schema)
 
-    def sizes_of(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[list[int], ...]:
+    def sizes_of(text: bytes, compressor: zstandard.ZstdCompressor) -> list[tuple[int, int]]:
         words = text.split()
         if len(words) < rules.min_words or 100 * _words_in_repeats(words) > rules.max_repeat_percent * len(words):
-            return [], []
-        chunks = _chunks(text, rules.chunk_bytes)
-        spaced = [chunks[at] for at in np.linspace(0, len(chunks) - 1, min(len(chunks), _SAMPLE_CHUNKS), dtype=int)]
-        return tuple(
-            [size for part in parts for size in (len(part), len(compressor.compress(part)))]
-            for parts in ([text], spaced)
-        )
+            return []
+        parts = [text, *_chunks(text, rules.chunk_bytes)]
+        return [(len(part), len(compressor.compress(part))) for part in parts]
 
     @F.arrow_udf(schema)
     def sized(column: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
         return pa.array([sizes_of(each, compressor) for each in each_value(column)], arrow_type)
 
-    drawn = texts.withColumn("hash", F.xxhash64("text")).where(F.pmod("hash", max(texts.count(), 1)) < sample_texts)
-    sample = drawn.select("hash", sized("text").alias("sizes")).select("hash", "sizes.*")
-    sample = sample.distinct().orderBy("hash").limit(sample_texts).toArrow()
-    return [sample[name].combine_chunks().flatten().to_numpy().reshape(-1, 2) for name in schema.names]
+    distinct = texts.select(F.xxhash64("text"), sized("text").alias("sizes")).distinct()
+    parts = distinct.select(F.posexplode_outer("sizes")).select("pos", "col.*").where("length > 0")
+    cells = parts.groupBy(
+        (F.col("pos") > 0).alias("is_chunk"),
+        F.floor(2 * _LENGTH_STEPS * F.log2(F.col("length") / rules.chunk_bytes)).alias("length_step"),
+        F.floor(_RATIO_STEPS * F.col("compressed") / F.col("length")).alias("ratio_step"),
+    ).agg(F.count("*").alias("count"), F.sum("length").alias("raw"), F.sum("compressed").alias("compressed"))
+    with short_lived_shuffles(texts.sparkSession):
+        cells = cells.toArrow().to_pandas().sort_values(["length_step", "ratio_step"])
+    cells = cells.assign(
+        bin=cells["length_step"] // _LENGTH_STEPS,
+        length=cells["raw"] / cells["count"],
+        ratio=cells["compressed"] / cells["raw"],
+    )
+    return cells[~cells["is_chunk"]], cells[cells["is_chunk"]]
 
 
-def _fitted_bands(sizes: np.ndarray, unfitted: Bands, chunk_bytes: int, tail: float, margin: float) -> Bands:
-    """Bands around the median ratio of each bin of lengths, which give way to ``unfitted`` beyond the sample.
+def _fitted_bands(cells: pd.DataFrame, unfitted: Bands, tail: float, margin: float) -> Bands:
+    """Bands around the median ratio of each bin of lengths, which give way to ``unfitted`` beyond the bins.
 
     A bin may be too small to show its tails. So each ratio's distance from the median is divided by the mean distance
     in its bin, and the quantiles are taken over all bins together. A bin whose own quantiles reach further keeps them.
     """
-    lengths, compressed = sizes[sizes[:, 0] >= _LEAST_FITTED_BYTES].T
-    ratios, bins = compressed / lengths, _length_bins(lengths, chunk_bytes)
+    cells = cells[cells["length"] >= _LEAST_FITTED_BYTES]
+    steps, counts, lengths, ratios = (cells[name].to_numpy() for name in ("bin", "count", "length", "ratio"))
+    bins = _length_bins(steps, counts)
     if not bins:
         return unfitted
-    knots = [int(np.median(lengths[members])) for members in bins]
-    medians = [np.median(ratios[members]) for members in bins]
+    knots = [int(_quantile(lengths[members], counts[members], 0.5)) for members in bins]
+    medians = [_quantile(ratios[members], counts[members], 0.5) for members in bins]
     distances = ratios - np.interp(np.log(lengths), np.log(knots), medians)
-    spreads = [max(np.abs(distances[members]).mean(), 1 / knot) for members, knot in zip(bins, knots, strict=True)]
-    scaled = [distances[members] / spread for members, spread in zip(bins, spreads, strict=True)]
-    low, high = np.quantile(np.concatenate(scaled), [tail, 1 - tail])
+    spreads = [
+        max(np.average(np.abs(distances[members]), weights=counts[members]), 1 / knot)
+        for members, knot in zip(bins, knots, strict=True)
+    ]
+    scaled = [(distances[members] / spread, counts[members]) for members, spread in zip(bins, spreads, strict=True)]
+    low, high = (_quantile(*np.hstack(scaled), share) for share in (tail, 1 - tail))
     fitted, slack = [], margin * (high - low)
     for knot, median, spread, own in zip(knots, medians, spreads, scaled, strict=True):
-        own_low, own_high = np.quantile(own, tail, method="lower"), np.quantile(own, 1 - tail, method="higher")
+        own_low, own_high = _quantile(*own, tail, np.floor), _quantile(*own, 1 - tail, np.ceil)
         least, greatest = min(low, own_low) - slack, max(high, own_high) + slack
         fitted.append((knot, float(median + least * spread), float(median + greatest * spread)))
     return tuple(sorted(fitted + [band for band in unfitted if not knots[0] / 2 < band[0] < knots[-1] * 2]))
 
 
-def _length_bins(lengths: np.ndarray, chunk_bytes: int) -> list[np.ndarray]:
-    """Who is in each bin: two bins per doubling, one beginning at a full chunk. A sparse bin joins the next."""
-    steps, bins, first = np.floor(2 * np.log2(lengths / chunk_bytes)), [], -np.inf
+def _quantile(values: np.ndarray, counts: np.ndarray, share: float, rounding: Callable = float) -> float:
+    """The quantile of values that each occur ``counts`` times: interpolated, unless ``rounding`` picks a rank."""
+    order = np.argsort(values)
+    rank = rounding(share * (counts.sum() - 1))
+    below, above = values[order[np.searchsorted(np.cumsum(counts[order]), [np.floor(rank), np.ceil(rank)], "right")]]
+    return below + (above - below) * (rank % 1)
+
+
+def _length_bins(steps: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The cells of each bin: two bins per doubling, one beginning at a full chunk. A sparse bin joins the next."""
+    bins, first = [], -np.inf
     for step in np.unique(steps):
         members = np.flatnonzero((steps >= first) & (steps <= step))
-        if len(members) >= _LEAST_PER_BIN:
+        if counts[members].sum() >= _LEAST_PER_BIN:
             bins.append(members)
             first = step + 1
     return bins
