@@ -51,6 +51,18 @@ def test_the_job_and_the_pipeline_drop_most_junk_that_passes_the_base_rules(spar
     assert len(junk & kept) < len(junk) / 2
 
 
+def test_the_pipeline_judges_rare_lengths_of_a_large_corpus_by_fitted_bands(spark, tmp_path):
+    def cut(text):
+        return text.encode()[:10_000].decode(errors="ignore")
+
+    # Deliberately corrupted text, made up for the test. The wide default bands would keep it.
+    junk = cut(prose(99, 3_000).replace(" ", "### "))
+    long, short = [cut(prose(seed, 3_000)) for seed in range(15)], prose(0, 60)
+    folder = write_corpus(tmp_path, [junk, *long, *(f"{short} {number}" for number in range(30_000))])
+    kept = corpus_pipeline.drop_low_quality(spark, jobs.read_table(spark, folder, "documents"), folder)
+    assert set(rows_by(kept.where("doc_id < 16"), "doc_id")) == set(range(1, 16))
+
+
 def test_the_suffix_tree_beats_word_counts_on_held_out_documents(spark, sample):
     rows = rows_of(jobs.suffix_tree_scores(spark, sample))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 7 == 2) for row in rows)
