@@ -1,9 +1,13 @@
 import math
+import tracemalloc
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark.sql import PandasCogroupedOps
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_by
@@ -131,6 +135,65 @@ def test_fitting_and_scoring_store_few_bytes_per_token(spark, monkeypatch):
     assert sum(sizes) < 12 * model.tokens
 
 
+@pytest.fixture
+def peak_megabytes(spark, monkeypatch, tmp_path):
+    """Tells the most memory that one call of a mapped or cogrouped function has taken in a Python worker."""
+    log, frame = tmp_path / "peaks", type(spark.range(0))
+    map_batches, map_groups = frame.mapInArrow, PandasCogroupedOps.applyInArrow
+
+    @contextmanager
+    def traced():
+        tracemalloc.start()
+        try:
+            yield
+            with log.open("a") as lines:
+                lines.write(f"{tracemalloc.get_traced_memory()[1]}\n")
+        finally:
+            tracemalloc.stop()
+
+    def mapped(rows, function, schema):
+        def per_task(batches):
+            with traced():
+                yield from function(batches)
+
+        return map_batches(rows, per_task, schema)
+
+    def cogrouped(groups, function, schema):
+        def per_group(left, right):
+            with traced():
+                return function(left, right)
+
+        return map_groups(groups, per_group, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", mapped)
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", cogrouped)
+    return lambda: max(map(int, log.read_text().split())) / 2**20
+
+
+def copies(spark, text, count, partitions):
+    return spark.range(count, numPartitions=partitions).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+
+
+def test_a_large_partition_is_fitted_in_little_memory(spark, peak_megabytes):
+    model = fit_suffix_tree(copies(spark, "alpha bravo delta " * 500, 3_000, partitions=1))
+    assert (model.tokens, model.distinct_tokens) == (3_000 * 1_501, 4)
+    assert {row["occurrences"] for row in model.contexts.where("depth = 1").collect()} == {3_000 * 500}
+    assert peak_megabytes() < 90
+
+
+def test_a_crowded_lane_is_scored_exactly_in_little_memory(spark, model, peak_megabytes):
+    text = "a b " * 5_000
+    scored = score_texts(model, copies(spark, text, 200, partitions=10)).drop("doc_id").collect()
+    assert [*map(tuple, scored)] == [pytest.approx(PlainTree(TRAINING).scores(text), rel=1e-9)] * 200
+    assert peak_megabytes() < 40
+
+
+def test_the_session_keeps_its_batch_limit(spark, model):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    score_texts(model, documents(spark, ["a b"]))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before != f"{suffix_tree._BLOCK_BYTES}b"
+
+
 def test_a_telling_context_is_retained_however_much_other_text_there_is(spark):
     phrase = "one two three four"
     model = fit_suffix_tree(documents(spark, [phrase] * LEAST + ["filler " * 10_000] * 100))

@@ -1,6 +1,7 @@
 """Many small records of whole numbers as one binary value per shard, so that a shuffle moves a few bytes of each."""
 
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,26 +16,25 @@ def parcels_of(fields: np.ndarray, shards: np.ndarray, summed: bool = False) ->
     """One ``PARCEL`` for each shard that has records. ``fields`` has one row per field and one column per record.
 
     Records are roughly ordered and laid out by byte, so runs and small numbers take little room. With ``summed``,
-    neighbours that differ only in their last field become one record with its sum.
+    neighbours that differ only in their last field become one record with its sum. The fields are ordered one at a
+    time, so the records are never held twice.
     """
-    rank = shards.astype(np.int64)
-    for field, bits in zip(fields, _SORT_BITS, strict=False):
-        rank <<= bits
-        rank |= field & (2**bits - 1)
-    order = np.argsort(rank)
-    fields, shards = fields.take(order, axis=1), shards.take(order)
+    order = _rough_order(fields, shards)
+    shards, last = shards.take(order), fields[-1].take(order)
     is_first = np.diff(shards, prepend=-1) != 0
     if summed:
         differs = is_first.copy()
-        differs[1:] |= (fields[:-1, 1:] != fields[:-1, :-1]).any(axis=0)
-        kept = np.flatnonzero(differs)
-        sums = np.diff(np.append(0, np.cumsum(fields[-1]))[np.append(kept, len(shards))])
-        fields, shards, is_first = fields.take(kept, axis=1), shards[kept], is_first[kept]
-        fields = fields.astype(np.promote_types(fields.dtype, np.min_scalar_type(~sums.max(initial=0))), copy=False)
-        fields[-1] = sums
-
-    width = 8 if fields.min(initial=0) < 0 else int(fields.max(initial=0)).bit_length() // 8 + 1
-    by_byte = np.stack([(fields >> 8 * place).astype(np.uint8) for place in range(width)])
+        for field in fields[:-1]:
+            differs[1:] |= np.diff(field.take(order)) != 0
+        last = np.add.reduceat(last, np.flatnonzero(differs), dtype=np.int64)
+        order, shards, is_first = order[differs], shards[differs], is_first[differs]
+
+    greatest = int(max(fields.max(initial=0), last.max(initial=0)))
+    width = 8 if fields.min(initial=0) < 0 else greatest.bit_length() // 8 + 1
+    by_byte = np.empty((width, len(fields), len(order)), np.uint8)
+    for number, field in enumerate(chain((each.take(order) for each in fields[:-1]), [last])):
+        for place in range(width):
+            by_byte[place, number] = field >> 8 * place
     starts, compressor = np.flatnonzero(is_first), zstandard.ZstdCompressor(level=1)
     sizes = np.diff(starts, append=len(shards))
     parts = (by_byte[:, :, start : start + size].copy().data for start, size in zip(starts, sizes, strict=True))
@@ -54,3 +54,11 @@ def unpacked(parcels: Iterable[bytes], fields: int) -> np.ndarray:
             by_byte[:, start : start + part.shape[2], place] = plane
         start += part.shape[2]
     return records
+
+
+def _rough_order(fields: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    rank = shards.astype(np.int64)
+    for field, bits in zip(fields, _SORT_BITS, strict=False):
+        rank <<= bits
+        rank |= field & (2**bits - 1)
+    return np.argsort(rank)

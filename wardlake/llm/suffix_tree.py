@@ -12,18 +12,22 @@ All contexts that end in the same word form a branch of the tree. So each token
 the shard of its branch, where all depths are counted or scored at once. Contexts too common for one shard, the trunk,
 are spread over several by their older words, and their counts are summed by a join. Neither the number of shards nor
 the bound on what is broadcast changes a score.
+
+Python workers live outside the executor's heap and keep the memory they once took. So texts reach them a block at a
+time, and they work through a block or a shard in slices wherever grams do not depend on each other.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.frames import shuffle_width, union_all
@@ -38,6 +42,7 @@ MIXING_WEIGHTS = (0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95, 0.99)
 _COUNTING_BYTES = 24 * 2**20
 _BLOCK_BYTES = 4 * 2**20
 _HASHING_BYTES = 2**17
+_SLICE_GRAMS = 2**16
 _SHARD_TOKENS = 600_000
 _LEAST_SHARDS_PER_TASK = 4
 # Many grams are scored in several waves of shards, so that only a part of their shuffle is on disk at a time.
@@ -46,6 +51,7 @@ _WAVE_GRAMS, _MAX_WAVES = 8_000_000, 4
 _END_KEY = -1
 _RARE, _END = 0, 1
 _ROOT = 0
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -120,7 +126,7 @@ def fit_suffix_tree(
     Every context with ``min_count`` occurrences is tested, however large the corpus is; see ``_tested``.
     """
     spark, texts = docs.sparkSession, docs.select(utf8(text).alias("text"))
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), _one_block_per_batch(spark):
         totals = F.struct(F.coalesce(F.sum("count"), F.lit(0)).alias("all"), F.count("*").alias("distinct"))
         words, (tokens, distinct) = materialize_measuring(_word_counts(texts), totals)
         alphabet = _alphabet(words, min_count, broadcast_entries)
@@ -153,7 +159,7 @@ def score_texts(
     Unknown words share one add-one count. A model that has seen nothing scores 0. Null and repeated keys are carried
     as they are.
     """
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), _one_block_per_batch(docs.sparkSession):
         texts = _with_unlisted_words(docs.select(F.col(key).alias("id"), utf8(text).alias("text")), model.alphabet)
         scored = _partly_scored(model, texts, broadcast_entries)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -176,12 +182,30 @@ def score_texts(
     )
 
 
+@contextmanager
+def _one_block_per_batch(spark: SparkSession) -> Iterator[None]:
+    """Spark's own batches hold up to 64 MB, which a task has twice outside the heap and once more in its worker."""
+    before, limit = spark.conf.get(_BATCH_LIMIT), f"{_BLOCK_BYTES}b"
+    # Only a call that changes the setting restores it, so calls in several threads cannot leave it changed.
+    if before == limit:
+        yield
+        return
+    spark.conf.set(_BATCH_LIMIT, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_LIMIT, before)
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs. Words are summed per block of texts first, so a common one is not hot."""
+    """How often each word occurs. Words are summed over a few blocks of texts first, so a common one is not hot."""
 
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(chain.from_iterable(each_value(batch["text"]) for batch in batches), _COUNTING_BYTES):
-            yield pa.record_batch(list(np.unique(_word_keys(block)[0], return_counts=True)), ["key", "count"])
+        blocks = in_blocks(chain.from_iterable(each_value(batch["text"]) for batch in batches), _BLOCK_BYTES)
+        counted = (np.unique(_word_keys(block)[0], return_counts=True) for block in blocks)
+        for first in counted:
+            _, keys, counts = _tally(*np.hstack([first, *islice(counted, _COUNTING_BYTES // _BLOCK_BYTES - 1)]))
+            yield pa.record_batch({"key": keys, "count": counts})
 
     return _summed(texts.mapInArrow(per_block, "key long, count long"), "key")
 
@@ -269,17 +293,19 @@ def _counted_grams(texts: DataFrame, listed: Broadcast, layout: Layout, max_dept
 
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for symbols in _symbol_blocks(batches, listed.value):
-            _, grams = _grams(symbols, max_depth)
-            yield parcels_of(np.vstack([grams, np.ones_like(grams[0])]), layout.shards_of(grams), summed=True)
+            once = np.pad(_grams(symbols, max_depth)[1], ((0, 1), (0, 0)), constant_values=1)
+            yield parcels_of(once, _in_slices(layout.shards_of, once[:-1]), summed=True)
 
-    def per_shard(parcels: pa.Table) -> pa.Table:
-        grams, counts = _opened(parcels, max_depth)
+    def prune(grams: np.ndarray, counts: np.ndarray) -> None:
         for words, (at, contexts) in zip(grams, _histories(grams), strict=False):
             which, keys, occurrences = _tally(contexts, counts[at])
             words[at[((occurrences < min_count) & ~layout.in_trunk(keys))[which]]] = _RARE
         _end_at_rare(grams)
-        shards = np.full(len(counts), parcels["shard"][0].as_py())
-        return pa.table(parcels_of(np.vstack([grams, counts]), shards, summed=True))
+
+    def per_shard(parcels: pa.Table) -> pa.Table:
+        records = unpacked(each_value(parcels["packed"]), max_depth + 2)
+        prune(records[:-1], records[-1])
+        return pa.table(parcels_of(records, np.full(records.shape[1], parcels["shard"][0].as_py()), summed=True))
 
     return _spread(texts.mapInArrow(per_block, PARCEL), "shard").groupBy("shard").applyInArrow(per_shard, PARCEL)
 
@@ -292,8 +318,8 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
 def _shared_keys(parcels: DataFrame, groups: list[str], layout: Layout, max_depth: int) -> DataFrame:
     """Each ``key`` of ``SuffixTree.shared`` that a group's grams touch. For counted grams, ``count`` is their part."""
 
-    def per_group(group: pa.Table) -> pa.Table:
-        grams, counts = _opened(group, max_depth)
+    def per_slice(some: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = _opened(some, max_depth)
         symbols, at, contexts = grams[-1], np.arange(len(counts)), np.full_like(counts, _ROOT)
         keys, parts = [symbols[symbols < 0]], [counts[symbols < 0]]
         for words in grams[:-1]:
@@ -302,7 +328,10 @@ def _shared_keys(parcels: DataFrame, groups: list[str], layout: Layout, max_dept
             at, contexts = at[in_trunk], contexts[in_trunk]
             keys += [contexts, _successions(contexts, symbols[at])]
             parts += [counts[at]] * 2
-        _, keys, parts = _tally(np.concatenate(keys), np.concatenate(parts))
+        return _tally(np.concatenate(keys), np.concatenate(parts))[1:]
+
+    def per_group(group: pa.Table) -> pa.Table:
+        _, keys, parts = _tally(*np.hstack([per_slice(some) for some in _parcel_slices(group)]))
         names = {name: np.full_like(keys, group[name][0].as_py()) for name in groups}
         return pa.table({**names, "key": keys, "count": parts})
 
@@ -382,17 +411,24 @@ def _partly_scored(model: SuffixTree, texts: DataFrame, broadcast_entries: int)
     symbol_gains = context.broadcast(np.log10(model.alphabet.counts + 1))
     retained = context.broadcast(KeyFilter.of(model.contexts.where("weight > 0"), "context"))
 
-    def per_block(words: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
-        owner, starts = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), starts_of(lengths)
-        is_near = (symbols >= _END) & (symbols <= _END + broadcast_entries)
-        gains = symbol_gains.value.take(symbols, mode="clip") * is_near
-        positions, grams = _grams(symbols, max_depth)
-        depths = np.zeros(len(positions), np.int32)
+    def depths_of(grams: np.ndarray) -> np.ndarray:
+        depths = np.zeros(grams.shape[1], np.int32)
         for depth, (at, contexts) in enumerate(_histories(grams), 1):
             depths[at[retained.value.may_hold(contexts)]] = depth
+        return depths
+
+    def to_ask(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        positions, grams = _grams(symbols, max_depth)
+        depths = _in_slices(depths_of, grams)
         grams[:-1] *= np.arange(max_depth)[:, None] < depths
-        asked = np.vstack([grams, owner[positions]]).compress(depths > 0, axis=1)
-        parcels = parcels_of(asked, layout.shards_of(asked[:-1])).to_struct_array()
+        grams = np.vstack([grams, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[positions]])
+        grams = grams.compress(depths > 0, axis=1)
+        return grams, _in_slices(layout.shards_of, grams[:-1])
+
+    def per_block(words: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
+        parcels, starts = parcels_of(*to_ask(symbols, lengths)).to_struct_array(), starts_of(lengths)
+        is_near = (symbols >= _END) & (symbols <= _END + broadcast_entries)
+        gains = symbol_gains.value.take(symbols, mode="clip") * is_near
         columns = {
             "n_tokens": lengths,
             "n_known": np.add.reduceat(gains > 0, starts),
@@ -418,26 +454,35 @@ def _context_gains(model: SuffixTree, parcels: DataFrame) -> list[DataFrame]:
     symbol_counts = parcels.sparkSession.sparkContext.broadcast(model.alphabet.counts)
     max_depth, rare_words, mass = model.max_depth, model.alphabet.rare_words, model.tokens + model.distinct_tokens + 1
 
-    def per_lane(both: pa.Table, facts: pa.Table) -> pa.Table:
-        asked, known = both.filter(both["row"].is_valid()), _Facts(facts)
-        grams, offsets = _opened(asked, max_depth)
-        learnt, counts = _opened(both.filter(both["row"].is_null()), max_depth)
+    def successions_seen(learnt: pa.Table) -> Iterator[_Facts]:
+        grams, counts = _opened(learnt, max_depth)
+        for at, contexts in _histories(grams):
+            _, keys, seen = _tally(_successions(contexts, grams[-1, at]), counts[at])
+            yield _Facts(pa.table({"key": keys, "count": seen}))
+
+    def gains_of(grams: np.ndarray, known: _Facts, levels: list[_Facts]) -> np.ndarray:
         symbols = grams[-1]
         at_root = (known.of_symbols(symbols, symbol_counts.value) + 1 + rare_words * (symbols == _RARE)) / mass
         probability = at_root.copy()
-        for (at, contexts), (own, own_contexts) in zip(_histories(grams), _histories(learnt), strict=True):
-            keys = _successions(contexts, symbols[at])
-            cells, distinct = pd.factorize(np.append(keys, _successions(own_contexts, learnt[-1, own])))
-            seen = np.bincount(cells[len(keys) :], counts[own], len(distinct))[cells[: len(keys)]]
-            found = known.keys.get_indexer(contexts)
+        for (at, contexts), own in zip(_histories(grams), levels, strict=True):
+            keys, found = _successions(contexts, symbols[at]), known.keys.get_indexer(contexts)
+            seen = known.counts(keys, own.counts(keys, 0))
             weight, occurrences = known.column("weight", 0)[found], known.column("count", 1)[found]
-            probability[at] = weight * known.counts(keys, seen) / occurrences + (1 - weight) * probability[at]
-        records = asked["records"].to_numpy()
+            probability[at] = weight * seen / occurrences + (1 - weight) * probability[at]
+        return np.log10(probability / at_root)
+
+    def per_slice(asked: pa.Table, known: _Facts, levels: list[_Facts]) -> pa.Table:
+        (grams, offsets), records = _opened(asked, max_depth), asked["records"].to_numpy()
         which, rows = pd.factorize(np.repeat(asked["row"].to_numpy(), records) + offsets)
-        gains = np.bincount(which, np.log10(probability / at_root)).astype(float)
+        gains = np.bincount(which, _in_slices(gains_of, grams, known, levels)).astype(float)
         texts = np.diff(which[starts_of(records)], append=len(rows))
         return pa.table({"block": asked["row"], "rows": as_lists(rows, texts), "gains": as_lists(gains, texts)})
 
+    def per_lane(both: pa.Table, facts: pa.Table) -> pa.Table:
+        asked, known = both.filter(both["row"].is_valid()), _Facts(facts)
+        levels = list(successions_seen(both.filter(both["row"].is_null())))
+        return pa.concat_tables(per_slice(some, known, levels) for some in _parcel_slices(asked))
+
     def per_block(answers: pa.Table) -> pa.Table:
         rows, gains = (answers[name].combine_chunks().flatten().to_numpy() for name in ("rows", "gains"))
         sums = np.bincount(rows - rows.min(), gains)
@@ -501,7 +546,8 @@ def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _spelled(texts: pa.Array, listed: pd.Index, unlisted: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """Per block of texts: the keys of their tokens, the symbols of those, and how many each text has."""
     others = pd.Index(unlisted.flatten().unique().to_numpy())
-    for block in in_blocks(each_value(texts), _BLOCK_BYTES):
+    # A row counts for less here than in a batch, so that a full batch does not leave a second, tiny block.
+    for block in in_blocks(each_value(texts), _BLOCK_BYTES, row_bytes=1):
         words, lengths = _word_keys(block)
         symbols = np.add(listed.get_indexer(words), _END, dtype=np.int32)
         yield words, np.where(others.get_indexer(words) >= 0, words, symbols) if len(others) else symbols, lengths
@@ -535,6 +581,18 @@ def _opened(parcels: pa.Table, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
     return records[:-1], records[-1]
 
 
+def _parcel_slices(parcels: pa.Table) -> Iterator[pa.Table]:
+    """Whole parcels in runs of about ``_SLICE_GRAMS`` grams. No parcels make one empty run."""
+    cuts = np.flatnonzero(np.diff(starts_of(parcels["records"].to_numpy()) // _SLICE_GRAMS)) + 1
+    return (parcels.slice(start, end - start) for start, end in pairwise([0, *cuts, len(parcels)]))
+
+
+def _in_slices(per_gram: Callable[..., np.ndarray], grams: np.ndarray, *more: object) -> np.ndarray:
+    """``per_gram(grams, *more)``, with working arrays for ``_SLICE_GRAMS`` grams at most."""
+    slices = np.array_split(grams, grams.shape[1] // _SLICE_GRAMS + 1, axis=1)
+    return np.concatenate([per_gram(some, *more) for some in slices])
+
+
 def _histories(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """From depth 1 down: the grams that have a context of so many words, and its key."""
     at, contexts = np.arange(grams.shape[1]), np.full_like(grams[0], _ROOT)
